@@ -19,11 +19,12 @@ FREQUENCIES = ("freq_latest", "freq_previous")
 SHARES = ("pct_latest", "pct_previous", "pct_diff")
 
 
-def version_counts(rows: DataFrame, variables: Sequence[str]) -> DataFrame:
-    """Rows per value of stacked snapshots: ``table_version, variable, value, freq``. Null is a value."""
+def version_counts(rows: DataFrame, variables: Sequence[str], keep_nulls: bool = False) -> DataFrame:
+    """Rows per category of stacked snapshots: ``table_version, variable, category, freq``."""
+    category = F.col("value") if keep_nulls else as_category("value")
     counts = (
         cells(rows, texts(rows, variables), VERSION)
-        .groupBy(VERSION, "slot", "value")
+        .groupBy(VERSION, "slot", category.alias("category"))
         .agg(F.count("*").alias("freq"))
     )
     return name_slots(counts, variables)
@@ -77,14 +78,25 @@ def pair_shares(sides: DataFrame, variables: Sequence[str]) -> DataFrame:
 
 def compared_shares(counts: DataFrame, comparisons: Sequence[Comparison]) -> DataFrame:
     """``pair_shares`` with labels for many comparisons, from the ``version_counts`` of their snapshots."""
-    paired = (
-        many_sides(counts, comparisons)
-        .groupBy("comparison", "variable", as_category("value").alias("category"))
-        .agg(*side_frequencies("freq"))
-    )
+    sides = many_sides(counts, comparisons)
+    paired = sides.groupBy("comparison", "variable", "category").agg(*side_frequencies("freq"))
     return label_many(with_shares(with_totals(paired, ["comparison", "variable"])), comparisons)
 
 
+def largest_shifts(shares: DataFrame, by: Sequence[str], threshold: float) -> DataFrame:
+    """Shares summed up per group: ``*by, max_shift, top_category, flagged_categories``.
+
+    Of equal shifts, the lowest category is the top one. Both are null if a side is empty.
+    """
+    shift = F.abs("pct_diff")
+    ranked = F.when(shift.isNotNull(), F.struct(-shift, "category"))
+    return shares.groupBy(*by).agg(
+        F.max(shift).alias("max_shift"),
+        F.min(ranked).category.alias("top_category"),
+        F.count_if(exceeds("pct_diff", threshold)).alias("flagged_categories"),
+    )
+
+
 def flag_shares(counts: DataFrame, keys: Sequence[str], threshold: float) -> DataFrame:
     """Counts that carry their totals as a report: the keys, frequencies, shares and ``flagged``."""
     flagged = exceeds("pct_diff", threshold).alias("flagged")

@@ -84,10 +84,10 @@ def count_moves(pairs: DataFrame, variables: Sequence[str]) -> DataFrame:
     return name_slots(pairs.groupBy(pairs.columns).agg(F.count("*").alias("customers")), variables)
 
 
-def changed_slots(variables: Sequence[str]) -> Column:
+def changed_slots() -> Column:
     """The slots, ascending, in which the arrays ``previous`` and ``latest`` differ."""
-    tests = (f"if(previous[{slot}] <=> latest[{slot}], null, {slot})" for slot in range(len(variables)))
-    return F.array_compact(F.expr(f"cast(array({', '.join(tests)}) as array<int>)"))
+    marks = F.transform("latest", lambda value, slot: F.when(~value.eqNullSafe(F.get("previous", slot)), slot))
+    return F.array_compact(marks)
 
 
 def _identified(rows: DataFrame, id_column: str, values: Column, by: str) -> DataFrame:

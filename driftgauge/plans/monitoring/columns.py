@@ -9,6 +9,7 @@ from driftgauge.functions.shares import sum_if
 from driftgauge.operators.cardinality import distinct_counts, estimated_distinct_counts
 from driftgauge.operators.unpivot import to_long
 from driftgauge.plans.monitoring.scope import Scope
+from driftgauge.plans.views import variable_frame
 from driftgauge.settings import DEFAULTS, Settings
 from driftgauge.sources.feature_table import open_feature_table
 from driftgauge.sources.inputs import Source
@@ -57,7 +58,7 @@ def long_format(spark: SparkSession, source: Source, settings: Settings = DEFAUL
 
 def _cardinality_report(scope: Scope, count: Callable[[DataFrame, Sequence[str], str], DataFrame]) -> DataFrame:
     counts = count(scope.table.sides(scope.pair), scope.candidates, "is_latest")
-    every_column = metadata_frame(scope.table.spark, [(name,) for name in scope.candidates], "variable string")
+    every_column = variable_frame(scope.table.spark, scope.candidates)
     larger = F.greatest("distinct_latest", "distinct_previous")
     return (
         counts.unionByName(every_column, allowMissingColumns=True)

@@ -64,8 +64,8 @@ frequencies AS (
     SELECT table_version, variable, coalesce(value, '(null)') AS category, count(*) AS freq
     FROM cells GROUP BY ALL
 ),
--- The drift between any two versions.
-drift AS (
+-- The drift of every shared column between any two versions.
+any_drift AS (
     SELECT *, freq_latest - freq_previous AS freq_diff, round(pct_latest - pct_previous, 4) AS pct_diff
     FROM (
         SELECT latest_version, previous_version, variable, category,
@@ -74,7 +74,7 @@ drift AS (
                sum(if(f.table_version = previous_version, freq, 0))::BIGINT AS freq_previous,
                round(freq_latest / nullif(l.total, 0) * 100, 4) AS pct_latest,
                round(freq_previous / nullif(p.total, 0) * 100, 4) AS pct_previous
-        FROM monitored
+        FROM shared_columns
         JOIN frequencies f USING (variable)
         JOIN sizes l ON l.table_version = latest_version
         JOIN sizes p ON p.table_version = previous_version
@@ -82,6 +82,7 @@ drift AS (
         GROUP BY latest_version, previous_version, variable, category, l.total, p.total
     )
 ),
+drift AS (FROM any_drift SEMI JOIN watched USING (variable)),
 published_drift AS (
     SELECT rn1, rn2, category, freq_latest, freq_previous, pct_latest, pct_previous, freq_diff, pct_diff,
            if(abs(pct_diff) > 5, 'Significant Change', 'No Significant Change') AS drift_flag,
@@ -100,7 +101,11 @@ share_series AS (
            round(exact_pct, 4) AS pct
     FROM (
         SELECT DISTINCT variable, category
-        FROM frequencies JOIN always_watched USING (variable) JOIN filled_weeks USING (table_version)
+        FROM frequencies JOIN filled_weeks USING (table_version)
+        WHERE variable IN (
+            SELECT variable FROM watched JOIN listed USING (variable) JOIN filled_weeks USING (table_version)
+            GROUP BY variable HAVING count(*) = (SELECT count(*) FROM filled_weeks)
+        )
     )
     JOIN filled_weeks ON true
     LEFT JOIN frequencies USING (table_version, variable, category)

@@ -2,11 +2,11 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftgauge.functions.shares import percentage
-from driftgauge.functions.values import as_category, typed_array
+from driftgauge.functions.values import typed_array
 from driftgauge.operators.drift import compared_shares, version_counts
 from driftgauge.operators.sides import label_many
 from driftgauge.operators.tracing import category_pairs, count_moves, stayers, timeline
@@ -14,6 +14,12 @@ from driftgauge.operators.unpivot import texts
 from driftgauge.settings import Settings
 from driftgauge.snapshots import VERSION, Comparison, snapshots_of, variables_of
 from driftgauge.sources.feature_table import FeatureTable
+from driftgauge.sources.metadata import metadata_frame
+
+
+def variable_frame(spark: SparkSession, variables: Sequence[str]) -> DataFrame:
+    """One row per ``variable``, so that a report keeps its line even when there are no rows to count."""
+    return metadata_frame(spark, [(name,) for name in variables], "variable string")
 
 
 def shares_of(table: FeatureTable, comparisons: Sequence[Comparison]) -> DataFrame:
@@ -30,24 +36,15 @@ def weekly_drift(table: FeatureTable, settings: Settings) -> DataFrame:
 def share_series(table: FeatureTable, settings: Settings) -> DataFrame:
     """``variable, category, series``: a category's unrounded percentage in each of the filled weeks.
 
-    Covers the monitored columns that every week has. A category has 0 where it was not seen.
+    Covers the monitored columns that all those weeks have. A category has 0 where it was not seen.
     """
-    counts = version_counts(table.rows(table.filled_weeks), table.monitored(settings.rules, table.weeks))
-    # Null and the text '(null)' are one category, so a version can come twice among the sightings.
-    sightings = counts.groupBy("variable", as_category("value").alias("category")).agg(
-        F.collect_list(F.struct(VERSION, "freq")).alias("sightings")
-    )
-    weeks = typed_array(
-        [F.struct(F.lit(week.version), F.lit(total)) for week, total in table.filled_weeks.items()],
-        "struct<version: bigint, total: bigint>",
+    weeks = table.filled_weeks
+    counts = version_counts(table.rows(weeks), table.monitored(settings.rules, weeks))
+    by_version = counts.groupBy("variable", "category").agg(
+        F.map_from_entries(F.collect_list(F.struct(VERSION, "freq"))).alias("freqs")
     )
-
-    def percentage_in(week):
-        in_week = F.filter("sightings", lambda seen: seen[VERSION] == week.version)
-        rows = F.aggregate(in_week, F.lit(0).cast("bigint"), lambda total, seen: total + seen.freq)
-        return percentage(rows, week.total)
-
-    return sightings.select("variable", "category", F.transform(weeks, percentage_in).alias("series"))
+    series = [percentage(F.zeroifnull(F.col("freqs")[week.version]), F.lit(table.week_sizes[week])) for week in weeks]
+    return by_version.select("variable", "category", typed_array(series, "double").alias("series"))
 
 
 def traced_customers(table: FeatureTable, pair: Comparison, id_column: str) -> DataFrame:

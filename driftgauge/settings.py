@@ -10,6 +10,9 @@ RAW_NUMBER_SUFFIXES = ("_value", "_scr")
 CUSTOMER_ID = "customer_id"
 HOUSEHOLD_ID = "household_id"
 
+# The raw values and scores, which are followed as numbers and not as categories.
+RAW_NUMBERS = ("hh_property_value", "hh_affluence_scr", "ind_spend_value", "ind_churn_scr")
+
 
 @dataclass(frozen=True)
 class ColumnRules:

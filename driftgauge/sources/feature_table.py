@@ -62,9 +62,14 @@ class FeatureTable(ABC):
         return [last_of_day[day] for day in sorted(last_of_day) if day.weekday() == calendar.MONDAY]
 
     @cached_property
-    def filled_weeks(self) -> dict[Snapshot, int]:
-        """The row count of each weekly snapshot that has rows, oldest first."""
-        return {week: total for week, total in self.row_counts(self.weeks).items() if total}
+    def week_sizes(self) -> dict[Snapshot, int]:
+        """The row count of each weekly snapshot."""
+        return self.row_counts(self.weeks)
+
+    @property
+    def filled_weeks(self) -> list[Snapshot]:
+        """The weekly snapshots that have rows, oldest first."""
+        return [week for week in self.weeks if self.week_sizes[week]]
 
     def version(self, number: int) -> Snapshot:
         """The snapshot with this version number."""

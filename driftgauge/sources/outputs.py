@@ -79,6 +79,14 @@ class ResultStore:
         self.crosstab_history.replace_partitions(rows.hint("rebalance", "latest_version"))
 
 
+def publish(rows: DataFrame, location: str | None, name: str) -> DataFrame:
+    """Overwrite the table at ``location``, or else write one called ``name`` in scratch, and read it back."""
+    spark = rows.sparkSession
+    table = open_table(spark, location or scratch_folder(spark, name))
+    table.overwrite(rows)
+    return table.read()
+
+
 def upsert(table: Table, batch: DataFrame, keys: Sequence[str]) -> None:
     """Replace all stored rows of each key that the batch holds, creating the table if need be.
 
