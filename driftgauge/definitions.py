@@ -7,10 +7,20 @@ under their own names. The tests compare every job that has one against it.
 from pathlib import Path
 
 _PACKAGE = Path(__file__).parent
+_SHARED_TERMS = _PACKAGE / "plans" / "shared_terms.sql"
 
 
-def sql_definition(name: str) -> str:
-    """The standalone query in ``<name>.sql``, preceded by the terms that all of them share."""
-    (path,) = _PACKAGE.rglob(f"{name}.sql")
-    shared_terms = (_PACKAGE / "plans" / "shared_terms.sql").read_text(encoding="utf-8")
-    return f"{shared_terms}SELECT * FROM (\n{path.read_text(encoding='utf-8')})"
+def defined_jobs() -> list[str]:
+    """The names of the jobs that have a SQL definition."""
+    return sorted(path.stem for path in _PACKAGE.rglob("*.sql") if path != _SHARED_TERMS)
+
+
+def sql_definition(job_name: str) -> str:
+    """A standalone query for the job's result under the default settings."""
+    (path,) = _PACKAGE.rglob(f"{job_name}.sql")
+    return with_shared_terms(path.read_text(encoding="utf-8"))
+
+
+def with_shared_terms(query: str) -> str:
+    """The query, preceded by the common table expressions that all definitions build on."""
+    return f"{_SHARED_TERMS.read_text(encoding='utf-8')}SELECT * FROM (\n{query})"

@@ -14,10 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftgauge.functions.clock import HOUR, elapsed
+from driftgauge.functions.values import typed_array
 
 LATE_AFTER = 24 * HOUR
 
 _PLACE = "struct<event_ts: timestamp, update_id: bigint>"
+_SET = f"struct<at: {_PLACE}, value: string>"
 
 
 def is_late() -> Column:
@@ -30,17 +32,18 @@ def sets_one_of(variables: Sequence[str]) -> Column:
     return (F.col("change_kind") == "set") & F.col("feature_name").isin(list(variables))
 
 
-def net_changes(updates: DataFrame, variables: Sequence[str]) -> DataFrame:
+def net_changes(updates: DataFrame, variables: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """The changes per customer whom the updates delete or give a value for one of the variables."""
     is_delete = F.col("change_kind") == "delete"
     place = F.struct("event_ts", "update_id")
-    assignment = F.struct(place.alias("at"), F.col("new_value").alias("value"))
+    sets = [F.when(sets_one_of([name]), F.struct(place, "new_value")) for name in variables]
     single_changes = updates.where(F.col("customer_id").isNotNull() & (is_delete | sets_one_of(variables))).select(
+        *by,
         F.col("customer_id").alias("id"),
         F.when(is_delete, place).alias("deleted_at"),
-        F.array([F.when(sets_one_of([name]), assignment) for name in variables]).alias("sets"),
+        typed_array(sets, _SET).alias("sets"),
     )
-    return merge_changes(single_changes, len(variables))
+    return merge_changes(single_changes, len(variables), by)
 
 
 def initial_changes(rows: DataFrame) -> DataFrame:
@@ -57,7 +60,7 @@ def merge_changes(changes: DataFrame, slots: int, by: Sequence[str] = ()) -> Dat
     """Several changes of a customer as one."""
     return changes.groupBy("id", *by).agg(
         F.max("deleted_at").alias("deleted_at"),
-        F.array([F.max(F.col("sets")[slot]) for slot in range(slots)]).alias("sets"),
+        typed_array([F.max(F.col("sets")[slot]) for slot in range(slots)], _SET).alias("sets"),
     )
 
 
