@@ -16,7 +16,7 @@ from driftgauge.session import session_builder
 from driftgauge.settings import DEFAULTS, ColumnRules, Settings
 from driftgauge.sources.inputs import Inputs
 from driftgauge.sources.outputs import Outputs
-from driftgauge.sources.tables import open_table
+from driftgauge.sources.tables import is_path
 
 log = logging.getLogger(__name__)
 
@@ -70,10 +70,12 @@ def _run(spark: SparkSession, inputs: Inputs, args: argparse.Namespace) -> None:
     if args.tables:
         options["outputs"] = Outputs.under(args.tables, args.format)
     result = job(spark, inputs, **options)
-    if args.output:
-        open_table(spark, args.output, file_format=args.format).overwrite(result)
-    else:
+    if not args.output:
         result.show(truncate=40)
+    elif is_path(args.output):
+        result.write.save(args.output, args.format)
+    else:
+        result.write.saveAsTable(args.output, args.format)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -93,7 +95,7 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", parents=[common], help="run any job and show or store its result")
     run.add_argument("job", choices=JOBS, metavar="JOB", help="a name from the list command")
-    run.add_argument("--output", help="folder or table to overwrite with the result (default: show its first rows)")
+    run.add_argument("--output", help="new folder or table for the result (default: show its first rows)")
     run.add_argument("--tables", help="folder or database of the published tables, for the jobs that write them")
     run.set_defaults(action=_run)
     return parser

@@ -1,6 +1,6 @@
 """Plain SQL statements of what the jobs return.
 
-They are written for DuckDB, for clarity and not for speed, and read the input tables as views
+They are written for DuckDB, for clarity and not for speed, and read the input tables
 under their own names. The tests compare every job that has one against it.
 """
 

@@ -63,15 +63,6 @@ def identity_text(field: T.StructField) -> Column:
     return as_text(field)
 
 
-def fingerprint(fields: Sequence[T.StructField]) -> Column:
-    """A 64-bit hash of a whole row that, unlike a plain ``xxhash64``, sees where the nulls are."""
-    values = [
-        identity_text(field) if isinstance(field.dataType, _NESTED) else column(field.name)
-        for field in fields
-    ]
-    return F.xxhash64(*values, *[column(field.name).isNull() for field in fields])
-
-
 def finite(number: Column) -> Column:
     """The number as a double, with NaN and the infinities turned into null."""
     value = number.cast("double")

@@ -5,55 +5,47 @@ from collections.abc import Hashable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftgauge.functions.values import column, identity_text, typed_array
+from driftgauge.functions.values import identity_text, typed_array
 from driftgauge.operators.unpivot import cells, name_slots
 from driftgauge.sources.metadata import collect_metadata
 
 Cardinalities = dict[tuple[Hashable, str], int]
-"""Distinct counts by group and column name. A column without values in a group has no entry."""
+"""Distinct counts by group and column name. A column without an entry counts as 0 in that group."""
 
 SKETCH_PRECISION = 12
 """Estimates keep 2**12 registers per column, for a relative standard error of 1.6%."""
 
+PROBE_ROWS = 1_000
+"""How many rows are looked at to recognise id-like columns early. It affects the cost, never the result."""
+
 
 def distinct_counts(rows: DataFrame, columns: Sequence[str], by: str) -> DataFrame:
     """Exact counts of non-null values: ``by, variable, distinct``, for the columns that have any."""
-    return _count_distinct(rows, {name: identity_text(rows.schema[name]) for name in columns}, by)
+    return _per_column(rows, columns, by, F.count_distinct("value"))
 
 
 def estimated_distinct_counts(rows: DataFrame, columns: Sequence[str], by: str) -> DataFrame:
     """``distinct_counts`` from HyperLogLog sketches. No value is shuffled."""
-    values = typed_array([identity_text(rows.schema[name]) for name in columns], "string")
     # The sketch skips empty strings, so it is given hashes.
     sketch = F.hll_sketch_agg(F.xxhash64("value"), SKETCH_PRECISION)
-    estimates = (
-        cells(rows, values, by)
-        .where(F.col("value").isNotNull())
-        .groupBy(by, "slot")
-        .agg(F.hll_sketch_estimate(sketch).alias("distinct"))
-    )
-    return name_slots(estimates, columns)
+    return _per_column(rows, columns, by, F.hll_sketch_estimate(sketch))
 
 
-def cardinalities_below(rows: DataFrame, columns: Sequence[str], by: str, ceiling: int) -> Cardinalities:
-    """Distinct counts that are exact below ``ceiling``, and at least ``ceiling`` otherwise.
+def cardinalities_below(
+    rows: DataFrame, columns: Sequence[str], by: str, ceiling: int, probed: Sequence[Hashable]
+) -> Cardinalities:
+    """The distinct counts that ``within_range`` needs for any groups that include a ``probed`` one.
 
-    That is all that a cardinality test needs, and it spares shuffling the values of id-like columns.
-    A first pass hashes each column into 64 buckets: different buckets mean different values, which
-    proves that a column reaches the ceiling. A second pass counts the other columns exactly.
+    A column that shows ``ceiling`` values in the first rows of every probed group is proven to have
+    too many, and gets that as its count there. So ids, raw numbers and free text, which are most
+    of a table's bytes, are never scanned. All other columns are counted exactly, over all rows.
     """
-    buckets = typed_array([_buckets_used(column(name)) for name in columns], "int")
-    screened = collect_metadata(rows.groupBy(by).agg(buckets))
-    found = {(group, name): n for group, used in screened for name, n in zip(columns, used) if n}
-
-    undecided = {}
-    for name in columns:
-        proven = [group for group, _ in screened if found.get((group, name), 0) >= ceiling]
-        if len(proven) < len(screened):
-            value = identity_text(rows.schema[name])
-            undecided[name] = F.when(~F.col(by).isin(proven), value) if proven else value
-    counted = collect_metadata(_count_distinct(rows, undecided, by))
-    return found | {(group, name): distinct for group, name, distinct in counted}
+    too_many = list(columns)
+    for group in probed:
+        too_many = _reaching(rows.where(F.col(by) == group), too_many, ceiling)
+    counted = collect_metadata(distinct_counts(rows, [name for name in columns if name not in too_many], by))
+    proven = [(group, name, ceiling) for group in probed for name in too_many]
+    return {(group, name): distinct for group, name, distinct in counted + proven}
 
 
 def within_range(
@@ -64,16 +56,17 @@ def within_range(
     return tuple(name for name, distinct in largest.items() if distinct in range(low, high))
 
 
-def _buckets_used(value: Column) -> Column:
-    bucket = F.call_function("shiftleft", value.isNotNull().cast("bigint"), F.hash(value))
-    return F.bit_count(F.bit_or(bucket))
+def _reaching(rows: DataFrame, columns: Sequence[str], ceiling: int) -> list[str]:
+    """The columns with at least ``ceiling`` different hashes, and so values, in the first rows."""
+    hashes = F.transform(_identities(rows, columns), lambda value: F.when(value.isNotNull(), F.hash(value)))
+    probe = [found for (found,) in rows.select(hashes).take(PROBE_ROWS)]
+    return [name for name, seen in zip(columns, zip(*probe)) if len(set(seen) - {None}) >= ceiling]
+
+
+def _per_column(rows: DataFrame, columns: Sequence[str], by: str, distinct: Column) -> DataFrame:
+    values = cells(rows, _identities(rows, columns), by).where(F.col("value").isNotNull())
+    return name_slots(values.groupBy(by, "slot").agg(distinct.alias("distinct")), columns)
 
 
-def _count_distinct(rows: DataFrame, values: dict[str, Column], by: str) -> DataFrame:
-    counts = (
-        cells(rows, typed_array(list(values.values()), "string"), by)
-        .where(F.col("value").isNotNull())
-        .groupBy(by, "slot")
-        .agg(F.count_distinct("value").alias("distinct"))
-    )
-    return name_slots(counts, list(values))
+def _identities(rows: DataFrame, columns: Sequence[str]) -> Column:
+    return typed_array([identity_text(rows.schema[name]) for name in columns], "string")

@@ -17,14 +17,11 @@ from pyspark.sql import functions as F
 from driftgauge.functions.shares import CROSSTAB_PLACES, share, sum_if
 from driftgauge.functions.values import TRANSITION_TYPES, column, transition_type
 from driftgauge.operators.drift import side_frequencies
-from driftgauge.operators.joins import lookup_join, measure
+from driftgauge.operators.joins import split_crowded
 from driftgauge.operators.sides import LABELS, label_many, many_sides
 from driftgauge.operators.unpivot import cells, name_slots, texts
 from driftgauge.snapshots import Comparison, variables_of
 
-CROWDED_ROWS = 16
-"""An id with more rows than this on both sides together is tallied instead of joined."""
-
 CELL = ("slot", "previous_value", "latest_value")
 
 
@@ -145,14 +142,8 @@ def _match(
     keys = [*by, "id"]
     is_latest = F.col("is_latest")
     rows = sides.select(*by, column(id_column).alias("id"), is_latest, texts(sides, variables).alias("values"))
-    ordinary = rows.where(F.col("id").isNotNull())
-
-    tallies = None
-    crowded = measure(ordinary.groupBy(keys).agg((F.count("*") > CROWDED_ROWS).alias("crowded")).where("crowded"))
-    if crowded.rows:
-        marked = lookup_join(ordinary, crowded, keys, "left")
-        ordinary = marked.where(F.col("crowded").isNull())
-        tallies = tally(marked.where("crowded"), by)
+    ordinary, crowded = split_crowded(rows.where(F.col("id").isNotNull()), keys)
+    tallies = None if crowded is None else tally(crowded, by)
 
     previous = ordinary.where(~is_latest).select(*keys, F.col("values").alias("previous"))
     latest = ordinary.where(is_latest).select(*keys, F.col("values").alias("latest"))

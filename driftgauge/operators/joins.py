@@ -16,6 +16,9 @@ BROADCAST_BYTES = 64 * 2**20
 MAX_HOT_KEYS = 10_000
 """A key is hot when it has more than this fraction (one in so many) of the rows, so fewer keys can be."""
 
+CROWDED_ROWS = 16
+"""A key with more rows than this is crowded: it is aggregated, and never joined or sorted row by row."""
+
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType)
 _BYTES_PER_FIELD = 16
 
@@ -62,6 +65,19 @@ def lookup_join(rows: DataFrame, lookup: Measured, keys: Sequence[str], how: str
     return hot.unionByName(rest)
 
 
+def split_crowded(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows whose key has at most ``CROWDED_ROWS``, and all other rows, or None if there are no others.
+
+    The first part is safe to join or to window by the keys, which must not be null. Finding the
+    crowded keys reads and shuffles nothing but the key columns.
+    """
+    crowded = measure(rows.groupBy(*keys).agg((F.count("*") > CROWDED_ROWS).alias("crowded")).where("crowded"))
+    if not crowded.rows:
+        return rows, None
+    marked = lookup_join(rows, crowded, keys, "left")
+    return marked.where(F.col("crowded").isNull()).drop("crowded"), marked.where("crowded").drop("crowded")
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which null matches null. The key columns come from ``left``."""
     renamed = {key: f"right_{key}" for key in keys}

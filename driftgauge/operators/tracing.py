@@ -1,7 +1,7 @@
 """Following individual ids from one snapshot to the next.
 
-An id can be traced where it has exactly one row. Rows are matched by aggregation and not by a
-join, so a heavily repeated id collapses to one record per task before anything is shuffled.
+An id can be traced where it has exactly one row. Two snapshots are matched by aggregation and not by
+a join, so a heavily repeated id collapses to one record per task before anything is shuffled.
 """
 
 from collections.abc import Sequence
@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from driftgauge.functions.values import as_category, column
 from driftgauge.operators.crosstab import value_pairs
+from driftgauge.operators.joins import split_crowded
 from driftgauge.operators.sides import position_in
 from driftgauge.operators.unpivot import name_slots
-from driftgauge.snapshots import Snapshot
+from driftgauge.snapshots import VERSION, Snapshot
 
 
 def pair_ids(sides: DataFrame, id_column: str, values: Column) -> DataFrame:
@@ -52,24 +53,36 @@ def timeline(rows: DataFrame, weeks: Sequence[Snapshot], id_column: str, values:
 
     ``latest`` holds that week's ``values``. ``previous`` and ``following`` hold those of the
     neighbouring weeks, and are null where the id cannot be traced there.
+
+    All weeks share one shuffle, by id. An id that is crowded in a week cannot be traced in it, so
+    those rows are set aside beforehand and no window grows beyond a few rows per week.
     """
 
+    def ahead(name: str, step: int) -> Column:
+        return F.lead(name, step).over(along_timeline()) if step else F.col(name)
+
+    def alone_in_its_week(step: int) -> Column:
+        week = ahead("position", step)
+        return ~week.eqNullSafe(ahead("position", step - 1)) & ~week.eqNullSafe(ahead("position", step + 1))
+
     def neighbour(step: int) -> Column:
-        adjacent = F.lead("position", step).over(along_timeline()) == F.col("position") + step
-        return F.when(adjacent, F.lead("values", step).over(along_timeline()))
+        adjacent = ahead("position", step) == F.col("position") + step
+        return F.when(adjacent & alone_in_its_week(step), ahead("values", step))
 
-    observed = single_rows(rows.withColumn("position", position_in(weeks)), id_column, values, "position")
-    return observed.select(
+    ordinary, _ = split_crowded(_identified(rows, id_column, values, VERSION), ["id", VERSION])
+    linked = ordinary.select("id", position_in(weeks), "values").select(
         "id",
         "position",
         neighbour(-1).alias("previous"),
         F.col("values").alias("latest"),
         neighbour(1).alias("following"),
+        alone_in_its_week(0).alias("traceable"),
     )
+    return linked.where("traceable").drop("traceable")
 
 
 def along_timeline() -> WindowSpec:
-    """One id's rows of a ``timeline`` in order. There is at most one for each week."""
+    """One id's rows of a ``timeline`` in the order of the weeks."""
     return Window.partitionBy("id").orderBy("position")
 
 

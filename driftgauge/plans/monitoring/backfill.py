@@ -38,9 +38,8 @@ def crosstab_backfill(
     logged and left out.
     """
     table, store = open_feature_table(spark, source), ResultStore(spark, outputs)
-    scopes = [
-        Scope(table, replace(settings, latest_rn=rn, previous_rn=rn + 1)) for rn in range(1, len(table.weeks))
-    ]
+    oldest_first = reversed(range(1, len(table.weeks)))
+    scopes = [Scope(table, replace(settings, latest_rn=rn, previous_rn=rn + 1)) for rn in oldest_first]
     Scope.measure_together(scopes)
     comparisons = []
     for scope in scopes:

@@ -34,7 +34,11 @@ class Scope:
         rows = scopes[0].table.rows(snapshots_of(scope.pair for scope in scopes))
         columns = sorted({name for scope in scopes for name in scope.candidates})
         ceiling = max(scope.settings.max_cardinality for scope in scopes)
-        cardinalities = cardinalities_below(rows, columns, VERSION, ceiling)
+        one_of_each_pair = []
+        for scope in scopes:
+            if not any(snapshot.version in one_of_each_pair for snapshot in scope.pair.snapshots):
+                one_of_each_pair.append(scope.pair.latest.version)
+        cardinalities = cardinalities_below(rows, columns, VERSION, ceiling, probed=one_of_each_pair)
         for scope in scopes:
             scope._cardinalities = cardinalities
 

@@ -1,7 +1,7 @@
 WITH stored_types AS (SELECT column_name AS variable, column_type FROM (DESCRIBE feature_snapshots)),
 counted AS (
     SELECT week, week_no, variable, total AS total_rows, count(*) - count(value) AS null_rows,
-           count(*) FILTER (CASE column_type WHEN 'DOUBLE' THEN value IN ('nan', '-nan')
+           count(*) FILTER (CASE column_type WHEN 'DOUBLE' THEN value IN ('NaN', '-nan')
                                              WHEN 'VARCHAR[]' THEN value = '[]'
                                              ELSE lower(trim(value, ' ')) IN ('', '(null)', 'n/a') END
            ) AS placeholder_rows

@@ -54,7 +54,9 @@ cells AS (
         SELECT table_version, customer_id AS id, household_id AS household, row_number() OVER () AS row_no,
                count(customer_id) OVER (PARTITION BY table_version, customer_id) AS id_rows,
                make_timestamp(epoch_us(refreshed_at))::VARCHAR AS refreshed_at,
-               COLUMNS(* EXCLUDE (table_version, refreshed_at))::VARCHAR
+               '[' || array_to_string([coalesce(tag, 'null') FOR tag IN interest_tags], ', ') || ']' AS interest_tags,
+               replace(replace(COLUMNS('^.*_(?:value|scr)$')::VARCHAR, 'nan', 'NaN'), 'inf', 'Infinity') AS '\0',
+               COLUMNS(lambda name: name NOT SIMILAR TO 'table_version|refreshed_at|interest_tags|.*_(value|scr)')::VARCHAR
         FROM feature_snapshots
     ) UNPIVOT INCLUDE NULLS (
         value FOR variable IN (COLUMNS(* EXCLUDE (table_version, id, household, id_rows, row_no)))

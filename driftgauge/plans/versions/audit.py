@@ -6,7 +6,8 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftgauge.functions.values import column, fingerprint, typed_array
+from driftgauge.functions.values import column, typed_array
+from driftgauge.operators.joins import lookup_join, measure
 from driftgauge.operators.unpivot import cells, name_slots
 from driftgauge.settings import DEFAULTS, Settings
 from driftgauge.snapshots import VERSION
@@ -76,28 +77,30 @@ def schema_changes(spark: SparkSession, source: Source) -> DataFrame:
 def snapshot_key_audit(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Check each version's size and its rule of one row per customer, whose breach distorts the crosstab.
 
-    An id is conflicting if its rows are not all equal. Rows are compared by fingerprint, so that a
-    few numbers per customer are shuffled instead of the whole table.
+    An id is conflicting if its rows are not all equal. Only the rows of repeated ids are compared, so
+    all others are shuffled as a bare id.
     """
     table = open_feature_table(spark, source)
     rows = table.rows(table.commits)
-    per_id = (
-        rows.select(VERSION, column(settings.id_column).alias("id"), fingerprint(rows.schema).alias("content"))
-        .groupBy(VERSION, "id")
-        .agg(F.count("*").alias("rows"), (F.min("content") != F.max("content")).alias("conflicting"))
-    )
+    content = F.struct([column(name) for name in rows.columns]).alias("content")
+    rows, key = rows.select(VERSION, column(settings.id_column).alias("id"), content), [VERSION, "id"]
+
+    per_id = materialize(rows.groupBy(key).agg(F.count("*").alias("rows")))
     has_id = F.col("id").isNotNull()
+    is_repeated = has_id & (F.col("rows") > 1)
+    variants = lookup_join(rows, measure(per_id.where(is_repeated).select(key)), key).groupBy(*key, "content").count()
+    conflicts = variants.groupBy(key).agg((F.count("*") > 1).alias("conflicting")).drop("id")
     findings = {
         "null_id_rows": F.sum(F.when(~has_id, F.col("rows"))),
         "customers": F.count("id"),
-        "repeated_ids": F.count_if(has_id & (F.col("rows") > 1)),
-        "conflicting_ids": F.count_if(has_id & F.col("conflicting")),
+        "repeated_ids": F.count_if(is_repeated),
+        "conflicting_ids": F.count_if("conflicting"),
         "max_rows_per_id": F.max(F.when(has_id, F.col("rows"))),
     }
     per_version = materialize(
-        per_id.groupBy(VERSION).agg(
-            F.sum("rows").alias("total_rows"), *[value.alias(name) for name, value in findings.items()]
-        )
+        per_id.unionByName(conflicts, allowMissingColumns=True)
+        .groupBy(VERSION)
+        .agg(F.sum("rows").alias("total_rows"), *[value.alias(name) for name, value in findings.items()])
     )
 
     versions = [commit.version for commit in table.commits]

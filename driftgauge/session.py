@@ -9,6 +9,11 @@ RECOMMENDED_CONF = {
     # Recording the Python call site of every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
+    # A stored row becomes dozens of values, so even a few megabytes are worth splitting between tasks.
+    "spark.sql.files.openCostInBytes": "512k",
+    # Runs and micro-batches repeat the same plans. These two let them share the compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

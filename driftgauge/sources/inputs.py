@@ -22,7 +22,7 @@ SCHEMAS = {
     ),
     "marketing_models": (
         "model_id bigint, model_name string, is_live boolean, trained_at timestamp, "
-        "model_inputs array<struct<feature_name: string, importance: double>>"
+        "model_inputs array<struct<feature_name:string,importance:double>>"
     ),
     "campaign_contacts": (
         "contact_id bigint, customer_id bigint, model_id bigint, contacted_at timestamp, "

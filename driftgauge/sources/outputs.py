@@ -67,7 +67,8 @@ class ResultStore:
 
     def save_history(self, drift: DataFrame, stamp: datetime | None = None) -> None:
         """Record any number of comparisons in the history, leaving the summary alone."""
-        upsert(self.history, _stamped(drift, DRIFT_STAMP, stamp), HISTORY_KEY)
+        rows = _stamped(drift, DRIFT_STAMP, stamp)
+        upsert(self.history, materialize(rows) if self.history.exists() else rows, HISTORY_KEY)
 
     def save_crosstab(self, crosstab: DataFrame, stamp: datetime | None = None) -> None:
         """Overwrite the crosstab, rows and schema, with one partition per variable."""
@@ -93,10 +94,11 @@ def upsert(table: Table, batch: DataFrame, keys: Sequence[str]) -> None:
     The keys are metadata, such as variables and versions, and include the table's partition column.
     Only the partitions that the batch touches are read and rewritten. Old rows leave and new rows
     arrive in the same write, so a job that fails before its commit changes nothing.
+
+    If the table exists the batch is read twice, so it should be stored or checkpointed.
     """
     partition = table.partition.name
     if table.exists():
-        batch = materialize(batch)
         key_columns = batch.select(*keys)
         found = collect_metadata(key_columns.distinct())
         touched = table.read().where(F.col(partition).isin({key[partition] for key in found}))

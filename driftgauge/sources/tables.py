@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cached_property
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from pyspark.sql.types import StructField, StructType
 
 from driftgauge.functions.values import column
 
+_VISIBLE = "[^_.]*"
+
 
 def is_path(location: str) -> bool:
     """Locations with a slash are files or folders; all others are catalog names."""
@@ -81,7 +84,7 @@ class FolderTable(Table):
     _written_schema: StructType | None = None
 
     def exists(self) -> bool:
-        return self._holds("[^_.]*")
+        return self._entries(_VISIBLE) > 0
 
     def read(self) -> DataFrame:
         schema = self._written_schema or self._stored_schema()
@@ -89,12 +92,15 @@ class FolderTable(Table):
         return rows.select([column(name) for name in schema.names]) if self.partition else rows
 
     def overwrite(self, rows: DataFrame) -> None:
+        own_entries = f"{{part-*,{self.partition.name}=*}}" if self.partition else "part-*"
+        if self._entries(_VISIBLE) > self._entries(own_entries) or self._is_file():
+            raise ValueError(f"{self.location} holds something other than this table, and is left as it is.")
         self._writer(rows).option("partitionOverwriteMode", "static").save(self.location)
         self._written_schema = rows.schema
 
     def replace_partitions(self, rows: DataFrame) -> None:
         if self.exists():
-            if not self._holds(f"{self.partition.name}=*"):
+            if not self._entries(f"{self.partition.name}=*"):
                 raise self._wrong_layout()
             stored = self._written_schema or self._stored_schema()
             rows = conform(rows, StructType(stored.fields + _added_fields(stored, rows)))
@@ -107,9 +113,20 @@ class FolderTable(Table):
         declared = {self.partition.name: self.partition} if self.partition else {}
         return StructType([declared.get(field.name, field) for field in found])
 
-    def _holds(self, pattern: str) -> bool:
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.location, pattern)
-        return bool(path.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(path))
+    def _entries(self, pattern: str) -> int:
+        """How many of the folder's entries match a glob pattern."""
+        file_system, folder = self._on_storage
+        return len(file_system.globStatus(folder.suffix(f"/{pattern}")) or ())
+
+    def _is_file(self) -> bool:
+        file_system, folder = self._on_storage
+        return file_system.isFile(folder)
+
+    @cached_property
+    def _on_storage(self) -> tuple:
+        """Hadoop's file system and path for the folder. PySpark has no call of its own to list one."""
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(self.location)
+        return folder.getFileSystem(self.spark._jsc.hadoopConfiguration()), folder
 
 
 class CatalogTable(Table):

@@ -10,7 +10,7 @@ from driftgauge.sources.inputs import Source
 from driftgauge.sources.scratch import materialize
 from driftgauge.sources.tables import FolderTable
 from driftgauge.streaming.jobs import StreamJob, replay
-from driftgauge.streaming.state import BatchLog, first_deliveries
+from driftgauge.streaming.state import BatchLog, RunningTotals, first_deliveries
 
 # The texts that fit each declared type. Other types take any text.
 VALUE_PATTERNS = {
@@ -72,35 +72,29 @@ class UpdateSpikes(StreamJob):
         super().__init__(spark, folder)
         self.min_updates = min_updates
         self.factor = factor
-        self.counts = BatchLog(spark, f"{self.folder}/counts")
+        self.counts = RunningTotals(spark, f"{self.folder}/counts", _sum_hours)
         self.hours = FolderTable(spark, f"{self.folder}/hourly_updates")
 
     def relevant(self, rows: DataFrame) -> DataFrame:
         return rows.where((F.col("change_kind") == "set") & ~is_late()).dropna(subset=["feature_name", "event_ts"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        hour, clears = period_number("event_ts", HOUR), F.col("new_value").isNull()
-        return first_deliveries(stream.select("update_id", "feature_name", hour.alias("hour"), clears.alias("clears")))
+        hour = period_number("event_ts", HOUR).alias("hour")
+        cleared = F.col("new_value").isNull().cast("int").alias("cleared")
+        return first_deliveries(stream.select("update_id", "feature_name", hour, cleared))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        key = ["feature_name", "hour"]
-        counted = batch.groupBy(key).agg(F.count("*").alias("updates"), F.count_if("clears").alias("cleared"))
-        self.counts.write(batch_id, counted)
-
+        counts = self.counts.add(batch_id, batch.withColumn("updates", F.lit(1)))
         day_before = Window.partitionBy("feature_name").orderBy("hour").rangeBetween(-24, -1)
         updates = F.col("updates")
         self.hours.overwrite(
-            self.counts.read()
-            .groupBy(key)
-            .agg(F.sum("updates").alias("updates"), F.sum("cleared").alias("cleared"))
-            .select(
+            counts.select(
                 "feature_name",
                 F.timestamp_micros(F.col("hour") * HOUR).alias("hour_start"),
                 updates,
                 "cleared",
                 F.coalesce(F.sum(updates).over(day_before), F.lit(0)).alias("day_before"),
-            )
-            .withColumn("spike", (updates >= self.min_updates) & (updates * 24 > F.col("day_before") * self.factor))
+            ).withColumn("spike", (updates >= self.min_updates) & (updates * 24 > F.col("day_before") * self.factor))
         )
 
     def result(self) -> DataFrame:
@@ -117,7 +111,7 @@ class SourceSilences(StreamJob):
     def __init__(self, spark: SparkSession, folder: str | None = None, gap_hours: int = 6):
         super().__init__(spark, folder)
         self.gap = gap_hours * HOUR
-        self.slots = BatchLog(spark, f"{self.folder}/slots")
+        self.slots = RunningTotals(spark, f"{self.folder}/slots", self._merge_slots)
         self.periods = FolderTable(spark, f"{self.folder}/periods")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -132,13 +126,10 @@ class SourceSilences(StreamJob):
                 "late_updates": F.col("late").cast("int"),
             }
         )
-        slot = period_number("first_received", self.gap)
-        self.slots.write(batch_id, _merge_spans(instants, slot))
-
         in_order = Window.partitionBy("source_system").orderBy("first_received")
         silence = elapsed(F.lag("last_received").over(in_order), "first_received")
         numbered = (
-            _merge_spans(self.slots.read(), slot)
+            self.slots.add(batch_id, instants)
             .withColumn("after_silence", silence > self.gap)
             .withColumn("period", F.count_if("after_silence").over(in_order))
         )
@@ -147,6 +138,9 @@ class SourceSilences(StreamJob):
     def result(self) -> DataFrame:
         return self.periods.read()
 
+    def _merge_slots(self, spans: DataFrame) -> DataFrame:
+        return _merge_spans(spans, period_number("first_received", self.gap))
+
 
 def stream_update_intake(spark: SparkSession, source: Source) -> DataFrame:
     """Take in the change feed exactly once, check it against the current schema, and set bad messages aside."""
@@ -163,6 +157,10 @@ def stream_source_silences(spark: SparkSession, source: Source) -> DataFrame:
     return replay(SourceSilences(spark), source, "feature_updates")
 
 
+def _sum_hours(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("feature_name", "hour").agg(*[F.sum(name).alias(name) for name in ("updates", "cleared")])
+
+
 def _merge_spans(spans: DataFrame, key: Column) -> DataFrame:
     """One span of activity for each source and key."""
     merged = spans.groupBy("source_system", key.alias("key")).agg(

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from driftgauge.functions.clock import MINUTE, period_number, utc_date
-from driftgauge.functions.shares import sum_if
 from driftgauge.functions.values import as_category, transition_type
-from driftgauge.operators.drift import flag_shares, with_totals
+from driftgauge.operators.drift import FREQUENCIES, flag_shares, with_totals
 from driftgauge.operators.feed import initial_changes, lasting_effects, merge_changes, net_changes, sets_one_of
 from driftgauge.operators.tracing import single_rows
 from driftgauge.operators.unpivot import cells, name_slots, texts
@@ -18,7 +17,7 @@ from driftgauge.sources.feature_table import FeatureTable, open_feature_table
 from driftgauge.sources.inputs import Source
 from driftgauge.sources.tables import FolderTable
 from driftgauge.streaming.jobs import StreamJob, replay
-from driftgauge.streaming.state import BatchLog, first_deliveries
+from driftgauge.streaming.state import BatchLog, RunningTotals, first_deliveries
 
 # The features that the feed changes often enough to be followed between snapshots.
 LIVE_FEATURES = ("ind_loyalty_tier", "ind_channel", "ind_engagement", "ind_payment_method")
@@ -46,39 +45,34 @@ class LiveDrift(StreamJob):
         self.variables = variables
         self.snapshot = table.week(settings.latest_rn)
         self.changes = BatchLog(self.spark, f"{self.folder}/changes")
-        self.corrections = BatchLog(self.spark, f"{self.folder}/corrections")
+        self.totals = RunningTotals(self.spark, f"{self.folder}/totals", _sum_categories)
         self.shares = FolderTable(self.spark, f"{self.folder}/shares")
 
     def relevant(self, rows: DataFrame) -> DataFrame:
         return rows.where(F.col("event_ts") > F.lit(self.snapshot.committed_at))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id == 0:
-            self._log_snapshot()
+        start = self._log_snapshot() if batch_id == 0 else None
         self.changes.write(batch_id, net_changes(batch, self.variables))
         states = merge_changes(self.changes.before_and_after(batch_id, ["id"]), len(self.variables), by=["sign"])
-        self.corrections.write(batch_id, _signed_counts(lasting_effects(states).where("has_sets")))
-        self._publish()
+        weights = {"freq_latest": F.col("sign"), "freq_previous": F.lit(0)}
+        customers = lasting_effects(states).where("has_sets").withColumns(weights)
+        if start is not None:
+            customers = customers.unionByName(start, allowMissingColumns=True)
+        held = cells(customers, "sets.value", *FREQUENCIES).withColumn("category", as_category("value"))
+        self._publish(self.totals.add(batch_id, name_slots(held, self.variables)))
 
     def result(self) -> DataFrame:
         return self.shares.read()
 
-    def _log_snapshot(self) -> None:
+    def _log_snapshot(self) -> DataFrame:
+        """Log the starting customers, and return them as counting both at the start and now."""
         rows = self.table.rows([self.snapshot])
         customers = single_rows(rows, self.settings.id_column, texts(rows, self.variables), VERSION)
         logged = self.changes.write(SNAPSHOT_BATCH, initial_changes(customers))
-        self.corrections.write(SNAPSHOT_BATCH, _signed_counts(logged.withColumn("sign", F.lit(1))))
-
-    def _publish(self) -> None:
-        counts = (
-            name_slots(self.corrections.read(), self.variables)
-            .groupBy("variable", "category")
-            .agg(
-                F.sum("customers").alias("freq_latest"),
-                sum_if(F.col("batch") == SNAPSHOT_BATCH, "customers").alias("freq_previous"),
-            )
-            .where(F.col("freq_latest") + F.col("freq_previous") > 0)
-        )
+        return logged.withColumns(dict.fromkeys(FREQUENCIES, F.lit(1)))
+
+    def _publish(self, counts: DataFrame) -> None:
         shares = flag_shares(with_totals(counts), ["variable", "category"], self.settings.threshold)
         figures = [
             F.col(f"{figure}_{side}").alias(f"{figure}_{moment}")
@@ -95,13 +89,11 @@ class ValueTransitions(StreamJob):
     withdrawn, and the two that it forms are added.
     """
 
-    CELL = ("event_day", "feature_name", "previous_value", "latest_value")
-
     def __init__(self, spark: SparkSession, folder: str | None = None, variables: Sequence[str] = LIVE_FEATURES):
         super().__init__(spark, folder)
         self.variables = variables
         self.updates = BatchLog(spark, f"{self.folder}/updates")
-        self.corrections = BatchLog(spark, f"{self.folder}/corrections")
+        self.totals = RunningTotals(spark, f"{self.folder}/totals", _sum_moves)
         self.transitions = FolderTable(spark, f"{self.folder}/transitions")
 
     def relevant(self, rows: DataFrame) -> DataFrame:
@@ -122,16 +114,11 @@ class ValueTransitions(StreamJob):
                 "transitions": F.col("sign"),
             }
         )
-        self.corrections.write(batch_id, self._summed(moves))
-        published = self._summed(self.corrections.read())
-        self.transitions.overwrite(published.withColumn("transition_type", transition_type()))
+        self.transitions.overwrite(self.totals.add(batch_id, moves).withColumn("transition_type", transition_type()))
 
     def result(self) -> DataFrame:
         return self.transitions.read()
 
-    def _summed(self, moves: DataFrame) -> DataFrame:
-        return moves.groupBy(*self.CELL).agg(F.sum("transitions").alias("transitions")).where("transitions != 0")
-
 
 def stream_live_drift(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Warn of drift before next Monday, by applying the change feed to the latest snapshot as it arrives."""
@@ -143,10 +130,14 @@ def stream_value_transitions(spark: SparkSession, source: Source) -> DataFrame:
     return replay(ValueTransitions(spark), source, "feature_updates")
 
 
-def _signed_counts(states: DataFrame) -> DataFrame:
-    """``slot, category, customers``: the sum of the signs of the customer states in each category."""
-    categories = cells(states, "sets.value", "sign").groupBy("slot", as_category("value").alias("category"))
-    return categories.agg(F.sum("sign").alias("customers"))
+def _sum_categories(counts: DataFrame) -> DataFrame:
+    sums = counts.groupBy("variable", "category").agg(*[F.sum(name).alias(name) for name in FREQUENCIES])
+    return sums.where(F.greatest(*FREQUENCIES) > 0)
+
+
+def _sum_moves(moves: DataFrame) -> DataFrame:
+    by_cell = moves.groupBy("event_day", "feature_name", "previous_value", "latest_value")
+    return by_cell.agg(F.sum("transitions").alias("transitions")).where(F.col("transitions") != 0)
 
 
 def _successive_updates(updates: DataFrame, chain: list[str]) -> DataFrame:

@@ -17,7 +17,7 @@ from driftgauge.sources.metadata import collect_metadata
 from driftgauge.sources.outputs import DRIFT_STAMP, Outputs, ResultStore
 from driftgauge.sources.tables import FolderTable
 from driftgauge.streaming.jobs import StreamJob, replay
-from driftgauge.streaming.state import BatchLog
+from driftgauge.streaming.state import BatchLog, RunningTotals
 
 # The categorical features whose transitions are followed live.
 KEY_FEATURES = (
@@ -35,6 +35,8 @@ class DriftHistoryStream(StreamJob):
 
     Each batch is reduced to category counts. Only the comparisons whose snapshots gained rows are
     then rewritten, from the counts alone. The commit log is the one seen when the job is created.
+    Rows that land ahead of their commit are counted all the same: once the log lists them, a new
+    job publishes them with its next rows of that version, or at once through ``publish``.
     """
 
     def __init__(
@@ -57,8 +59,11 @@ class DriftHistoryStream(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         counted = self.counts.write(batch_id, version_counts(batch, self.variables))
-        grown = {version for (version,) in collect_metadata(counted.select(VERSION).distinct())}
-        outdated = [each for each in self.comparisons if grown & {each.latest.version, each.previous.version}]
+        self.publish({version for (version,) in collect_metadata(counted.select(VERSION).distinct())})
+
+    def publish(self, versions: set[int]) -> None:
+        """Rewrite the history of the comparisons in which these versions take part."""
+        outdated = [each for each in self.comparisons if versions & {each.latest.version, each.previous.version}]
         needed = F.col(VERSION).isin({snapshot.version for each in outdated for snapshot in each.snapshots})
         shares = compared_shares(self.counts.read().where(needed), outdated)
         self.store.save_history(drift_layout(shares, self.threshold))
@@ -87,7 +92,7 @@ class CrosstabStream(StreamJob):
         self.id_column = settings.id_column
         self.variables = variables
         self.tallies = BatchLog(self.spark, f"{self.folder}/tallies")
-        self.corrections = BatchLog(self.spark, f"{self.folder}/corrections")
+        self.totals = RunningTotals(self.spark, f"{self.folder}/totals", _summed)
         self.crosstab = FolderTable(self.spark, f"{self.folder}/crosstab")
 
     def relevant(self, rows: DataFrame) -> DataFrame:
@@ -110,10 +115,8 @@ class CrosstabStream(StreamJob):
         matched = multiply_tallies(merged, by=["sign"]).select(*CELL, (F.col("sign") * F.col("count")).alias("count"))
         only_previous = without_id.select("slot", "value", F.lit(None), "freq_previous")
         only_latest = without_id.select("slot", F.lit(None), "value", "freq_latest")
-        self.corrections.write(batch_id, _summed(matched.union(only_previous).union(only_latest)))
-
-        cells = name_slots(_summed(self.corrections.read()), self.variables)
-        self.crosstab.overwrite(cells.withColumn("transition_type", transition_type()))
+        cells = self.totals.add(batch_id, matched.union(only_previous).union(only_latest))
+        self.crosstab.overwrite(name_slots(cells, self.variables).withColumn("transition_type", transition_type()))
 
     def result(self) -> DataFrame:
         return self.crosstab.read()

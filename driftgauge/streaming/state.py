@@ -1,12 +1,13 @@
 """What streaming monitors remember between batches."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from driftgauge.operators.joins import lookup_join, measure
+from driftgauge.sources.metadata import metadata_frame
 
 
 def first_deliveries(stream: DataFrame) -> DataFrame:
@@ -20,6 +21,33 @@ def first_deliveries(stream: DataFrame) -> DataFrame:
     return sightings.agg((F.min("batch_time") == F.max("batch_time")).alias("is_new")).where("is_new").drop("is_new")
 
 
+class RunningTotals:
+    """Aggregates over all batches so far, at a cost that does not grow with their number.
+
+    ``merge`` aggregates rows, and must accept its own result. Even and odd batches write to two
+    folders in turn, each starting from the other's, so a repeated batch arrives at the same totals.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, merge: Callable[[DataFrame], DataFrame]):
+        self.spark = spark
+        self.folder = folder
+        self.merge = merge
+
+    def add(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        """Store the totals up to and including this batch, and return them as stored."""
+        schema = self.merge(rows).schema
+        stored = self.spark.read.schema(schema)
+        if batch_id:
+            earlier = stored.parquet(self._turn(batch_id - 1))
+        else:
+            earlier = metadata_frame(self.spark, [], schema.toDDL())
+        self.merge(earlier.unionByName(rows.select(schema.names))).write.parquet(self._turn(batch_id), "overwrite")
+        return stored.parquet(self._turn(batch_id))
+
+    def _turn(self, batch_id: int) -> str:
+        return f"{self.folder}/{'odd' if batch_id % 2 else 'even'}"
+
+
 class BatchLog:
     """A table with one partition per ``batch``. Writing a batch again replaces it, so no row counts twice."""
 

@@ -1,40 +1,60 @@
-"""Comparing a job's result with its SQL definition."""
+"""Independent answers to compare the jobs with, and the comparison itself."""
 
 import math
+from collections import Counter
+from collections.abc import Sequence
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from driftgauge.definitions import sql_definition
+from driftgauge.definitions import sql_definition, with_shared_terms
 from driftgauge.sources.inputs import SCHEMAS
 
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
-    """An in-process database in which the folder's input tables are views."""
+    """An in-process database with the folder's input tables. They are loaded, as Parquet statistics hide NaN."""
     database = duckdb.connect()
     database.sql("SET TimeZone = 'UTC'")
     for table in ("feature_snapshots", *SCHEMAS):
         path = Path(folder, f"{table}.parquet")
         if path.exists():
-            database.sql(f"CREATE VIEW {table} AS FROM '{path}'")
+            database.sql(f"CREATE TABLE {table} AS FROM '{path}'")
     return database
 
 
+def ask(folder: str, query: str) -> list[tuple]:
+    """The rows of a query over the folder's tables, which may use the shared terms of the definitions."""
+    with connect(folder) as database:
+        return database.sql(with_shared_terms(query)).fetchall()
+
+
 def defined_rows(folder: str, name: str) -> pa.Table:
     """What the SQL definition of that name gives on the folder's tables."""
     with connect(folder) as database:
         return database.sql(sql_definition(name)).to_arrow_table()
 
 
-def assert_matches_definition(result: DataFrame, folder: str, name: str) -> None:
+def rows_of(result: DataFrame, *columns: str) -> Counter:
+    """The rows as a multiset of tuples."""
+    return Counter(map(tuple, (result.select(*columns) if columns else result).collect()))
+
+
+def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows in any order; floats may differ in their last digits."""
-    actual, expected = result.toArrow(), defined_rows(folder, name)
-    assert _layout(actual) == _layout(expected)
-    assert actual.num_rows == expected.num_rows
+    assert _layout(actual) == _layout(expected), f"{_layout(actual)} should be {_layout(expected)}"
     for found, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert found == wanted or all(map(_close, found, wanted)), f"{found} should be {wanted}"
+    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows should be {expected.num_rows}"
+
+
+def area_under_curve(scores: Sequence[float], outcomes: Sequence[bool]) -> float:
+    """The ROC area from the rank sum of the positives."""
+    ranks = pd.Series(scores).rank()[list(outcomes)]
+    positives = len(ranks)
+    return (ranks.sum() - positives * (positives + 1) / 2) / (positives * (len(scores) - positives))
 
 
 def _layout(table: pa.Table) -> list[tuple[str, str]]:
@@ -43,7 +63,8 @@ def _layout(table: pa.Table) -> list[tuple[str, str]]:
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     exact = [index for index, field in enumerate(table.schema) if not pa.types.is_floating(field.type)]
-    rows = zip(*[values.to_pylist() for values in table.columns])
+    in_utc = [values.cast(pa.int64()) if pa.types.is_timestamp(values.type) else values for values in table.columns]
+    rows = zip(*[values.to_pylist() for values in in_utc])
     return sorted(rows, key=lambda row: (repr([row[index] for index in exact]), repr(row)))
 
 
