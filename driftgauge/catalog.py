@@ -3,7 +3,7 @@
 from driftgauge.plans.drift import breakdowns, categories, joint, rankings, trends
 from driftgauge.plans.models import exposure, responses
 from driftgauge.plans.monitoring import backfill, columns, drills, teams, weekly
-from driftgauge.plans.numeric import clusters, deciles, profiles
+from driftgauge.plans.numeric import clusters, deciles, profiles, units
 from driftgauge.plans.population import households, reweighting, turnover
 from driftgauge.plans.quality import checks, reconciliation
 from driftgauge.plans.transitions import boards, causes, customers, faults, outlook, verdicts
@@ -29,6 +29,7 @@ _JOBS = (
     audit.monday_snapshots,
     audit.schema_changes,
     audit.snapshot_key_audit,
+    audit.crosstab_inflating_ids,
     storage.snapshot_load,
     storage.update_merge_snapshot,
     breakdowns.drift_by_segment,
@@ -42,6 +43,7 @@ _JOBS = (
     joint.snapshot_classifier_drift,
     rankings.drift_variable_scores,
     rankings.drift_top_movers,
+    rankings.rare_category_shifts,
     rankings.drift_threshold_tuning,
     rankings.drift_by_commit,
     trends.drift_against_baseline,
@@ -70,6 +72,7 @@ _JOBS = (
     profiles.numeric_profile_trend,
     profiles.numeric_distribution_distance,
     profiles.numeric_quantiles_approx,
+    units.numeric_unit_changes,
     checks.missing_value_trend,
     checks.household_consistency,
     checks.source_freshness,

@@ -52,7 +52,7 @@ def compare_transitions(
     candidates = sorted(shared.intersection(shared if columns is None else columns) - {settings.id_column})
     sides = two_sides(latest, previous)
     low, high = settings.min_cardinality, settings.max_cardinality
-    cardinalities = cardinalities_below(sides, candidates, "is_latest", high, probed=[True])
+    cardinalities = cardinalities_below(sides, candidates, "on_latest", high, probed=[True])
     variables = within_range(cardinalities, [True, False], candidates, low, high)
     if not variables:
         raise NoCategoricalColumnsError(low, high)

@@ -2,7 +2,7 @@
 
 They share a small vocabulary:
 
-- *sides*: the rows of two snapshots in one frame, told apart by the boolean ``is_latest``.
+- *sides*: the rows of two snapshots in one frame, told apart by the boolean ``on_latest``.
 - *variables*: the names of the feature columns under study.
 - *slot*: a variable's index in that list. Rows are grouped by slot, which is cheaper to hash and
   shuffle than a name, and get their ``variable`` after aggregation.

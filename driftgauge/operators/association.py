@@ -23,7 +23,7 @@ def joint_counts(sides: DataFrame, variables: Sequence[str]) -> DataFrame:
 
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            is_latest = batch.column(0).to_numpy(zero_copy_only=False)
+            on_latest = batch.column(0).to_numpy(zero_copy_only=False)
             encoded = [values.dictionary_encode() for values in batch.columns[1:]]
             sizes = [len(each.dictionary) for each in encoded]
             starts = np.cumsum([0, *sizes])
@@ -32,7 +32,7 @@ def joint_counts(sides: DataFrame, variables: Sequence[str]) -> DataFrame:
             codes = np.stack([each.indices.to_numpy() + start for each, start in zip(encoded, starts)])
             for slot in range(len(names) - 1):
                 shape = sizes[slot], 2, len(categories)
-                row_offsets = ((codes[slot] - starts[slot]) * 2 + is_latest) * len(categories)
+                row_offsets = ((codes[slot] - starts[slot]) * 2 + on_latest) * len(categories)
                 grid = np.bincount((row_offsets + codes[slot + 1 :]).ravel(), minlength=np.prod(shape)).reshape(shape)
                 own, other = grid.sum(axis=1).nonzero()
                 yield pa.record_batch(
@@ -47,7 +47,7 @@ def joint_counts(sides: DataFrame, variables: Sequence[str]) -> DataFrame:
                 )
 
     columns = [as_category(as_text(sides.schema[name])).alias(f"slot_{slot}") for slot, name in enumerate(names)]
-    partial = sides.where(F.lit(len(names) > 1)).select("is_latest", *columns).mapInArrow(
+    partial = sides.where(F.lit(len(names) > 1)).select("on_latest", *columns).mapInArrow(
         count_batches,
         "variable_a string, variable_b string, category_a string, category_b string, "
         "freq_latest bigint, freq_previous bigint",

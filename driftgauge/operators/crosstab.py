@@ -1,17 +1,16 @@
 """Transition crosstabs: how the rows of each id moved between values.
 
 The result is that of a full outer join on the id: unmatched rows pair with null, null ids never
-match, and an id with m previous and n latest rows gives m * n pairs. Rows take one of three routes:
+match, and an id with m previous and n latest rows gives m * n pairs. Rows take one of two routes:
 
 - Ordinary ids are joined as wide rows, so an id is shuffled once and not once per variable.
 - Crowded ids are first reduced to a tally per value, and their pairs are computed by multiplying
-  tallies. An id with a third of all rows costs no more than any other rows do.
-- Rows without an id skip the join.
+  tallies. An id with a third of all rows, even the null id, costs no more than any other rows do.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from driftgauge.functions.shares import CROSSTAB_PLACES, share, sum_if
@@ -22,6 +21,9 @@ from driftgauge.operators.sides import LABELS, label_many, many_sides
 from driftgauge.operators.unpivot import cells, name_slots, texts
 from driftgauge.snapshots import Comparison, variables_of
 
+MAX_JOINED_ROWS = 16
+"""An id with more rows than this on both sides together is tallied, since a join would multiply them."""
+
 CELL = ("slot", "previous_value", "latest_value")
 
 
@@ -103,15 +105,19 @@ def value_pairs(paired: DataFrame, *keep: str | Column) -> DataFrame:
 
 
 def tally(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Reduce ``id, is_latest, values`` rows to ``*by, id, slot, value, freq_latest, freq_previous``."""
-    long = cells(rows, "values", *by, "id", "is_latest")
-    return long.groupBy(*by, "id", "slot", "value").agg(*side_frequencies())
+    """Reduce ``id, on_latest, values`` rows to ``*by, id, lone_side, slot, value, freq_latest, freq_previous``.
+
+    ``lone_side`` is set only where the id is null. It keeps the two sides apart there, so that they never match.
+    """
+    lone_side = F.when(F.col("id").isNull(), F.col("on_latest")).alias("lone_side")
+    long = cells(rows, "values", *by, "id", lone_side, "on_latest")
+    return long.groupBy(*by, "id", "lone_side", "slot", "value").agg(*side_frequencies())
 
 
 def multiply_tallies(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The pairs that a join of the tallied rows would give, as ``*by, *CELL, count`` rows yet to be summed.
 
-    Ids must not be null. A group holds one entry per value of one variable, however many rows the id has.
+    A group holds one entry per value of one variable, however many rows the id has.
     """
     absent = F.array(F.struct(F.lit(None).cast("string").alias("value"), F.lit(1).alias("rows")))
 
@@ -121,7 +127,7 @@ def multiply_tallies(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         return F.when(F.size(entries) > 0, entries).otherwise(absent).alias(side)
 
     return (
-        tallies.groupBy(*by, "id", "slot")
+        _partners(tallies, by)
         .agg(histogram("previous"), histogram("latest"))
         .withColumn("previous", F.explode("previous"))
         .withColumn("latest", F.explode("latest"))
@@ -138,28 +144,27 @@ def multiply_tallies(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def _match(
     sides: DataFrame, id_column: str, variables: Sequence[str], by: Sequence[str]
 ) -> tuple[DataFrame, DataFrame | None]:
-    """The value pairs of ordinary and null ids, and the tallies of crowded ids if there are any."""
+    """The value pairs of ordinary ids, and the tallies of crowded ids if there are any."""
     keys = [*by, "id"]
-    is_latest = F.col("is_latest")
-    rows = sides.select(*by, column(id_column).alias("id"), is_latest, texts(sides, variables).alias("values"))
-    ordinary, crowded = split_crowded(rows.where(F.col("id").isNotNull()), keys)
-    tallies = None if crowded is None else tally(crowded, by)
-
-    previous = ordinary.where(~is_latest).select(*keys, F.col("values").alias("previous"))
-    latest = ordinary.where(is_latest).select(*keys, F.col("values").alias("latest"))
-    without_id = rows.where(F.col("id").isNull()).select(
-        *keys,
-        F.when(~is_latest, F.col("values")).alias("previous"),
-        F.when(is_latest, F.col("values")).alias("latest"),
-    )
-    return value_pairs(previous.join(latest, keys, "full").unionByName(without_id), *by), tallies
+    on_latest = F.col("on_latest")
+    rows = sides.select(*by, column(id_column).alias("id"), on_latest, texts(sides, variables).alias("values"))
+    ordinary, crowded = split_crowded(rows, keys, F.when(F.col("id").isNotNull(), MAX_JOINED_ROWS))
+
+    previous = ordinary.where(~on_latest).select(*keys, F.col("values").alias("previous"))
+    latest = ordinary.where(on_latest).select(*keys, F.col("values").alias("latest"))
+    return value_pairs(previous.join(latest, keys, "full"), *by), None if crowded is None else tally(crowded, by)
+
+
+def _partners(tallies: DataFrame, by: Sequence[str]) -> GroupedData:
+    """One group for each variable and each set of rows that match one another."""
+    return tallies.groupBy(*by, "id", "lone_side", "slot")
 
 
 def _types_from_tallies(tallies: DataFrame) -> DataFrame:
     """Each id's pairs per transition type, from five sums and without forming any cell."""
     has_value = F.col("value").isNotNull()
-    sums = tallies.withColumn("equal_pairs", F.col("freq_previous") * F.col("freq_latest"))
-    sums = sums.groupBy("id", "slot").agg(
+    equal_pairs = F.col("freq_previous") * F.col("freq_latest")
+    sums = _partners(tallies.withColumn("equal_pairs", equal_pairs), by=()).agg(
         sum_if(has_value, "equal_pairs").alias("stayed"),
         sum_if(has_value, "freq_previous").alias("had"),
         sum_if(has_value, "freq_latest").alias("has"),

@@ -32,7 +32,7 @@ def version_counts(rows: DataFrame, variables: Sequence[str], keep_nulls: bool =
 
 def side_frequencies(weight: str | None = None) -> list[Column]:
     """The aggregates ``freq_latest`` and ``freq_previous`` of rows, or of a weight column."""
-    conditions = F.col("is_latest"), ~F.col("is_latest")
+    conditions = F.col("on_latest"), ~F.col("on_latest")
     return [
         (sum_if(condition, weight) if weight else F.count_if(condition)).alias(name)
         for condition, name in zip(conditions, FREQUENCIES)
@@ -42,7 +42,7 @@ def side_frequencies(weight: str | None = None) -> list[Column]:
 def side_counts(sides: DataFrame, variables: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Rows per category on both sides: ``*by, variable, category, freq_latest, freq_previous``."""
     counts = (
-        cells(sides, texts(sides, variables), "is_latest", *by)
+        cells(sides, texts(sides, variables), "on_latest", *by)
         .groupBy(*by, "slot", as_category("value").alias("category"))
         .agg(*side_frequencies())
     )

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,8 +16,8 @@ BROADCAST_BYTES = 64 * 2**20
 MAX_HOT_KEYS = 10_000
 """A key is hot when it has more than this fraction (one in so many) of the rows, so fewer keys can be."""
 
-CROWDED_ROWS = 16
-"""A key with more rows than this is crowded: it is aggregated, and never joined or sorted row by row."""
+MAX_ROWS_PER_KEY = 10_000
+"""The most rows of one key that are sent to a task one by one, without being aggregated first."""
 
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType)
 _BYTES_PER_FIELD = 16
@@ -65,16 +65,21 @@ def lookup_join(rows: DataFrame, lookup: Measured, keys: Sequence[str], how: str
     return hot.unionByName(rest)
 
 
-def split_crowded(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """The rows whose key has at most ``CROWDED_ROWS``, and all other rows, or None if there are no others.
+def split_crowded(
+    rows: DataFrame, keys: Sequence[str], max_rows: Column | None = None
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows that are safe to shuffle by the keys, and those of the crowded keys, or None if there are none.
 
-    The first part is safe to join or to window by the keys, which must not be null. Finding the
-    crowded keys reads and shuffles nothing but the key columns.
+    A key, null or not, is crowded if it has more rows than ``MAX_ROWS_PER_KEY`` or than its own
+    ``max_rows``. Finding such keys reads and shuffles nothing but the key columns.
     """
-    crowded = measure(rows.groupBy(*keys).agg((F.count("*") > CROWDED_ROWS).alias("crowded")).where("crowded"))
+    key = F.struct(*keys)
+    limit = F.least(F.lit(max_rows), F.lit(MAX_ROWS_PER_KEY))
+    sizes = rows.groupBy(*keys).agg(key.alias("key"), (F.count("*") > limit).alias("crowded"))
+    crowded = measure(sizes.where("crowded").select("key", "crowded"))
     if not crowded.rows:
         return rows, None
-    marked = lookup_join(rows, crowded, keys, "left")
+    marked = lookup_join(rows.withColumn("key", key), crowded, ["key"], "left").drop("key")
     return marked.where(F.col("crowded").isNull()).drop("crowded"), marked.where("crowded").drop("crowded")
 
 

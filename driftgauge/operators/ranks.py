@@ -5,7 +5,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from driftgauge.operators.joins import join_null_safe
 from driftgauge.sources.scratch import materialize
 
 
@@ -27,7 +26,8 @@ class Distribution:
         self.by = list(by)
         self.weights = list(weights)
         # Range bounds come from a sample, so the blocks are checkpointed to be the same on every use.
-        self.counts = materialize(counts.repartitionByRange(*by, "value").withColumn("block", F.spark_partition_id()))
+        block = F.struct(F.spark_partition_id().alias("range"), *by)
+        self.counts = materialize(counts.repartitionByRange(*by, "value").withColumn("block", block))
 
     @classmethod
     def of(cls, values: DataFrame, by: Sequence[str]) -> "Distribution":
@@ -72,8 +72,8 @@ class Distribution:
         return sums.withColumns(derived)
 
     def _within(self, blocks: DataFrame) -> DataFrame:
-        in_order = Window.partitionBy(*self.by, "block").orderBy("value")
+        in_order = Window.partitionBy("block").orderBy("value")
         so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         derived = {f"{name}_upto": F.col(f"{name}_before") + F.sum(name).over(so_far) for name in self.weights}
         derived["next_value"] = F.coalesce(F.lead("value").over(in_order), "next_block_start")
-        return join_null_safe(self.counts, blocks, [*self.by, "block"]).withColumns(derived)
+        return self.counts.join(blocks.drop(*self.by), "block").withColumns(derived)

@@ -34,20 +34,20 @@ def stack(frames: Sequence[DataFrame]) -> DataFrame:
 
 def two_sides(latest: DataFrame, previous: DataFrame) -> DataFrame:
     """Any two frames as the sides of a comparison."""
-    return stack([latest.withColumn("is_latest", F.lit(True)), previous.withColumn("is_latest", F.lit(False))])
+    return stack([latest.withColumn("on_latest", F.lit(True)), previous.withColumn("on_latest", F.lit(False))])
 
 
 def many_sides(rows: DataFrame, comparisons: Sequence[Comparison]) -> DataFrame:
     """Each row of a stacked frame once for every side that its version is in.
 
-    Adds ``is_latest`` and ``comparison``, the index into ``comparisons``.
+    Adds ``on_latest`` and ``comparison``, the index into ``comparisons``.
     """
     roles = [
-        (snapshot.version, index, is_latest)
+        (snapshot.version, index, on_latest)
         for index, each in enumerate(comparisons)
-        for snapshot, is_latest in ((each.latest, True), (each.previous, False))
+        for snapshot, on_latest in ((each.latest, True), (each.previous, False))
     ]
-    layout = f"{VERSION} bigint, comparison int, is_latest boolean"
+    layout = f"{VERSION} bigint, comparison int, on_latest boolean"
     return rows.join(F.broadcast(metadata_frame(rows.sparkSession, roles, layout)), VERSION)
 
 

@@ -22,9 +22,9 @@ def pair_ids(sides: DataFrame, id_column: str, values: Column) -> DataFrame:
 
     The last two are the ``values`` of the id's only row on that side, and null if it has none or several.
     """
-    rows = _identified(sides, id_column, values, "is_latest")
+    rows = _identified(sides, id_column, values, "on_latest")
     aggregates = []
-    for side, is_on_side in (("previous", ~F.col("is_latest")), ("latest", F.col("is_latest"))):
+    for side, is_on_side in (("previous", ~F.col("on_latest")), ("latest", F.col("on_latest"))):
         count = F.count_if(is_on_side)
         only_row = F.when(count == 1, F.first(F.when(is_on_side, F.col("values")), ignorenulls=True))
         aggregates += [count.alias(f"rows_{side}"), only_row.alias(side)]
@@ -55,7 +55,7 @@ def timeline(rows: DataFrame, weeks: Sequence[Snapshot], id_column: str, values:
     neighbouring weeks, and are null where the id cannot be traced there.
 
     All weeks share one shuffle, by id. An id that is crowded in a week cannot be traced in it, so
-    those rows are set aside beforehand and no window grows beyond a few rows per week.
+    those rows are set aside beforehand and every window stays small.
     """
 
     def ahead(name: str, step: int) -> Column:

@@ -61,10 +61,10 @@ def drift_by_household(spark: SparkSession, source: Source, settings: Settings =
     variables = [name for name in pair.variables if name.startswith(settings.household_prefix)]
     sides = table.sides(pair).where(column(settings.household_column).isNotNull())
     votes = (
-        cells(sides, texts(sides, variables), "is_latest", column(settings.household_column).alias("household"))
-        .groupBy("household", "is_latest", "slot", as_category("value").alias("category"))
+        cells(sides, texts(sides, variables), "on_latest", column(settings.household_column).alias("household"))
+        .groupBy("household", "on_latest", "slot", as_category("value").alias("category"))
         .agg(F.count("*").alias("rows"))
-        .groupBy("household", "is_latest", "slot")
+        .groupBy("household", "on_latest", "slot")
         .agg(F.min(F.struct(-F.col("rows"), "category")).category.alias("category"))
     )
     counts = name_slots(votes.groupBy("slot", "category").agg(*side_frequencies()), variables)
@@ -78,11 +78,11 @@ def tag_drift(
 ) -> DataFrame:
     """Monitor a list-valued feature tag by tag: the share of all rows whose list holds each tag."""
     table = open_feature_table(spark, source)
-    pair = table.weekly_pair(settings)
+    pair = table.weekly_pair(settings, [list_column])
     totals = table.row_counts(pair.snapshots)
     counts = (
         table.sides(pair)
-        .select("is_latest", F.explode(F.array_distinct(column(list_column))).alias("tag"))
+        .select("on_latest", F.explode(F.array_distinct(column(list_column))).alias("tag"))
         .where(F.col("tag").isNotNull())
         .groupBy("tag")
         .agg(*side_frequencies())
@@ -101,9 +101,9 @@ def drift_from_sample(
     table = open_feature_table(spark, source)
     pair = table.weekly_pair(settings)
     drawn = table.sides(pair).where(F.pmod(F.xxhash64(column(settings.id_column)), F.lit(one_in)) == 0)
-    eligible = single_rows(drawn, settings.id_column, texts(drawn, pair.variables), "is_latest")
+    eligible = single_rows(drawn, settings.id_column, texts(drawn, pair.variables), "on_latest")
     counts = (
-        cells(eligible, "values", "is_latest")
+        cells(eligible, "values", "on_latest")
         .groupBy("slot", as_category("value").alias("category"))
         .agg(*side_frequencies())
     )

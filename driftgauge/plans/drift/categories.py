@@ -57,7 +57,7 @@ def category_spelling_variants(spark: SparkSession, source: Source, settings: Se
     pair = table.weekly_pair(settings)
     sides = table.sides(pair)
     counts = (
-        cells(sides, texts(sides, pair.variables), "is_latest")
+        cells(sides, texts(sides, pair.variables), "on_latest")
         .where(F.col("value").isNotNull())
         .groupBy("slot", F.col("value").alias("spelling"))
         .agg(*side_frequencies())

@@ -52,15 +52,15 @@ def snapshot_classifier_drift(
     table = open_feature_table(spark, source)
     pair = table.weekly_pair(settings)
     sides = table.sides(pair)
-    customers = materialize(single_rows(sides, settings.id_column, texts(sides, pair.variables), "is_latest"))
-    held_out, is_latest = F.col("id") % hold_out_every == 0, F.col("is_latest")
+    customers = materialize(single_rows(sides, settings.id_column, texts(sides, pair.variables), "on_latest"))
+    held_out, on_latest = F.col("id") % hold_out_every == 0, F.col("on_latest")
 
-    labels = {"positives": is_latest.cast("int"), "negatives": (~is_latest).cast("int")}
+    labels = {"positives": on_latest.cast("int"), "negatives": (~on_latest).cast("int")}
     model = NaiveBayes(customers.where(~held_out).withColumns(labels))
-    scored = materialize(model.predict(customers, "id", "is_latest"))
+    scored = materialize(model.predict(customers, "id", "on_latest"))
 
     week = {"week": F.lit(pair.latest.day)}
-    quality = prediction_quality(scored.where(held_out).withColumns(week), ["week"], "probability", "is_latest").first()
+    quality = prediction_quality(scored.where(held_out).withColumns(week), ["week"], "probability", "on_latest").first()
     drift_score = quality.auc if quality else None
     log.info("Held-out area under the ROC curve for the week of %s: %s", pair.latest.day, drift_score)
     heaviest_first = Window.partitionBy("week").orderBy(F.desc("weight"), "variable")
@@ -72,7 +72,7 @@ def snapshot_classifier_drift(
     publish(ranking, ranking_table, "variable_ranking")
 
     return scored.select(
-        F.when(is_latest, "latest").otherwise("previous").alias("side"),
+        F.when(on_latest, "latest").otherwise("previous").alias("side"),
         F.col("id").alias(settings.id_column),
         held_out.alias("held_out"),
         F.col("probability").alias("p_latest"),

@@ -24,7 +24,7 @@ def drift_variable_scores(spark: SparkSession, source: Source, settings: Setting
     They are the total variation, the Jensen-Shannon divergence in bits, the population stability
     index and Pearson's chi-square.
     """
-    p, q = F.col("freq_latest") / F.col("total_latest"), F.col("freq_previous") / F.col("total_previous")
+    p, q = _fractions()
     floored_p, floored_q = F.greatest(p, F.lit(PSI_FLOOR)), F.greatest(q, F.lit(PSI_FLOOR))
     category_rows = F.col("freq_latest") + F.col("freq_previous")
     chi_square = (p - q) * (p - q) * F.col("total_latest") * F.col("total_previous") / category_rows
@@ -60,6 +60,29 @@ def drift_top_movers(spark: SparkSession, source: Source, settings: Settings = D
     )
 
 
+def rare_category_shifts(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, min_ratio: float = 1.5, min_z: float = 4.0
+) -> DataFrame:
+    """List each week's categories that grew or shrank sharply, yet are too small ever to raise a flag.
+
+    A category is listed if one of its shares is at least ``min_ratio`` times the other, and the
+    two-proportion ``z_score`` is beyond ``min_z``, which chance does about once in 16,000 tests.
+    ``share_ratio`` is the latest share over the previous one, and null for a new category.
+    """
+    p, q = _fractions()
+    pooled = (F.col("freq_latest") + F.col("freq_previous")) / (F.col("total_latest") + F.col("total_previous"))
+    standard_error = F.sqrt(pooled * (1 - pooled) * (1 / F.col("total_latest") + 1 / F.col("total_previous")))
+    return (
+        weekly_drift(open_feature_table(spark, source), settings)
+        .where(~exceeds("pct_diff", settings.threshold) & (F.greatest(p, q) >= min_ratio * F.least(p, q)))
+        .withColumns({"share_ratio": F.try_divide(p, q), "z_score": F.try_divide(p - q, standard_error)})
+        .where(exceeds("z_score", min_z))
+        .select(
+            "latest_week", "variable", "category", "freq_previous", "freq_latest", "pct_diff", "share_ratio", "z_score"
+        )
+    )
+
+
 def drift_threshold_tuning(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, thresholds: Sequence[int] = (1, 2, 3, 5, 10)
 ) -> DataFrame:
@@ -97,3 +120,8 @@ def drift_by_commit(spark: SparkSession, source: Source, settings: Settings = DE
         .select(*covered.columns[1:], "max_shift", "top_category", "flagged_categories")
         .fillna(0, ["flagged_categories"])
     )
+
+
+def _fractions() -> tuple[Column, Column]:
+    """A category's unrounded fractions of the latest and of the previous rows."""
+    return F.col("freq_latest") / F.col("total_latest"), F.col("freq_previous") / F.col("total_previous")

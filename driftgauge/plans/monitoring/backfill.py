@@ -14,18 +14,29 @@ from driftgauge.settings import DEFAULTS, Settings
 from driftgauge.snapshots import snapshots_of
 from driftgauge.sources.feature_table import open_feature_table
 from driftgauge.sources.inputs import Source
+from driftgauge.sources.metadata import collect_metadata
 from driftgauge.sources.outputs import CROSSTAB_STAMP, DRIFT_STAMP, Outputs, ResultStore
 
 log = logging.getLogger(__name__)
 
 
 def drift_backfill(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, outputs: Outputs | None = None
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULTS,
+    outputs: Outputs | None = None,
+    only_missing: bool = False,
 ) -> DataFrame:
-    """Rebuild the drift history of all weeks, reading each snapshot once. Running it again adds no rows."""
+    """Rebuild the drift history of all weeks, reading each snapshot once. Running it again adds no rows.
+
+    With ``only_missing``, it just catches up on the weeks that the history lacks, and reads no others.
+    """
     table, store = open_feature_table(spark, source), ResultStore(spark, outputs)
-    shares = shares_of(table, table.successive_pairs(table.weeks, settings.rules))
-    store.save_history(drift_layout(shares, settings.threshold))
+    pairs = table.successive_pairs(table.weeks, settings.rules)
+    if only_missing and store.history.exists():
+        done = {version for (version,) in collect_metadata(store.history.read().select("latest_version").distinct())}
+        pairs = [pair for pair in pairs if pair.latest.version not in done]
+    store.save_history(drift_layout(shares_of(table, pairs), settings.threshold))
     return store.history.read().drop(DRIFT_STAMP)
 
 

@@ -57,15 +57,15 @@ def long_format(spark: SparkSession, source: Source, settings: Settings = DEFAUL
 
 
 def _cardinality_report(scope: Scope, count: Callable[[DataFrame, Sequence[str], str], DataFrame]) -> DataFrame:
-    counts = count(scope.table.sides(scope.pair), scope.candidates, "is_latest")
+    counts = count(scope.table.sides(scope.pair), scope.candidates, "on_latest")
     every_column = variable_frame(scope.table.spark, scope.candidates)
     larger = F.greatest("distinct_latest", "distinct_previous")
     return (
         counts.unionByName(every_column, allowMissingColumns=True)
         .groupBy("variable")
         .agg(
-            sum_if(F.col("is_latest"), "distinct").alias("distinct_latest"),
-            sum_if(~F.col("is_latest"), "distinct").alias("distinct_previous"),
+            sum_if(F.col("on_latest"), "distinct").alias("distinct_latest"),
+            sum_if(~F.col("on_latest"), "distinct").alias("distinct_previous"),
         )
         .withColumn(
             "is_categorical",

@@ -12,7 +12,8 @@ wanted AS (
 tested AS (
     SELECT config_id, latest_version, previous_version, found,
            count(*) FILTER (variable IN (SELECT w.variable FROM wanted w WHERE w.config_id = r.config_id)) AS usable,
-           count(*) FILTER (variable <> id_column AND larger >= min_cardinality AND larger < max_cardinality) AS fitting,
+           count(*) FILTER (variable <> id_column AND larger >= min_cardinality AND larger < max_cardinality)
+               AS fitting,
            count(*) FILTER (variable = id_column) > 0 AS has_id
     FROM resolved r LEFT JOIN cardinalities USING (latest_version, previous_version)
     GROUP BY ALL

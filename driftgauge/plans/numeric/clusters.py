@@ -46,16 +46,16 @@ def customer_cluster_drift(
     """
     table = open_feature_table(spark, source)
     coordinates = [finite(column(feature)).alias(axis) for axis, feature in axes.items()]
-    rows = table.sides(table.weekly_pair(settings)).select("is_latest", *coordinates).dropna()
+    rows = table.sides(table.weekly_pair(settings, axes.values())).select("on_latest", *coordinates).dropna()
     moments = [F.struct(F.avg(axis), F.stddev_pop(axis)) for axis in axes]
-    previous_rows, *scales = rows.where("NOT is_latest").agg(F.count("*"), *moments).first()
+    previous_rows, *scales = rows.where("NOT on_latest").agg(F.count("*"), *moments).first()
 
     groups = []
     if previous_rows:
         points = rows.withColumns(
             {axis: (F.col(axis) - mean) / (deviation or 1.0) for axis, (mean, deviation) in zip(axes, scales)}
         )
-        training = points.where("NOT is_latest").select(array_to_vector(F.array(*axes)).alias("features"))
+        training = points.where("NOT on_latest").select(array_to_vector(F.array(*axes)).alias("features"))
         model = KMeans(k=clusters, tol=TOLERANCE / 2, seed=1).fit(training)
         groups = _settle(points, list(axes), [centre.tolist() for centre in model.clusterCenters()], clusters)
     layout = ["cluster_no int", *[f"{axis} double" for axis in axes], "freq_previous bigint", "freq_latest bigint"]
@@ -84,7 +84,7 @@ def _assign(points: DataFrame, axes: list[str], centres: list[list[float]]) -> l
     distances = F.array(
         [sum((F.col(axis) - at) * (F.col(axis) - at) for axis, at in zip(axes, centre)) for centre in centres]
     )
-    nearest, is_previous = F.array_min("distances"), ~F.col("is_latest")
+    nearest, is_previous = F.array_min("distances"), ~F.col("on_latest")
     return collect_metadata(
         points.withColumn("distances", distances)
         .groupBy(F.array_position("distances", nearest).alias("number"))

@@ -27,8 +27,8 @@ def score_band_drift(
     Band 0 holds the values that are null, NaN or infinite.
     """
     table = open_feature_table(spark, source)
-    values = cells(table.sides(table.weekly_pair(settings)), numbers(variables), "is_latest")
-    cuts = F.broadcast(_decile_cuts(values.where(~F.col("is_latest")), ["slot"]))
+    values = cells(table.sides(table.weekly_pair(settings, variables)), numbers(variables), "on_latest")
+    cuts = F.broadcast(_decile_cuts(values.where(~F.col("on_latest")), ["slot"]))
     band = F.when(F.col("value").isNull(), 0).otherwise(_band("value", "picked"))
     counts = values.join(cuts, "slot", "left").groupBy("slot", band.alias("band")).agg(*side_frequencies())
     return flag_shares(with_totals(name_slots(counts, variables)), ["variable", "band"], settings.threshold)
@@ -42,7 +42,7 @@ def score_decile_migration(
     A mere shift in level keeps everyone on the diagonal, while a reshuffled ranking does not.
     """
     table = open_feature_table(spark, source)
-    customers = stayers(table.sides(table.weekly_pair(settings)), settings.id_column, numbers(variables))
+    customers = stayers(table.sides(table.weekly_pair(settings, variables)), settings.id_column, numbers(variables))
     pairs = value_pairs(materialize(customers.drop("id"))).dropna()
     values = pairs.select("slot", F.posexplode(F.array("previous_value", "latest_value")).alias("side", "value"))
     cuts = (

@@ -78,7 +78,7 @@ def numeric_distribution_distance(
     comparisons = [Comparison(latest, previous) for previous, latest in pairwise(table.weeks)]
     group = ["comparison", "slot"]
     counts = (
-        cells(many_sides(table.rows(table.weeks), comparisons), numbers(variables), "comparison", "is_latest")
+        cells(many_sides(table.rows(table.weeks), comparisons), numbers(variables), "comparison", "on_latest")
         .where(F.col("value").isNotNull())
         .groupBy(*group, "value")
         .agg(*side_frequencies())

@@ -1,8 +1,8 @@
-WITH compared AS (SELECT rn = 1 AS is_latest, variable, x FROM numbers JOIN weeks USING (table_version) WHERE rn <= 2),
+WITH compared AS (SELECT rn = 1 AS on_latest, variable, x FROM numbers JOIN weeks USING (table_version) WHERE rn <= 2),
 ranked AS (
     SELECT variable, x, count(*) OVER (PARTITION BY variable ORDER BY x) AS upto,
            count(*) OVER (PARTITION BY variable) AS n
-    FROM compared WHERE NOT is_latest AND x IS NOT NULL
+    FROM compared WHERE NOT on_latest AND x IS NOT NULL
 ),
 cuts AS (SELECT variable, k, min(x) AS cut FROM ranked, range(1, 10) t(k) WHERE upto * 10 >= k * n GROUP BY ALL),
 banded AS (
@@ -10,8 +10,8 @@ banded AS (
     FROM compared c
 ),
 counted AS (
-    SELECT variable, band::INT AS band, count(*) FILTER (is_latest) AS freq_latest,
-           count(*) FILTER (NOT is_latest) AS freq_previous
+    SELECT variable, band::INT AS band, count(*) FILTER (on_latest) AS freq_latest,
+           count(*) FILTER (NOT on_latest) AS freq_previous
     FROM banded GROUP BY ALL
 )
 SELECT *, round(freq_latest / nullif(sum(freq_latest) OVER w, 0) * 100, 4) AS pct_latest,

@@ -32,16 +32,16 @@ def population_reweighting(
     sides = table.sides(pair)
     margins = [f"margin_{index}" for index in range(len(mix_columns))]
     rows = sides.select(
-        "is_latest",
+        "on_latest",
         texts(sides, pair.variables).alias("values"),
         *[as_category(as_text(sides.schema[name])).alias(margin) for name, margin in zip(mix_columns, margins)],
     )
     weights = measure(rake(rows.groupBy(margins).agg(*side_frequencies()), margins, sweeps))
 
     counts = (
-        cells(lookup_join(rows, weights, margins, "left"), "values", "is_latest", "weight")
+        cells(lookup_join(rows, weights, margins, "left"), "values", "on_latest", "weight")
         .groupBy("slot", as_category("value").alias("category"))
-        .agg(*side_frequencies(), sum_if(F.col("is_latest"), "weight").alias("freq_adjusted"))
+        .agg(*side_frequencies(), sum_if(F.col("on_latest"), "weight").alias("freq_adjusted"))
     )
     kinds = "previous", "latest", "adjusted"
     totals = counts.groupBy("slot").agg(*[F.sum(f"freq_{kind}").alias(f"total_{kind}") for kind in kinds])

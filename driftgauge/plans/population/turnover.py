@@ -1,5 +1,7 @@
 """Customers coming and going. A customer is a non-null id with any row in a week."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,10 +9,12 @@ from driftgauge.functions.shares import sum_if
 from driftgauge.functions.values import column, typed_array
 from driftgauge.operators.sides import position_in, week_at
 from driftgauge.settings import DEFAULTS, Settings
+from driftgauge.snapshots import VERSION, Snapshot
 from driftgauge.sources.feature_table import FeatureTable, open_feature_table
 from driftgauge.sources.inputs import Source
 from driftgauge.sources.metadata import collect_metadata, metadata_frame
-from driftgauge.sources.outputs import publish
+from driftgauge.sources.scratch import scratch_folder
+from driftgauge.sources.tables import open_table
 
 SKETCH_PRECISION = 14
 """A week's sketch keeps about 2**14 hashes, for a relative standard error of 0.8%."""
@@ -23,7 +27,7 @@ def population_turnover(spark: SparkSession, source: Source, settings: Settings
     """
     table = open_feature_table(spark, source)
     attendance = (
-        _presence(table, settings.id_column)
+        _presence(table, table.weeks, settings.id_column)
         .groupBy("id")
         .agg(F.sort_array(F.collect_set("position")).alias("weeks"))
         .groupBy("weeks")
@@ -57,22 +61,29 @@ def population_overlap_approx(
 ) -> DataFrame:
     """Estimate how many customers any two weeks share, from one small sketch per week.
 
-    The sketches are written to ``sketch_table`` and the answer comes from them alone, so
-    ``overlap_of_sketches`` can give it again after the snapshots are gone.
+    ``sketch_table`` gains a sketch for each weekly snapshot that it lacks, so a later run reads only
+    the new weeks. The answer comes from the sketches alone, and so covers deleted snapshots too.
     """
     table = open_feature_table(spark, source)
-    sketches = (
-        _presence(table, settings.id_column)
-        .groupBy("position")
+    stored = open_table(spark, sketch_table or scratch_folder(spark, "population_sketches"))
+    known = {version for (version,) in collect_metadata(stored.read().select(VERSION))} if stored.exists() else ()
+    new_weeks = [week for week in table.weeks if week.version not in known]
+    stored.append(
+        _presence(table, new_weeks, settings.id_column)
+        .groupBy(VERSION, "position")
         .agg(F.theta_sketch_agg("id", SKETCH_PRECISION).alias("sketch"))
-        .select(week_at(table.weeks).alias("week"), "sketch")
+        .select(week_at(new_weeks).alias("week"), VERSION, "sketch")
     )
-    return overlap_of_sketches(publish(sketches, sketch_table, "population_sketches"))
+    return overlap_of_sketches(stored.read())
+
 
+def overlap_of_sketches(stored: DataFrame) -> DataFrame:
+    """The estimated customers of each two weeks: apart, together and in common.
 
-def overlap_of_sketches(sketches: DataFrame) -> DataFrame:
-    """The estimated customers of each two weeks, apart, together and in common, from ``week, sketch`` rows."""
-    weeks = typed_array([F.lit(row.week) for row in collect_metadata(sketches.select("week"))], "date")
+    ``stored`` has ``week, table_version, sketch``. Of a Monday that was loaded again, the last load counts.
+    """
+    sketches = stored.groupBy("week").agg(F.max_by("sketch", VERSION))
+    weeks = typed_array([F.lit(row.week) for row in set(collect_metadata(stored.select("week")))], "date")
     older = sketches.toDF("older_week", "older").withColumn(
         "newer_week", F.explode(F.filter(weeks, lambda week: week > F.col("older_week")))
     )
@@ -90,5 +101,5 @@ def overlap_of_sketches(sketches: DataFrame) -> DataFrame:
     )
 
 
-def _presence(table: FeatureTable, id_column: str) -> DataFrame:
-    return table.rows(table.weeks).select(column(id_column).alias("id"), position_in(table.weeks)).dropna()
+def _presence(table: FeatureTable, weeks: Sequence[Snapshot], id_column: str) -> DataFrame:
+    return table.rows(weeks).select(column(id_column).alias("id"), VERSION, position_in(weeks)).dropna(subset="id")

@@ -25,20 +25,22 @@ def missing_value_trend(spark: SparkSession, source: Source, settings: Settings
     table = open_feature_table(spark, source)
     rows = table.rows(table.weeks)
     names, listed = _weekly_columns(table, prefix="")
-
-    def gaps(name: str) -> Column:
-        return F.struct(F.count_if(column(name).isNull()), F.count_if(is_placeholder(rows.schema[name])))
-
-    per_week = rows.groupBy(VERSION).agg(
-        F.count("*").alias("total_rows"),
-        typed_array(list(map(gaps, names)), "struct<null_rows: bigint, placeholder_rows: bigint>").alias("gaps"),
+    # Each value becomes null if it is null, true if it is a placeholder, and false otherwise.
+    states = [F.when(column(name).isNotNull(), is_placeholder(rows.schema[name])) for name in names]
+    counts = (
+        cells(rows, typed_array(states, "boolean"), VERSION)
+        .groupBy(VERSION, "slot")
+        .agg(
+            F.count("*").alias("total_rows"),
+            F.count_if(F.col("value").isNull()).alias("null_rows"),
+            F.count_if("value").alias("placeholder_rows"),
+        )
     )
     is_listed = F.col("variable").isNotNull()
     pct_missing = F.when(is_listed, share(F.col("null_rows") + F.col("placeholder_rows"), "total_rows"))
     week_before = F.lag("pct_missing").over(Window.partitionBy("slot").orderBy("position"))
     return (
-        cells(per_week, "gaps", VERSION, position_in(table.weeks), "total_rows")
-        .select("*", "value.*")
+        counts.withColumn("position", position_in(table.weeks))
         .join(F.broadcast(listed), [VERSION, "slot"], "left")
         .withColumn("pct_missing", pct_missing)
         .withColumn("pct_change", share_change(F.col("pct_missing"), week_before))

@@ -11,7 +11,6 @@ from driftgauge.operators.feed import net_changes
 from driftgauge.operators.unpivot import name_slots
 from driftgauge.plans.views import traced_customers
 from driftgauge.settings import DEFAULTS, Settings
-from driftgauge.snapshots import Comparison
 from driftgauge.sources.feature_table import open_feature_table
 from driftgauge.sources.inputs import Source, read_input
 
@@ -37,7 +36,7 @@ def update_reconciliation(
     stayed) or ``overridden``. Without one, the value is ``unchanged`` or ``unexplained``.
     """
     table = open_feature_table(spark, source)
-    pair = Comparison(*table.weekly_pair(settings).snapshots, tuple(features))
+    pair = table.weekly_pair(settings, features)
     happened = F.col("event_ts")
     in_between = read_input(spark, source, "feature_updates").where(
         (happened > F.lit(pair.previous.committed_at)) & (happened <= F.lit(pair.latest.committed_at))

@@ -26,7 +26,7 @@ week_pairs AS (
 neighbours AS (SELECT * FROM week_pairs WHERE rn2 = rn1 + 1),
 newest AS (SELECT * FROM neighbours WHERE rn1 = 1),
 newest_rows AS (
-    SELECT rn = 1 AS is_latest, s.* FROM feature_snapshots s JOIN weeks USING (table_version) WHERE rn <= 2
+    SELECT rn = 1 AS on_latest, s.* FROM feature_snapshots s JOIN weeks USING (table_version) WHERE rn <= 2
 ),
 listed AS (SELECT table_version, feature_name AS variable, declared_type FROM version_columns),
 current_columns AS (
@@ -56,7 +56,9 @@ cells AS (
                make_timestamp(epoch_us(refreshed_at))::VARCHAR AS refreshed_at,
                '[' || array_to_string([coalesce(tag, 'null') FOR tag IN interest_tags], ', ') || ']' AS interest_tags,
                replace(replace(COLUMNS('^.*_(?:value|scr)$')::VARCHAR, 'nan', 'NaN'), 'inf', 'Infinity') AS '\0',
-               COLUMNS(lambda name: name NOT SIMILAR TO 'table_version|refreshed_at|interest_tags|.*_(value|scr)')::VARCHAR
+               COLUMNS(
+                   lambda name: name NOT SIMILAR TO 'table_version|refreshed_at|interest_tags|.*_(value|scr)'
+               )::VARCHAR
         FROM feature_snapshots
     ) UNPIVOT INCLUDE NULLS (
         value FOR variable IN (COLUMNS(* EXCLUDE (table_version, id, household, id_rows, row_no)))

@@ -14,7 +14,6 @@ from driftgauge.operators.tracing import category_pairs, changed_slots, count_mo
 from driftgauge.operators.unpivot import texts, variable_at
 from driftgauge.plans.views import traced_customers
 from driftgauge.settings import DEFAULTS, Settings
-from driftgauge.snapshots import Comparison
 from driftgauge.sources.feature_table import open_feature_table
 from driftgauge.sources.inputs import Source
 from driftgauge.sources.metadata import collect_metadata, metadata_frame
@@ -103,7 +102,7 @@ def drift_root_cause_slices(
     table = open_feature_table(spark, source)
     pair = table.weekly_pair(settings)
     columns = tuple(sorted({*pair.variables, *further_columns}))
-    traced = traced_customers(table, Comparison(*pair.snapshots, columns), settings.id_column)
+    traced = traced_customers(table, table.weekly_pair(settings, columns), settings.id_column)
     customers = materialize(traced.select(F.col("previous").alias("values"), changed_slots().alias("changed")))
 
     total = customers.count()

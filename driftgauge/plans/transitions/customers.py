@@ -13,7 +13,6 @@ from driftgauge.operators.unpivot import cells, name_slots, texts, variable_at
 from driftgauge.plans.monitoring.scope import Scope
 from driftgauge.plans.views import customer_timeline, traced_customers
 from driftgauge.settings import DEFAULTS, Settings
-from driftgauge.snapshots import Comparison
 from driftgauge.sources.feature_table import open_feature_table
 from driftgauge.sources.inputs import Source
 from driftgauge.sources.outputs import publish
@@ -58,8 +57,7 @@ def transition_examples(
     Those with the lowest hashes are drawn, so reruns agree and each task forwards only its own few.
     """
     table = open_feature_table(spark, source)
-    scope = Scope(table, settings)
-    pair = Comparison(*scope.pair.snapshots, scope.categorical)
+    pair = table.weekly_pair(settings, Scope(table, settings).categorical)
     movers = value_pairs(traced_customers(table, pair, settings.id_column), "id").where(
         differs("previous_value", "latest_value")
     )
@@ -122,7 +120,7 @@ def unlikely_customer_moves(spark: SparkSession, source: Source, settings: Setti
     chance = (F.col("made_before") + 1) / (F.col("started_before") + F.col("categories"))
     costs = measure(moves.join(F.broadcast(choices), "variable").select(*MOVE, (-F.log(chance)).alias("cost")))
 
-    sides = table.rows(weeks[-2:]).withColumn("is_latest", position_in(weeks) == newest)
+    sides = table.rows(weeks[-2:]).withColumn("on_latest", position_in(weeks) == newest)
     made = name_slots(category_pairs(stayers(sides, settings.id_column, texts(sides, variables)), "id"), variables)
     return (
         lookup_join(made, costs, MOVE)

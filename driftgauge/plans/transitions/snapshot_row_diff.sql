@@ -1,5 +1,5 @@
 WITH presence AS (
-    SELECT customer_id, count(*) FILTER (NOT is_latest) AS rows_previous, count(*) FILTER (is_latest) AS rows_latest
+    SELECT customer_id, count(*) FILTER (NOT on_latest) AS rows_previous, count(*) FILTER (on_latest) AS rows_latest
     FROM newest_rows WHERE customer_id IS NOT NULL GROUP BY ALL
 ),
 changes AS (

@@ -1,4 +1,6 @@
-WITH made AS (SELECT variable, previous_category, latest_category, count(*) AS m FROM traced WHERE rn1 > 1 GROUP BY ALL),
+WITH made AS (
+    SELECT variable, previous_category, latest_category, count(*) AS m FROM traced WHERE rn1 > 1 GROUP BY ALL
+),
 started AS (SELECT variable, previous_category, sum(m) AS n FROM made GROUP BY ALL),
 choices AS (
     SELECT variable, count(DISTINCT category) AS k

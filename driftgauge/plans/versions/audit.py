@@ -6,7 +6,9 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftgauge.functions.shares import percentage
 from driftgauge.functions.values import column, typed_array
+from driftgauge.operators.drift import side_frequencies
 from driftgauge.operators.joins import lookup_join, measure
 from driftgauge.operators.unpivot import cells, name_slots
 from driftgauge.settings import DEFAULTS, Settings
@@ -119,3 +121,26 @@ def snapshot_key_audit(spark: SparkSession, source: Source, settings: Settings =
             ((total > 0) & (total == F.col("customers"))).alias("is_clean"),
         )
     )
+
+
+def crosstab_inflating_ids(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """List the repeated ids that count more than once in this week's crosstab, with their share of it.
+
+    Rows multiply when they are matched, so a few hundred copies of one id can outweigh all other customers.
+    """
+    table = open_feature_table(spark, source)
+    sides = table.sides(table.weekly_pair(settings, variables=()))
+    before, after, has_id = F.col("freq_previous"), F.col("freq_latest"), F.col("id").isNotNull()
+    multiplied = F.greatest(before, F.lit(1)) * F.greatest(after, F.lit(1))
+    per_id = materialize(
+        sides.groupBy(column(settings.id_column).alias("id"))
+        .agg(*side_frequencies())
+        .withColumn("pairs", F.when(has_id, multiplied).otherwise(before + after))
+    )
+    return per_id.where(has_id & (F.col("pairs") > 1)).select(
+        F.col("id").alias(settings.id_column),
+        before.alias("rows_previous"),
+        after.alias("rows_latest"),
+        "pairs",
+        percentage("pairs", per_id.agg(F.sum("pairs")).scalar()).alias("pct_of_pairs"),
+    )

@@ -1 +1 @@
-SELECT * EXCLUDE (is_latest) FROM newest_rows WHERE NOT is_latest
+SELECT * EXCLUDE (on_latest) FROM newest_rows WHERE NOT on_latest

@@ -16,14 +16,20 @@ RAW_NUMBERS = ("hh_property_value", "hh_affluence_scr", "ind_spend_value", "ind_
 
 @dataclass(frozen=True)
 class ColumnRules:
-    """Which column names the drift monitor watches. Matching is literal and case-sensitive."""
+    """Which column names the drift monitor watches. Matching is literal and case-sensitive.
+
+    ``include_columns`` are watched whatever the other rules say. With no ``prefixes``, they are the only ones.
+    """
 
     prefixes: tuple[str, ...] = (HOUSEHOLD_PREFIX, INDIVIDUAL_PREFIX)
     exclude_suffixes: tuple[str, ...] = RAW_NUMBER_SUFFIXES
     exclude_columns: tuple[str, ...] = (CUSTOMER_ID, HOUSEHOLD_ID)
+    include_columns: tuple[str, ...] = ()
 
     def exclusion(self, name: str) -> str | None:
         """Why the column is left out, or None if it is watched."""
+        if name in self.include_columns:
+            return None
         if name in self.exclude_columns:
             return "excluded_name"
         if not name.startswith(tuple(self.prefixes)):

@@ -93,10 +93,10 @@ class FeatureTable(ABC):
         """The current table's watched columns, less those that one of the snapshots lacks."""
         return rules.select(self.shared_columns([self.current, *snapshots]))
 
-    def weekly_pair(self, settings: Settings) -> Comparison:
-        """The two weekly snapshots that the settings name, with their monitored columns."""
+    def weekly_pair(self, settings: Settings, variables: Iterable[str] | None = None) -> Comparison:
+        """The two weekly snapshots that the settings name, with these variables or else their monitored columns."""
         pair = self.week(settings.latest_rn), self.week(settings.previous_rn)
-        return Comparison(*pair, self.monitored(settings.rules, pair))
+        return Comparison(*pair, self.monitored(settings.rules, pair) if variables is None else tuple(variables))
 
     def successive_pairs(self, snapshots: Iterable[Snapshot], rules: ColumnRules) -> list[Comparison]:
         """Each snapshot compared with the one before it, on the monitored columns of the two."""
@@ -110,12 +110,12 @@ class FeatureTable(ABC):
         return self.rows([snapshot]).select([column(name) for name in self.column_types(snapshot)])
 
     def sides(self, pair: Comparison) -> DataFrame:
-        """The rows of both snapshots, told apart by ``is_latest``."""
+        """The rows of both snapshots, told apart by ``on_latest``."""
         if pair.latest == pair.previous:
-            is_latest = F.explode(F.lit([True, False]))
+            on_latest = F.explode(F.lit([True, False]))
         else:
-            is_latest = F.col(VERSION) == pair.latest.version
-        return self.rows(pair.snapshots).withColumn("is_latest", is_latest)
+            on_latest = F.col(VERSION) == pair.latest.version
+        return self.rows(pair.snapshots).withColumn("on_latest", on_latest)
 
     def row_counts(self, snapshots: Sequence[Snapshot]) -> dict[Snapshot, int]:
         """How many rows each of these versions has."""

@@ -55,6 +55,10 @@ class Table(ABC):
     def read(self) -> DataFrame:
         """The rows stored now."""
 
+    @abstractmethod
+    def append(self, rows: DataFrame) -> None:
+        """Add rows in the stored layout, creating the table if need be."""
+
     @abstractmethod
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows and the schema."""
@@ -91,6 +95,10 @@ class FolderTable(Table):
         rows = self.spark.read.format(self.file_format).schema(schema).load(self.location)
         return rows.select([column(name) for name in schema.names]) if self.partition else rows
 
+    def append(self, rows: DataFrame) -> None:
+        self._writer(rows).mode("append").save(self.location)
+        self._written_schema = rows.schema
+
     def overwrite(self, rows: DataFrame) -> None:
         own_entries = f"{{part-*,{self.partition.name}=*}}" if self.partition else "part-*"
         if self._entries(_VISIBLE) > self._entries(own_entries) or self._is_file():
@@ -138,6 +146,9 @@ class CatalogTable(Table):
     def read(self) -> DataFrame:
         return self.spark.table(self.location)
 
+    def append(self, rows: DataFrame) -> None:
+        self._writer(rows).mode("append").saveAsTable(self.location)
+
     def overwrite(self, rows: DataFrame) -> None:
         self._writer(rows).option("overwriteSchema", True).saveAsTable(self.location)
 

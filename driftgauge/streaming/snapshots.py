@@ -102,20 +102,20 @@ class CrosstabStream(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(
             column(self.id_column).alias("id"),
-            (F.col(VERSION) == self.latest.version).alias("is_latest"),
+            (F.col(VERSION) == self.latest.version).alias("on_latest"),
             texts(batch, self.variables).alias("values"),
         )
+        # Rows without an id never find a partner, so there is nothing to withdraw for them.
         without_id = self.tallies.write(batch_id, tally(rows)).where(F.col("id").isNull())
         merged = (
             self.tallies.before_and_after(batch_id, ["id"])
+            .unionByName(without_id.withColumn("sign", F.lit(1)), allowMissingColumns=True)
             .repartition("id")
-            .groupBy("sign", "id", "slot", "value")
+            .groupBy("sign", "id", "lone_side", "slot", "value")
             .agg(*[F.sum(name).alias(name) for name in FREQUENCIES])
         )
-        matched = multiply_tallies(merged, by=["sign"]).select(*CELL, (F.col("sign") * F.col("count")).alias("count"))
-        only_previous = without_id.select("slot", "value", F.lit(None), "freq_previous")
-        only_latest = without_id.select("slot", F.lit(None), "value", "freq_latest")
-        cells = self.totals.add(batch_id, matched.union(only_previous).union(only_latest))
+        corrections = multiply_tallies(merged, by=["sign"]).withColumn("count", F.col("sign") * F.col("count"))
+        cells = self.totals.add(batch_id, corrections)
         self.crosstab.overwrite(name_slots(cells, self.variables).withColumn("transition_type", transition_type()))
 
     def result(self) -> DataFrame:

@@ -50,11 +50,11 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows should be {expected.num_rows}"
 
 
-def area_under_curve(scores: Sequence[float], outcomes: Sequence[bool]) -> float:
-    """The ROC area from the rank sum of the positives."""
+def area_under_curve(scores: Sequence[float], outcomes: Sequence[bool]) -> float | None:
+    """The ROC area from the rank sum of the positives, or None unless both outcomes occur."""
     ranks = pd.Series(scores).rank()[list(outcomes)]
-    positives = len(ranks)
-    return (ranks.sum() - positives * (positives + 1) / 2) / (positives * (len(scores) - positives))
+    pairs = len(ranks) * (len(scores) - len(ranks))
+    return (ranks.sum() - math.comb(len(ranks) + 1, 2)) / pairs if pairs else None
 
 
 def _layout(table: pa.Table) -> list[tuple[str, str]]:
