@@ -1,7 +1,8 @@
 """How feature values of any type are named, compared and classified."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,29 +19,46 @@ _FLOATING = (T.FloatType, T.DoubleType)
 _NESTED = (T.ArrayType, T.MapType, T.StructType)
 
 
+def quoted(name: str) -> str:
+    """A name as SQL, even if it holds dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column(name: str) -> Column:
-    """The column with exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The column with exactly this name."""
+    return F.col(quoted(name))
 
 
-def typed_array(items: Sequence[Column], element_type: str) -> Column:
-    """An array of the items that has the right type even when there are none."""
-    return F.array(*items).cast(f"array<{element_type}>")
+def sql_array(items: Iterable[str], element_type: str) -> Column:
+    """An array of SQL expressions that has the right type even when there are none.
+
+    Whatever is computed for every feature is written as SQL and parsed here in one go. Building it
+    from ``Column`` objects takes dozens of calls to the JVM per feature, or seconds for a wide table.
+    """
+    return F.expr(f"cast(array({', '.join(items)}) AS array<{element_type}>)")
 
 
-def item_at(items: Sequence, index: str | Column, element_type: str) -> Column:
+def constant_array(items: Iterable, element_type: str) -> Column:
+    """An array literal of names, numbers or dates."""
+    return F.lit(np.array([str(item) for item in items], dtype=str)).cast(f"array<{element_type}>")
+
+
+def item_at(items: Iterable, index: str | Column, element_type: str) -> Column:
     """The entry of a short constant list at a zero-based index, or null outside the list."""
-    return F.get(typed_array([F.lit(item) for item in items], element_type), index)
+    return F.get(constant_array(items, element_type), index)
 
 
-def as_text(field: T.StructField) -> Column:
-    """The value as text, null staying null. Instants are written in UTC whatever the session's zone."""
-    value = column(field.name)
-    if field.dataType == T.StringType():
-        return value
+def text_sql(field: T.StructField) -> str:
+    """SQL for the value as text, null staying null. Instants are written in UTC whatever the session's zone."""
+    value = quoted(field.name)
     if isinstance(field.dataType, T.TimestampType):
-        value = F.timestamp_add("MICROSECOND", F.unix_micros(value), F.expr("timestamp_ntz'1970-01-01'"))
-    return value.cast("string")
+        value = f"timestampadd(MICROSECOND, unix_micros({value}), timestamp_ntz'1970-01-01')"
+    return f"cast({value} AS string)"
+
+
+def as_text(field: T.StructField) -> Column:
+    """``text_sql`` as a column."""
+    return F.expr(text_sql(field))
 
 
 def as_category(text: str | Column) -> Column:
@@ -48,37 +66,39 @@ def as_category(text: str | Column) -> Column:
     return F.coalesce(text, F.lit(NULL_CATEGORY))
 
 
-def identity_text(field: T.StructField) -> Column:
-    """Text that is equal exactly when the values are.
+def identity_sql(field: T.StructField) -> str:
+    """SQL for text that is equal exactly when the values are.
 
     Display text is not: it tells 0.0 from -0.0, and prints the lists ['a, b'] and ['a', 'b'] alike.
     """
-    value = column(field.name)
+    value = quoted(field.name)
     if isinstance(field.dataType, _NESTED):
-        return F.to_json(value)
+        return f"to_json({value})"
     if isinstance(field.dataType, _FLOATING):
-        return (value + 0.0).cast("string")
-    if isinstance(field.dataType, T.TimestampType):
-        return F.unix_micros(value).cast("string")
-    return as_text(field)
+        return f"cast({value} + 0D AS string)"
+    return text_sql(field)
+
 
+def finite_sql(name: str) -> str:
+    """SQL for a number as a double, with NaN and the infinities turned into null."""
+    value = f"double({quoted(name)})"
+    return f"if(abs({value}) < double('Infinity'), {value}, NULL)"
 
-def finite(number: Column) -> Column:
-    """The number as a double, with NaN and the infinities turned into null."""
-    value = number.cast("double")
-    return F.when(F.abs(value) < float("inf"), value)
 
+def placeholder_sql(field: T.StructField) -> str:
+    """SQL for whether a value only stands in for a missing one: NaN, an empty list or a filler text.
 
-def is_placeholder(field: T.StructField) -> Column:
-    """Whether a non-null value only stands in for a missing one: NaN, an empty list or a filler text."""
-    value = column(field.name)
+    It is null for a null value.
+    """
+    value = quoted(field.name)
+    test = "false"
     if isinstance(field.dataType, _FLOATING):
-        return F.isnan(value)
-    if isinstance(field.dataType, T.ArrayType):
-        return F.size(value) == 0
-    if isinstance(field.dataType, T.StringType):
-        return F.lower(F.trim(value)).isin(*PLACEHOLDER_TEXTS)
-    return F.lit(False)
+        test = f"isnan({value})"
+    elif isinstance(field.dataType, T.ArrayType):
+        test = f"size({value}) = 0"
+    elif isinstance(field.dataType, T.StringType):
+        test = f"lower(trim({value})) IN {PLACEHOLDER_TEXTS}"
+    return f"if({value} IS NULL, NULL, {test})"
 
 
 def differs(left: str, right: str) -> Column:

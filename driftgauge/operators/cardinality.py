@@ -5,7 +5,7 @@ from collections.abc import Hashable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftgauge.functions.values import identity_text, typed_array
+from driftgauge.functions.values import identity_sql, sql_array
 from driftgauge.operators.unpivot import cells, name_slots
 from driftgauge.sources.metadata import collect_metadata
 
@@ -69,4 +69,4 @@ def _per_column(rows: DataFrame, columns: Sequence[str], by: str, distinct: Colu
 
 
 def _identities(rows: DataFrame, columns: Sequence[str]) -> Column:
-    return typed_array([identity_text(rows.schema[name]) for name in columns], "string")
+    return sql_array([identity_sql(rows.schema[name]) for name in columns], "string")

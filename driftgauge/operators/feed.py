@@ -14,12 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftgauge.functions.clock import HOUR, elapsed
-from driftgauge.functions.values import typed_array
 
 LATE_AFTER = 24 * HOUR
 
 _PLACE = "struct<event_ts: timestamp, update_id: bigint>"
-_SET = f"struct<at: {_PLACE}, value: string>"
+_SETS = f"array<struct<at: {_PLACE}, value: string>>"
 
 
 def is_late() -> Column:
@@ -41,7 +40,7 @@ def net_changes(updates: DataFrame, variables: Sequence[str], by: Sequence[str]
         *by,
         F.col("customer_id").alias("id"),
         F.when(is_delete, place).alias("deleted_at"),
-        typed_array(sets, _SET).alias("sets"),
+        F.array(sets).cast(_SETS).alias("sets"),
     )
     return merge_changes(single_changes, len(variables), by)
 
@@ -60,7 +59,7 @@ def merge_changes(changes: DataFrame, slots: int, by: Sequence[str] = ()) -> Dat
     """Several changes of a customer as one."""
     return changes.groupBy("id", *by).agg(
         F.max("deleted_at").alias("deleted_at"),
-        typed_array([F.max(F.col("sets")[slot]) for slot in range(slots)], _SET).alias("sets"),
+        F.array([F.max(F.col("sets")[slot]) for slot in range(slots)]).cast(_SETS).alias("sets"),
     )
 
 

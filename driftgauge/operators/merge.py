@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftgauge.functions.values import column
+from driftgauge.functions.values import column, quoted
 from driftgauge.operators.feed import lasting_effects, net_changes
 from driftgauge.operators.joins import lookup_join, measure
 
@@ -35,4 +35,4 @@ def apply_updates(rows: DataFrame, updates: DataFrame, id_column: str, variables
 
     merged = kept.unionByName(recreated.unionByName(created), allowMissingColumns=True)
     updated = merged.withColumns({name: new_value(slot, name) for slot, name in enumerate(variables)})
-    return updated.select([column(name) for name in rows.columns])
+    return updated.selectExpr(*map(quoted, rows.columns))

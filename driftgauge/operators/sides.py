@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftgauge.functions.values import as_text, item_at, typed_array
+from driftgauge.functions.values import as_text, constant_array, item_at
 from driftgauge.snapshots import VERSION, Comparison, Snapshot
 from driftgauge.sources.metadata import metadata_frame
 
@@ -81,7 +81,7 @@ def label(result: DataFrame, pair: Comparison) -> DataFrame:
 
 def position_in(snapshots: Sequence[Snapshot]) -> Column:
     """``position``: where a row's version stands among the snapshots, from 0."""
-    versions = typed_array([F.lit(snapshot.version) for snapshot in snapshots], "bigint")
+    versions = constant_array([snapshot.version for snapshot in snapshots], "bigint")
     return (F.array_position(versions, F.col(VERSION)) - 1).cast("int").alias("position")
 
 

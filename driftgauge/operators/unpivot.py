@@ -5,17 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftgauge.functions.values import as_text, column, finite, item_at, typed_array
+from driftgauge.functions.values import column, finite_sql, item_at, sql_array, text_sql
 
 
 def texts(rows: DataFrame, variables: Sequence[str]) -> Column:
     """A row's values as one array of text, in slot order."""
-    return typed_array([as_text(rows.schema[name]) for name in variables], "string")
+    return sql_array([text_sql(rows.schema[name]) for name in variables], "string")
 
 
 def numbers(variables: Sequence[str]) -> Column:
     """A row's values as one array of doubles in slot order, null where they are not finite."""
-    return typed_array([finite(column(name)) for name in variables], "double")
+    return sql_array(map(finite_sql, variables), "double")
 
 
 def cells(rows: DataFrame, values: str | Column, *keep: str | Column) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from driftgauge.functions.values import column, finite
+from driftgauge.functions.values import finite_sql
 from driftgauge.operators.drift import side_frequencies
 from driftgauge.settings import DEFAULTS, Settings
 from driftgauge.sources.feature_table import open_feature_table
@@ -45,7 +45,7 @@ def customer_cluster_drift(
     There are fewer groups only if last week has fewer distinct points.
     """
     table = open_feature_table(spark, source)
-    coordinates = [finite(column(feature)).alias(axis) for axis, feature in axes.items()]
+    coordinates = [F.expr(finite_sql(feature)).alias(axis) for axis, feature in axes.items()]
     rows = table.sides(table.weekly_pair(settings, axes.values())).select("on_latest", *coordinates).dropna()
     moments = [F.struct(F.avg(axis), F.stddev_pop(axis)) for axis in axes]
     previous_rows, *scales = rows.where("NOT on_latest").agg(F.count("*"), *moments).first()

@@ -65,4 +65,4 @@ def _decile_cuts(values: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def _band(value: str, cuts: str) -> Column:
     """1 plus the number of cuts strictly below the value, so that equal values share a band."""
-    return 1 + sum(F.when(F.get(cuts, index) < F.col(value), 1).otherwise(0) for index in range(BANDS - 1))
+    return 1 + F.expr(" + ".join(f"if({cuts}[{index}] < {value}, 1, 0)" for index in range(BANDS - 1)))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftgauge.functions.shares import sum_if
-from driftgauge.functions.values import column, typed_array
+from driftgauge.functions.values import column, constant_array
 from driftgauge.operators.sides import position_in, week_at
 from driftgauge.settings import DEFAULTS, Settings
 from driftgauge.snapshots import VERSION, Snapshot
@@ -35,7 +35,7 @@ def population_turnover(spark: SparkSession, source: Source, settings: Settings
     )
     # A pattern that nobody has keeps a row for every week, even if the table is empty.
     nobody = metadata_frame(spark, [([], 0)], "weeks array<int>, alike bigint")
-    positions = typed_array([F.lit(index) for index in range(len(table.weeks))], "int")
+    positions = constant_array(range(len(table.weeks)), "int")
 
     position = F.col("position")
     here, here_before = F.array_contains("weeks", position), F.array_contains("weeks", position - 1)
@@ -83,7 +83,7 @@ def overlap_of_sketches(stored: DataFrame) -> DataFrame:
     ``stored`` has ``week, table_version, sketch``. Of a Monday that was loaded again, the last load counts.
     """
     sketches = stored.groupBy("week").agg(F.max_by("sketch", VERSION))
-    weeks = typed_array([F.lit(row.week) for row in set(collect_metadata(stored.select("week")))], "date")
+    weeks = constant_array({row.week for row in collect_metadata(stored.select("week"))}, "date")
     older = sketches.toDF("older_week", "older").withColumn(
         "newer_week", F.explode(F.filter(weeks, lambda week: week > F.col("older_week")))
     )

@@ -1,11 +1,11 @@
 """Week-by-week checks of the snapshots themselves."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from driftgauge.functions.clock import HOUR
 from driftgauge.functions.shares import exceeds, share, share_change, sum_if
-from driftgauge.functions.values import column, is_placeholder, item_at, typed_array
+from driftgauge.functions.values import item_at, placeholder_sql, quoted, sql_array
 from driftgauge.operators.joins import join_null_safe
 from driftgauge.operators.ranks import Distribution, quantile_rank
 from driftgauge.operators.sides import position_in, week_at
@@ -25,10 +25,8 @@ def missing_value_trend(spark: SparkSession, source: Source, settings: Settings
     table = open_feature_table(spark, source)
     rows = table.rows(table.weeks)
     names, listed = _weekly_columns(table, prefix="")
-    # Each value becomes null if it is null, true if it is a placeholder, and false otherwise.
-    states = [F.when(column(name).isNotNull(), is_placeholder(rows.schema[name])) for name in names]
     counts = (
-        cells(rows, typed_array(states, "boolean"), VERSION)
+        cells(rows, sql_array([placeholder_sql(rows.schema[name]) for name in names], "boolean"), VERSION)
         .groupBy(VERSION, "slot")
         .agg(
             F.count("*").alias("total_rows"),
@@ -60,12 +58,9 @@ def household_consistency(spark: SparkSession, source: Source, settings: Setting
     household = [settings.household_column, VERSION]
     rows = table.rows(table.weeks).dropna(subset=[settings.household_column, settings.id_column])
 
-    def findings(name: str) -> Column:
-        value = column(name)
-        return F.struct(F.min(value) != F.max(value), F.count(value).between(1, F.count("*") - 1))
-
+    findings = [f"struct(min({c}) != max({c}), count({c}) NOT IN (0, count(*)))" for c in map(quoted, names)]
     agreement = rows.groupBy(household).agg(
-        typed_array(list(map(findings, names)), "struct<conflicts: boolean, partly_null: boolean>").alias("findings")
+        sql_array(findings, "struct<conflicts: boolean, partly_null: boolean>").alias("findings")
     )
     members = rows.groupBy(household).agg(F.count_distinct(settings.id_column).alias("members"))
     shared = agreement.join(members.where(F.col("members") > 1), household)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftgauge.functions.shares import percentage
-from driftgauge.functions.values import column, typed_array
+from driftgauge.functions.values import column, quoted, sql_array
 from driftgauge.operators.drift import side_frequencies
 from driftgauge.operators.joins import lookup_join, measure
 from driftgauge.operators.unpivot import cells, name_slots
@@ -59,7 +59,7 @@ def schema_changes(spark: SparkSession, source: Source) -> DataFrame:
 
     names = sorted({name for _, _, name, *_ in found})
     per_version = table.rows(affected).groupBy(F.col(VERSION).alias("counted_version"))
-    filled = per_version.agg(typed_array([F.count(column(name)) for name in names], "bigint").alias("filled"))
+    filled = per_version.agg(sql_array([f"count({quoted(name)})" for name in names], "bigint").alias("filled"))
     filled = name_slots(cells(filled, "filled", "counted_version"), names)
 
     def filled_in(version: str, declared_type: str) -> Column:
@@ -84,8 +84,8 @@ def snapshot_key_audit(spark: SparkSession, source: Source, settings: Settings =
     """
     table = open_feature_table(spark, source)
     rows = table.rows(table.commits)
-    content = F.struct([column(name) for name in rows.columns]).alias("content")
-    rows, key = rows.select(VERSION, column(settings.id_column).alias("id"), content), [VERSION, "id"]
+    rows = rows.select(VERSION, column(settings.id_column).alias("id"), F.struct("*").alias("content"))
+    key = [VERSION, "id"]
 
     per_id = materialize(rows.groupBy(key).agg(F.count("*").alias("rows")))
     has_id = F.col("id").isNotNull()

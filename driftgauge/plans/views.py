@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftgauge.functions.shares import percentage
-from driftgauge.functions.values import typed_array
+from driftgauge.functions.values import constant_array
 from driftgauge.operators.drift import compared_shares, version_counts
 from driftgauge.operators.sides import label_many
 from driftgauge.operators.tracing import category_pairs, count_moves, stayers, timeline
@@ -43,8 +43,12 @@ def share_series(table: FeatureTable, settings: Settings) -> DataFrame:
     by_version = counts.groupBy("variable", "category").agg(
         F.map_from_entries(F.collect_list(F.struct(VERSION, "freq"))).alias("freqs")
     )
-    series = [percentage(F.zeroifnull(F.col("freqs")[week.version]), F.lit(table.week_sizes[week])) for week in weeks]
-    return by_version.select("variable", "category", typed_array(series, "double").alias("series"))
+    series = F.zip_with(
+        constant_array([week.version for week in weeks], "bigint"),
+        constant_array([table.week_sizes[week] for week in weeks], "bigint"),
+        lambda version, total: percentage(F.coalesce(F.col("freqs")[version], F.lit(0)), total),
+    )
+    return by_version.select("variable", "category", series.alias("series"))
 
 
 def traced_customers(table: FeatureTable, pair: Comparison, id_column: str) -> DataFrame:

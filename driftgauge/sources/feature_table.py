@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftgauge.errors import MissingSnapshotError
-from driftgauge.functions.values import column
+from driftgauge.functions.values import quoted
 from driftgauge.operators.sides import stack
 from driftgauge.settings import ColumnRules, Settings
 from driftgauge.snapshots import VERSION, Comparison, Snapshot
@@ -107,7 +107,7 @@ class FeatureTable(ABC):
 
     def load(self, snapshot: Snapshot) -> DataFrame:
         """The table as it stood at one version, with that version's own columns."""
-        return self.rows([snapshot]).select([column(name) for name in self.column_types(snapshot)])
+        return self.rows([snapshot]).selectExpr(*map(quoted, self.column_types(snapshot)))
 
     def sides(self, pair: Comparison) -> DataFrame:
         """The rows of both snapshots, told apart by ``on_latest``."""

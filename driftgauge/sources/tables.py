@@ -6,10 +6,9 @@ from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from driftgauge.functions.values import column
+from driftgauge.functions.values import quoted
 
 _VISIBLE = "[^_.]*"
 
@@ -21,15 +20,7 @@ def is_path(location: str) -> bool:
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """The rows in the given layout, matched by name, with null for the columns that they lack."""
-    present = set(rows.columns)
-    return rows.select(
-        [
-            (column(field.name) if field.name in present else F.lit(None))
-            .cast(field.dataType)
-            .alias(field.name)
-            for field in schema
-        ]
-    )
+    return rows.to(schema.toNullable())
 
 
 class Table(ABC):
@@ -93,7 +84,7 @@ class FolderTable(Table):
     def read(self) -> DataFrame:
         schema = self._written_schema or self._stored_schema()
         rows = self.spark.read.format(self.file_format).schema(schema).load(self.location)
-        return rows.select([column(name) for name in schema.names]) if self.partition else rows
+        return rows.selectExpr(*map(quoted, schema.names)) if self.partition else rows
 
     def append(self, rows: DataFrame) -> None:
         self._writer(rows).mode("append").save(self.location)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftgauge.functions.values import column, transition_type
+from driftgauge.functions.values import column, quoted, transition_type
 from driftgauge.operators.crosstab import CELL, multiply_tallies, tally
 from driftgauge.operators.drift import FREQUENCIES, compared_shares, drift_layout, version_counts
 from driftgauge.operators.unpivot import name_slots, texts
@@ -55,7 +55,7 @@ class DriftHistoryStream(StreamJob):
         self.store = ResultStore(self.spark, outputs or Outputs.under(self.folder))
 
     def relevant(self, rows: DataFrame) -> DataFrame:
-        return rows.where(~F.col(VERSION).isin(self.never_weekly)).select(VERSION, *map(column, self.variables))
+        return rows.where(~F.col(VERSION).isin(self.never_weekly)).selectExpr(VERSION, *map(quoted, self.variables))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         counted = self.counts.write(batch_id, version_counts(batch, self.variables))
@@ -97,7 +97,7 @@ class CrosstabStream(StreamJob):
 
     def relevant(self, rows: DataFrame) -> DataFrame:
         compared = rows.where(F.col(VERSION).isin(self.latest.version, self.previous.version))
-        return compared.select(VERSION, *map(column, [self.id_column, *self.variables]))
+        return compared.selectExpr(VERSION, *map(quoted, [self.id_column, *self.variables]))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(
