@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from driftgauge.functions.shares import wide
-from driftgauge.functions.values import as_category
 from driftgauge.operators.unpivot import cells
 from driftgauge.sources.metadata import collect_metadata
 
@@ -34,16 +33,16 @@ class _Search:
     conditions: dict[int, str] = field(default_factory=dict)
 
     def holds_customer(self) -> Column:
-        tests = [as_category(F.col("values")[slot]) == category for slot, category in self.conditions.items()]
+        tests = [F.col("values")[slot] == category for slot, category in self.conditions.items()]
         return reduce(and_, tests, F.lit(True))
 
 
 def narrow_down(customers: DataFrame, total: int, targets: dict[int, int], max_steps: int) -> Iterator[Step]:
     """For each target, keep adding the condition with the highest gain for as long as the gain rises.
 
-    ``customers`` has ``total`` rows of ``values`` and ``changed`` slots. ``targets`` maps a slot to
-    its number of changes. A slice's gain is its changes less those that the overall rate would give
-    it. One pass over the customers takes a step for all targets.
+    ``customers`` has ``total`` rows of categories as ``values``, and ``changed`` slots. ``targets``
+    maps a slot to its number of changes. A slice's gain is its changes less those that the overall
+    rate would give it. One pass over the customers takes a step for all targets.
     """
     searches = [_Search(slot, changed) for slot, changed in targets.items()]
     for number in range(1, max_steps + 1):
@@ -76,7 +75,7 @@ def _best_conditions(customers: DataFrame, total: int, searches: list[_Search])
     loss = wide("size") * wide(all_changed) - wide("changed") * wide(F.lit(total))
     best = (
         cells(marked, "values", *marks)
-        .groupBy("slot", as_category("value").alias("category"))
+        .groupBy("slot", F.col("value").alias("category"))
         .agg(F.array(counts).alias("counts"))
         .select("slot", "category", F.posexplode("counts").alias("search", "counted"))
         .select("*", "counted.*")

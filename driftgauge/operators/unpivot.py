@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftgauge.functions.values import column, finite_sql, item_at, sql_array, text_sql
+from driftgauge.functions.values import NULL_CATEGORY, column, finite_sql, item_at, sql_array, text_sql
 
 
 def texts(rows: DataFrame, variables: Sequence[str]) -> Column:
@@ -13,6 +13,11 @@ def texts(rows: DataFrame, variables: Sequence[str]) -> Column:
     return sql_array([text_sql(rows.schema[name]) for name in variables], "string")
 
 
+def categories(rows: DataFrame, variables: Sequence[str]) -> Column:
+    """``texts`` with each null turned into its category."""
+    return sql_array([f"coalesce({text_sql(rows.schema[name])}, '{NULL_CATEGORY}')" for name in variables], "string")
+
+
 def numbers(variables: Sequence[str]) -> Column:
     """A row's values as one array of doubles in slot order, null where they are not finite."""
     return sql_array(map(finite_sql, variables), "double")
@@ -20,7 +25,8 @@ def numbers(variables: Sequence[str]) -> Column:
 
 def cells(rows: DataFrame, values: str | Column, *keep: str | Column) -> DataFrame:
     """One row per entry of the array ``values``: the kept columns, ``slot`` and ``value``."""
-    return rows.select(*keep, F.posexplode(values).alias("slot", "value"))
+    # Before an inner explode, the optimiser may build the whole array a second time just to test its size.
+    return rows.select(*keep, F.posexplode_outer(values).alias("slot", "value")).where("slot IS NOT NULL")
 
 
 def variable_at(variables: Sequence[str], slot: str | Column = "slot") -> Column:

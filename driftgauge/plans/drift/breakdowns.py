@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from driftgauge.functions.shares import percentage
 from driftgauge.functions.values import as_category, as_text, column
 from driftgauge.operators.drift import FREQUENCIES, flag_shares, side_counts, side_frequencies, side_totals, with_totals
+from driftgauge.operators.joins import lookup_join, measure
 from driftgauge.operators.tracing import single_rows
 from driftgauge.operators.unpivot import cells, name_slots, texts, variable_at
-from driftgauge.settings import DEFAULTS, Settings
+from driftgauge.settings import DEFAULTS, SEGMENT_COLUMNS, Settings
 from driftgauge.sources.feature_table import open_feature_table
 from driftgauge.sources.inputs import Source
 from driftgauge.sources.scratch import materialize
@@ -20,7 +21,7 @@ def drift_by_segment(
     spark: SparkSession,
     source: Source,
     settings: Settings = DEFAULTS,
-    segment_columns: Sequence[str] = ("hh_region", "source_system"),
+    segment_columns: Sequence[str] = SEGMENT_COLUMNS,
 ) -> DataFrame:
     """Measure drift within each segment, to find local faults. ``hidden`` marks flags that the total misses.
 
@@ -34,14 +35,14 @@ def drift_by_segment(
     frequencies = [F.sum(name).alias(name) for name in FREQUENCIES]
 
     group = ["segment_by", "segment", "variable"]
-    local = (
+    per_segment = (
         finest.select("*", F.posexplode(F.array(*segments)).alias("slot", "segment"))
         .withColumn("segment_by", variable_at(segment_columns))
         .where(F.col("segment_by") != F.col("variable"))
-        .groupBy(*group, "category")
-        .agg(*frequencies)
     )
-    local = flag_shares(local.join(side_totals(local, group), group), [*group, "category"], settings.threshold)
+    local = per_segment.groupBy(*group, "category").agg(*frequencies)
+    local = lookup_join(local, measure(side_totals(per_segment, group)), group)
+    local = flag_shares(local, [*group, "category"], settings.threshold)
 
     overall = with_totals(finest.groupBy("variable", "category").agg(*frequencies))
     overall = flag_shares(overall, ["variable", "category"], settings.threshold)

@@ -40,11 +40,13 @@ def weekly_run_restart(
 ) -> DataFrame:
     """Rehearse a restart: this week's run stops after its first write, and is simply started again."""
     table, store = open_feature_table(spark, source), ResultStore(spark, outputs)
-    WeeklyRun(table, store, _a_week_earlier(settings)).publish_all()
+    finished = WeeklyRun(table, store, _a_week_earlier(settings)).publish_all()
     WeeklyRun(table, store, settings).publish_summary()
 
     # The restart knows nothing but where the tables are.
     reopened = ResultStore(spark, store.outputs)
+    if reopened.history.read().where(F.col("latest_version") == finished.latest_version).isEmpty():
+        raise RuntimeError(f"The stop lost the finished week of {finished.latest_week} from the history.")
     WeeklyRun(open_feature_table(spark, source), reopened, settings).publish_all()
     return store.history.read().drop(DRIFT_STAMP)
 

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from driftgauge.functions.shares import share
-from driftgauge.functions.values import as_category, as_text
 from driftgauge.operators.crosstab import value_pairs
 from driftgauge.operators.sides import week_at
 from driftgauge.operators.tracing import timeline
-from driftgauge.operators.unpivot import numbers, variable_at
-from driftgauge.settings import DEFAULTS, RAW_NUMBERS, Settings
+from driftgauge.operators.unpivot import categories, numbers, variable_at
+from driftgauge.settings import DEFAULTS, RAW_NUMBERS, SEGMENT_COLUMNS, Settings
 from driftgauge.sources.feature_table import open_feature_table
 from driftgauge.sources.inputs import Source
 
@@ -21,36 +20,39 @@ def numeric_unit_changes(
     source: Source,
     settings: Settings = DEFAULTS,
     variables: Sequence[str] = RAW_NUMBERS,
-    segment_column: str = "source_system",
+    segment_columns: Sequence[str] = SEGMENT_COLUMNS,
     tolerance: float = 0.05,
     min_customers: int = 10,
 ) -> DataFrame:
-    """Find the weeks and source systems in which many customers' values jumped by the same power of ten.
+    """Find the weeks and segments in which many customers' values jumped by the same power of ten.
 
-    A fault in one source hardly moves a median, but shows in each customer's own ratio. Customers
+    A local fault hardly moves a median, but shows in each customer's own ratio. Customers
     are ``compared`` if they can be traced and have positive values in both weeks. A ratio counts
     for a ``power_of_ten`` if its logarithm is within ``tolerance`` of it. A power is reported when
     its share of the compared customers exceeds the threshold.
     """
     table = open_feature_table(spark, source)
     rows = table.rows(table.weeks)
-    segment = as_category(as_text(rows.schema[segment_column])).alias("segment")
-    traced = timeline(rows, table.weeks, settings.id_column, F.struct(numbers(variables).alias("numbers"), segment))
-    traced = traced.select(
-        "position", "latest.segment", *[F.col(side).numbers.alias(side) for side in ("previous", "latest")]
+    values = F.struct(numbers(variables).alias("numbers"), categories(rows, segment_columns).alias("segments"))
+    traced = timeline(rows, table.weeks, settings.id_column, values).select(
+        "position",
+        F.posexplode("latest.segments").alias("breakdown", "segment"),
+        *[F.col(side).numbers.alias(side) for side in ("previous", "latest")],
     )
 
-    group = ["position", "segment", "slot"]
+    place = ["position", "breakdown", "segment"]
+    group = [*place, "slot"]
     jump = F.log10("latest_value") - F.log10("previous_value")
     power = F.when(F.abs(jump - F.rint(jump)) <= tolerance, F.rint(jump).cast("int"))
     return (
-        value_pairs(traced, "position", "segment")
+        value_pairs(traced, *place)
         .where((F.col("previous_value") > 0) & (F.col("latest_value") > 0))
         .groupBy(*group, power.alias("power_of_ten"))
         .agg(F.count("*").alias("customers"))
         .select(
             week_at(table.weeks).alias("latest_week"),
             variable_at(variables).alias("variable"),
+            variable_at(segment_columns, "breakdown").alias("segment_by"),
             "segment",
             "power_of_ten",
             "customers",

@@ -10,8 +10,8 @@ from driftgauge.functions.values import differs
 from driftgauge.operators.drift import side_counts
 from driftgauge.operators.moves import category_flows
 from driftgauge.operators.slices import narrow_down
-from driftgauge.operators.tracing import category_pairs, changed_slots, count_moves, pair_ids
-from driftgauge.operators.unpivot import texts, variable_at
+from driftgauge.operators.tracing import category_pairs, changed_slots, count_moves, pair_ids, stayers
+from driftgauge.operators.unpivot import categories, texts, variable_at
 from driftgauge.plans.views import traced_customers
 from driftgauge.settings import DEFAULTS, Settings
 from driftgauge.sources.feature_table import open_feature_table
@@ -102,7 +102,8 @@ def drift_root_cause_slices(
     table = open_feature_table(spark, source)
     pair = table.weekly_pair(settings)
     columns = tuple(sorted({*pair.variables, *further_columns}))
-    traced = traced_customers(table, table.weekly_pair(settings, columns), settings.id_column)
+    sides = table.sides(pair)
+    traced = stayers(sides, settings.id_column, categories(sides, columns))
     customers = materialize(traced.select(F.col("previous").alias("values"), changed_slots().alias("changed")))
 
     total = customers.count()

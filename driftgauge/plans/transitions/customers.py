@@ -7,15 +7,18 @@ from driftgauge.functions.values import as_category, differs
 from driftgauge.operators.crosstab import CELL, value_pairs
 from driftgauge.operators.joins import join_null_safe, lookup_join, measure
 from driftgauge.operators.moves import MOVE, against_earlier_weeks
-from driftgauge.operators.sides import position_in, week_at
-from driftgauge.operators.tracing import along_timeline, category_pairs, changed_slots, count_moves, pair_ids, stayers
+from driftgauge.operators.sides import position_in
+from driftgauge.operators.spells import extend_spells, find_spells
+from driftgauge.operators.tracing import category_pairs, changed_slots, count_moves, pair_ids, stayers
 from driftgauge.operators.unpivot import cells, name_slots, texts, variable_at
 from driftgauge.plans.monitoring.scope import Scope
 from driftgauge.plans.views import customer_timeline, traced_customers
 from driftgauge.settings import DEFAULTS, Settings
+from driftgauge.snapshots import VERSION
 from driftgauge.sources.feature_table import open_feature_table
 from driftgauge.sources.inputs import Source
-from driftgauge.sources.outputs import publish
+from driftgauge.sources.scratch import materialize, scratch_folder
+from driftgauge.sources.tables import open_table
 
 
 def snapshot_row_diff(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -75,31 +78,26 @@ def value_spells(
     """Condense the weekly snapshots into the periods for which each customer held each value.
 
     ``valid_to`` is the first week after the period, or null while it lasts. A week in which the
-    customer has no row, or several, ends all their periods. The result is written to ``spells_table``.
+    customer has no row, or several, ends all their periods.
+
+    The periods are kept in ``spells_table``, marked with the last version that they cover. A later
+    run reads only that version and newer ones, so the history outlives the older snapshots.
     """
     table = open_feature_table(spark, source)
-    variables = table.monitored(settings.rules, table.weeks)
-    position = F.col("position")
-    gap_follows = ~F.lead(position).over(along_timeline()).eqNullSafe(position + 1)
-    from_here_on = along_timeline().rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    observed = (
-        customer_timeline(table, variables, settings.id_column)
-        .withColumn("gap", F.when(gap_follows, position + 1))
-        .withColumn("next_gap", F.min("gap").over(from_here_on))
-    )
-    starts = value_pairs(observed, "id", position, "next_gap", F.col("previous").isNull().alias("fresh")).where(
-        F.col("fresh") | differs("previous_value", "latest_value")
-    )
-    next_start = F.lead(position).over(Window.partitionBy("id", "slot").orderBy(position))
-    spells = starts.withColumn("end", F.least(next_start, "next_gap")).select(
-        F.col("id").alias(settings.id_column),
-        variable_at(variables).alias("variable"),
-        week_at(table.weeks).alias("valid_from"),
-        week_at(table.weeks, "end").alias("valid_to"),
-        F.col("latest_value").alias("feature_value"),
-        (F.col("end") - position).alias("weeks_held"),
-    )
-    return publish(spells, spells_table, "value_spells")
+    stored = open_table(spark, spells_table or scratch_folder(spark, "value_spells"))
+    covered = stored.read().select(VERSION).first() if stored.exists() else None
+    weeks = table.weeks
+    if covered:
+        last = table.version(covered[VERSION])
+        weeks = [last, *[week for week in weeks if week.day > last.day]]
+
+    spells = find_spells(table.rows(weeks), weeks, settings.id_column, table.monitored(settings.rules, weeks))
+    if covered:
+        earlier = stored.read().drop(VERSION).withColumnRenamed(settings.id_column, "id")
+        spells = materialize(extend_spells(earlier, spells, weeks))
+    newest = F.lit(weeks[-1].version if weeks else None).cast("bigint")
+    stored.overwrite(spells.withColumnRenamed("id", settings.id_column).withColumn(VERSION, newest))
+    return stored.read().drop(VERSION)
 
 
 def unlikely_customer_moves(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from driftgauge.functions.shares import exceeds, share, sum_if
+from driftgauge.functions.shares import DRIFT_PLACES, exceeds, share, sum_if
 from driftgauge.functions.values import NULL_CATEGORY, as_category, column, differs
 from driftgauge.operators.asof import with_version_in_force
 from driftgauge.operators.feed import net_changes
@@ -167,5 +167,5 @@ def _movement(table: FeatureTable, variables: Sequence[str], id_column: str) ->
     return (
         flows.join(F.broadcast(per_variable), ["latest_week", "variable"])
         .withColumns({"pct_moved": share("gained", "traced"), "null_pct_moved": share("null_gained", "traced")})
-        .withColumn("usual_pct_moved", F.percentile(F.abs("pct_moved"), 0.5).over(earlier))
+        .withColumn("usual_pct_moved", F.round(F.percentile(F.abs("pct_moved"), 0.5).over(earlier), DRIFT_PLACES))
     )

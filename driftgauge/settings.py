@@ -13,6 +13,9 @@ HOUSEHOLD_ID = "household_id"
 # The raw values and scores, which are followed as numbers and not as categories.
 RAW_NUMBERS = ("hh_property_value", "hh_affluence_scr", "ind_spend_value", "ind_churn_scr")
 
+# The columns by which customers are broken down to find a local fault.
+SEGMENT_COLUMNS = ("hh_region", "source_system")
+
 
 @dataclass(frozen=True)
 class ColumnRules:

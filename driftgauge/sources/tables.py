@@ -98,9 +98,10 @@ class FolderTable(Table):
         self._written_schema = rows.schema
 
     def replace_partitions(self, rows: DataFrame) -> None:
-        if self.exists():
-            if not self._entries(f"{self.partition.name}=*"):
-                raise self._wrong_layout()
+        exists = self.exists()
+        if exists and not self._entries(f"{self.partition.name}=*"):
+            raise self._wrong_layout()
+        if exists or self._written_schema:
             stored = self._written_schema or self._stored_schema()
             rows = conform(rows, StructType(stored.fields + _added_fields(stored, rows)))
         self._writer(rows).option("partitionOverwriteMode", "dynamic").save(self.location)

@@ -24,7 +24,10 @@ ACCEPTED = "accepted"
 
 
 class UpdateIntake(StreamJob):
-    """Stores each update exactly once: under ``accepted``, or under ``quarantine`` with what is wrong with it."""
+    """Stores each update exactly once: under ``accepted``, or under ``quarantine`` with what is wrong with it.
+
+    The state holds ids only. The messages travel beside it, and meet their ids again within the batch.
+    """
 
     def __init__(self, table: FeatureTable, folder: str | None = None):
         super().__init__(table.spark, folder)
@@ -33,10 +36,18 @@ class UpdateIntake(StreamJob):
         self.quarantine = BatchLog(self.spark, f"{self.folder}/quarantine")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return first_deliveries(stream).withColumns({"verdict": self._verdict(), "is_late": is_late()})
+        messages = stream.select("update_id", F.struct("*").alias("message"))
+        new_ids = first_deliveries(stream.select("update_id")).withColumn("is_new", F.lit(True))
+        return messages.unionByName(new_ids, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        checked = materialize(batch)
+        new_messages = (
+            batch.groupBy("update_id")
+            .agg(F.first("message", ignorenulls=True).alias("message"), F.bool_or("is_new").alias("is_new"))
+            .where("is_new")
+            .select("message.*")
+        )
+        checked = materialize(new_messages.withColumns({"verdict": self._verdict(), "is_late": is_late()}))
         self.accepted.write(batch_id, checked.where(F.col("verdict") == ACCEPTED))
         self.quarantine.write(batch_id, checked.where(F.col("verdict") != ACCEPTED))
 

@@ -83,7 +83,7 @@ FEATURES = {
     "hh_postcode": ("string", [f"{number:03}" for number in range(40)]),
     "hh_income_band": ("string", ["low", "mid", "high"]),
     "hh_life_stage": ("string", ODD_TEXTS),
-    "hh_ownership": ("string", ["own", "rent"]),
+    "hh_ownership": ("string", ["own", "rent", "(null)"]),
     "hh_size": ("int", [1, 2, -3]),
     "hh_segment": ("string", [f"S{number}" for number in range(19)]),
     "hh_vehicles": ("string", ["0", "1"]),

@@ -7,6 +7,7 @@ import pytest
 from driftgauge.catalog import JOBS
 from driftgauge.definitions import defined_jobs
 from tests.comparing import assert_same_rows, defined_rows
+from tests.made_up import write_weeks
 
 
 @pytest.fixture(scope="module", params=["sample_tables", "odd_tables", "empty_latest_tables", "empty_previous_tables"])
@@ -26,3 +27,8 @@ def answers(request, spark):
 @pytest.mark.parametrize("name", defined_jobs())
 def test_job_matches_its_definition(answers, name):
     assert_same_rows(*answers[name].result())
+
+
+@pytest.mark.parametrize("name", ["drift_backfill", "crosstab_backfill", "share_cusum_alerts", "feature_stability"])
+def test_a_single_week_gives_no_comparisons(spark, tmp_path, name):
+    assert JOBS[name](spark, write_weeks(tmp_path, "customer_id bigint, ind_tier string", [(1, "a")])).isEmpty()

@@ -1,14 +1,16 @@
 """Choosing, loading, storing and extending versions of the feature table."""
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
 
-from driftgauge import Inputs, ResultStore, open_feature_table
+from driftgauge import ColumnRules, Inputs, ResultStore, Settings, open_feature_table
 from driftgauge.errors import MissingSnapshotError
 from driftgauge.operators.asof import with_version_in_force
 from driftgauge.operators.merge import apply_updates
 from driftgauge.plans.monitoring.weekly import WeeklyRun, drift_summary
+from driftgauge.plans.transitions.customers import value_spells
 from driftgauge.plans.versions.storage import snapshot_load, update_merge_snapshot
 from driftgauge.sources.feature_table import TimeTravelTable
 from driftgauge.sources.inputs import SCHEMAS
@@ -81,6 +83,16 @@ def test_updates_act_in_order_and_applying_them_again_changes_nothing(spark):
     assert rows_of(apply_updates(once, updates, "id", ["x"])) == rows_of(once)
 
 
+def test_a_value_history_is_extended_without_its_old_snapshots(spark, odd_tables, tmp_path):
+    for first, last in [(10, 15), (15, 15), (15, 19), (19, 23)]:
+        kept = [(version, ts, "WRITE", None) for version, ts in made_up.COMMITS.items() if first <= version <= last]
+        made_up.write_input(tmp_path, "table_commits", kept)
+        inputs = replace(Inputs.of(odd_tables), table_commits=str(tmp_path / "table_commits.parquet"))
+        settings = Settings(rules=ColumnRules(exclude_columns=("hh_landline", "hh_broadband")))
+        spells = value_spells(spark, inputs, settings, spells_table=str(tmp_path / "spells"))
+    assert_same_rows(spells.toArrow(), defined_rows(odd_tables, "value_spells"))
+
+
 def test_inputs_can_be_catalog_tables(spark, odd_tables):
     spark.sql("CREATE DATABASE inputs")
     for name in ("feature_snapshots", "table_commits", "version_columns"):

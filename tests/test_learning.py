@@ -135,8 +135,8 @@ def test_a_change_of_unit_in_one_source_is_found(spark, tmp_path):
     previous = [(number, "crm" if number < 40 else "web", draw.uniform(10, 900)) for number in range(400)]
     latest = [(n, source, spend * draw.uniform(0.95, 1.05) * (100 if n < 30 else 1)) for n, source, spend in previous]
     folder = write_weeks(tmp_path, "customer_id bigint, source_system string, spend double", previous, latest)
-    found = numeric_unit_changes(spark, folder, variables=["spend"])
-    assert found.collect() == [(date(2025, 1, 13), "spend", "crm", 2, 30, 40, 75.0)]
+    found = numeric_unit_changes(spark, folder, variables=["spend"], segment_columns=["source_system"])
+    assert found.collect() == [(date(2025, 1, 13), "spend", "source_system", "crm", 2, 30, 40, 75.0)]
 
 
 def test_a_rare_category_is_listed_only_if_its_growth_is_beyond_chance(spark, tmp_path):
