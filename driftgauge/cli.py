@@ -30,10 +30,9 @@ def main(argv: Sequence[str] | None = None) -> int:
             print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
         return 0
     if args.command == "run":
-        accepted = inspect.signature(JOBS[args.job]).parameters
-        for option, parameter in (("settings", "settings"), ("tables", "outputs")):
-            if getattr(args, option) and parameter not in accepted:
-                parser.error(f"{args.job} does not take --{option}")
+        _, _, *accepted = inspect.signature(JOBS[args.job]).parameters
+        if unknown := sorted(_job_arguments(args).keys() - accepted):
+            parser.error(f"{args.job} takes no {', '.join(unknown)}; it takes: {', '.join(accepted) or 'nothing'}")
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
@@ -64,12 +63,26 @@ def _weekly(spark: SparkSession, inputs: Inputs, args: argparse.Namespace) -> No
     print(run_weekly(spark, inputs, Outputs.under(args.output, args.format), args.settings or DEFAULTS))
 
 
-def _run(spark: SparkSession, inputs: Inputs, args: argparse.Namespace) -> None:
-    job = JOBS[args.job]
-    options = {"settings": args.settings} if args.settings else {}
+def _assignment(text: str) -> tuple[str, object]:
+    """``name=value``, where the value is a TOML number, boolean, time or list, or else plain text."""
+    name, _, value = text.partition("=")
+    try:
+        return name, tomllib.loads(f"value = {value}")["value"]
+    except tomllib.TOMLDecodeError:
+        return name, value
+
+
+def _job_arguments(args: argparse.Namespace) -> dict[str, object]:
+    arguments = dict(args.set)
+    if args.settings:
+        arguments["settings"] = args.settings
     if args.tables:
-        options["outputs"] = Outputs.under(args.tables, args.format)
-    result = job(spark, inputs, **options)
+        arguments["outputs"] = Outputs.under(args.tables, args.format)
+    return arguments
+
+
+def _run(spark: SparkSession, inputs: Inputs, args: argparse.Namespace) -> None:
+    result = JOBS[args.job](spark, inputs, **_job_arguments(args))
     if not args.output:
         result.show(truncate=40)
     elif is_path(args.output):
@@ -97,5 +110,6 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="JOB", help="a name from the list command")
     run.add_argument("--output", help="new folder or table for the result (default: show its first rows)")
     run.add_argument("--tables", help="folder or database of the published tables, for the jobs that write them")
+    run.add_argument("--set", type=_assignment, action="append", default=[], metavar="NAME=VALUE", help="job argument")
     run.set_defaults(action=_run)
     return parser

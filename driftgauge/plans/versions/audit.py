@@ -6,7 +6,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftgauge.functions.shares import percentage
+from driftgauge.functions.shares import percentage, sum_if
 from driftgauge.functions.values import column, quoted, sql_array
 from driftgauge.operators.drift import side_frequencies
 from driftgauge.operators.joins import lookup_join, measure
@@ -87,22 +87,28 @@ def snapshot_key_audit(spark: SparkSession, source: Source, settings: Settings =
     rows = rows.select(VERSION, column(settings.id_column).alias("id"), F.struct("*").alias("content"))
     key = [VERSION, "id"]
 
-    per_id = materialize(rows.groupBy(key).agg(F.count("*").alias("rows")))
-    has_id = F.col("id").isNotNull()
-    is_repeated = has_id & (F.col("rows") > 1)
-    variants = lookup_join(rows, measure(per_id.where(is_repeated).select(key)), key).groupBy(*key, "content").count()
+    # Ids that come once need not be remembered, so they collapse into one row per version.
+    has_id, size = F.col("has_id"), F.col("rows")
+    id_sizes = materialize(
+        rows.groupBy(key)
+        .agg(F.count("*").alias("rows"), F.col("id").isNotNull().alias("has_id"))
+        .groupBy(VERSION, F.when(size > 1, F.col("id")).alias("id"), has_id, size)
+        .agg(F.count("*").alias("ids"))
+    )
+    repeated = measure(id_sizes.where(F.col("id").isNotNull()).select(key))
+    variants = lookup_join(rows, repeated, key).groupBy(*key, "content").count()
     conflicts = variants.groupBy(key).agg((F.count("*") > 1).alias("conflicting")).drop("id")
     findings = {
-        "null_id_rows": F.sum(F.when(~has_id, F.col("rows"))),
-        "customers": F.count("id"),
-        "repeated_ids": F.count_if(is_repeated),
+        "null_id_rows": sum_if(~has_id, "rows"),
+        "customers": sum_if(has_id, "ids"),
+        "repeated_ids": F.count("id"),
         "conflicting_ids": F.count_if("conflicting"),
-        "max_rows_per_id": F.max(F.when(has_id, F.col("rows"))),
+        "max_rows_per_id": F.max(F.when(has_id, size)),
     }
     per_version = materialize(
-        per_id.unionByName(conflicts, allowMissingColumns=True)
+        id_sizes.unionByName(conflicts, allowMissingColumns=True)
         .groupBy(VERSION)
-        .agg(F.sum("rows").alias("total_rows"), *[value.alias(name) for name, value in findings.items()])
+        .agg(F.sum(size * F.col("ids")).alias("total_rows"), *[value.alias(name) for name, value in findings.items()])
     )
 
     versions = [commit.version for commit in table.commits]
@@ -132,7 +138,7 @@ def crosstab_inflating_ids(spark: SparkSession, source: Source, settings: Settin
     sides = table.sides(table.weekly_pair(settings, variables=()))
     before, after, has_id = F.col("freq_previous"), F.col("freq_latest"), F.col("id").isNotNull()
     multiplied = F.greatest(before, F.lit(1)) * F.greatest(after, F.lit(1))
-    per_id = materialize(
+    per_id = (
         sides.groupBy(column(settings.id_column).alias("id"))
         .agg(*side_frequencies())
         .withColumn("pairs", F.when(has_id, multiplied).otherwise(before + after))

@@ -9,7 +9,7 @@ from driftgauge.sources.feature_table import FeatureTable, open_feature_table
 from driftgauge.sources.inputs import Source
 from driftgauge.sources.scratch import materialize
 from driftgauge.sources.tables import FolderTable
-from driftgauge.streaming.jobs import StreamJob, replay
+from driftgauge.streaming.jobs import StreamJob, consume
 from driftgauge.streaming.state import BatchLog, RunningTotals, first_deliveries
 
 # The texts that fit each declared type. Other types take any text.
@@ -153,19 +153,19 @@ class SourceSilences(StreamJob):
         return _merge_spans(spans, period_number("first_received", self.gap))
 
 
-def stream_update_intake(spark: SparkSession, source: Source) -> DataFrame:
+def stream_update_intake(spark: SparkSession, source: Source, folder: str | None = None) -> DataFrame:
     """Take in the change feed exactly once, check it against the current schema, and set bad messages aside."""
-    return replay(UpdateIntake(open_feature_table(spark, source)), source, "feature_updates")
+    return consume(UpdateIntake(open_feature_table(spark, source), folder), source, "feature_updates")
 
 
-def stream_update_spikes(spark: SparkSession, source: Source) -> DataFrame:
+def stream_update_spikes(spark: SparkSession, source: Source, folder: str | None = None) -> DataFrame:
     """Watch the hourly update volume of each feature, to catch a bulk rewrite or import while it happens."""
-    return replay(UpdateSpikes(spark), source, "feature_updates")
+    return consume(UpdateSpikes(spark, folder), source, "feature_updates")
 
 
-def stream_source_silences(spark: SparkSession, source: Source) -> DataFrame:
+def stream_source_silences(spark: SparkSession, source: Source, folder: str | None = None) -> DataFrame:
     """Split each source system's feed into periods of activity, to reveal outages that leave features stale."""
-    return replay(SourceSilences(spark), source, "feature_updates")
+    return consume(SourceSilences(spark, folder), source, "feature_updates")
 
 
 def _sum_hours(counts: DataFrame) -> DataFrame:

@@ -14,6 +14,8 @@ from driftgauge.sources.tables import is_path
 
 REPLAY_BATCHES = 3
 
+_FOREVER = "36500d"
+
 
 class StreamJob(ABC):
     """A monitor whose checkpoint, state and results all lie in one folder on shared storage.
@@ -24,6 +26,7 @@ class StreamJob(ABC):
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
+        self.is_throwaway = folder is None
         self.folder = folder or scratch_folder(spark, "stream")
 
     def relevant(self, rows: DataFrame) -> DataFrame:
@@ -60,17 +63,31 @@ class StreamJob(ABC):
 
 def file_stream(spark: SparkSession, folder: str, schema: StructType | str, **options) -> DataFrame:
     """The Parquet files that land in a folder. By default Spark would skip files over a week old."""
-    return spark.readStream.schema(schema).options(maxFileAge="36500d", **options).parquet(folder)
+    return spark.readStream.schema(schema).options(maxFileAge=_FOREVER, **options).parquet(folder)
 
 
-def replay(job: StreamJob, source: Source, table: str) -> DataFrame:
-    """Stream a whole stored input table through a new job, and return the job's result.
+def consume(job: StreamJob, source: Source, table: str) -> DataFrame:
+    """Stream an input table through a job, and return the job's result.
 
-    The job is stopped after the first file and resumed for the rest. A table of many files is read
-    where it lies; any other is first copied into several.
+    A job with a folder of its own takes in the files that have landed in the table's folder since its
+    last run. Any other job starts afresh, and has the whole table replayed.
     """
-    spark, location = job.spark, Inputs.of(source).location(table)
-    rows = read_input(spark, source, table)
+    location, rows = Inputs.of(source).location(table), read_input(job.spark, source, table)
+    if job.is_throwaway:
+        _replay(job, location, rows)
+    elif is_path(location):
+        job.catch_up(file_stream(job.spark, location, rows.schema))
+    else:
+        job.catch_up(job.spark.readStream.option("maxFileAge", _FOREVER).table(location))
+    return job.result()
+
+
+def _replay(job: StreamJob, location: str, rows: DataFrame) -> None:
+    """Run a job in several batches, stopping it after the first file and resuming it for the rest.
+
+    A table of many files is read where it lies; any other is first copied into several.
+    """
+    spark = job.spark
     if not is_path(location) or len(rows.inputFiles()) < REPLAY_BATCHES:
         rows, location = job.relevant(rows), f"{job.folder}/inbox"
         rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / REPLAY_BATCHES)).parquet(location)
@@ -79,4 +96,3 @@ def replay(job: StreamJob, source: Source, table: str) -> DataFrame:
     files_per_batch = max(1, math.ceil((len(files) - 1) / (REPLAY_BATCHES - 1)))
     job.catch_up(file_stream(spark, location, rows.schema, pathGlobFilter=PurePosixPath(min(files)).name))
     job.catch_up(file_stream(spark, location, rows.schema, maxFilesPerTrigger=files_per_batch))
-    return job.result()

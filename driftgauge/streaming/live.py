@@ -16,7 +16,7 @@ from driftgauge.snapshots import VERSION
 from driftgauge.sources.feature_table import FeatureTable, open_feature_table
 from driftgauge.sources.inputs import Source
 from driftgauge.sources.tables import FolderTable
-from driftgauge.streaming.jobs import StreamJob, replay
+from driftgauge.streaming.jobs import StreamJob, consume
 from driftgauge.streaming.state import BatchLog, RunningTotals, first_deliveries
 
 # The features that the feed changes often enough to be followed between snapshots.
@@ -30,6 +30,7 @@ class LiveDrift(StreamJob):
     """Applies the feed to the latest weekly snapshot, and publishes the shares that result after each batch.
 
     It starts from the customers with exactly one row. Only those whom a batch changes are recounted.
+    Each snapshot has a subfolder of its own, so a job created after the next Monday starts over from that.
     """
 
     def __init__(
@@ -39,11 +40,11 @@ class LiveDrift(StreamJob):
         folder: str | None = None,
         variables: Sequence[str] = LIVE_FEATURES,
     ):
-        super().__init__(table.spark, folder)
+        self.snapshot = table.week(settings.latest_rn)
+        super().__init__(table.spark, folder and f"{folder}/since-{self.snapshot.version}")
         self.table = table
         self.settings = settings
         self.variables = variables
-        self.snapshot = table.week(settings.latest_rn)
         self.changes = BatchLog(self.spark, f"{self.folder}/changes")
         self.totals = RunningTotals(self.spark, f"{self.folder}/totals", _sum_categories)
         self.shares = FolderTable(self.spark, f"{self.folder}/shares")
@@ -120,14 +121,16 @@ class ValueTransitions(StreamJob):
         return self.transitions.read()
 
 
-def stream_live_drift(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def stream_live_drift(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, folder: str | None = None
+) -> DataFrame:
     """Warn of drift before next Monday, by applying the change feed to the latest snapshot as it arrives."""
-    return replay(LiveDrift(open_feature_table(spark, source), settings), source, "feature_updates")
+    return consume(LiveDrift(open_feature_table(spark, source), settings, folder), source, "feature_updates")
 
 
-def stream_value_transitions(spark: SparkSession, source: Source) -> DataFrame:
+def stream_value_transitions(spark: SparkSession, source: Source, folder: str | None = None) -> DataFrame:
     """Count daily moves between categories from the change feed, including those that no snapshot sees."""
-    return replay(ValueTransitions(spark), source, "feature_updates")
+    return consume(ValueTransitions(spark, folder), source, "feature_updates")
 
 
 def _sum_categories(counts: DataFrame) -> DataFrame:

@@ -10,13 +10,13 @@ from driftgauge.operators.crosstab import CELL, multiply_tallies, tally
 from driftgauge.operators.drift import FREQUENCIES, compared_shares, drift_layout, version_counts
 from driftgauge.operators.unpivot import name_slots, texts
 from driftgauge.settings import DEFAULTS, Settings
-from driftgauge.snapshots import VERSION
+from driftgauge.snapshots import VERSION, Comparison, snapshots_of
 from driftgauge.sources.feature_table import FeatureTable, open_feature_table
 from driftgauge.sources.inputs import Source
 from driftgauge.sources.metadata import collect_metadata
 from driftgauge.sources.outputs import DRIFT_STAMP, Outputs, ResultStore
 from driftgauge.sources.tables import FolderTable
-from driftgauge.streaming.jobs import StreamJob, replay
+from driftgauge.streaming.jobs import StreamJob, consume
 from driftgauge.streaming.state import BatchLog, RunningTotals
 
 # The categorical features whose transitions are followed live.
@@ -35,8 +35,7 @@ class DriftHistoryStream(StreamJob):
 
     Each batch is reduced to category counts. Only the comparisons whose snapshots gained rows are
     then rewritten, from the counts alone. The commit log is the one seen when the job is created.
-    Rows that land ahead of their commit are counted all the same: once the log lists them, a new
-    job publishes them with its next rows of that version, or at once through ``publish``.
+    Rows that land ahead of their commit are counted all the same, for a later job to publish.
     """
 
     def __init__(
@@ -59,25 +58,33 @@ class DriftHistoryStream(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         counted = self.counts.write(batch_id, version_counts(batch, self.variables))
-        self.publish({version for (version,) in collect_metadata(counted.select(VERSION).distinct())})
-
-    def publish(self, versions: set[int]) -> None:
-        """Rewrite the history of the comparisons in which these versions take part."""
-        outdated = [each for each in self.comparisons if versions & {each.latest.version, each.previous.version}]
-        needed = F.col(VERSION).isin({snapshot.version for each in outdated for snapshot in each.snapshots})
-        shares = compared_shares(self.counts.read().where(needed), outdated)
-        self.store.save_history(drift_layout(shares, self.threshold))
+        grown = {version for (version,) in collect_metadata(counted.select(VERSION).distinct())}
+        self._publish([each for each in self.comparisons if grown & {each.latest.version, each.previous.version}])
+
+    def publish_overdue(self) -> None:
+        """Publish the comparisons that the history lacks because their rows landed ahead of their commit."""
+        if not self.counts.exists():
+            return
+        done = set()
+        if self.store.history.exists():
+            done.update(collect_metadata(self.result().select("latest_version", "previous_version").distinct()))
+        self._publish([each for each in self.comparisons if (each.latest.version, each.previous.version) not in done])
 
     def result(self) -> DataFrame:
         return self.store.history.read().drop(DRIFT_STAMP)
 
+    def _publish(self, outdated: Sequence[Comparison]) -> None:
+        needed = F.col(VERSION).isin([snapshot.version for snapshot in snapshots_of(outdated)])
+        shares = compared_shares(self.counts.read().where(needed), outdated)
+        self.store.save_history(drift_layout(shares, self.threshold))
+
 
 class CrosstabStream(StreamJob):
     """Keeps the transition counts between two weekly snapshots current, while their rows arrive in any order.
 
     Rows are kept as tallies per customer and value. A batch withdraws what its customers had
     contributed so far and adds what they contribute now, so a row that finds its partner later no
-    longer counts as unmatched.
+    longer counts as unmatched. Each pair of snapshots has a subfolder of its own.
     """
 
     def __init__(
@@ -87,8 +94,8 @@ class CrosstabStream(StreamJob):
         folder: str | None = None,
         variables: Sequence[str] = KEY_FEATURES,
     ):
-        super().__init__(table.spark, folder)
         self.latest, self.previous = table.week(settings.latest_rn), table.week(settings.previous_rn)
+        super().__init__(table.spark, folder and f"{folder}/{self.previous.version}-to-{self.latest.version}")
         self.id_column = settings.id_column
         self.variables = variables
         self.tallies = BatchLog(self.spark, f"{self.folder}/tallies")
@@ -122,14 +129,24 @@ class CrosstabStream(StreamJob):
         return self.crosstab.read()
 
 
-def stream_drift_history(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def stream_drift_history(
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULTS,
+    folder: str | None = None,
+    outputs: Outputs | None = None,
+) -> DataFrame:
     """Build the drift history from snapshot files as they land, instead of waiting for the weekly run."""
-    return replay(DriftHistoryStream(open_feature_table(spark, source), settings), source, "feature_snapshots")
+    job = DriftHistoryStream(open_feature_table(spark, source), settings, folder, outputs)
+    job.publish_overdue()
+    return consume(job, source, "feature_snapshots")
 
 
-def stream_crosstab(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def stream_crosstab(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, folder: str | None = None
+) -> DataFrame:
     """Build the transition counts of the key features while the rows of two weeks arrive in any order."""
-    return replay(CrosstabStream(open_feature_table(spark, source), settings), source, "feature_snapshots")
+    return consume(CrosstabStream(open_feature_table(spark, source), settings, folder), source, "feature_snapshots")
 
 
 def _summed(cells: DataFrame) -> DataFrame:

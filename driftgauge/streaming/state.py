@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from driftgauge.operators.joins import lookup_join, measure
 from driftgauge.sources.metadata import metadata_frame
+from driftgauge.sources.tables import FolderTable
 
 
 def first_deliveries(stream: DataFrame) -> DataFrame:
@@ -62,6 +63,10 @@ class BatchLog:
         rows.write.parquet(self._partition(batch_id), "overwrite")
         return self._read(self._partition(batch_id))
 
+    def exists(self) -> bool:
+        """Whether any batch has been written."""
+        return FolderTable(self.spark, self.folder).exists()
+
     def read(self) -> DataFrame:
         """The rows of all batches."""
         return self._read(self.folder)

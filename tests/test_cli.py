@@ -35,7 +35,14 @@ def test_run_stores_the_result_of_any_job(spark, source, tmp_path):
     assert set(rows_of(spark.read.parquet(str(tmp_path / "weeks")), "rn", "total_rows")) == {(1, 2), (2, 2)}
 
 
-@pytest.mark.parametrize("option", [["--tables", "somewhere"], ["--settings", "no-such-file.toml"]])
+def test_run_passes_arguments_to_the_job(spark, odd_tables, capsys):
+    arguments = ["--set", "percentiles=[100]", "--set", 'variables=["hh_affluence_scr"]']
+    assert main(["run", "numeric_quantiles_approx", "--source", odd_tables, *arguments]) == 0
+    shown = capsys.readouterr().out
+    assert "9.0|" in shown and "ind_churn_scr" not in shown
+
+
+@pytest.mark.parametrize("option", [["--tables", "somewhere"], ["--settings", "missing.toml"], ["--set", "places=1"]])
 def test_options_that_cannot_apply_are_refused(option):
     with pytest.raises(SystemExit):
         main(["run", "monday_snapshots", "--source", "anywhere", *option])

@@ -1,20 +1,27 @@
 """Streaming monitors publish after each batch, and survive a crash in the middle of one."""
 
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from driftgauge import open_feature_table
-from driftgauge.sources.inputs import read_input
-from driftgauge.streaming.intake import SourceSilences, UpdateIntake, UpdateSpikes
+from driftgauge import Inputs, open_feature_table
+from driftgauge.sources.inputs import SCHEMAS, read_input
+from driftgauge.streaming.intake import SourceSilences, UpdateIntake, UpdateSpikes, stream_update_spikes
 from driftgauge.streaming.jobs import StreamJob, file_stream
 from driftgauge.streaming.live import LiveDrift, ValueTransitions
-from driftgauge.streaming.snapshots import CrosstabStream, DriftHistoryStream, stream_drift_history
+from driftgauge.streaming.snapshots import (
+    KEY_FEATURES,
+    CrosstabStream,
+    DriftHistoryStream,
+    stream_crosstab,
+    stream_drift_history,
+)
 from tests.comparing import assert_same_rows, defined_rows, rows_of
-from tests.made_up import write_weeks
+from tests.made_up import at, write_rows, write_weeks
 
 # For each definition: the table that is streamed, and how to make the job from a feature table and a folder.
 MONITORS = {
@@ -84,13 +91,24 @@ def test_a_partitioned_table_is_replayed_where_it_lies(spark, odd_tables, tmp_pa
     assert_same_rows(stream_drift_history(spark, tmp_path).toArrow(), defined_rows(odd_tables, "stream_drift_history"))
 
 
-def test_rows_that_land_before_their_commit_are_not_lost(spark, tmp_path):
-    weeks = [("a",)], [("b",)]
-    logged_early = open_feature_table(spark, write_weeks(tmp_path / "early", "ind_tier string", weeks[0]))
-    complete = open_feature_table(spark, write_weeks(tmp_path / "complete", "ind_tier string", *weeks))
-    stream = file_stream(spark, str(tmp_path / "complete"), complete.rows().schema, pathGlobFilter="feature_*")
-    DriftHistoryStream(logged_early, folder=str(tmp_path / "job")).catch_up(stream)
-
-    job = DriftHistoryStream(complete, folder=str(tmp_path / "job"))
-    job.publish({2})
-    assert set(rows_of(job.result(), "category", "pct_diff")) == {("a", -100.0), ("b", 100.0)}
+@pytest.mark.parametrize(
+    "job, label", [(stream_drift_history, "category"), (stream_crosstab, "latest_value")], ids=["drift", "crosstab"]
+)
+def test_scheduled_runs_take_in_new_weeks_even_if_their_rows_land_before_the_commit(spark, tmp_path, job, label):
+    layout = ", ".join(["customer_id bigint", *[f"{name} string" for name in KEY_FEATURES]])
+    for version, value in enumerate("abc", start=1):
+        row = version, 1, *[value] * len(KEY_FEATURES)
+        write_rows(tmp_path / "landed" / f"{version}.parquet", f"table_version bigint, {layout}", [row])
+    for weeks_logged in (2, 3, 3):
+        log = Inputs.of(write_weeks(tmp_path / "log", layout, *[[]] * weeks_logged))
+        result = job(spark, replace(log, feature_snapshots=str(tmp_path / "landed")), folder=str(tmp_path / "job"))
+        assert result.where(result[label] == "c").count() == (len(KEY_FEATURES) if weeks_logged == 3 else 0)
+
+
+def test_a_catalog_table_can_be_followed(spark, tmp_path):
+    noon = at("01-07 12:00")
+    for update_id, stored in [(1, 1), (1, 1), (2, 2)]:
+        message = update_id, 1, noon, noon, "crm", "set", "ind_tier", "a"
+        spark.createDataFrame([message], SCHEMAS["feature_updates"]).write.saveAsTable("feed", mode="append")
+        hours = stream_update_spikes(spark, Inputs(feature_updates="feed"), folder=str(tmp_path))
+        assert rows_of(hours, "updates") == {(stored,): 1}
