@@ -5,6 +5,8 @@ import inspect
 import logging
 import tomllib
 from collections.abc import Sequence
+from dataclasses import replace
+from datetime import date
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -37,6 +39,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     inputs = Inputs(args.source, time_travel=True) if args.time_travel else Inputs.of(args.source)
+    inputs = replace(inputs, since=args.since, value_counts=args.value_counts)
     try:
         args.action(SparkSession.getActiveSession() or session_builder().getOrCreate(), inputs, args)
     except MonitorError as error:
@@ -95,6 +98,8 @@ def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--source", required=True, help="folder (with a slash) or database of the input tables")
     common.add_argument("--time-travel", action="store_true", help="the source is one table with its own history")
+    common.add_argument("--since", type=date.fromisoformat, metavar="DATE", help="leave out older versions")
+    common.add_argument("--value-counts", metavar="TABLE", help="keep each version's counts here, to reuse them")
     common.add_argument("--settings", type=read_settings, metavar="FILE", help="TOML file of settings")
     common.add_argument("--format", default="parquet", help="format of the written tables (default: parquet)")
 

@@ -74,8 +74,7 @@ def with_percentages(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         total = F.sum("count").over(Window.partitionBy(*by, "variable", f"{side}_value"))
         return share("count", total, CROSSTAB_PLACES)
 
-    one_matrix_per_task = counts.repartition(*by, "variable")
-    return one_matrix_per_task.withColumns({f"pct_of_{side}": share_of(side) for side in ("previous", "latest")})
+    return counts.withColumns({f"pct_of_{side}": share_of(side) for side in ("previous", "latest")})
 
 
 def crosstab_layout(percentages: DataFrame, leading: Sequence[str] = ()) -> DataFrame:

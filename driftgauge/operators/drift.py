@@ -19,15 +19,10 @@ FREQUENCIES = ("freq_latest", "freq_previous")
 SHARES = ("pct_latest", "pct_previous", "pct_diff")
 
 
-def version_counts(rows: DataFrame, variables: Sequence[str], keep_nulls: bool = False) -> DataFrame:
-    """Rows per category of stacked snapshots: ``table_version, variable, category, freq``."""
-    category = F.col("value") if keep_nulls else as_category("value")
-    counts = (
-        cells(rows, texts(rows, variables), VERSION)
-        .groupBy(VERSION, "slot", category.alias("category"))
-        .agg(F.count("*").alias("freq"))
-    )
-    return name_slots(counts, variables)
+def version_counts(rows: DataFrame, variables: Sequence[str]) -> DataFrame:
+    """Rows per text value, or null, of stacked snapshots: ``table_version, variable, value, freq``."""
+    counts = cells(rows, texts(rows, variables), VERSION).groupBy(VERSION, "slot", "value")
+    return name_slots(counts.agg(F.count("*").alias("freq")), variables)
 
 
 def side_frequencies(weight: str | None = None) -> list[Column]:
@@ -78,7 +73,7 @@ def pair_shares(sides: DataFrame, variables: Sequence[str]) -> DataFrame:
 
 def compared_shares(counts: DataFrame, comparisons: Sequence[Comparison]) -> DataFrame:
     """``pair_shares`` with labels for many comparisons, from the ``version_counts`` of their snapshots."""
-    sides = many_sides(counts, comparisons)
+    sides = many_sides(counts, comparisons).withColumn("category", as_category("value"))
     paired = sides.groupBy("comparison", "variable", "category").agg(*side_frequencies("freq"))
     return label_many(with_shares(with_totals(paired, ["comparison", "variable"])), comparisons)
 

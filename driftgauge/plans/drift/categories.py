@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from driftgauge.functions.shares import sum_if
 from driftgauge.functions.spelling import normal_form
 from driftgauge.functions.values import item_at
-from driftgauge.operators.drift import FREQUENCIES, side_frequencies, version_counts
+from driftgauge.operators.drift import FREQUENCIES, side_frequencies
 from driftgauge.operators.sides import position_in, week_at
 from driftgauge.operators.unpivot import cells, name_slots, texts, variable_at
+from driftgauge.plans.views import counts_of
 from driftgauge.settings import DEFAULTS, Settings
 from driftgauge.sources.feature_table import open_feature_table
 from driftgauge.sources.inputs import Source
@@ -28,7 +29,7 @@ def category_lifecycle(spark: SparkSession, source: Source, settings: Settings =
     """Track when each value first and last appeared, to catch new and vanished ones too rare for a flag."""
     table = open_feature_table(spark, source)
     weeks, newest = table.weeks, len(table.weeks) - 1
-    counts = version_counts(table.rows(weeks), table.monitored(settings.rules, weeks), keep_nulls=True)
+    counts = counts_of(table, weeks, table.monitored(settings.rules, weeks)).withColumnRenamed("value", "category")
     first, last, seen = F.min("position"), F.max("position"), F.count("*")
     status = (
         F.when(last < newest, "vanished")

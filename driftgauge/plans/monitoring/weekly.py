@@ -12,6 +12,7 @@ from driftgauge.operators.crosstab import crosstab_layout, transition_counts, wi
 from driftgauge.operators.drift import drift_layout, pair_shares
 from driftgauge.operators.sides import label
 from driftgauge.plans.monitoring.scope import Scope
+from driftgauge.plans.views import shares_of
 from driftgauge.settings import DEFAULTS, Settings
 from driftgauge.sources.feature_table import FeatureTable, open_feature_table
 from driftgauge.sources.inputs import Source
@@ -59,8 +60,11 @@ class WeeklyRun:
         """The rows of the drift summary."""
         self.scope.report_skipped("The drift monitor")
         pair = self.scope.for_drift()
-        shares = pair_shares(self.table.sides(pair), pair.variables)
-        return drift_layout(label(shares, pair), self.settings.threshold)
+        if self.table.inputs.value_counts:
+            shares = shares_of(self.table, [pair])
+        else:
+            shares = label(pair_shares(self.table.sides(pair), pair.variables), pair)
+        return drift_layout(shares, self.settings.threshold)
 
     def crosstab(self) -> DataFrame:
         """The rows of the transition crosstab."""

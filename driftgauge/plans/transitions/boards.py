@@ -12,6 +12,7 @@ from driftgauge.plans.views import variable_frame
 from driftgauge.settings import DEFAULTS, Settings
 from driftgauge.sources.feature_table import open_feature_table
 from driftgauge.sources.inputs import Source
+from driftgauge.sources.scratch import materialize
 
 ABSENT_LABEL = "(absent)"
 
@@ -48,22 +49,16 @@ def crosstab_heatmap_grid(spark: SparkSession, source: Source, settings: Setting
     sides = table.sides(scope.pair)
     labelled = sides.withColumns({name: as_category(as_text(sides.schema[name])) for name in scope.categorical})
     labels = ["previous_label", "latest_label"]
-    # The cardinality range bounds a variable's cells, so each matrix fits in one row.
-    matrices = (
-        transition_counts(labelled, settings.id_column, scope.categorical)
-        .toDF("variable", *labels, "pairs")
-        .fillna(ABSENT_LABEL, labels)
-        .repartition("variable")
-        .groupBy("variable", F.array(*labels).alias("cell"))
-        .agg(F.sum("pairs").alias("pairs"))
-        .groupBy("variable")
-        .agg(F.map_from_entries(F.collect_list(F.struct("cell", "pairs"))).alias("matrix"))
-    )
+    counts = transition_counts(labelled, settings.id_column, scope.categorical)
+    counts = materialize(counts.toDF("variable", *labels, "pairs").fillna(ABSENT_LABEL, labels))
+    # The cardinality range bounds the length of an axis.
+    axes = counts.groupBy("variable").agg(F.array_union(*map(F.collect_set, labels)).alias("axis"))
     grid = (
-        matrices.withColumn("axis", F.array_distinct(F.flatten(F.map_keys("matrix"))))
-        .withColumn("previous_label", F.explode("axis"))
-        .withColumn("latest_label", F.explode("axis"))
-        .select("variable", *labels, F.zeroifnull(F.col("matrix")[F.array(*labels)]).alias("pairs"))
+        axes.withColumn("previous_label", F.explode("axis"))
+        .select("variable", "previous_label", F.explode("axis").alias("latest_label"), F.lit(0).alias("pairs"))
+        .unionByName(counts)
+        .groupBy("variable", *labels)
+        .agg(F.sum("pairs").alias("pairs"))
     )
     totals = {
         f"{side}_total": F.sum("pairs").over(Window.partitionBy("variable", f"{side}_label"))

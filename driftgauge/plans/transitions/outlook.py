@@ -1,14 +1,14 @@
 """What this week's transitions imply: whether they are more than chance, and where they lead."""
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftgauge.functions.values import differs
 from driftgauge.operators.markov import project_shares
 from driftgauge.operators.moves import category_flows
+from driftgauge.operators.permutation import shifts_by_chance
 from driftgauge.operators.tracing import category_pairs, count_moves
 from driftgauge.plans.views import traced_customers, variable_frame
 from driftgauge.settings import DEFAULTS, Settings
@@ -16,8 +16,6 @@ from driftgauge.sources.feature_table import open_feature_table
 from driftgauge.sources.inputs import Source
 from driftgauge.sources.scratch import materialize
 
-HASH_BITS = 64
-
 
 def transition_share_projection(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, horizons: Sequence[int] = (1, 4, 13, 52)
@@ -35,8 +33,8 @@ def drift_permutation_test(
     """Test whether each feature's net shift among staying customers is more than chance would give.
 
     ``p_value`` is the fraction of trials with at least that shift, where a trial reverses each
-    customer's move with chance one half. Trials are drawn per pair of categories and not per
-    customer, from hashes, so reruns agree. 600 trials give a standard error of about 0.02.
+    customer's move with chance one half. The trials are seeded by the categories, so reruns
+    agree. 600 trials give a standard error of about 0.02.
     """
     table = open_feature_table(spark, source)
     pair = table.weekly_pair(settings)
@@ -47,40 +45,10 @@ def drift_permutation_test(
     by_variable = category_flows(moves).groupBy("variable")
     observed = by_variable.agg(F.sum("started").alias("changed"), F.sum(gained).alias("net_shift"))
     tested = (
-        _shifts_by_chance(moves, trials)
+        shifts_by_chance(moves, trials)
         .join(F.broadcast(observed), "variable")
         .groupBy("variable", "changed", "net_shift")
         .agg(F.avg((F.col("shift") >= F.col("net_shift")).cast("double")).alias("p_value"))
     )
     unchanged = {"changed": 0, "net_shift": 0, "p_value": 1.0}
     return variable_frame(spark, pair.variables).join(tested, "variable", "left").fillna(unchanged)
-
-
-def _shifts_by_chance(moves: DataFrame, trials: int) -> DataFrame:
-    """``variable, trial, shift``: the net shift when every move takes a random direction."""
-    ends = F.sort_array(F.array(F.xxhash64("previous_value"), F.xxhash64("latest_value")))
-    routes = moves.groupBy("variable", ends.alias("ends")).agg(F.sum("customers").alias("movers"))
-    heads = _coin_flips(F.col("movers"), seed=F.xxhash64("variable", "ends", "trial"))
-    return (
-        # Few routes become many trials, so they are spread out before they are multiplied.
-        routes.repartition(moves.sparkSession.sparkContext.defaultParallelism, "ends")
-        .withColumn("trial", F.explode(F.sequence(F.lit(1), F.lit(trials))))
-        .withColumn("flow", 2 * heads - F.col("movers"))
-        .select("variable", "trial", "flow", F.posexplode("ends").alias("end", "category"))
-        .groupBy("variable", "trial", "category")
-        .agg(F.sum(F.col("flow") * (2 * F.col("end") - 1)).alias("gained"))
-        .groupBy("variable", "trial")
-        .agg(F.sum(F.greatest("gained", F.lit(0))).alias("shift"))
-    )
-
-
-def _coin_flips(coins: Column, seed: Column) -> Column:
-    """How many of so many fair coins show heads.
-
-    Up to 64 coins are the bits of the seed. More come from the normal approximation, whose
-    distribution function is then off by less than 0.001.
-    """
-    bits = F.bit_count(F.call_function("shiftrightunsigned", seed, (HASH_BITS - coins).cast("int")))
-    first, second = [(F.shiftrightunsigned(F.xxhash64(seed, F.lit(n)), 11) + 0.5) / 2**53 for n in (1, 2)]
-    normal = F.sqrt(-2 * F.log(first)) * F.cos(2 * math.pi * second)
-    return F.when(coins <= HASH_BITS, bits).otherwise(F.floor((coins + normal * F.sqrt(coins) + 1) / 2))

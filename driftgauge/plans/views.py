@@ -4,17 +4,21 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField
 
-from driftgauge.functions.shares import percentage
-from driftgauge.functions.values import constant_array
+from driftgauge.functions.shares import DRIFT_PLACES
+from driftgauge.functions.values import as_category, sql_array
 from driftgauge.operators.drift import compared_shares, version_counts
 from driftgauge.operators.sides import label_many
 from driftgauge.operators.tracing import category_pairs, count_moves, stayers, timeline
 from driftgauge.operators.unpivot import texts
 from driftgauge.settings import Settings
-from driftgauge.snapshots import VERSION, Comparison, snapshots_of, variables_of
+from driftgauge.snapshots import VERSION, Comparison, Snapshot, snapshots_of, variables_of
 from driftgauge.sources.feature_table import FeatureTable
-from driftgauge.sources.metadata import metadata_frame
+from driftgauge.sources.metadata import collect_metadata, metadata_frame
+from driftgauge.sources.outputs import upsert
+from driftgauge.sources.scratch import materialize
+from driftgauge.sources.tables import open_table
 
 
 def variable_frame(spark: SparkSession, variables: Sequence[str]) -> DataFrame:
@@ -22,10 +26,27 @@ def variable_frame(spark: SparkSession, variables: Sequence[str]) -> DataFrame:
     return metadata_frame(spark, [(name,) for name in variables], "variable string")
 
 
+def counts_of(table: FeatureTable, snapshots: Sequence[Snapshot], variables: Sequence[str]) -> DataFrame:
+    """The ``version_counts`` of the snapshots, by way of the ``value_counts`` table if the inputs name one.
+
+    A version never changes, so only the counts that this table lacks are taken from the rows, and added to it.
+    """
+    if not table.inputs.value_counts:
+        return version_counts(table.rows(snapshots), variables)
+    stored = open_table(table.spark, table.inputs.value_counts, StructField(VERSION, LongType()))
+    key = [VERSION, "variable"]
+    wanted = F.col(VERSION).isin([each.version for each in snapshots]) & F.col("variable").isin(list(variables))
+    held = set(collect_metadata(stored.read().where(wanted).select(key).distinct())) if stored.exists() else ()
+    lacking = [(each, name) for each in snapshots for name in variables if (each.version, name) not in held]
+    if lacking or not held:
+        counted = version_counts(table.rows({each for each, _ in lacking}), sorted({name for _, name in lacking}))
+        upsert(stored, materialize(counted), key)
+    return stored.read().where(wanted)
+
+
 def shares_of(table: FeatureTable, comparisons: Sequence[Comparison]) -> DataFrame:
     """The ``compared_shares`` of the comparisons, reading each of their snapshots once."""
-    counts = version_counts(table.rows(snapshots_of(comparisons)), variables_of(comparisons))
-    return compared_shares(counts, comparisons)
+    return compared_shares(counts_of(table, snapshots_of(comparisons), variables_of(comparisons)), comparisons)
 
 
 def weekly_drift(table: FeatureTable, settings: Settings) -> DataFrame:
@@ -33,22 +54,18 @@ def weekly_drift(table: FeatureTable, settings: Settings) -> DataFrame:
     return shares_of(table, table.successive_pairs(table.filled_weeks, settings.rules))
 
 
-def share_series(table: FeatureTable, settings: Settings) -> DataFrame:
+def share_series(table: FeatureTable, settings: Settings, reaching: float = 0) -> DataFrame:
     """``variable, category, series``: a category's unrounded percentage in each of the filled weeks.
 
-    Covers the monitored columns that all those weeks have. A category has 0 where it was not seen.
+    Covers the monitored columns that all those weeks have, and the categories whose share is at least
+    ``reaching`` in one of them. A category has 0 where it was not seen.
     """
     weeks = table.filled_weeks
-    counts = version_counts(table.rows(weeks), table.monitored(settings.rules, weeks))
-    by_version = counts.groupBy("variable", "category").agg(
-        F.map_from_entries(F.collect_list(F.struct(VERSION, "freq"))).alias("freqs")
-    )
-    series = F.zip_with(
-        constant_array([week.version for week in weeks], "bigint"),
-        constant_array([table.week_sizes[week] for week in weeks], "bigint"),
-        lambda version, total: percentage(F.coalesce(F.col("freqs")[version], F.lit(0)), total),
-    )
-    return by_version.select("variable", "category", series.alias("series"))
+    counts = counts_of(table, weeks, table.monitored(settings.rules, weeks))
+    shares = [f"sum(if({VERSION} = {week.version}, freq, 0)) / {table.week_sizes[week]} * 100" for week in weeks]
+    by_category = counts.groupBy("variable", as_category("value").alias("category"))
+    series = by_category.agg(sql_array(shares, "double").alias("series"))
+    return series.where(F.round(F.array_max("series"), DRIFT_PLACES) >= reaching)
 
 
 def traced_customers(table: FeatureTable, pair: Comparison, id_column: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftgauge.errors import MissingSnapshotError
+from driftgauge.functions.clock import utc_date
 from driftgauge.functions.values import quoted
 from driftgauge.operators.sides import stack
 from driftgauge.settings import ColumnRules, Settings
@@ -45,7 +46,10 @@ class FeatureTable(ABC):
     @cached_property
     def commits(self) -> list[Snapshot]:
         """Every version, lowest first."""
-        log = self.commit_log().select(VERSION, F.unix_micros("commit_ts"), "commit_op", "job_name")
+        log = self.commit_log()
+        if self.inputs.since:
+            log = log.where(utc_date("commit_ts") >= self.inputs.since)
+        log = log.select(VERSION, F.unix_micros("commit_ts"), "commit_op", "job_name")
         return sorted((Snapshot(*row) for row in collect_metadata(log)), key=lambda each: each.version)
 
     @property
@@ -137,7 +141,7 @@ class StackedTable(FeatureTable):
 
     def rows(self, snapshots: Iterable[Snapshot] | None = None) -> DataFrame:
         if snapshots is None:
-            return self._all_rows
+            return self.rows(self.commits) if self.inputs.since else self._all_rows
         return self._all_rows.where(F.col(VERSION).isin([snapshot.version for snapshot in snapshots]))
 
     @cached_property

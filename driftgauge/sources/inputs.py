@@ -1,7 +1,8 @@
 """Where the input tables are, and the layouts that they are read with."""
 
 import os
-from dataclasses import dataclass, fields
+from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,7 +37,11 @@ class Inputs:
     """The Parquet path or catalog name of each input table. A job needs only those that it reads.
 
     With ``time_travel``, ``feature_snapshots`` names a catalog table that keeps its own history,
-    and ``table_commits`` and ``version_columns`` are not used.
+    and ``table_commits`` and ``version_columns`` are not used. With ``since``, the jobs see no
+    version committed before that day.
+
+    ``value_counts`` names a table in which the drift jobs keep each version's counts. With it, a
+    snapshot is counted once and for all, instead of once by every job in every week.
     """
 
     feature_snapshots: str | None = None
@@ -47,6 +52,8 @@ class Inputs:
     marketing_models: str | None = None
     campaign_contacts: str | None = None
     time_travel: bool = False
+    since: date | None = None
+    value_counts: str | None = None
 
     @classmethod
     def of(cls, source: "Source") -> "Inputs":
@@ -54,7 +61,7 @@ class Inputs:
         if isinstance(source, Inputs):
             return source
         root = os.path.abspath(source) if isinstance(source, os.PathLike) else source
-        tables = [field.name for field in fields(cls) if field.name != "time_travel"]
+        tables = ["feature_snapshots", *SCHEMAS]
         if is_path(root):
             return cls(**{table: f"{root.rstrip('/')}/{table}.parquet" for table in tables})
         return cls(**{table: f"{root}.{table}" for table in tables})

@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 
 from driftgauge import ColumnRules, Inputs, ResultStore, Settings, open_feature_table
+from driftgauge.catalog import JOBS
 from driftgauge.errors import MissingSnapshotError
 from driftgauge.operators.asof import with_version_in_force
 from driftgauge.operators.merge import apply_updates
@@ -93,6 +94,23 @@ def test_a_value_history_is_extended_without_its_old_snapshots(spark, odd_tables
     assert_same_rows(spells.toArrow(), defined_rows(odd_tables, "value_spells"))
 
 
+def test_older_versions_can_be_left_out(spark, odd_tables):
+    table = open_feature_table(spark, replace(Inputs.of(odd_tables), since=date(2025, 3, 17)))
+    assert [week.version for week in table.weeks] == [22]
+    assert set(rows_of(table.rows(), "table_version")) == {(22,), (23,)}
+
+
+def test_stored_counts_are_added_as_needed_and_then_stand_in_for_the_rows(spark, odd_tables, tmp_path):
+    inputs = replace(Inputs.of(odd_tables), value_counts=str(tmp_path / "counts"))
+    no_rows = Inputs.of(made_up.write_odd_tables(tmp_path, empty_versions=made_up.COMMITS)).feature_snapshots
+    for source, names in [
+        (inputs, ["drift_summary", "category_lifecycle", "drift_backfill"]),
+        (replace(inputs, feature_snapshots=no_rows), ["drift_backfill"]),
+    ]:
+        for name in names:
+            assert_same_rows(JOBS[name](spark, source).toArrow(), defined_rows(odd_tables, name))
+
+
 def test_inputs_can_be_catalog_tables(spark, odd_tables):
     spark.sql("CREATE DATABASE inputs")
     for name in ("feature_snapshots", "table_commits", "version_columns"):

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from driftgauge import Inputs, ResultStore, compare_distributions, compare_transitions, open_feature_table
 from driftgauge.catalog import JOBS
-from driftgauge.operators import joins
+from driftgauge.operators import joins, permutation
+from driftgauge.operators.permutation import shifts_by_chance
 from driftgauge.operators.ranks import Distribution, quantile_rank
 from driftgauge.plans.monitoring.weekly import WeeklyRun
 from driftgauge.sources import metadata
@@ -94,6 +95,18 @@ def test_quantiles_are_exact_across_blocks(spark, as_if_large):
     }
 
 
+def test_trials_do_not_depend_on_how_a_hub_is_split(spark, monkeypatch):
+    moves = spark.range(300).selectExpr(
+        "string(id % 2) AS variable",
+        "if(id % 3 = 0, 'hub', string(id % 40)) AS previous_value",
+        "string(id + 40) AS latest_value",
+        "id % 4 + 1 AS customers",
+    )
+    in_one_task = rows_of(shifts_by_chance(moves, trials=20))
+    monkeypatch.setattr(permutation, "MOVES_PER_TASK", 20)
+    assert rows_of(shifts_by_chance(moves, trials=20)) == in_one_task
+
+
 def test_results_do_not_depend_on_what_fits_in_a_broadcast(spark, odd_tables, as_if_large):
     def check(name: str) -> None:
         assert_same_rows(JOBS[name](spark, odd_tables).toArrow(), defined_rows(odd_tables, name))
