@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from driftgauge.errors import MissingIdColumnError, NoCategoricalColumnsError, NoMonitoredColumnsError
-from driftgauge.operators.cardinality import cardinalities_below, within_range
+from driftgauge.operators.cardinality import Census
 from driftgauge.operators.crosstab import crosstab_layout, transition_counts, with_percentages
 from driftgauge.operators.drift import drift_layout, pair_shares
 from driftgauge.operators.sides import two_sides
@@ -52,8 +52,9 @@ def compare_transitions(
     candidates = sorted(shared.intersection(shared if columns is None else columns) - {settings.id_column})
     sides = two_sides(latest, previous)
     low, high = settings.min_cardinality, settings.max_cardinality
-    cardinalities = cardinalities_below(sides, candidates, "on_latest", high, probed=[True])
-    variables = within_range(cardinalities, [True, False], candidates, low, high)
+    census = Census(sides, candidates, "on_latest", high, probed=[True])
+    variables = census.within_range([True, False], candidates, low, high)
     if not variables:
         raise NoCategoricalColumnsError(low, high)
-    return crosstab_layout(with_percentages(transition_counts(sides, settings.id_column, variables)))
+    counts = transition_counts(sides, settings.id_column, variables, census.codebook(variables))
+    return crosstab_layout(with_percentages(counts))

@@ -16,7 +16,6 @@ PLACEHOLDER_TEXTS = ("", NULL_CATEGORY, "n/a")
 TRANSITION_TYPES = ("stayed", "moved", "new_in_latest", "missing_in_latest", "both_null")
 
 _FLOATING = (T.FloatType, T.DoubleType)
-_NESTED = (T.ArrayType, T.MapType, T.StructType)
 
 
 def quoted(name: str) -> str:
@@ -66,16 +65,21 @@ def as_category(text: str | Column) -> Column:
     return F.coalesce(text, F.lit(NULL_CATEGORY))
 
 
+def is_nested(field: T.StructField) -> bool:
+    """Whether the values are lists, maps or structs."""
+    return isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType))
+
+
 def identity_sql(field: T.StructField) -> str:
     """SQL for text that is equal exactly when the values are.
 
     Display text is not: it tells 0.0 from -0.0, and prints the lists ['a, b'] and ['a', 'b'] alike.
     """
     value = quoted(field.name)
-    if isinstance(field.dataType, _NESTED):
+    if is_nested(field):
         return f"to_json({value})"
     if isinstance(field.dataType, _FLOATING):
-        return f"cast({value} + 0D AS string)"
+        return f"cast({value} + 0F AS string)"
     return text_sql(field)
 
 

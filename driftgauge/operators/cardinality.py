@@ -1,59 +1,85 @@
 """Distinct counts of many columns at once."""
 
+from collections import defaultdict
 from collections.abc import Hashable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from driftgauge.functions.values import identity_sql, sql_array
+from driftgauge.functions.values import identity_sql, is_nested, sql_array
+from driftgauge.operators.codebook import Codebook
 from driftgauge.operators.unpivot import cells, name_slots
 from driftgauge.sources.metadata import collect_metadata
 
-Cardinalities = dict[tuple[Hashable, str], int]
-"""Distinct counts by group and column name. A column without an entry counts as 0 in that group."""
-
 SKETCH_PRECISION = 12
 """Estimates keep 2**12 registers per column, for a relative standard error of 1.6%."""
 
 PROBE_ROWS = 1_000
 """How many rows are looked at to recognise id-like columns early. It affects the cost, never the result."""
 
+MAX_LISTED_VALUES = 200
+"""Up to this ceiling a census lists the values, which gives a codebook. Beyond it, it only counts them."""
+
 
 def distinct_counts(rows: DataFrame, columns: Sequence[str], by: str) -> DataFrame:
     """Exact counts of non-null values: ``by, variable, distinct``, for the columns that have any."""
-    return _per_column(rows, columns, by, F.count_distinct("value"))
+    per_column = _values(rows, columns, by).groupBy(by, "slot")
+    return name_slots(per_column.agg(F.count_distinct("value").alias("distinct")), columns)
 
 
 def estimated_distinct_counts(rows: DataFrame, columns: Sequence[str], by: str) -> DataFrame:
     """``distinct_counts`` from HyperLogLog sketches. No value is shuffled."""
     # The sketch skips empty strings, so it is given hashes.
     sketch = F.hll_sketch_agg(F.xxhash64("value"), SKETCH_PRECISION)
-    return _per_column(rows, columns, by, F.hll_sketch_estimate(sketch))
+    per_column = _values(rows, columns, by).groupBy(by, "slot")
+    return name_slots(per_column.agg(F.hll_sketch_estimate(sketch).alias("distinct")), columns)
 
 
-def cardinalities_below(
-    rows: DataFrame, columns: Sequence[str], by: str, ceiling: int, probed: Sequence[Hashable]
-) -> Cardinalities:
-    """The distinct counts that ``within_range`` needs for any groups that include a ``probed`` one.
+class Census:
+    """The distinct count of each column in each ``by`` group, exact wherever it is below ``ceiling``.
 
-    A column that shows ``ceiling`` values in the first rows of every probed group is proven to have
-    too many, and gets that as its count there. So ids, raw numbers and free text, which are most
-    of a table's bytes, are never scanned. All other columns are counted exactly, over all rows.
+    A column that shows ``ceiling`` values in the first rows of every ``probed`` group is proven to have
+    too many. So ids, raw numbers and free text, which are most of a table's bytes, are never
+    scanned. All other columns are counted over all rows, in one pass.
     """
-    too_many = list(columns)
-    for group in probed:
-        too_many = _reaching(rows.where(F.col(by) == group), too_many, ceiling)
-    counted = collect_metadata(distinct_counts(rows, [name for name in columns if name not in too_many], by))
-    proven = [(group, name, ceiling) for group in probed for name in too_many]
-    return {(group, name): distinct for group, name, distinct in counted + proven}
 
-
-def within_range(
-    cardinalities: Cardinalities, groups: Sequence[Hashable], columns: Sequence[str], low: int, high: int
-) -> tuple[str, ...]:
-    """The columns whose largest distinct count over the groups is at least ``low`` and below ``high``."""
-    largest = {name: max(cardinalities.get((group, name), 0) for group in groups) for name in columns}
-    return tuple(name for name, distinct in largest.items() if distinct in range(low, high))
+    def __init__(self, rows: DataFrame, columns: Sequence[str], by: str, ceiling: int, probed: Sequence[Hashable]):
+        too_many = list(columns)
+        for group in probed:
+            too_many = _reaching(rows.where(F.col(by) == group), too_many, ceiling)
+        self._counts = {(group, name): ceiling for group in probed for name in too_many}
+        self._listed: dict[str, set[str]] = {}
+
+        others = [name for name in columns if name not in too_many]
+        if ceiling > MAX_LISTED_VALUES:
+            self._counts |= {(group, name): n for group, name, n in collect_metadata(distinct_counts(rows, others, by))}
+            return
+        # Nested values are counted in another form than they are shown in, so their lists make no codebook.
+        self._listed = {name: set() for name in others if not is_nested(rows.schema[name])}
+        for (group, name), values in _lowest_values(rows, others, by, ceiling).items():
+            self._counts[group, name] = len(values)
+            if name in self._listed and len(values) < ceiling:
+                self._listed[name] |= values
+
+    def within_range(self, groups: Sequence[Hashable], columns: Sequence[str], low: int, high: int) -> tuple[str, ...]:
+        """The columns whose largest count over the groups is at least ``low`` and below ``high``.
+
+        One of the groups must have been probed, and ``high`` must not exceed the ceiling.
+        """
+        largest = {name: max(self._counts.get((group, name), 0) for group in groups) for name in columns}
+        return tuple(name for name, distinct in largest.items() if distinct in range(low, high))
+
+    def codebook(self, variables: Sequence[str], further_texts: Sequence[str] = ()) -> Codebook | None:
+        """Codes for the variables in the groups where they are below the ceiling, if all their texts are known."""
+        texts = {}
+        for name in variables:
+            # Bytes that are not valid UTF-8 reach Python as the replacement character, with another checksum.
+            if name not in self._listed or any("\N{REPLACEMENT CHARACTER}" in text for text in self._listed[name]):
+                return None
+            # Both zeros count as one value, but are shown apart.
+            other_zero = ["-0.0"] if "0.0" in self._listed[name] else []
+            texts[name] = self._listed[name].union(other_zero, further_texts)
+        return Codebook.of(texts)
 
 
 def _reaching(rows: DataFrame, columns: Sequence[str], ceiling: int) -> list[str]:
@@ -63,9 +89,21 @@ def _reaching(rows: DataFrame, columns: Sequence[str], ceiling: int) -> list[str
     return [name for name, seen in zip(columns, zip(*probe)) if len(set(seen) - {None}) >= ceiling]
 
 
-def _per_column(rows: DataFrame, columns: Sequence[str], by: str, distinct: Column) -> DataFrame:
-    values = cells(rows, _identities(rows, columns), by).where(F.col("value").isNotNull())
-    return name_slots(values.groupBy(by, "slot").agg(distinct.alias("distinct")), columns)
+def _lowest_values(rows: DataFrame, columns: Sequence[str], by: str, ceiling: int) -> dict[tuple, set[str]]:
+    """All distinct values per group and column, or ``ceiling`` of them where there are more.
+
+    Each task forwards only its own lowest ones, so a column with very many does not gather in one task.
+    """
+    place = F.row_number().over(Window.partitionBy(by, "slot").orderBy("value"))
+    lowest = _values(rows, columns, by).distinct().withColumn("place", place).where(F.col("place") <= ceiling)
+    found = defaultdict(set)
+    for group, slot, value in collect_metadata(lowest.drop("place")):
+        found[group, columns[slot]].add(value)
+    return found
+
+
+def _values(rows: DataFrame, columns: Sequence[str], by: str) -> DataFrame:
+    return cells(rows, _identities(rows, columns), by).where(F.col("value").isNotNull())
 
 
 def _identities(rows: DataFrame, columns: Sequence[str]) -> Column:

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from driftgauge.functions.shares import CROSSTAB_PLACES, share, sum_if
 from driftgauge.functions.values import TRANSITION_TYPES, column, transition_type
+from driftgauge.operators.cardinality import Census
+from driftgauge.operators.codebook import Codebook
 from driftgauge.operators.drift import side_frequencies
 from driftgauge.operators.joins import split_crowded
 from driftgauge.operators.sides import LABELS, label_many, many_sides
@@ -28,22 +30,24 @@ CELL = ("slot", "previous_value", "latest_value")
 
 
 def transition_counts(
-    sides: DataFrame, id_column: str, variables: Sequence[str], by: Sequence[str] = ()
+    sides: DataFrame, id_column: str, variables: Sequence[str], codebook: Codebook | None, by: Sequence[str] = ()
 ) -> DataFrame:
     """Row pairs per cell: ``*by, variable, previous_value, latest_value, count``.
 
     Meant for categorical variables, since the result has up to cardinality squared cells for each.
+    With a ``codebook``, the join shuffles about one byte per value instead of its text.
     """
-    pairs, tallies = _match(sides, id_column, variables, by)
+    pairs, tallies = _match(sides, id_column, (codebook.encode if codebook else texts)(sides, variables), by)
     weighted = pairs.withColumn("count", F.lit(1))
     if tallies is not None:
         weighted = weighted.unionByName(multiply_tallies(tallies, by))
-    return name_slots(weighted.groupBy(*by, *CELL).agg(F.sum("count").alias("count")), variables)
+    counts = name_slots(weighted.groupBy(*by, *CELL).agg(F.sum("count").alias("count")), variables)
+    return counts.withColumns({side: codebook.decode(side) for side in CELL[1:]}) if codebook else counts
 
 
 def transition_type_counts(sides: DataFrame, id_column: str, variables: Sequence[str]) -> DataFrame:
     """Row pairs per ``variable``, with a column for each transition type. Any cardinality will do."""
-    pairs, tallies = _match(sides, id_column, variables, by=())
+    pairs, tallies = _match(sides, id_column, texts(sides, variables), by=())
     counts = pairs.withColumn("type", transition_type()).select(
         "slot", *[(F.col("type") == kind).cast("bigint").alias(kind) for kind in TRANSITION_TYPES]
     )
@@ -53,7 +57,9 @@ def transition_type_counts(sides: DataFrame, id_column: str, variables: Sequence
     return name_slots(totals, variables)
 
 
-def compared_transitions(rows: DataFrame, id_column: str, comparisons: Sequence[Comparison]) -> DataFrame:
+def compared_transitions(
+    rows: DataFrame, id_column: str, comparisons: Sequence[Comparison], census: Census
+) -> DataFrame:
     """Labelled transition counts and percentages of many comparisons of stacked snapshots, in one join."""
     variables = variables_of(comparisons)
     # A variable may be categorical in one comparison and id-like in another; blank it in those.
@@ -63,7 +69,7 @@ def compared_transitions(rows: DataFrame, id_column: str, comparisons: Sequence[
         if unused:
             blanked[name] = F.when(~F.col("comparison").isin(unused), column(name))
     sides = many_sides(rows, comparisons).withColumns(blanked)
-    counts = transition_counts(sides, id_column, variables, by=["comparison"])
+    counts = transition_counts(sides, id_column, variables, census.codebook(variables), by=["comparison"])
     return label_many(with_percentages(counts, by=["comparison"]), comparisons)
 
 
@@ -140,13 +146,11 @@ def multiply_tallies(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def _match(
-    sides: DataFrame, id_column: str, variables: Sequence[str], by: Sequence[str]
-) -> tuple[DataFrame, DataFrame | None]:
+def _match(sides: DataFrame, id_column: str, values: Column, by: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """The value pairs of ordinary ids, and the tallies of crowded ids if there are any."""
     keys = [*by, "id"]
     on_latest = F.col("on_latest")
-    rows = sides.select(*by, column(id_column).alias("id"), on_latest, texts(sides, variables).alias("values"))
+    rows = sides.select(*by, column(id_column).alias("id"), on_latest, values.alias("values"))
     ordinary, crowded = split_crowded(rows, keys, F.when(F.col("id").isNotNull(), MAX_JOINED_ROWS))
 
     previous = ordinary.where(~on_latest).select(*keys, F.col("values").alias("previous"))

@@ -51,7 +51,7 @@ def crosstab_backfill(
     table, store = open_feature_table(spark, source), ResultStore(spark, outputs)
     oldest_first = reversed(range(1, len(table.weeks)))
     scopes = [Scope(table, replace(settings, latest_rn=rn, previous_rn=rn + 1)) for rn in oldest_first]
-    Scope.measure_together(scopes)
+    census = Scope.shared_census(table, scopes)
     comparisons = []
     for scope in scopes:
         try:
@@ -59,6 +59,6 @@ def crosstab_backfill(
         except MonitorError as error:
             log.warning("The week of %s has no crosstab. %s", scope.pair.latest.day, error)
 
-    cells = compared_transitions(table.rows(snapshots_of(comparisons)), settings.id_column, comparisons)
+    cells = compared_transitions(table.rows(snapshots_of(comparisons)), settings.id_column, comparisons, census)
     store.save_crosstab_history(crosstab_layout(cells))
     return store.crosstab_history.read().drop(CROSSTAB_STAMP)

@@ -1,11 +1,11 @@
 """Resolving settings into what each monitor will compare, or into the reason why it cannot run."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection
 from dataclasses import replace
 
 from driftgauge.errors import MissingIdColumnError, NoCategoricalColumnsError, NoMonitoredColumnsError
-from driftgauge.operators.cardinality import Cardinalities, cardinalities_below, within_range
+from driftgauge.operators.cardinality import Census
 from driftgauge.settings import Settings
 from driftgauge.snapshots import VERSION, Comparison, snapshots_of
 from driftgauge.sources.feature_table import FeatureTable
@@ -24,23 +24,30 @@ class Scope:
         self.settings = settings
         self.pair = table.weekly_pair(settings)
         self._shared = table.shared_columns(self.pair.snapshots)
-        self._cardinalities: Cardinalities | None = None
+        self._census: Census | None = None
 
     @staticmethod
-    def measure_together(scopes: Sequence["Scope"]) -> None:
-        """Count the distinct values that several scopes of one table need, in shared scans."""
-        if not scopes:
-            return
-        rows = scopes[0].table.rows(snapshots_of(scope.pair for scope in scopes))
-        columns = sorted({name for scope in scopes for name in scope.candidates})
-        ceiling = max(scope.settings.max_cardinality for scope in scopes)
+    def shared_census(table: FeatureTable, scopes: Collection["Scope"]) -> Census:
+        """Count the distinct values that several scopes need in one scan, and give each of them the result."""
         one_of_each_pair = []
         for scope in scopes:
             if not any(snapshot.version in one_of_each_pair for snapshot in scope.pair.snapshots):
                 one_of_each_pair.append(scope.pair.latest.version)
-        cardinalities = cardinalities_below(rows, columns, VERSION, ceiling, probed=one_of_each_pair)
+        census = Census(
+            table.rows(snapshots_of(scope.pair for scope in scopes)),
+            columns=sorted({name for scope in scopes for name in scope.candidates}),
+            by=VERSION,
+            ceiling=max((scope.settings.max_cardinality for scope in scopes), default=0),
+            probed=one_of_each_pair,
+        )
         for scope in scopes:
-            scope._cardinalities = cardinalities
+            scope._census = census
+        return census
+
+    @property
+    def census(self) -> Census:
+        """The distinct values of the ``candidates``. Scans the data on first use."""
+        return self._census or self.shared_census(self.table, [self])
 
     @property
     def skipped(self) -> tuple[str, ...]:
@@ -55,12 +62,10 @@ class Scope:
 
     @property
     def categorical(self) -> tuple[str, ...]:
-        """The candidates whose distinct count is within the range. Scans the data on first use."""
-        if self._cardinalities is None:
-            self.measure_together([self])
+        """The candidates whose distinct count is within the range."""
         versions = [snapshot.version for snapshot in self.pair.snapshots]
         low, high = self.settings.min_cardinality, self.settings.max_cardinality
-        return within_range(self._cardinalities, versions, self.candidates, low, high)
+        return self.census.within_range(versions, self.candidates, low, high)
 
     def for_drift(self) -> Comparison:
         """What the drift monitor compares. Raises if that is nothing."""

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftgauge.errors import MissingSnapshotError, MonitorError
+from driftgauge.operators.cardinality import Census
 from driftgauge.operators.crosstab import compared_transitions, crosstab_layout
 from driftgauge.operators.drift import drift_layout
 from driftgauge.plans.monitoring.scope import Scope
@@ -27,7 +28,7 @@ def run_validation(spark: SparkSession, source: Source) -> DataFrame:
     """Say for each team's settings whether each monitor would run, and if not, why. Writes nothing."""
     table, configs = open_feature_table(spark, source), team_settings(spark, source)
     scopes = _scopes(table, configs)
-    Scope.measure_together(list(scopes.values()))
+    Scope.shared_census(table, scopes.values())
     version_by_rn = {rn: week.version for rn, week in enumerate(reversed(table.weeks), start=1)}
 
     verdicts = []
@@ -74,17 +75,17 @@ def crosstab_per_config(spark: SparkSession, source: Source) -> DataFrame:
     """
     table = open_feature_table(spark, source)
     scopes = _scopes(table, team_settings(spark, source))
-    Scope.measure_together(list(scopes.values()))
+    census = Scope.shared_census(table, scopes.values())
 
     by_id_column = defaultdict(dict)
     for config_id, comparison in _runnable(scopes, Scope.for_crosstab).items():
         by_id_column[scopes[config_id].settings.id_column][config_id] = comparison
     if not by_id_column:
-        return _shared_crosstabs(table, VERSION, {})
-    return reduce(DataFrame.union, [_shared_crosstabs(table, *group) for group in by_id_column.items()])
+        return _shared_crosstabs(table, census, VERSION, {})
+    return reduce(DataFrame.union, [_shared_crosstabs(table, census, *group) for group in by_id_column.items()])
 
 
-def _shared_crosstabs(table: FeatureTable, id_column: str, wanted: dict[int, Comparison]) -> DataFrame:
+def _shared_crosstabs(table: FeatureTable, census: Census, id_column: str, wanted: dict[int, Comparison]) -> DataFrame:
     """Compare each pair of weeks once, on all variables that any team wants, and hand out the cells."""
     by_weeks = defaultdict(dict)
     for config_id, comparison in wanted.items():
@@ -100,7 +101,7 @@ def _shared_crosstabs(table: FeatureTable, id_column: str, wanted: dict[int, Com
         ],
         "comparison int, variable string, config_id bigint",
     )
-    cells = compared_transitions(table.rows(snapshots_of(merged)), id_column, merged)
+    cells = compared_transitions(table.rows(snapshots_of(merged)), id_column, merged, census)
     return crosstab_layout(cells.join(F.broadcast(owners), ["comparison", "variable"]), leading=["config_id"])
 
 

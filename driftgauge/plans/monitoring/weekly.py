@@ -69,7 +69,8 @@ class WeeklyRun:
     def crosstab(self) -> DataFrame:
         """The rows of the transition crosstab."""
         pair = self.scope.for_crosstab()
-        counts = transition_counts(self.table.sides(pair), self.settings.id_column, pair.variables)
+        codebook = self.scope.census.codebook(pair.variables)
+        counts = transition_counts(self.table.sides(pair), self.settings.id_column, pair.variables, codebook)
         return crosstab_layout(label(with_percentages(counts), pair))
 
     def publish_summary(self) -> None:

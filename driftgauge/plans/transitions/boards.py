@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from driftgauge.functions.shares import percentage
-from driftgauge.functions.values import TRANSITION_TYPES, as_category, as_text
+from driftgauge.functions.values import NULL_CATEGORY, TRANSITION_TYPES, as_category, as_text
 from driftgauge.operators.crosstab import transition_counts, transition_type_counts
 from driftgauge.operators.drift import largest_shifts, pair_shares
 from driftgauge.plans.monitoring.scope import Scope
@@ -49,7 +49,8 @@ def crosstab_heatmap_grid(spark: SparkSession, source: Source, settings: Setting
     sides = table.sides(scope.pair)
     labelled = sides.withColumns({name: as_category(as_text(sides.schema[name])) for name in scope.categorical})
     labels = ["previous_label", "latest_label"]
-    counts = transition_counts(labelled, settings.id_column, scope.categorical)
+    codebook = scope.census.codebook(scope.categorical, further_texts=[NULL_CATEGORY])
+    counts = transition_counts(labelled, settings.id_column, scope.categorical, codebook)
     counts = materialize(counts.toDF("variable", *labels, "pairs").fillna(ABSENT_LABEL, labels))
     # The cardinality range bounds the length of an axis.
     axes = counts.groupBy("variable").agg(F.array_union(*map(F.collect_set, labels)).alias("axis"))

@@ -57,8 +57,10 @@ def test_an_empty_snapshot_has_no_shares_and_raises_no_flag(tiers):
 
 
 def test_instants_are_written_in_utc(tiers):
-    snapshot = tiers(at("01-06 23:30"), kind="timestamp")
-    assert set(rows_of(compare_distributions(snapshot, snapshot), "category")) == {("2025-01-06 23:30:00",)}
+    snapshot = tiers(at("01-06 23:30"), at("01-06 23:30:00.000001"), kind="timestamp")
+    in_utc = {("2025-01-06 23:30:00",): 1, ("2025-01-06 23:30:00.000001",): 1}
+    assert rows_of(compare_distributions(snapshot, snapshot), "category") == in_utc
+    assert rows_of(compare_transitions(snapshot, snapshot), "latest_value") == in_utc
 
 
 def test_a_column_that_one_snapshot_lacks_is_skipped_and_reported(tiers, caplog):
@@ -117,9 +119,29 @@ def test_crosstab_equals_a_full_outer_join_on_every_route(spark, monkeypatch, ma
         assert pairs == sum(cell["count"] for cell in cells if cell.transition_type == kind)
 
 
-@pytest.mark.parametrize("probe_rows", [3, 1000])
-def test_the_cardinality_range_is_exact_whatever_the_first_rows_show(spark, monkeypatch, probe_rows):
+# The texts are made up to be hard to encode: invalid UTF-8, a trailing NUL, and two with the same checksum.
+@pytest.mark.parametrize(
+    "value",
+    [
+        "array(x'ff', x'fe', x'61')[int(id % 3)]",
+        "array('a', concat('a', chr(0)), 'café', '')[int(id % 4)]",
+        "array('plumless', 'buckeroo')[int(id % 2)]",
+        "double(array('0.0', '-0.0', 'NaN', '0.1')[int(id % 4)])",
+        "float(array('0.0', '-0.0', 'NaN', '0.1')[int(id % 4)])",
+        "id % 150",
+    ],
+)
+def test_values_come_through_the_join_unaltered(spark, value):
+    snapshot = spark.range(300).selectExpr("id AS customer_id", f"{value} AS feature")
+    cells = compare_transitions(snapshot, snapshot, Settings(max_cardinality=151))
+    expected = snapshot.selectExpr("hex(string(feature)) AS text").groupBy("text").count()
+    assert rows_of(cells.select(F.hex("latest_value"), "count")) == rows_of(expected)
+
+
+@pytest.mark.parametrize("probe_rows, max_listed", [(3, 200), (1000, 200), (3, 0)])
+def test_the_cardinality_range_is_exact_however_it_is_found(spark, monkeypatch, probe_rows, max_listed):
     monkeypatch.setattr(cardinality, "PROBE_ROWS", probe_rows)
+    monkeypatch.setattr(cardinality, "MAX_LISTED_VALUES", max_listed)
     latest = spark.range(100).selectExpr(
         "id AS customer_id",
         "nullif(id % 2, 0) AS one_and_null",
