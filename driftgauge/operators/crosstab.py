@@ -124,7 +124,7 @@ def multiply_tallies(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     A group holds one entry per value of one variable, however many rows the id has.
     """
-    absent = F.array(F.struct(F.lit(None).cast("string").alias("value"), F.lit(1).alias("rows")))
+    absent = F.array(F.struct(F.lit(None).alias("value"), F.lit(1).alias("rows")))
 
     def histogram(side: str) -> Column:
         rows = F.col(f"freq_{side}")

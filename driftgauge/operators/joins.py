@@ -14,7 +14,7 @@ BROADCAST_BYTES = 64 * 2**20
 """The largest measured frame that is sent to every executor."""
 
 MAX_HOT_KEYS = 10_000
-"""A key is hot when it has more than this fraction (one in so many) of the rows, so fewer keys can be."""
+"""A key is hot if it has more than one in so many rows. That bounds the number of hot keys by the same figure."""
 
 MAX_ROWS_PER_KEY = 10_000
 """The most rows of one key that are sent to a task one by one, without being aggregated first."""

@@ -81,5 +81,5 @@ def read_input(spark: SparkSession, source: Source, table: str) -> DataFrame:
     location = Inputs.of(source).location(table)
     if not is_path(location):
         return spark.table(location)
-    reader = spark.read.schema(SCHEMAS[table]) if table in SCHEMAS else spark.read
+    reader = spark.read.schema(SCHEMAS[table]) if table in SCHEMAS else spark.read.option("mergeSchema", True)
     return reader.parquet(location)

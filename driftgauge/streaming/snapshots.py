@@ -47,17 +47,17 @@ class DriftHistoryStream(StreamJob):
     ):
         super().__init__(table.spark, folder)
         self.comparisons = table.successive_pairs(table.weeks, settings.rules)
-        self.variables = table.monitored(settings.rules)
-        self.threshold = settings.threshold
+        self.settings = settings
         self.never_weekly = [commit.version for commit in set(table.commits) - set(table.weeks)]
         self.counts = BatchLog(self.spark, f"{self.folder}/counts")
         self.store = ResultStore(self.spark, outputs or Outputs.under(self.folder))
 
     def relevant(self, rows: DataFrame) -> DataFrame:
-        return rows.where(~F.col(VERSION).isin(self.never_weekly)).selectExpr(VERSION, *map(quoted, self.variables))
+        watched = self.settings.rules.select(rows.columns)
+        return rows.where(~F.col(VERSION).isin(self.never_weekly)).selectExpr(VERSION, *map(quoted, watched))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        counted = self.counts.write(batch_id, version_counts(batch, self.variables))
+        counted = self.counts.write(batch_id, version_counts(batch, self.settings.rules.select(batch.columns)))
         grown = {version for (version,) in collect_metadata(counted.select(VERSION).distinct())}
         self._publish([each for each in self.comparisons if grown & {each.latest.version, each.previous.version}])
 
@@ -76,7 +76,7 @@ class DriftHistoryStream(StreamJob):
     def _publish(self, outdated: Sequence[Comparison]) -> None:
         needed = F.col(VERSION).isin([snapshot.version for snapshot in snapshots_of(outdated)])
         shares = compared_shares(self.counts.read().where(needed), outdated)
-        self.store.save_history(drift_layout(shares, self.threshold))
+        self.store.save_history(drift_layout(shares, self.settings.threshold))
 
 
 class CrosstabStream(StreamJob):

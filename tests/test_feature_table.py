@@ -111,6 +111,13 @@ def test_stored_counts_are_added_as_needed_and_then_stand_in_for_the_rows(spark,
             assert_same_rows(JOBS[name](spark, source).toArrow(), defined_rows(odd_tables, name))
 
 
+def test_the_files_of_each_version_may_have_their_own_columns(spark, tmp_path):
+    made_up.write_rows(tmp_path / "table_version=1" / "rows.parquet", "hh_old string", [("a",)])
+    made_up.write_rows(tmp_path / "table_version=2" / "rows.parquet", "hh_new string", [("b",)])
+    rows = open_feature_table(spark, Inputs(str(tmp_path))).rows()
+    assert rows_of(rows, "table_version", "hh_old", "hh_new") == {(1, "a", None): 1, (2, None, "b"): 1}
+
+
 def test_inputs_can_be_catalog_tables(spark, odd_tables):
     spark.sql("CREATE DATABASE inputs")
     for name in ("feature_snapshots", "table_commits", "version_columns"):
