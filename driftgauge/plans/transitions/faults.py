@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from driftgauge.functions.shares import share, share_change, wide
 from driftgauge.functions.values import differs
 from driftgauge.operators.crosstab import value_pairs
+from driftgauge.operators.joins import lookup_join, measure
 from driftgauge.operators.moves import against_earlier_weeks, category_flows
 from driftgauge.operators.unpivot import name_slots
 from driftgauge.plans.views import customer_timeline, weekly_moves
@@ -60,20 +61,20 @@ def category_renames(
     matrix = ["latest_week", "variable"]
     moves = weekly_moves(table, settings, unpack=value_pairs).dropna(subset=["previous_value", "latest_value"])
     moves = materialize(moves.select(*matrix, "previous_value", "latest_value", "customers"))
-    flows = category_flows(moves, by=["latest_week"])
-    old = flows.select(*matrix, "category", "started", "ended").toDF(*matrix, "old_value", "had_old", "have_old")
-    new = flows.select(*matrix, "category", "ended").toDF(*matrix, "new_value", "have_new")
+    flows = category_flows(moves, by=["latest_week"]).drop("kept")
+    sizes = measure(flows.where(F.greatest("started", "ended") >= min_customers))
+
+    mappings = moves.toDF(*matrix, "old_value", "new_value", "customers").where(
+        differs("old_value", "new_value") & (F.col("customers") >= min_customers)
+    )
+    for end in ("old", "new"):
+        sized = lookup_join(mappings.withColumn("category", F.col(f"{end}_value")), sizes, [*matrix, "category"])
+        mappings = sized.withColumnsRenamed({"started": f"had_{end}", "ended": f"have_{end}"})
 
     both_ways = Window.partitionBy(*matrix, F.sort_array(F.array("old_value", "new_value")))
     kind = F.when(F.count("*").over(both_ways) == 2, "swapped").when(F.col("have_old") == 0, "renamed")
-    return (
-        moves.toDF(*matrix, "old_value", "new_value", "customers")
-        .where(differs("old_value", "new_value") & (F.col("customers") >= min_customers))
-        .join(old, [*matrix, "old_value"])
-        .join(new, [*matrix, "new_value"])
-        .where(F.col("customers") * 100 >= F.greatest("had_old", "have_new") * min_agreement_pct)
-        .select(*matrix, "old_value", "new_value", "customers", kind.otherwise("remapped").alias("kind"))
-    )
+    agreed = mappings.where(F.col("customers") * 100 >= F.greatest("had_old", "have_new") * min_agreement_pct)
+    return agreed.select(*matrix, "old_value", "new_value", "customers", kind.otherwise("remapped").alias("kind"))
 
 
 def feature_stability(

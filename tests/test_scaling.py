@@ -112,7 +112,9 @@ def test_results_do_not_depend_on_what_fits_in_a_broadcast(spark, odd_tables, as
         assert_same_rows(JOBS[name](spark, odd_tables).toArrow(), defined_rows(odd_tables, name))
 
     names = [
+        "category_renames",
         "crosstab_backfill",
+        "drift_by_segment",
         "feature_health_board",
         "household_link_groups",
         "model_performance_weekly",
