@@ -1,72 +1,70 @@
 """Connected components of a graph of any size and diameter.
 
-Each task merges the nodes that its share of the edges connects, and names every such piece after
-its lowest node. Pieces that have a node in common form the next, smaller graph. This repeats
-until no piece touches another, and the names are then handed back down.
+The large-star and small-star steps of Kiveris et al. (2014) alternate until every component is a
+star around its lowest node. Neither step adds edges, and a round about halves the length of any
+chain. Each is one aggregate and one lookup, so a hub's edges never meet in one task.
 """
 
-import math
 from collections.abc import Iterator
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftgauge.operators.joins import Measured, lookup_join, measure
-from driftgauge.sources.scratch import materialize
-
-EDGES_PER_TASK = 1_000_000
+from driftgauge.sources.scratch import LoopSteps, materialize
 
 
 def linked_groups(memberships: DataFrame) -> DataFrame:
-    """Group the nodes that chains of shared keys connect, given distinct bigint ``key, node`` rows.
+    """Group the nodes that chains of shared keys connect, given bigint ``key, node`` rows.
 
     Returns ``node, component``, where the component is the group's lowest node. Nodes that share
     no key with another are left out.
     """
-    levels = []
-    while edges := _edges(memberships):
-        memberships = materialize(_local_pieces(edges))
-        levels.append(memberships.groupBy("key").agg(F.min("node")).toDF("node", "component"))
-    if not levels:
-        return memberships.where(F.lit(False)).toDF("node", "component")
-
-    labels = levels.pop()
-    for level in reversed(levels):
-        merged = lookup_join(level, measure(labels.toDF("component", "merged_into")), ["component"], "left")
-        labels = merged.select("node", F.coalesce("merged_into", "component").alias("component"))
-    return labels
-
-
-def _edges(memberships: DataFrame) -> Measured | None:
-    """Edges from each key's lowest node to its other nodes, or None if no key has two nodes."""
     ends = memberships.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"))
     shared = measure(ends.where(F.col("low") < F.col("high")).drop("high"))
-    if not shared.rows:
-        return None
-    spokes = lookup_join(memberships, shared, ["key"]).where(F.col("node") != F.col("low"))
-    return measure(spokes.select("low", F.col("node").alias("high")).distinct())
-
-
-def _local_pieces(edges: Measured) -> DataFrame:
-    """Each node as ``key``, with the ``node`` that names its piece, once for every task that holds it."""
-
-    def name_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [np.stack([batch["low"].to_numpy(), batch["high"].to_numpy()]) for batch in batches]
-        if not held:
-            return
-        nodes, ends = np.unique(np.hstack(held), return_inverse=True)
-        ends = ends.reshape(2, -1)
-        parent = np.arange(len(nodes))
-        while (ends[0] != ends[1]).any():
-            np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
-            while (parent != parent[parent]).any():
-                parent = parent[parent]
-            ends = parent[ends]
-        yield pa.record_batch({"key": nodes, "node": nodes[parent]})
-
-    # Ranges keep a node's edges together, yet spread a hub's edges over as many tasks as they need.
-    tasks = math.ceil(edges.rows / EDGES_PER_TASK)
-    spread = edges.frame.repartitionByRange(tasks, "low", "high")
-    return spread.mapInArrow(name_pieces, "key bigint, node bigint")
+    return connected_components(lookup_join(memberships, shared, ["key"]).select("node", "low"))
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node, component`` for each node with an edge to another; the component is the lowest node that it reaches.
+
+    ``edges`` has two bigint columns. Directions, repeats, loops and edges with a null do not matter.
+    """
+    *_, stars = star_rounds(edges)
+    return stars.union(stars.select("low").distinct().select("low", "low")).toDF("node", "component")
+
+
+def star_rounds(edges: DataFrame) -> Iterator[DataFrame]:
+    """The ``high, low`` edges at the start and after each round. Each can be read until the next is asked for."""
+    steps, ends = LoopSteps(edges.sparkSession), edges.toDF("one", "other")
+    ordered = ends.select(F.greatest("one", "other").alias("high"), F.least("one", "other").alias("low"))
+    edges = steps.keep(ordered.where(F.col("high") > F.col("low")).distinct())
+    most = edges.count()
+    yield edges
+    while not _are_stars(edges):
+        edges = steps.keep(_small_star(materialize(_large_star(edges, most)), most))
+        yield edges
+
+
+def _lowest_neighbours(edges: DataFrame, key: str, most: int) -> Measured:
+    return measure(edges.groupBy(F.col("high").alias(key)).agg(F.min("low").alias("lowest")), max_rows=most)
+
+
+def _large_star(edges: DataFrame, most: int) -> DataFrame:
+    """Every node hands its higher neighbours on to its lowest one."""
+    joined = lookup_join(edges, _lowest_neighbours(edges, "low", most), ["low"], "left")
+    return joined.select("high", F.coalesce("lowest", "low").alias("low"))
+
+
+def _small_star(edges: DataFrame, most: int) -> DataFrame:
+    """Every node keeps its lowest neighbour, and hands its other lower neighbours on to that one."""
+    joined = lookup_join(edges, _lowest_neighbours(edges, "high", most), ["high"])
+    high = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
+    return joined.select(high.alias("high"), F.col("lowest").alias("low")).distinct()
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether no node that has a lower neighbour has any other."""
+    ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
+    nodes = ends.groupBy("node").agg(((F.max("is_high") == 1) & (F.count("*") > 1)).alias("is_inner"))
+    return nodes.where("is_inner").count() == 0

@@ -25,7 +25,7 @@ _BYTES_PER_FIELD = 16
 
 @dataclass(frozen=True)
 class Measured:
-    """A checkpointed frame with its row count and approximate size in memory."""
+    """A frame with its row count and approximate size in memory, or upper bounds of both."""
 
     frame: DataFrame
     rows: int
@@ -36,8 +36,15 @@ class Measured:
         return self.size <= BROADCAST_BYTES
 
 
-def measure(frame: DataFrame) -> Measured:
-    """Compute the frame once and find out how large it really is."""
+def measure(frame: DataFrame, max_rows: int | None = None) -> Measured:
+    """Compute the frame once into a checkpoint, and find out how large it really is.
+
+    That is skipped if a known ``max_rows`` and columns of fixed width already prove it small.
+    """
+    if max_rows is not None and all(isinstance(field.dataType, _FIXED_WIDTH) for field in frame.schema):
+        bounded = Measured(frame, max_rows, max_rows * _BYTES_PER_FIELD * len(frame.columns))
+        if bounded.is_small:
+            return bounded
     stored = materialize(frame)
     row_size = F.lit(_BYTES_PER_FIELD * len(stored.columns)).cast("bigint")
     for field in stored.schema:

@@ -1,12 +1,18 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from driftgauge.sources.folders import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SHUFFLE_CLEANUP_LOCK = threading.Lock()
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
@@ -33,3 +39,38 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute the frame once into a reliable checkpoint, and cut its lineage."""
     shared_root(frame.sparkSession)
     return frame.checkpoint()
+
+
+def materialize_and_release(frame: DataFrame) -> DataFrame:
+    """Like ``materialize``, and free the disk space of the frame's shuffles without waiting for garbage collection."""
+    conf = frame.sparkSession.conf
+    with _SHUFFLE_CLEANUP_LOCK:
+        usual = conf.get(_SHUFFLE_CLEANUP_SETTING)
+        conf.set(_SHUFFLE_CLEANUP_SETTING, True)
+        try:
+            # A frame keeps the setting under which it was made.
+            releasing = frame.select("*")
+        finally:
+            conf.set(_SHUFFLE_CLEANUP_SETTING, usual)
+    return materialize(releasing)
+
+
+class LoopSteps:
+    """The state of an iterative job, written as Parquet after each step.
+
+    A checkpoint will not do for that. It keeps its plan's size estimate, which every join of a
+    step with itself squares, until planning alone takes minutes. Files have their true size.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._latest: Folder | None = None
+
+    def keep(self, frame: DataFrame) -> DataFrame:
+        """Write the next step and read it back. The step before it is removed, and must no longer be used."""
+        step = Folder(self._spark, scratch_folder(self._spark, "step"))
+        frame.write.parquet(step.location)
+        if self._latest:
+            self._latest.delete()
+        self._latest = step
+        return self._spark.read.schema(frame.schema).parquet(step.location)

@@ -1,5 +1,6 @@
 """The iterative jobs against brute force, both as they run on small data and as they run on large."""
 
+import math
 import random
 from collections import Counter, defaultdict
 from fractions import Fraction
@@ -106,8 +107,17 @@ def test_root_cause_slices(spark, tables):
     assert expected and sorted(drift_root_cause_slices(spark, tables).collect()) == sorted(expected)
 
 
-def test_linked_groups_across_many_tasks(spark, monkeypatch):
-    monkeypatch.setattr(components, "EDGES_PER_TASK", 60)
+@pytest.mark.parametrize("length, broadcast_bytes", [(128, joins.BROADCAST_BYTES), (8, 0)])
+def test_interleaved_chains_of_rising_ids_take_logarithmic_rounds(spark, monkeypatch, length, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    chains = 40
+    edges = spark.range(chains, chains * length, numPartitions=8).selectExpr("id", f"id - {chains}")
+    _, *rounds = components.star_rounds(edges)
+    assert len(rounds) <= math.log2(length)
+    assert sorted(rounds[-1].collect()) == [(node, node % chains) for node in range(chains, chains * length)]
+
+
+def test_linked_groups_of_every_shape(spark):
     nodes = random.Random(3).sample(range(-300, 700), 700)
     chain, star, pair, alone = nodes[:400], nodes[400:697], nodes[697:699], nodes[699]
     memberships = [(key + step, node) for key, node in enumerate(chain) for step in (0, 1)]
