@@ -27,7 +27,7 @@ from driftgauge.llm.frames import per_text, with_text_fields
 from driftgauge.llm.texts import block_bounds
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-"""The pieces of a text that are encoded separately."""
+"""The pieces of a text that are encoded separately. What is a letter follows the Unicode version of ``regex``."""
 
 _MEMO_ENTRIES = 300_000
 _LONGEST_MEMO_KEY = 64
@@ -80,6 +80,17 @@ def encode_and_decode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = S
     return with_text_fields(docs, round_trip, pa.schema({"packed_ids": pa.binary(), "decoded": pa.binary()}))
 
 
+def encode_and_verify(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """Like ``encode``, also adding ``round_trips``: whether the ids decode to the bytes of the text."""
+    encoder, decoder = Encoder(ranks, pattern), Decoder(ranks)
+
+    def verified(texts: list[bytes]) -> dict:
+        ids = encoder.encode(texts)
+        return {"token_ids": ids, "round_trips": pc.equal(decoder.decode(ids), pa.array(texts, pa.binary()))}
+
+    return with_text_fields(docs, verified, pa.schema({"token_ids": pa.list_(pa.int32()), "round_trips": pa.bool_()}))
+
+
 def _unpacked(packed: list[bytes]) -> pa.ListArray:
     offsets = offsets_of([len(ids) // _ID_BYTES for ids in packed])
     return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), dtype="<i4"))
