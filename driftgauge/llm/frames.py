@@ -1,15 +1,19 @@
 """How the operators attach their work to a DataFrame of documents."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import batched, chain, groupby
+from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from driftgauge.llm.texts import text_blocks
 from driftgauge.operators.joins import lookup_join, measure
 
+_ROWS_PER_BATCH = 10_000
+
 
 def text_bytes() -> Column:
     return F.col("text").cast("binary").alias("text")
@@ -48,6 +52,51 @@ def with_findings(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
     return lookup_join(keyed, lookup, [key], "left").drop(key)
 
 
+def map_groups(
+    frame: DataFrame, keys: Sequence[str], compute: Callable[[list[tuple]], Iterable[tuple]], result: pa.StructType
+) -> DataFrame:
+    """The rows that ``compute`` makes of each group's rows, which it gets without their keys and with no nulls.
+
+    Unlike ``applyInArrow`` this costs nothing per group, so it suits millions of tiny ones. The
+    caller must keep every group small enough for memory.
+    """
+
+    def rows_of(batch: pa.RecordBatch) -> Iterator[tuple[tuple, tuple]]:
+        columns = [column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns]
+        return zip(zip(*columns[: len(keys)]), zip(*columns[len(keys) :]))
+
+    def over_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        groups = groupby(chain.from_iterable(map(rows_of, batches)), key=itemgetter(0))
+        results = chain.from_iterable(compute([values for _, values in group]) for _, group in groups)
+        for rows in batched(results, _ROWS_PER_BATCH):
+            yield pa.RecordBatch.from_struct_array(pa.array(rows, result))
+
+    ordered = frame.select(*keys, *frame.drop(*keys).columns).repartition(*keys).sortWithinPartitions(*keys)
+    return ordered.mapInArrow(over_groups, from_arrow_type(result))
+
+
+def merge_spans(spans: DataFrame) -> DataFrame:
+    """``doc_id, text_hash, spans``: the maximal runs, in order, that each document's ``start, end`` rows cover."""
+    document = ["doc_id", "text_hash"]
+    in_order = Window.partitionBy(document).orderBy("start")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spans.groupBy(*document, "start")
+        .agg(F.max("end").alias("end"))
+        .withColumn("after_gap", F.col("start") > reached)
+        .withColumn("run", F.count_if("after_gap").over(in_order))
+        .groupBy(*document, "run")
+        .agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span"))
+        .groupBy(document)
+        .agg(F.sort_array(F.collect_list("span")).alias("spans"))
+    )
+
+
+def total_length(spans: str) -> Column:
+    """What an array of separate spans covers; 0 for null."""
+    return F.zeroifnull(F.aggregate(spans, F.lit(0).cast("bigint"), lambda total, span: total + span.end - span.start))
+
+
 def unused_name(frame: DataFrame, name: str) -> str:
     """A name for a working column that none of the frame's own columns has."""
     taken = {column.lower() for column in frame.columns}

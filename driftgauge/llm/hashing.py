@@ -68,6 +68,6 @@ def window_minima(hashes: np.ndarray, width: int) -> np.ndarray:
     return (keyed & _LOW_HALF).view(np.int64)
 
 
-def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
+def bucket_of(hashes: np.ndarray, buckets: int | np.ndarray) -> np.ndarray:
     """An even division of the hashes into buckets. Sorted hashes have sorted buckets."""
     return (((hashes >> 32) * np.uint64(buckets)) >> 32).view(np.int64)
