@@ -19,6 +19,7 @@ from driftgauge.llm.hashing import gram_hashes, mix
 from driftgauge.llm.texts import NON_SPACE, Words
 
 PASSAGE_WORDS = 64
+THRESHOLD = 0.5
 
 # Bytes of none of these kinds, which are those of non-ASCII characters, form one more kind.
 _BYTE_KINDS = (
@@ -80,15 +81,13 @@ def score_quality(docs: DataFrame, model: AttentionNetwork) -> DataFrame:
     empty text is scored as one empty passage. All passages of a text count, however long it is. Each
     row is scored on its own and without a shuffle, so ids may be null or repeated.
     """
+    return with_text_fields(docs, lambda texts: _score(texts, model), _FIELDS)
 
-    def score(texts: list[bytes]) -> dict:
-        features, sizes = passage_features(texts)
-        result = model.forward(features, sizes)
-        attention = pa.ListArray.from_arrays(offsets_of(sizes), result.attention.astype(np.float32))
-        # Rounding hides the last bits, which depend on the other texts in a matrix product.
-        return {"quality_score": result.scores.round(9), "attention": attention}
 
-    return with_text_fields(docs, score, _FIELDS)
+def drop_low_quality(docs: DataFrame, model: AttentionNetwork, threshold: float = THRESHOLD) -> DataFrame:
+    """The documents whose score is at least the threshold, with all their columns."""
+    scores = per_text(lambda texts: pa.array(_score(texts, model)["quality_score"]), pa.float64())
+    return docs.where(scores >= threshold)
 
 
 def passage_features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -121,6 +120,14 @@ def passage_features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.column_stack([*map(np.sqrt, shares), np.log1p(word_counts)]).astype(np.float32), sizes
 
 
+def _score(texts: list[bytes], model: AttentionNetwork) -> dict:
+    features, sizes = passage_features(texts)
+    result = model.forward(features, sizes)
+    attention = pa.ListArray.from_arrays(offsets_of(sizes), result.attention.astype(np.float32))
+    # Rounding hides the last bits, which depend on the other texts in a matrix product.
+    return {"quality_score": result.scores.round(9), "attention": attention}
+
+
 def _flat_features(texts: list[bytes]) -> pa.ListArray:
     features, sizes = passage_features(texts)
     return pa.ListArray.from_arrays(offsets_of(sizes * _FEATURES), features.ravel())

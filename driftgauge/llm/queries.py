@@ -11,14 +11,20 @@ from pyspark.sql import functions as F
 
 from driftgauge.llm import bpe
 from driftgauge.llm.attention import AttentionNetwork
+from driftgauge.llm.decontamination import find_contamination
+from driftgauge.llm.frames import total_length
 from driftgauge.llm.language_id import fit_profiles, identify_languages
+from driftgauge.llm.language_model import fit_language_model, score_documents
 from driftgauge.llm.licenses import scan_licenses
+from driftgauge.llm.near_duplicates import Similarity, near_duplicate_groups
 from driftgauge.llm.neighbours import build_index, nearest_neighbours
-from driftgauge.llm.quality import fit_quality_model, score_quality
+from driftgauge.llm.quality import THRESHOLD, fit_quality_model, score_quality
+from driftgauge.llm.repeats import remove_repeats
+from driftgauge.llm.sharding import assign_shards, equal_value_links
+from driftgauge.sources.scratch import materialize
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 BASE_PHRASES = ("mit license", "apache license", "general public license")
-QUALITY_THRESHOLD = 0.5
 QUERY_ID_STEP = 50
 
 
@@ -46,6 +52,12 @@ def token_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None
     )
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies, by shingles of four words, and whether it is the one to keep."""
+    groups = near_duplicate_groups(read_table(spark, folder, "documents"), Similarity(shingle_words=4))
+    return groups.drop("text_hash").withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
 def license_report(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's licence labels and reuse score, and the places of the three ``BASE_PHRASES``."""
 
@@ -65,6 +77,33 @@ def license_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def repeated_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats 50 bytes or more of an earlier one, and a digest of the rest."""
+    return remove_repeats(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        (F.octet_length("kept") + total_length("removed")).alias("n_bytes"),
+        total_length("removed").alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's place in 16 shards of nearly equal bytes, with equal texts together where they fit."""
+    text = F.coalesce("text", F.lit(""))
+    docs = materialize(
+        read_table(spark, folder, "documents").select(
+            "doc_id",
+            (F.octet_length(text).cast("bigint") + 1).alias("size"),
+            F.crc32(text).alias("text_crc32"),
+            F.unhex(F.sha2("text", 256)).alias("digest"),
+        )
+    )
+    assigned = assign_shards(docs.drop("digest"), equal_value_links(docs, F.col("digest")), shards=16)
+    law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return assigned.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's chance of being of good quality. The labels of a third are held out."""
     docs, score = read_table(spark, folder, "documents"), F.col("quality_score")
@@ -72,7 +111,35 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id",
         _in_fold(1, 3).alias("held_out"),
         score.alias("score"),
-        (score >= QUALITY_THRESHOLD).cast("int").alias("predicted"),
+        (score >= THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability by the Bloom filter model and by exact word counts. A tenth are held out."""
+    docs, held_out = read_table(spark, folder, "documents"), _in_fold(0, 10)
+    model = fit_language_model(docs.where(~held_out))
+    return score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("bigint").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+    )
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document lie in ten-word windows of the benchmark, and a digest of those items' ids."""
+    item_list = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    return find_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(item_list, 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
     )
 
 
