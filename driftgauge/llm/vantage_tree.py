@@ -83,7 +83,8 @@ class TreeSearch:
         is_leaf = end - first <= self.tree.leaf_size
         self._compare(first, end if is_leaf else first + 1, queries[(bounds < 0) == self.first_pass])
         if not is_leaf:
-            beyond = _chords(self.query_units[queries] @ self.units[first]) - self.tree.radii[first]
+            # A matrix product could round differently in the two passes, and send a query down both sides.
+            beyond = _chords((self.query_units[queries] * self.units[first]).sum(axis=1)) - self.tree.radii[first]
             self._visit(first + 1, _middle(first, end), queries, np.maximum(bounds, beyond))
             self._visit(_middle(first, end), end, queries, np.maximum(bounds, -beyond))
 
