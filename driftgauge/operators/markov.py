@@ -1,69 +1,25 @@
 """Projecting shares forward by applying one week's transitions again and again."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftgauge.functions.shares import percentage
 from driftgauge.operators.joins import lookup_join, measure
 from driftgauge.operators.moves import category_flows
-from driftgauge.sources.metadata import collect_metadata
-from driftgauge.sources.scratch import materialize
-
-MAX_MOVES_PER_TASK = 1_000_000
-"""A variable with more distinct moves than this is projected by joins instead of within one task."""
-
-LAYOUT = "variable string, category string, weeks_ahead int, pct_now double, pct_projected double"
+from driftgauge.sources.scratch import LoopSteps, materialize
 
 
 def project_shares(moves: DataFrame, horizons: Sequence[int]) -> DataFrame:
-    """Each category's share now and after each of the horizons, in ``LAYOUT``.
+    """``variable, category, weeks_ahead, pct_now, pct_projected`` for each of the horizons.
 
     ``moves`` has ``variable, previous_value, latest_value, customers``, without nulls. A category
-    from which nobody started keeps all of its share.
+    from which nobody started keeps all of its share. A week is one join and one aggregate.
     """
-    moves = materialize(moves)
-    sizes = collect_metadata(moves.groupBy("variable").count())
-    large = [variable for variable, size in sizes if size > MAX_MOVES_PER_TASK]
-    is_large = F.col("variable").isin(large)
-    projected = _project_in_tasks(moves.where(~is_large), horizons)
-    return projected.union(_project_by_joins(moves.where(is_large), horizons)) if large else projected
-
-
-def _project_in_tasks(moves: DataFrame, horizons: Sequence[int]) -> DataFrame:
-    def project(matrix: pa.Table) -> pa.Table:
-        both_ends = pa.concat_arrays(matrix["previous_value"].chunks + matrix["latest_value"].chunks)
-        encoded = both_ends.dictionary_encode()
-        size = len(encoded.dictionary)
-        origin, target = encoded.indices.to_numpy().reshape(2, -1)
-        customers = matrix["customers"].to_numpy()
-        started = np.bincount(origin, customers, size)
-        chance = customers / started[origin]
-
-        shares = now = np.bincount(target, customers, size) / customers.sum() * 100
-        results = []
-        for week in range(1, max(horizons) + 1):
-            shares = np.bincount(target, shares[origin] * chance, size) + shares * (started == 0)
-            if week in horizons:
-                columns = {
-                    "variable": pa.repeat(matrix["variable"][0], size),
-                    "category": encoded.dictionary,
-                    "weeks_ahead": np.full(size, week, np.int32),
-                    "pct_now": now,
-                    "pct_projected": shares,
-                }
-                results.append(pa.table(columns))
-        return pa.concat_tables(results)
-
-    return moves.groupBy("variable").applyInArrow(project, LAYOUT)
-
-
-def _project_by_joins(moves: DataFrame, horizons: Sequence[int]) -> DataFrame:
-    keys = ["variable", "category"]
+    moves, keys = materialize(moves), ["variable", "category"]
     totals = F.broadcast(moves.groupBy("variable").agg(F.sum("customers").alias("total")))
     flows = category_flows(moves).join(totals, "variable")
     start = measure(flows.select(*keys, "started", percentage("ended", "total").alias("pct_now")))
@@ -74,12 +30,14 @@ def _project_by_joins(moves: DataFrame, horizons: Sequence[int]) -> DataFrame:
     staying = start.frame.where(F.col("started") == 0).select(*keys, "category", F.lit(1.0))
     chances = materialize(leaving.union(staying))
 
-    shares = measure(start.frame.select(*keys, F.col("pct_now").alias("pct")))
-    results = []
+    steps, results = LoopSteps(moves.sparkSession), []
+    shares = start.frame.select(*keys, F.col("pct_now").alias("pct"))
     for week in range(1, max(horizons) + 1):
-        arriving = lookup_join(chances, shares, keys).groupBy("variable", F.col("target").alias("category"))
-        shares = measure(arriving.agg(F.sum(F.col("pct") * F.col("chance")).alias("pct")))
+        # No week has more categories than the start, so that size bounds them all.
+        arriving = lookup_join(chances, replace(start, frame=shares), keys)
+        by_target = arriving.groupBy("variable", F.col("target").alias("category"))
+        shares = steps.keep(by_target.agg(F.sum(F.col("pct") * F.col("chance")).alias("pct")))
         if week in horizons:
             columns = F.lit(week).alias("weeks_ahead"), "pct_now", F.zeroifnull("pct").alias("pct_projected")
-            results.append(start.frame.join(shares.frame, keys, "left").select(*keys, *columns))
+            results.append(materialize(start.frame.join(shares, keys, "left").select(*keys, *columns)))
     return reduce(DataFrame.union, results)

@@ -1,14 +1,17 @@
-"""Iterative proportional fitting: weights that give one population the margins of another."""
+"""Iterative proportional fitting: weights that give one population the margins of another.
 
-from collections.abc import Sequence
+A stratum's weight is the product of one factor per margin. The strata are stored once, and a step
+only rewrites the factors of one margin.
+"""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftgauge.operators.joins import lookup_join, measure
-from driftgauge.sources.scratch import materialize
+from driftgauge.operators.joins import Measured, lookup_join, measure
+from driftgauge.sources.scratch import LoopSteps, materialize
 
 
 def rake(strata: DataFrame, margins: Sequence[str], sweeps: int) -> DataFrame:
@@ -16,30 +19,20 @@ def rake(strata: DataFrame, margins: Sequence[str], sweeps: int) -> DataFrame:
 
     ``strata`` has ``freq_latest`` and ``freq_previous`` per combination of the non-null margin
     columns. Each sweep scales the weights to the previous distribution of one margin after another.
-    Strata that prove to be few are fitted in one task, and others with a join per step.
     """
-    measured = measure(strata)
-    fit = _fit_in_one_task if measured.is_small else _fit_by_joins
-    fitted = fit(measured.frame.withColumn("mass", F.col("freq_latest").cast("double")), list(margins) * sweeps)
-    return fitted.where(F.col("freq_latest") > 0).select(*margins, F.try_divide("mass", "freq_latest").alias("weight"))
-
-
-def _fit_in_one_task(strata: DataFrame, visits: Sequence[str]) -> DataFrame:
-    def fit(table: pa.Table) -> pa.Table:
-        codes = {name: table[name].combine_chunks().dictionary_encode().indices.to_numpy() for name in set(visits)}
-        wanted, mass = table["freq_previous"].to_numpy(), table["mass"].to_numpy()
-        for margin in visits:
-            category = codes[margin]
-            held = np.bincount(category, mass)
-            mass = mass * (np.bincount(category, wanted) / np.where(held > 0, held, 1))[category]
-        return table.drop_columns("mass").append_column("mass", pa.array(mass))
-
-    return strata.groupBy().applyInArrow(fit, strata.schema.toNullable())
-
-
-def _fit_by_joins(strata: DataFrame, visits: Sequence[str]) -> DataFrame:
-    for margin in visits:
-        factor = F.zeroifnull(F.try_divide(F.sum("freq_previous"), F.sum("mass")))
-        scaled = lookup_join(strata, measure(strata.groupBy(margin).agg(factor.alias("factor"))), [margin])
-        strata = materialize(scaled.withColumn("mass", F.col("mass") * F.col("factor")).drop("factor"))
+    strata = materialize(strata)
+    steps = {margin: LoopSteps(strata.sparkSession) for margin in margins}
+    fitting = F.zeroifnull(F.try_divide(F.sum("freq_previous"), F.sum(F.col("freq_latest") * F.col("weight"))))
+    factors: dict[str, Measured] = {}
+    for margin in list(margins) * sweeps:
+        earlier = factors.pop(margin, None)
+        fitted = steps[margin].keep(_weighted(strata, factors).groupBy(margin).agg(fitting.alias("factor")))
+        factors[margin] = replace(earlier, frame=fitted) if earlier else measure(fitted)
+    return _weighted(strata.where(F.col("freq_latest") > 0), factors).select(*margins, "weight")
+
+
+def _weighted(strata: DataFrame, factors: Mapping[str, Measured]) -> DataFrame:
+    strata, scaled = strata.withColumn("weight", F.lit(1.0)), F.col("weight") * F.col("factor")
+    for margin, of_margin in factors.items():
+        strata = lookup_join(strata, of_margin, [margin]).withColumn("weight", scaled).drop("factor")
     return strata

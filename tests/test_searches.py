@@ -8,7 +8,7 @@ from fractions import Fraction
 import pandas as pd
 import pytest
 
-from driftgauge.operators import components, joins, markov
+from driftgauge.operators import components, joins
 from driftgauge.plans.population.reweighting import population_reweighting
 from driftgauge.plans.transitions.causes import drift_root_cause_slices
 from driftgauge.plans.transitions.outlook import transition_share_projection
@@ -40,10 +40,10 @@ def test_share_projection(spark, tables):
     assert projected == projected_by_hand(tables, (1, 4, 13, 52))
 
 
-def test_share_projection_of_variables_too_large_for_one_task(spark, odd_tables, monkeypatch):
-    monkeypatch.setattr(markov, "MAX_MOVES_PER_TASK", 2)
-    projected = transition_share_projection(spark, odd_tables, horizons=(1, 3)).collect()
-    assert {row[:3]: row[3:] for row in projected} == projected_by_hand(odd_tables, (1, 3))
+def test_a_year_of_shares_too_many_to_broadcast(spark, odd_tables, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    projected = transition_share_projection(spark, odd_tables, horizons=(3, 52)).collect()
+    assert {row[:3]: row[3:] for row in projected} == projected_by_hand(odd_tables, (3, 52))
 
 
 def reweighted_by_hand(folder: str, sweeps: int) -> dict:
@@ -71,10 +71,10 @@ def test_reweighting(spark, tables):
     assert {row[:2]: row[2:] for row in reweighted} == reweighted_by_hand(tables, 20)
 
 
-def test_reweighting_of_strata_too_many_for_one_task(spark, odd_tables, monkeypatch):
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", 500)
-    reweighted = population_reweighting(spark, odd_tables, sweeps=2).collect()
-    assert {row[:2]: row[2:] for row in reweighted} == reweighted_by_hand(odd_tables, 2)
+def test_twenty_sweeps_with_factors_too_many_to_broadcast(spark, odd_tables, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    reweighted = population_reweighting(spark, odd_tables).collect()
+    assert {row[:2]: row[2:] for row in reweighted} == reweighted_by_hand(odd_tables, 20)
 
 
 def test_reweighting_to_an_empty_week_gives_no_adjusted_shares(spark, empty_previous_tables):
