@@ -6,36 +6,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftgauge.functions.shares import sum_if
+from driftgauge.functions.values import constant_array
 from driftgauge.operators.cardinality import distinct_counts, estimated_distinct_counts
 from driftgauge.operators.unpivot import to_long
 from driftgauge.plans.monitoring.scope import Scope
 from driftgauge.plans.views import variable_frame
 from driftgauge.settings import DEFAULTS, Settings
+from driftgauge.snapshots import VERSION
 from driftgauge.sources.feature_table import open_feature_table
 from driftgauge.sources.inputs import Source
-from driftgauge.sources.metadata import metadata_frame
 
 
 def monitored_columns(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """List the columns of the current table and of both weeks, with the reason for each that is not watched."""
     table = open_feature_table(spark, source)
-    scope = Scope(table, settings)
-    current, latest, previous = map(table.column_types, [table.current, *scope.pair.snapshots])
-    candidates = set(scope.candidates)
-
-    def status(name: str) -> str:
-        if name not in current:
-            return "not_current"
-        return settings.rules.exclusion(name) or ("monitored" if name in scope.pair.variables else "skipped")
-
-    return metadata_frame(
-        spark,
-        [
-            (name, name in current, name in latest, name in previous, status(name), name in candidates)
-            for name in current | latest | previous
-        ],
-        "feature_name string, in_current boolean, in_latest boolean, in_previous boolean, status string, "
-        "crosstab_candidate boolean",
+    rules, name = settings.rules, F.col("feature_name")
+    snapshots = {
+        "in_current": table.current,
+        "in_latest": table.week(settings.latest_rn),
+        "in_previous": table.week(settings.previous_rn),
+    }
+    in_both_weeks = F.col("in_latest") & F.col("in_previous")
+    if_watched = F.when(in_both_weeks, "monitored").otherwise("skipped")
+    prefixes, suffixes = (constant_array(each, "string") for each in (rules.prefixes, rules.exclude_suffixes))
+    status = (
+        F.when(~F.col("in_current"), "not_current")
+        .when(name.isin(list(rules.include_columns)), if_watched)
+        .when(name.isin(list(rules.exclude_columns)), "excluded_name")
+        .when(~F.exists(prefixes, lambda prefix: name.startswith(prefix)), "no_prefix")
+        .when(F.exists(suffixes, lambda suffix: name.endswith(suffix)), "excluded_suffix")
+        .otherwise(if_watched)
+    )
+    return (
+        table.column_lists(list(snapshots.values()))
+        .groupBy(name)
+        .agg(*[F.bool_or(F.col(VERSION) == each.version).alias(flag) for flag, each in snapshots.items()])
+        .withColumns({"status": status, "crosstab_candidate": in_both_weeks & (name != settings.id_column)})
     )
 
 

@@ -114,7 +114,8 @@ def source_freshness(spark: SparkSession, source: Source, stale_after_hours: int
 
 def _weekly_columns(table: FeatureTable, prefix: str) -> tuple[list[str], DataFrame]:
     """The columns with a prefix that any week has, and ``table_version, slot, week, variable`` for each week's own."""
-    entries = [(week, name) for week in table.weeks for name in table.column_types(week) if name.startswith(prefix)]
+    schemas = table.schemas(table.weeks)
+    entries = [(week, name) for week, names in schemas.items() for name in names if name.startswith(prefix)]
     slots = {name: slot for slot, name in enumerate(dict.fromkeys(name for _, name in entries))}
     rows = [(week.version, slots[name], week.day, name) for week, name in entries]
     return list(slots), metadata_frame(table.spark, rows, f"{VERSION} bigint, slot int, week date, variable string")

@@ -43,8 +43,7 @@ def schema_changes(spark: SparkSession, source: Source) -> DataFrame:
     """
     table = open_feature_table(spark, source)
     found, affected = [], set()
-    for before, after in pairwise(table.commits):
-        old, new = table.column_types(before), table.column_types(after)
+    for (before, old), (after, new) in pairwise(table.schemas(table.commits).items()):
         for name in old | new:
             if old.get(name) != new.get(name):
                 change = "added" if name not in old else "dropped" if name not in new else "retyped"

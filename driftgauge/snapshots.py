@@ -7,6 +7,9 @@ from datetime import UTC, date, datetime, timedelta
 VERSION = "table_version"
 """The column that says which version a row of stacked snapshots belongs to."""
 
+PREVIEW_JOB = "driftgauge preview"
+"""The job name under which an archive logs a version that was only previewed, and never committed."""
+
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
@@ -28,6 +31,10 @@ class Snapshot:
         """The UTC date of the commit. For a weekly snapshot this is its week."""
         return self.committed_at.date()
 
+    @property
+    def is_preview(self) -> bool:
+        return self.job_name == PREVIEW_JOB
+
 
 @dataclass(frozen=True)
 class Comparison:

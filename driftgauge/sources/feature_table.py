@@ -2,10 +2,9 @@
 
 import calendar
 from abc import ABC, abstractmethod
-from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from functools import cached_property
-from itertools import pairwise
+from itertools import batched, pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +15,13 @@ from driftgauge.functions.values import quoted
 from driftgauge.operators.sides import stack
 from driftgauge.settings import ColumnRules, Settings
 from driftgauge.snapshots import VERSION, Comparison, Snapshot
-from driftgauge.sources.inputs import Inputs, Source, read_input
-from driftgauge.sources.metadata import collect_metadata
+from driftgauge.sources.folders import Folder
+from driftgauge.sources.inputs import SCHEMAS, Inputs, Source, read_input
+from driftgauge.sources.metadata import collect_metadata, metadata_frame
+from driftgauge.sources.tables import is_path
+
+LISTS_PER_READ = 200
+"""How many versions' column lists are collected at once."""
 
 
 class FeatureTable(ABC):
@@ -30,14 +34,15 @@ class FeatureTable(ABC):
     def __init__(self, spark: SparkSession, inputs: Inputs):
         self.spark = spark
         self.inputs = inputs
+        self._column_types: dict[int, dict[str, str]] = {}
 
     @abstractmethod
     def commit_log(self) -> DataFrame:
         """One row per version: ``table_version, commit_ts, commit_op, job_name``."""
 
     @abstractmethod
-    def column_types(self, snapshot: Snapshot) -> dict[str, str]:
-        """The declared type of each column that the version has, in table order."""
+    def column_lists(self, snapshots: Sequence[Snapshot]) -> DataFrame:
+        """The columns of these versions: ``table_version, column_no, feature_name, declared_type``."""
 
     @abstractmethod
     def rows(self, snapshots: Iterable[Snapshot] | None = None) -> DataFrame:
@@ -62,7 +67,7 @@ class FeatureTable(ABC):
     @cached_property
     def weeks(self) -> list[Snapshot]:
         """The weekly snapshots, oldest first: the highest version committed on each UTC Monday."""
-        last_of_day = {commit.day: commit for commit in self.commits}
+        last_of_day = {commit.day: commit for commit in self.commits if not commit.is_preview}
         return [last_of_day[day] for day in sorted(last_of_day) if day.weekday() == calendar.MONDAY]
 
     @cached_property
@@ -88,9 +93,23 @@ class FeatureTable(ABC):
             raise MissingSnapshotError(f"No Monday snapshot number {rn}: the log has {len(self.weeks)}.")
         return self.weeks[-rn]
 
+    def schemas(self, snapshots: Iterable[Snapshot]) -> dict[Snapshot, dict[str, str]]:
+        """The ``column_types`` of each version. A version's list is only collected when it is first asked for."""
+        snapshots = list(dict.fromkeys(snapshots))
+        for unread in batched([each for each in snapshots if each.version not in self._column_types], LISTS_PER_READ):
+            found = {each.version: {} for each in unread}
+            for entry in sorted(collect_metadata(self.column_lists(unread)), key=lambda each: each.column_no):
+                found[entry.table_version][entry.feature_name] = entry.declared_type
+            self._column_types |= found
+        return {each: self._column_types[each.version] for each in snapshots}
+
+    def column_types(self, snapshot: Snapshot) -> dict[str, str]:
+        """The declared type of each column that the version has, in table order."""
+        return self.schemas([snapshot])[snapshot]
+
     def shared_columns(self, snapshots: Iterable[Snapshot]) -> list[str]:
         """The columns that all these versions have, in the order of the first."""
-        first, *others = [self.column_types(snapshot) for snapshot in snapshots]
+        first, *others = self.schemas(snapshots).values()
         return [name for name in first if all(name in other for other in others)]
 
     def monitored(self, rules: ColumnRules, snapshots: Iterable[Snapshot] = ()) -> tuple[str, ...]:
@@ -102,8 +121,9 @@ class FeatureTable(ABC):
         pair = self.week(settings.latest_rn), self.week(settings.previous_rn)
         return Comparison(*pair, self.monitored(settings.rules, pair) if variables is None else tuple(variables))
 
-    def successive_pairs(self, snapshots: Iterable[Snapshot], rules: ColumnRules) -> list[Comparison]:
+    def successive_pairs(self, snapshots: Sequence[Snapshot], rules: ColumnRules) -> list[Comparison]:
         """Each snapshot compared with the one before it, on the monitored columns of the two."""
+        self.schemas([*self.commits[-1:], *snapshots])
         return [
             Comparison(latest, previous, self.monitored(rules, [latest, previous]))
             for previous, latest in pairwise(snapshots)
@@ -130,19 +150,23 @@ class FeatureTable(ABC):
 class StackedTable(FeatureTable):
     """All kept versions in one table, beside a commit log and a list of each version's columns.
 
-    Versions are selected by a constant filter, which prunes partitions or Parquet row groups.
+    Versions are selected by a constant filter, which prunes partitions or Parquet row groups. Of a
+    folder that is partitioned by version, only the wanted partitions and the newest are opened at all.
     """
 
     def commit_log(self) -> DataFrame:
         return read_input(self.spark, self.inputs, "table_commits")
 
-    def column_types(self, snapshot: Snapshot) -> dict[str, str]:
-        return self._schemas.get(snapshot.version, {})
+    def column_lists(self, snapshots: Sequence[Snapshot]) -> DataFrame:
+        entries = read_input(self.spark, self.inputs, "version_columns")
+        return entries.where(F.col(VERSION).isin([snapshot.version for snapshot in snapshots]))
 
     def rows(self, snapshots: Iterable[Snapshot] | None = None) -> DataFrame:
         if snapshots is None:
             return self.rows(self.commits) if self.inputs.since else self._all_rows
-        return self._all_rows.where(F.col(VERSION).isin([snapshot.version for snapshot in snapshots]))
+        snapshots = list(snapshots)
+        rows = self._partition_rows(snapshots) if self._partitions else self._all_rows
+        return rows.where(F.col(VERSION).isin([snapshot.version for snapshot in snapshots]))
 
     @cached_property
     def _all_rows(self) -> DataFrame:
@@ -150,12 +174,20 @@ class StackedTable(FeatureTable):
         return rows.withColumn(VERSION, F.col(VERSION).cast("bigint"))
 
     @cached_property
-    def _schemas(self) -> dict[int, dict[str, str]]:
-        entries = collect_metadata(read_input(self.spark, self.inputs, "version_columns"))
-        schemas = defaultdict(dict)
-        for entry in sorted(entries, key=lambda each: each.column_no):
-            schemas[entry.table_version][entry.feature_name] = entry.declared_type
-        return schemas
+    def _partitions(self) -> dict[int, str]:
+        location = self.inputs.location("feature_snapshots")
+        paths = Folder(self.spark, location).paths(f"{VERSION}=[0-9]*") if is_path(location) else ()
+        return {int(path.rpartition("=")[2]): path for path in paths}
+
+    def _partition_rows(self, snapshots: Sequence[Snapshot]) -> DataFrame:
+        versions = {max(self._partitions), *(each.version for each in snapshots)} & self._partitions.keys()
+        reader = self.spark.read.options(mergeSchema=True, basePath=self.inputs.feature_snapshots)
+        rows = reader.parquet(*(self._partitions[version] for version in sorted(versions)))
+        # A version without rows has no file that would tell its columns.
+        listed = self.schemas(snapshots).values()
+        unseen = {name: kind for types in listed for name, kind in types.items() if name not in rows.columns}
+        nulls = {name: F.lit(None).cast(kind) for name, kind in unseen.items()}
+        return rows.withColumns({**nulls, VERSION: F.col(VERSION).cast("bigint")})
 
 
 class TimeTravelTable(FeatureTable):
@@ -183,8 +215,13 @@ class TimeTravelTable(FeatureTable):
             job_name.cast("string").alias("job_name"),
         )
 
-    def column_types(self, snapshot: Snapshot) -> dict[str, str]:
-        return dict(self.load(snapshot).dtypes)
+    def column_lists(self, snapshots: Sequence[Snapshot]) -> DataFrame:
+        entries = [
+            (each.version, number, *entry)
+            for each in snapshots
+            for number, entry in enumerate(self.load(each).dtypes, start=1)
+        ]
+        return metadata_frame(self.spark, entries, SCHEMAS["version_columns"])
 
     def load(self, snapshot: Snapshot) -> DataFrame:
         if snapshot.version not in self._versions:

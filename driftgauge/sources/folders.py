@@ -1,16 +1,33 @@
-"""Folders on any file system that Spark can reach."""
+"""Folders on any file system that Spark can reach. PySpark has no calls of its own for them."""
 
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A path or URI, handled through the session's Hadoop file systems."""
+    """A path or URI, handled through Hadoop's file systems."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.location = location
         self._path = spark._jvm.org.apache.hadoop.fs.Path(location)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def count(self, pattern: str) -> int:
+        """How many entries match a glob pattern."""
+        return len(self._matches(pattern))
+
+    def paths(self, pattern: str) -> set[str]:
+        """The full paths of the entries that match a glob pattern."""
+        return {status.getPath().toString() for status in self._matches(pattern)}
+
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
+    def is_file(self) -> bool:
+        return self._files.isFile(self._path)
+
     def delete(self) -> None:
         """Only for scratch folders that this run made."""
         self._files.delete(self._path, True)
+
+    def _matches(self, pattern: str):
+        return self._files.globStatus(self._path.suffix(f"/{pattern}")) or ()

@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from driftgauge.sources.folders import Folder
 from driftgauge.sources.tables import is_path
 
 # The feature table is not listed: its columns change over time and are discovered on each run.
@@ -29,6 +30,11 @@ SCHEMAS = {
         "contact_id bigint, customer_id bigint, model_id bigint, contacted_at timestamp, "
         "score double, responded boolean"
     ),
+    "past_alerts": (
+        "alert_id bigint, alerted_at timestamp, variable string, category string, previous_type string, "
+        "latest_type string, cause string, "
+        "transitions array<struct<previous_label:string,latest_label:string,customers:bigint,fed:bigint>>"
+    ),
 }
 
 
@@ -51,6 +57,7 @@ class Inputs:
     feature_updates: str | None = None
     marketing_models: str | None = None
     campaign_contacts: str | None = None
+    past_alerts: str | None = None
     time_travel: bool = False
     since: date | None = None
     value_counts: str | None = None
@@ -76,6 +83,14 @@ class Inputs:
 Source = Inputs | str | os.PathLike
 
 
+def has_input(spark: SparkSession, source: Source, table: str) -> bool:
+    """Whether an optional input table is there."""
+    location = getattr(Inputs.of(source), table)
+    if location is None:
+        return False
+    return Folder(spark, location).exists() if is_path(location) else spark.catalog.tableExists(location)
+
+
 def read_input(spark: SparkSession, source: Source, table: str) -> DataFrame:
     """One of the input tables."""
     location = Inputs.of(source).location(table)
