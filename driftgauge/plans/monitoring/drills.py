@@ -1,19 +1,30 @@
-"""Rehearsals of reruns, restarts and layout changes, on real data but in a scratch folder.
+"""Rehearsals of reruns, restarts, failed writes and layout changes, on real data but in a scratch folder.
 
-Run them before trusting a new storage system with the drift history. Each returns the history
-that it ends with, without the stamp.
+Run them before trusting a new storage system with the published tables. Unless it says otherwise,
+each returns the history that it ends with, without the stamp.
 """
 
+import logging
 from dataclasses import replace
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftgauge.plans.monitoring.weekly import WeeklyRun
+from driftgauge.operators.drift import drift_layout
+from driftgauge.plans.monitoring.scope import Scope
+from driftgauge.plans.monitoring.weekly import WeeklyRun, receipt
+from driftgauge.plans.views import shares_of
 from driftgauge.settings import DEFAULTS, Settings
 from driftgauge.sources.feature_table import open_feature_table
 from driftgauge.sources.inputs import Source
 from driftgauge.sources.outputs import DRIFT_STAMP, Outputs, ResultStore
+from driftgauge.sources.scratch import materialize
+
+log = logging.getLogger(__name__)
+
+_STAGED_FAILURE = "This write was made to fail for a rehearsal."
 
 
 def drift_history_upsert(
@@ -30,8 +41,10 @@ def drift_history_upsert(
         previous_rn=settings.previous_rn + 1,
         rules=replace(settings.rules, prefixes=(settings.household_prefix,)),
     )
-    for save in (_a_week_earlier(settings), settings, settings, households_further_back):
-        store.save_drift(WeeklyRun(table, store, save).drift())
+    pairs = [Scope(table, each).for_drift() for each in (_a_week_earlier(settings), settings, households_further_back)]
+    shares = materialize(shares_of(table, pairs))
+    for comparison in (0, 1, 1, 2):
+        store.save_drift(drift_layout(shares.where(F.col("comparison") == comparison), settings.threshold))
     return store.history.read().drop(DRIFT_STAMP)
 
 
@@ -65,5 +78,46 @@ def drift_history_schema_merge(
     return store.history.read().drop(DRIFT_STAMP)
 
 
+def failed_overwrite_recovery(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, outputs: Outputs | None = None
+) -> DataFrame:
+    """Rehearse a failed write: last week's summary and crosstab stay whole, and a plain retry replaces them.
+
+    Returns what a new reader finds in each table, per variable, at the stages ``failed`` and ``retried``.
+    ``counted`` is the latest snapshot's rows (crosstab: all row pairs).
+    """
+    table, store = open_feature_table(spark, source), ResultStore(spark, outputs)
+
+    def seen_at(stage: str) -> DataFrame:
+        reader = ResultStore(spark, store.outputs)
+        both = receipt("drift_summary", reader.summary.read()).union(receipt("crosstab", reader.crosstab.read()))
+        return materialize(both.select(F.lit(stage).alias("stage"), "*").drop("changed"))
+
+    last_week, this_week = (WeeklyRun(table, store, each) for each in (_a_week_earlier(settings), settings))
+    last_week.publish_summary()
+    last_week.publish_crosstab()
+    writes = [
+        ("drift summary", store.save_summary, materialize(this_week.drift())),
+        ("crosstab", store.save_crosstab, materialize(this_week.crosstab())),
+    ]
+    for name, save, rows in writes:
+        try:
+            save(_with_a_failing_task(rows), this_week.stamp)
+        except (PySparkException, Py4JJavaError) as error:
+            if _STAGED_FAILURE not in str(error):
+                raise
+            log.warning("Overwriting the %s failed midway. %s", name, _STAGED_FAILURE)
+    failed = seen_at("failed")
+    for _, save, rows in writes:
+        save(rows, this_week.stamp)
+    return failed.union(seen_at("retried"))
+
+
+def _with_a_failing_task(rows: DataFrame) -> DataFrame:
+    """The rows and one more partition, whose task fails while the others write theirs."""
+    failing = rows.sparkSession.range(1, numPartitions=1).select(F.raise_error(_STAGED_FAILURE).alias("variable"))
+    return rows.unionByName(failing, allowMissingColumns=True)
+
+
 def _a_week_earlier(settings: Settings) -> Settings:
     return replace(settings, latest_rn=settings.latest_rn + 1, previous_rn=settings.previous_rn + 1)

@@ -3,6 +3,7 @@
 import logging
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -120,20 +121,18 @@ def weekly_monitoring_run(
     """
     run = _new_run(spark, source, settings, outputs)
     run.publish_all()
-
-    drift_figures = F.sum("freq_latest"), F.count_if(F.col("drift_flag") == FLAGGED)
-    crosstab_figures = F.sum("count"), sum_if(F.col("transition_type") == "moved", "count")
-    receipts = [
-        table.read()
-        .groupBy(F.lit(name).alias("output_table"), "variable", "latest_version", "previous_version")
-        .agg(F.count("*").alias("stored_rows"), counted.alias("counted"), changed.alias("changed"))
-        for name, table, (counted, changed) in [
-            ("drift_summary", run.store.summary, drift_figures),
-            ("drift_history", run.store.history, drift_figures),
-            ("crosstab", run.store.crosstab, crosstab_figures),
-        ]
-    ]
-    return receipts[0].union(receipts[1]).union(receipts[2])
+    tables = {"drift_summary": run.store.summary, "drift_history": run.store.history, "crosstab": run.store.crosstab}
+    return reduce(DataFrame.union, [receipt(name, table.read()) for name, table in tables.items()])
+
+
+def receipt(name: str, stored: DataFrame) -> DataFrame:
+    """What a drift table or a crosstab holds for each variable and pair of versions."""
+    if "drift_flag" in stored.columns:
+        counted, changed = F.sum("freq_latest"), F.count_if(F.col("drift_flag") == FLAGGED)
+    else:
+        counted, changed = F.sum("count"), sum_if(F.col("transition_type") == "moved", "count")
+    by_variable = stored.groupBy(F.lit(name).alias("output_table"), "variable", "latest_version", "previous_version")
+    return by_variable.agg(F.count("*").alias("stored_rows"), counted.alias("counted"), changed.alias("changed"))
 
 
 def drift_summary(

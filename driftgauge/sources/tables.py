@@ -1,16 +1,24 @@
 """Stored tables, addressed either by folder or by catalog name."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from driftgauge.functions.values import quoted
+from driftgauge.sources.folders import Folder
+from driftgauge.sources.metadata import metadata_frame
+from driftgauge.sources.scratch import materialize
 
 _VISIBLE = "[^_.]*"
+_EDITION, _CURRENT = "edition", "current"
+_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+_OVERWRITE_MODE_LOCK = threading.Lock()
 
 
 def is_path(location: str) -> bool:
@@ -52,7 +60,10 @@ class Table(ABC):
 
     @abstractmethod
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace all rows and the schema."""
+        """Replace all rows and the schema. Readers see the old table until the new one is completely written.
+
+        A write that fails changes nothing and needs no cleaning up. ``rows`` may be derived from the table itself.
+        """
 
     @abstractmethod
     def replace_partitions(self, rows: DataFrame) -> None:
@@ -62,6 +73,10 @@ class Table(ABC):
         those that ``rows`` lack are null. ``rows`` may be derived from the table itself.
         """
 
+    @abstractmethod
+    def clear_partition(self, value: int | str) -> None:
+        """Overwrite one partition with no rows, which ``replace_partitions`` cannot do."""
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         writer = rows.write.format(self.file_format).mode("overwrite")
         return writer.partitionBy(self.partition.name) if self.partition else writer
@@ -74,32 +89,47 @@ class Table(ABC):
 
 
 class FolderTable(Table):
-    """Files in a folder. Its schema is the union of the files' schemas."""
+    """Files in a folder. Its schema is the union of the files' schemas.
+
+    Spark stages a dynamic partition overwrite, and moves it into place only on success. So that an
+    unpartitioned table gains from that too, ``overwrite`` keeps it in one partition, ``edition=current``.
+    """
 
     _written_schema: StructType | None = None
 
     def exists(self) -> bool:
-        return self._entries(_VISIBLE) > 0
+        return self._folder.count(_VISIBLE) > 0
 
     def read(self) -> DataFrame:
         schema = self._written_schema or self._stored_schema()
         rows = self.spark.read.format(self.file_format).schema(schema).load(self.location)
-        return rows.selectExpr(*map(quoted, schema.names)) if self.partition else rows
+        return rows.selectExpr(*map(quoted, schema.names))
 
     def append(self, rows: DataFrame) -> None:
         self._writer(rows).mode("append").save(self.location)
         self._written_schema = rows.schema
 
     def overwrite(self, rows: DataFrame) -> None:
-        own_entries = f"{{part-*,{self.partition.name}=*}}" if self.partition else "part-*"
-        if self._entries(_VISIBLE) > self._entries(own_entries) or self._is_file():
+        name = self.partition.name if self.partition else _EDITION
+        if self._folder.count(_VISIBLE) > self._folder.count(f"{{part-*,{name}=*}}") or self._folder.is_file():
             raise ValueError(f"{self.location} holds something other than this table, and is left as it is.")
-        self._writer(rows).option("partitionOverwriteMode", "static").save(self.location)
+        has_loose_files = self._folder.count("part-*") > 0
+        placed = rows if self.partition else rows.select("*", F.lit(_CURRENT).alias(_EDITION))
+        # Only a static overwrite replaces files outside partitions, so there the rows are computed beforehand.
+        placed, mode = (materialize(placed), "static") if has_loose_files else (placed, "dynamic")
+
+        old_files = self._folder.paths(f"{name}=*/part-*")
+        self._writer(placed).partitionBy(name).option("partitionOverwriteMode", mode).save(self.location)
         self._written_schema = rows.schema
+        outdated = old_files and old_files & self._folder.paths(f"{name}=*/part-*")
+        for partition in {path.rpartition("/")[0] for path in outdated}:
+            self._write_no_rows(partition)
+        if not self.partition and not self.exists():
+            self._write_no_rows(f"{self.location}/{_EDITION}={_CURRENT}")
 
     def replace_partitions(self, rows: DataFrame) -> None:
         exists = self.exists()
-        if exists and not self._entries(f"{self.partition.name}=*"):
+        if exists and not self._folder.count(f"{self.partition.name}=*"):
             raise self._wrong_layout()
         if exists or self._written_schema:
             stored = self._written_schema or self._stored_schema()
@@ -107,30 +137,31 @@ class FolderTable(Table):
         self._writer(rows).option("partitionOverwriteMode", "dynamic").save(self.location)
         self._written_schema = rows.schema
 
+    def clear_partition(self, value: int | str) -> None:
+        self._write_no_rows(f"{self.location}/{self.partition.name}={value}")
+
+    def _write_no_rows(self, partition: str) -> None:
+        nothing = metadata_frame(self.spark, [], (self._written_schema or self._stored_schema()).toDDL())
+        nothing = nothing.drop(self.partition.name) if self.partition else nothing
+        nothing.write.save(partition, self.file_format, "overwrite")
+
     def _stored_schema(self) -> StructType:
         """The files' columns, with the declared type in place of one guessed from folder names."""
         found = self.spark.read.format(self.file_format).load(self.location, mergeSchema=True).schema
         declared = {self.partition.name: self.partition} if self.partition else {}
-        return StructType([declared.get(field.name, field) for field in found])
-
-    def _entries(self, pattern: str) -> int:
-        """How many of the folder's entries match a glob pattern."""
-        file_system, folder = self._on_storage
-        return len(file_system.globStatus(folder.suffix(f"/{pattern}")) or ())
-
-    def _is_file(self) -> bool:
-        file_system, folder = self._on_storage
-        return file_system.isFile(folder)
+        return StructType([declared.get(field.name, field) for field in found if field.name != _EDITION])
 
     @cached_property
-    def _on_storage(self) -> tuple:
-        """Hadoop's file system and path for the folder. PySpark has no call of its own to list one."""
-        folder = self.spark._jvm.org.apache.hadoop.fs.Path(self.location)
-        return folder.getFileSystem(self.spark._jsc.hadoopConfiguration()), folder
+    def _folder(self) -> Folder:
+        return Folder(self.spark, self.location)
 
 
 class CatalogTable(Table):
-    """A table in the session's catalog, where dashboards can find it by name."""
+    """A table in the session's catalog, where dashboards can find it by name.
+
+    ``overwrite`` writes to the tables ``<name>__a`` and ``<name>__b`` in turn, and then points a view
+    of the table's own name at the new one.
+    """
 
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.location)
@@ -142,7 +173,19 @@ class CatalogTable(Table):
         self._writer(rows).mode("append").saveAsTable(self.location)
 
     def overwrite(self, rows: DataFrame) -> None:
-        self._writer(rows).option("overwriteSchema", True).saveAsTable(self.location)
+        properties = self.spark.sql("SHOW TBLPROPERTIES IDENTIFIER(?)", [self.location]) if self.exists() else None
+        live = "b" if properties is None else dict(properties.collect()).get(_EDITION)
+        if live is None:
+            # A view cannot take the name of a table made elsewhere, so there the rows are computed beforehand.
+            self._writer(materialize(rows)).option("overwriteSchema", True).saveAsTable(self.location)
+            return
+        standby = "a" if live == "b" else "b"
+        table = f"{self.location[:-1]}__{standby}`" if self.location.endswith("`") else f"{self.location}__{standby}"
+        # A table whose creation fails may leave a folder behind that blocks the retry, so it is created empty.
+        self._writer(rows.limit(0)).option("overwriteSchema", True).saveAsTable(table)
+        self._writer(rows).mode("append").saveAsTable(table)
+        marked = f"TBLPROPERTIES ('{_EDITION}' = '{standby}')"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.location} {marked} AS SELECT * FROM {table}")
 
     def replace_partitions(self, rows: DataFrame) -> None:
         if not self.exists():
@@ -154,9 +197,14 @@ class CatalogTable(Table):
         if added := _added_fields(self.read().schema, rows):
             new_columns = StructType(added).toNullable().toDDL()
             self.spark.sql(f"ALTER TABLE IDENTIFIER(?) ADD COLUMNS ({new_columns})", [self.location])
-        with _session_setting(rows.sparkSession, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+        with _dynamic_overwrites(rows.sparkSession):
             conform(rows, self.read().schema).write.insertInto(self.location, overwrite=True)
 
+    def clear_partition(self, value: int | str) -> None:
+        nothing = metadata_frame(self.spark, [], self.read().drop(self.partition.name).schema.toDDL())
+        partition = f"PARTITION ({quoted(self.partition.name)} = {value!r})"
+        self.spark.sql(f"INSERT OVERWRITE {self.location} {partition} SELECT * FROM {{nothing}}", nothing=nothing)
+
 
 def open_table(
     spark: SparkSession, location: str, partition: StructField | None = None, file_format: str = "parquet"
@@ -171,10 +219,12 @@ def _added_fields(stored: StructType, rows: DataFrame) -> list[StructField]:
 
 
 @contextmanager
-def _session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
+def _dynamic_overwrites(spark: SparkSession) -> Iterator[None]:
+    """``insertInto`` takes this mode from the session only. Without the lock, one save could reset it under another."""
+    with _OVERWRITE_MODE_LOCK:
+        before = spark.conf.get(_OVERWRITE_MODE)
+        spark.conf.set(_OVERWRITE_MODE, "dynamic")
+        try:
+            yield
+        finally:
+            spark.conf.set(_OVERWRITE_MODE, before)
