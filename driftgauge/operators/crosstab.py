@@ -14,14 +14,14 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from driftgauge.functions.shares import CROSSTAB_PLACES, share, sum_if
-from driftgauge.functions.values import TRANSITION_TYPES, column, transition_type
+from driftgauge.functions.values import TRANSITION_TYPES, column, item_at, transition_type
 from driftgauge.operators.cardinality import Census
 from driftgauge.operators.codebook import Codebook
 from driftgauge.operators.drift import side_frequencies
 from driftgauge.operators.joins import split_crowded
-from driftgauge.operators.sides import LABELS, label_many, many_sides
+from driftgauge.operators.sides import LABELS, label_many, many_sides, position_in
 from driftgauge.operators.unpivot import cells, name_slots, texts
-from driftgauge.snapshots import Comparison, variables_of
+from driftgauge.snapshots import VERSION, Comparison, snapshots_of, variables_of
 
 MAX_JOINED_ROWS = 16
 """An id with more rows than this on both sides together is tallied, since a join would multiply them."""
@@ -38,11 +38,7 @@ def transition_counts(
     With a ``codebook``, the join shuffles about one byte per value instead of its text.
     """
     pairs, tallies = _match(sides, id_column, (codebook.encode if codebook else texts)(sides, variables), by)
-    weighted = pairs.withColumn("count", F.lit(1))
-    if tallies is not None:
-        weighted = weighted.unionByName(multiply_tallies(tallies, by))
-    counts = name_slots(weighted.groupBy(*by, *CELL).agg(F.sum("count").alias("count")), variables)
-    return counts.withColumns({side: codebook.decode(side) for side in CELL[1:]}) if codebook else counts
+    return _count_cells(pairs, tallies, variables, codebook, by)
 
 
 def transition_type_counts(sides: DataFrame, id_column: str, variables: Sequence[str]) -> DataFrame:
@@ -62,17 +58,43 @@ def compared_transitions(
 ) -> DataFrame:
     """Labelled transition counts and percentages of many comparisons of stacked snapshots, in one join."""
     variables = variables_of(comparisons)
-    # A variable may be categorical in one comparison and id-like in another; blank it in those.
-    blanked = {}
-    for name in variables:
-        unused = [index for index, each in enumerate(comparisons) if name not in each.variables]
-        if unused:
-            blanked[name] = F.when(~F.col("comparison").isin(unused), column(name))
-    sides = many_sides(rows, comparisons).withColumns(blanked)
+    sides = _compared_sides(rows, comparisons)
     counts = transition_counts(sides, id_column, variables, census.codebook(variables), by=["comparison"])
     return label_many(with_percentages(counts, by=["comparison"]), comparisons)
 
 
+def successive_transitions(
+    rows: DataFrame, id_column: str, comparisons: Sequence[Comparison], census: Census
+) -> DataFrame:
+    """``compared_transitions`` of neighbouring snapshots, oldest first. A row is shuffled once for both its sides."""
+    snapshots, variables, by = snapshots_of(comparisons), variables_of(comparisons), ["comparison"]
+    snapshots.sort(key=lambda each: each.version)
+    codebook = census.codebook(variables)
+    values = (codebook.encode if codebook else texts)(rows, variables)
+    placed = rows.select(column(id_column).alias("id"), values.alias("values"), VERSION, position_in(snapshots))
+    ordinary, crowded = split_crowded(placed, ["id"], F.nvl2("id", F.lit(MAX_JOINED_ROWS + len(snapshots)), F.lit(0)))
+
+    in_order, position = Window.partitionBy("id").orderBy("position"), F.col("position")
+    earlier = F.collect_list("values").over(in_order.rangeBetween(-1, -1)).alias("earlier")
+    leaves = (F.count("*").over(in_order.rangeBetween(1, 1)) == 0).alias("leaves")
+    # A row pairs with each row of its id in the snapshot before, and with null in the next if its id is not there.
+    pairings = F.expr(
+        """transform(if(size(earlier) = 0, array(NULL), earlier),
+                     row -> (position AS at, row AS previous, values AS latest))
+        || if(leaves, array((position + 1 AS at, values AS previous, NULL AS latest)), array())"""
+    )
+    ending_at = {each.latest: index for index, each in enumerate(comparisons)}
+    comparison = item_at([ending_at.get(each, -1) for each in snapshots], "at", "int").alias("comparison")
+    paired = ordinary.select(position, "values", earlier, leaves).select(F.inline(pairings))
+    paired = paired.select(comparison, "previous", "latest").where(F.col("comparison") >= 0)
+
+    wanted = [name in each.variables for each in comparisons for name in variables]
+    is_wanted = item_at(wanted, F.col("comparison") * len(variables) + F.col("slot"), "boolean")
+    tallies = None if crowded is None else tally(many_sides(crowded, comparisons), by).where(is_wanted)
+    counts = _count_cells(value_pairs(paired, *by).where(is_wanted), tallies, variables, codebook, by)
+    return label_many(with_percentages(counts, by), comparisons)
+
+
 def with_percentages(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add ``pct_of_previous`` and ``pct_of_latest``: each cell's share of its row and of its column."""
 
@@ -146,6 +168,37 @@ def multiply_tallies(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def join_tallies(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``multiply_tallies`` by a join, which can spill, for variables that may have any number of values."""
+    keys = [*by, "id", "slot"]
+    previous, latest = (
+        tallies.where(F.col(f"freq_{side}") > 0).select(*keys, F.col("value").alias(f"{side}_value"), f"freq_{side}")
+        for side in ("previous", "latest")
+    )
+    count = F.coalesce("freq_previous", F.lit(1)) * F.coalesce("freq_latest", F.lit(1))
+    return previous.join(latest.hint("merge"), keys, "full").select(*by, *CELL, count.alias("count"))
+
+
+def _compared_sides(rows: DataFrame, comparisons: Sequence[Comparison]) -> DataFrame:
+    """``many_sides``. A variable may be categorical in one comparison and id-like in another; it is blank in those."""
+    blanked = {}
+    for name in variables_of(comparisons):
+        unused = [index for index, each in enumerate(comparisons) if name not in each.variables]
+        if unused:
+            blanked[name] = F.when(~F.col("comparison").isin(unused), column(name))
+    return many_sides(rows, comparisons).withColumns(blanked)
+
+
+def _count_cells(
+    pairs: DataFrame, tallies: DataFrame | None, variables: Sequence[str], codebook: Codebook | None, by: Sequence[str]
+) -> DataFrame:
+    weighted = pairs.withColumn("count", F.lit(1))
+    if tallies is not None:
+        weighted = weighted.unionByName(multiply_tallies(tallies, by))
+    counts = name_slots(weighted.groupBy(*by, *CELL).agg(F.sum("count").alias("count")), variables)
+    return counts.withColumns({side: codebook.decode(side) for side in CELL[1:]}) if codebook else counts
+
+
 def _match(sides: DataFrame, id_column: str, values: Column, by: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """The value pairs of ordinary ids, and the tallies of crowded ids if there are any."""
     keys = [*by, "id"]

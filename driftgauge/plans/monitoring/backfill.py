@@ -6,7 +6,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from driftgauge.errors import MonitorError
-from driftgauge.operators.crosstab import compared_transitions, crosstab_layout
+from driftgauge.operators.crosstab import crosstab_layout, successive_transitions
 from driftgauge.operators.drift import drift_layout
 from driftgauge.plans.monitoring.scope import Scope
 from driftgauge.plans.views import shares_of
@@ -16,6 +16,7 @@ from driftgauge.sources.feature_table import open_feature_table
 from driftgauge.sources.inputs import Source
 from driftgauge.sources.metadata import collect_metadata
 from driftgauge.sources.outputs import CROSSTAB_STAMP, DRIFT_STAMP, Outputs, ResultStore
+from driftgauge.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
@@ -32,24 +33,28 @@ def drift_backfill(
     With ``only_missing``, it just catches up on the weeks that the history lacks, and reads no others.
     """
     table, store = open_feature_table(spark, source), ResultStore(spark, outputs)
-    pairs = table.successive_pairs(table.weeks, settings.rules)
-    if only_missing and store.history.exists():
-        done = {version for (version,) in collect_metadata(store.history.read().select("latest_version").distinct())}
-        pairs = [pair for pair in pairs if pair.latest.version not in done]
+    done = _stored_versions(store.history) if only_missing else ()
+    pairs = [pair for pair in table.successive_pairs(table.weeks, settings.rules) if pair.latest.version not in done]
     store.save_history(drift_layout(shares_of(table, pairs), settings.threshold))
     return store.history.read().drop(DRIFT_STAMP)
 
 
 def crosstab_backfill(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, outputs: Outputs | None = None
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULTS,
+    outputs: Outputs | None = None,
+    only_missing: bool = False,
 ) -> DataFrame:
     """Build the crosstab history of all weeks, one partition per ``latest_version``.
 
     Each pair of weeks has its own categorical columns. A pair that the weekly run would refuse is
-    logged and left out.
+    logged and left out. With ``only_missing``, it just catches up on the weeks that the history lacks.
     """
     table, store = open_feature_table(spark, source), ResultStore(spark, outputs)
-    oldest_first = reversed(range(1, len(table.weeks)))
+    done = _stored_versions(store.crosstab_history) if only_missing else ()
+    pairs = table.successive_pairs(table.weeks, settings.rules)
+    oldest_first = [len(pairs) - index for index, pair in enumerate(pairs) if pair.latest.version not in done]
     scopes = [Scope(table, replace(settings, latest_rn=rn, previous_rn=rn + 1)) for rn in oldest_first]
     census = Scope.shared_census(table, scopes)
     comparisons = []
@@ -59,6 +64,11 @@ def crosstab_backfill(
         except MonitorError as error:
             log.warning("The week of %s has no crosstab. %s", scope.pair.latest.day, error)
 
-    cells = compared_transitions(table.rows(snapshots_of(comparisons)), settings.id_column, comparisons, census)
+    cells = successive_transitions(table.rows(snapshots_of(comparisons)), settings.id_column, comparisons, census)
     store.save_crosstab_history(crosstab_layout(cells))
     return store.crosstab_history.read().drop(CROSSTAB_STAMP)
+
+
+def _stored_versions(history: Table) -> set[int]:
+    stored = collect_metadata(history.read().select("latest_version").distinct()) if history.exists() else ()
+    return {version for (version,) in stored}

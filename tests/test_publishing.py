@@ -1,6 +1,7 @@
 """What the weekly run and the backfills leave in the published tables, also after reruns and failures."""
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import PySparkException
@@ -138,3 +139,45 @@ def test_teams_are_told_of_skipped_columns_and_of_settings_that_yield_nothing(sp
     drift_per_config(spark, odd_tables)
     assert "Config 1 skips columns that a snapshot lacks: ind_app_user" in caplog.text
     assert [message.split()[1] for message in caplog.messages if "yields nothing" in message] == ["6", "7", "8"]
+
+
+def test_crosstabs_catch_up_on_the_missing_weeks(spark, three_weeks, outputs, drift_rows):
+    ResultStore(spark, outputs).save_crosstab_history(drift_rows(("untouched", 2, "")))
+    history = crosstab_backfill(spark, three_weeks, outputs=outputs, only_missing=True)
+    assert set(rows_of(history, "latest_version", "variable")) == {(2, "untouched"), (3, "ind_tier"), (3, "hh_size")}
+
+
+@pytest.mark.parametrize("name", ["summary", "crosstab"])
+def test_an_overwrite_replaces_everything_or_nothing(spark, outputs, drift_rows, name):
+    def table():
+        return getattr(ResultStore(spark, outputs), name)
+
+    failing = drift_rows(("a", 2, "y"), ("b", 2, "y"))
+    failing = failing.withColumn("category", F.expr("if(variable = 'a', 'y', raise_error('made up for the test'))"))
+    table().overwrite(drift_rows(("a", 1, "x"), ("b %/=", 1, "x")))
+    with pytest.raises(PySparkException):
+        table().overwrite(failing)
+    assert rows_of(table().read(), "variable", "latest_version") == {("a", 1): 1, ("b %/=", 1): 1}
+
+    table().overwrite(table().read().where("variable = 'a'").select("variable", F.lit(2).alias("new")))
+    assert rows_of(table().read(), *sorted(table().read().columns)) == {(2, "a"): 1}
+    table().overwrite(drift_rows())
+    assert table().read().select("category").isEmpty()
+
+
+def test_one_partition_can_be_emptied(spark, outputs, drift_rows):
+    ResultStore(spark, outputs).save_history(drift_rows(("a", 1, "x"), ("a", 2, "x")))
+    ResultStore(spark, outputs).history.clear_partition(1)
+    assert stored_history(spark, outputs) == {("a", 2, "x"): 1}
+
+
+def test_saves_that_share_a_session_keep_each_history(spark, drift_rows):
+    def save_weeks(team: int) -> int:
+        store = ResultStore(spark, Outputs("unused", f"history_of_team_{team}", "unused"))
+        for version in range(3):
+            store.save_history(drift_rows(("a", version, "x")))
+        return store.history.read().count()
+
+    with ThreadPoolExecutor() as pool:
+        assert list(pool.map(save_weeks, range(4))) == [3] * 4
+    assert spark.conf.get("spark.sql.sources.partitionOverwriteMode").lower() == "static"
