@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from driftgauge.operators.merge import apply_updates
 from driftgauge.settings import DEFAULTS, Settings
-from driftgauge.snapshots import VERSION, Snapshot
-from driftgauge.sources.archive import archive_versions
+from driftgauge.snapshots import PREVIEW_JOB, VERSION, Snapshot
+from driftgauge.sources.archive import Archive
 from driftgauge.sources.feature_table import open_feature_table
 from driftgauge.sources.inputs import Source, read_input
 from driftgauge.sources.scratch import scratch_folder
@@ -32,15 +32,17 @@ def snapshot_load(
 ) -> DataFrame:
     """Store the feature table by version in the folder ``archive``, and read back the previous week.
 
-    The result has the columns of all versions, null where that version has no such column.
+    Only the versions that the archive lacks are read and written. The result has the columns of all
+    versions, null where that version has no such column.
     """
     table = open_feature_table(spark, source)
     wanted = table.week(settings.previous_rn)
-    rows = table.rows(table.commits)
-    column_types = {commit: table.column_types(commit) for commit in table.commits}
-    stored = archive_versions(archive or scratch_folder(spark, "archive"), rows, column_types)
+    kept = Archive(spark, archive or scratch_folder(spark, "archive"))
+    if lacking := kept.lacking(table.commits):
+        kept.store(table.rows(lacking), table.schemas(lacking))
+    stored = kept.open()
     loaded = stored.load(stored.version(wanted.version))
-    return conform(loaded.withColumn(VERSION, F.lit(wanted.version)), rows.schema)
+    return conform(loaded.withColumn(VERSION, F.lit(wanted.version)), table.rows().schema)
 
 
 def update_merge_snapshot(
@@ -53,17 +55,16 @@ def update_merge_snapshot(
     """Apply the updates since the last commit to the current table, to preview the next version.
 
     The whole result is stored as a new version in the folder ``archive``; the source is not
-    touched. Returns its ids and merged features.
+    touched. A preview never counts as a weekly snapshot, and gives way to the real version of its
+    number once that is archived. Returns its ids and merged features.
     """
     table = open_feature_table(spark, source)
     current = table.current
     pending = read_input(spark, source, "feature_updates").where(F.col("event_ts") > F.lit(current.committed_at))
     merged = apply_updates(table.rows([current]), pending, settings.id_column, features)
 
-    preview = Snapshot(current.version + 1, time.time_ns() // 1000, "MERGE", "update_merge_snapshot")
-    stored = archive_versions(
-        archive or scratch_folder(spark, "archive"),
-        merged.withColumn(VERSION, F.lit(preview.version).cast("bigint")),
-        {preview: table.column_types(current)},
-    )
-    return stored.rows([preview]).select(settings.id_column, settings.household_column, *features)
+    preview = Snapshot(current.version + 1, time.time_ns() // 1000, "MERGE", PREVIEW_JOB)
+    kept = Archive(spark, archive or scratch_folder(spark, "archive"))
+    rows = merged.withColumn(VERSION, F.lit(preview.version).cast("bigint"))
+    kept.store(rows, {preview: table.column_types(current)})
+    return kept.open().rows([preview]).select(settings.id_column, settings.household_column, *features)

@@ -1,6 +1,9 @@
 """A folder in which versions of the feature table are kept, each readable on its own."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField
 
 from driftgauge.snapshots import VERSION, Snapshot
@@ -10,31 +13,52 @@ from driftgauge.sources.metadata import metadata_frame
 from driftgauge.sources.tables import FolderTable
 
 
-def archive_versions(folder: str, rows: DataFrame, column_types: dict[Snapshot, dict[str, str]]) -> FeatureTable:
-    """Store the stacked ``rows`` of some versions with their column lists, and open the archive.
-
-    Each version is a partition, and other versions in the folder stay as they are. The commit log
-    is written last, so a new version is not visible until all of it is there. The folder can
-    serve as the source of any job that reads only the feature table.
-    """
-    spark, paths = rows.sparkSession, Inputs.of(folder)
-    partitions = FolderTable(spark, paths.feature_snapshots, StructField(VERSION, LongType()))
-    partitions.replace_partitions(rows)
-    if not partitions.exists():
-        # No rows make no files, but readers need one to learn the columns from.
-        rows.drop(VERSION).write.parquet(f"{partitions.location}/{VERSION}={next(iter(column_types)).version}")
-
-    has_log = FolderTable(spark, paths.table_commits).exists()
-    logged = {commit.version for commit in open_feature_table(spark, paths).commits} if has_log else set()
-    added = [snapshot for snapshot in column_types if snapshot.version not in logged]
-    entries = {
-        "version_columns": [
+class Archive:
+    """Each version is a partition. The folder can be the source of any job that reads only the feature table."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.paths = Inputs.of(folder)
+        has_log = FolderTable(spark, self.paths.table_commits).exists()
+        self.logged = {commit.version: commit for commit in self.open().commits} if has_log else {}
+
+    def open(self) -> FeatureTable:
+        return open_feature_table(self.spark, self.paths)
+
+    def lacking(self, snapshots: Sequence[Snapshot]) -> list[Snapshot]:
+        """The versions that are not stored, or only as a preview."""
+        return [each for each in snapshots if self.logged.get(each.version) != each]
+
+    def store(self, rows: DataFrame, column_types: dict[Snapshot, dict[str, str]]) -> None:
+        """Replace the rows, column lists and log entries of some versions, and leave all others as they are.
+
+        The log is written last, so a version counts as stored only once all of it is there.
+        """
+        known = [each for each in column_types if each.version in self.logged]
+        if any(each.is_preview and not self.logged[each.version].is_preview for each in known):
+            raise ValueError("The archive already holds the committed version that this preview would replace.")
+        partitions = FolderTable(self.spark, self.paths.feature_snapshots, StructField(VERSION, LongType()))
+        for each in known:
+            # Writing a version without rows would leave the old ones in place.
+            partitions.clear_partition(each.version)
+        partitions.replace_partitions(rows)
+        if not partitions.exists():
+            # No rows make no files, but readers need one to learn the columns from.
+            partitions.clear_partition(next(iter(column_types)).version)
+
+        columns = [
             (snapshot.version, number, name, kind)
-            for snapshot in added
-            for number, (name, kind) in enumerate(column_types[snapshot].items(), start=1)
-        ],
-        "table_commits": [(each.version, each.committed_at, each.operation, each.job_name) for each in added],
-    }
-    for table, new_rows in entries.items():
-        metadata_frame(spark, new_rows, SCHEMAS[table]).coalesce(1).write.parquet(paths.location(table), "append")
-    return open_feature_table(spark, paths)
+            for snapshot, types in column_types.items()
+            for number, (name, kind) in enumerate(types.items(), start=1)
+        ]
+        commits = [(each.version, each.committed_at, each.operation, each.job_name) for each in column_types]
+        for name, entries in (("version_columns", columns), ("table_commits", commits)):
+            self._replace_entries(name, [each.version for each in column_types], entries)
+        self.logged |= {each.version: each for each in column_types}
+
+    def _replace_entries(self, name: str, versions: list[int], entries: list[tuple]) -> None:
+        table = FolderTable(self.spark, self.paths.location(name))
+        rows = metadata_frame(self.spark, entries, SCHEMAS[name])
+        if table.exists():
+            rows = rows.unionByName(table.read().where(~F.col(VERSION).isin(versions)))
+        table.overwrite(rows.coalesce(1))
