@@ -5,6 +5,7 @@ first week after it, or null while it lasts.
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,21 +42,26 @@ def find_spells(rows: DataFrame, weeks: Sequence[Snapshot], id_column: str, vari
     )
 
 
-def extend_spells(earlier: DataFrame, later: DataFrame, later_weeks: Sequence[Snapshot]) -> DataFrame:
-    """One history from two that overlap in one week: the last of ``earlier`` and the first of ``later_weeks``.
+def extend_spells(lasting: DataFrame, later: DataFrame, next_week: date) -> DataFrame:
+    """Join the spells that still lasted in one week to those found from ``next_week`` on.
 
-    Only the spells that hold in that week are shuffled. One that ``later`` does not cover ends after it.
+    Only the spells on either side of that border are shuffled. One that nothing continues ends there.
     """
-    is_open, is_continued = F.col("valid_to").isNull(), F.col("valid_from") == F.lit(later_weeks[0].day)
-    heads = earlier.where(is_open).withColumns({"valid_to": week_at(later_weeks, F.lit(1)), "part": F.lit(0)})
-    tails = later.where(is_continued).withColumn("part", F.lit(1))
+    is_continued = F.col("valid_from") == F.lit(next_week)
+    heads = lasting.withColumns({"valid_to": F.lit(next_week), "part": F.lit(0)})
     joined = (
-        heads.unionByName(tails)
+        heads.unionByName(later.where(is_continued).withColumn("part", F.lit(1)))
         .groupBy("id", "variable", "feature_value")
         .agg(
             F.min("valid_from").alias("valid_from"),
             F.max_by("valid_to", "part").alias("valid_to"),
-            (F.sum(F.col("weeks_held") - 1) + 1).cast("int").alias("weeks_held"),
+            F.sum("weeks_held").cast("int").alias("weeks_held"),
         )
     )
-    return earlier.where(~is_open).unionByName(joined).unionByName(later.where(~is_continued))
+    return later.where(~is_continued).unionByName(joined)
+
+
+def lasting_before(spells: DataFrame, last_week: date) -> DataFrame:
+    """Take back a history's last week: of the spells that reach or end in it, those that lasted the week before."""
+    held = F.col("weeks_held") - F.col("valid_to").isNull().cast("int")
+    return spells.where(F.col("valid_from") < F.lit(last_week)).withColumn("weeks_held", held)

@@ -2,24 +2,29 @@
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField
 
+from driftgauge.errors import MissingSnapshotError
 from driftgauge.functions.values import as_category, differs
 from driftgauge.operators.crosstab import CELL, value_pairs
 from driftgauge.operators.joins import join_null_safe, lookup_join, measure
 from driftgauge.operators.moves import MOVE, against_earlier_weeks
 from driftgauge.operators.sides import position_in
-from driftgauge.operators.spells import extend_spells, find_spells
+from driftgauge.operators.spells import extend_spells, find_spells, lasting_before
 from driftgauge.operators.tracing import category_pairs, changed_slots, count_moves, pair_ids, stayers
 from driftgauge.operators.unpivot import cells, name_slots, texts, variable_at
 from driftgauge.plans.monitoring.scope import Scope
 from driftgauge.plans.views import customer_timeline, traced_customers
 from driftgauge.settings import DEFAULTS, Settings
-from driftgauge.snapshots import VERSION
 from driftgauge.sources.feature_table import open_feature_table
 from driftgauge.sources.inputs import Source
 from driftgauge.sources.scratch import materialize, scratch_folder
 from driftgauge.sources.tables import open_table
 
+# Stored periods are partitioned by the week in which they ended, but for those that the next run may still change.
+_BY_END = StructField("ended", StringType())
+_RECENT = "recent"
+
 
 def snapshot_row_diff(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """List the customers who were added, removed or changed this week, with the features that changed.
@@ -80,24 +85,36 @@ def value_spells(
     ``valid_to`` is the first week after the period, or null while it lasts. A week in which the
     customer has no row, or several, ends all their periods.
 
-    The periods are kept in ``spells_table``, marked with the last version that they cover. A later
-    run reads only that version and newer ones, so the history outlives the older snapshots.
+    The periods are kept in ``spells_table``. A later run starts again at the last week that they
+    cover, in case that Monday was loaded anew, so the history outlives all older snapshots. Periods
+    that ended before that week are never read or written again.
     """
     table = open_feature_table(spark, source)
-    stored = open_table(spark, spells_table or scratch_folder(spark, "value_spells"))
-    covered = stored.read().select(VERSION).first() if stored.exists() else None
-    weeks = table.weeks
-    if covered:
-        last = table.version(covered[VERSION])
-        weeks = [last, *[week for week in weeks if week.day > last.day]]
+    stored = open_table(spark, spells_table or scratch_folder(spark, "value_spells"), _BY_END)
+    extends, is_recent = stored.exists(), F.col(_BY_END.name) == _RECENT
+    covered = stored.read().where(is_recent).select("as_of").first() if extends else None
+    if extends and not covered:
+        covered = stored.read().agg(F.max("valid_to").alias("as_of")).first()
+    weeks = [week for week in table.weeks if not covered or week.day >= covered.as_of]
+    if covered and covered.as_of not in [week.day for week in weeks]:
+        raise MissingSnapshotError(f"The value history goes on from {covered.as_of}, a week that the log lacks.")
 
     spells = find_spells(table.rows(weeks), weeks, settings.id_column, table.monitored(settings.rules, weeks))
-    if covered:
-        earlier = stored.read().drop(VERSION).withColumnRenamed(settings.id_column, "id")
-        spells = materialize(extend_spells(earlier, spells, weeks))
-    newest = F.lit(weeks[-1].version if weeks else None).cast("bigint")
-    stored.overwrite(spells.withColumnRenamed("id", settings.id_column).withColumn(VERSION, newest))
-    return stored.read().drop(VERSION)
+    if extends:
+        recent = stored.read().where(is_recent).withColumnRenamed(settings.id_column, "id").select(spells.columns)
+        spells = extend_spells(lasting_before(recent, covered.as_of), spells, covered.as_of)
+    as_of = F.lit(weeks[-1].day if weeks else None).cast("date")
+    ended = F.when(F.col("valid_to") < as_of, F.col("valid_to").cast("string")).otherwise(_RECENT)
+    spells = spells.withColumnRenamed("id", settings.id_column).withColumns({"as_of": as_of, _BY_END.name: ended})
+    if extends:
+        # The recent periods are replaced last, so a run that stops before that can simply be repeated.
+        spells = materialize(spells)
+        stored.replace_partitions(spells.where(~is_recent))
+        spells = spells.where(is_recent)
+        if spells.isEmpty():
+            stored.clear_partition(_RECENT)
+    stored.replace_partitions(spells)
+    return stored.read().drop("as_of", _BY_END.name)
 
 
 def unlikely_customer_moves(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:

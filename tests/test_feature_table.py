@@ -2,8 +2,12 @@
 
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from driftgauge import ColumnRules, Inputs, ResultStore, Settings, open_feature_table
 from driftgauge.catalog import JOBS
@@ -11,8 +15,11 @@ from driftgauge.errors import MissingSnapshotError
 from driftgauge.operators.asof import with_version_in_force
 from driftgauge.operators.merge import apply_updates
 from driftgauge.plans.monitoring.weekly import WeeklyRun, drift_summary
+from driftgauge.plans.transitions import customers
 from driftgauge.plans.transitions.customers import value_spells
+from driftgauge.plans.versions import storage
 from driftgauge.plans.versions.storage import snapshot_load, update_merge_snapshot
+from driftgauge.sources import metadata
 from driftgauge.sources.feature_table import TimeTravelTable
 from driftgauge.sources.inputs import SCHEMAS
 from tests import made_up
@@ -145,3 +152,71 @@ def test_a_table_with_its_own_history_may_change_types_and_columns(spark):
     report = WeeklyRun(StandIn(spark, Inputs("features", time_travel=True)), store).publish_all()
     assert (report.latest_version, report.drift_columns, report.skipped_columns) == (7, ("hh_cars",), ("hh_new",))
     assert set(rows_of(store.crosstab.read(), "previous_value", "latest_value")) == {("1", "1.0"), ("2", "2.0")}
+
+
+def test_only_the_wanted_partitions_are_opened(spark, tmp_path):
+    made_up.write_weeks(tmp_path, "ind_tier string", [], [], [])
+    partitions = tmp_path / "partitions"
+    for version in (1, 2, 3):
+        made_up.write_rows(partitions / f"table_version={version}" / "rows.parquet", "ind_tier string", [("a",)])
+    (partitions / "table_version=1" / "rows.parquet").write_text("A corrupt file, made up for the test.")
+    assert drift_summary(spark, replace(Inputs.of(tmp_path), feature_snapshots=str(partitions))).count() == 1
+
+
+def test_the_weekly_run_collects_only_the_columns_of_its_own_versions(spark, tmp_path, monkeypatch):
+    layout = ", ".join(f"ind_{number} int" for number in range(5))
+    made_up.write_weeks(tmp_path, layout, *[[range(5)]] * 12)
+    monkeypatch.setattr(metadata, "MAX_METADATA_ROWS", 15)
+    assert drift_summary(spark, tmp_path).count() == 5
+
+
+def test_archiving_again_rewrites_no_file(spark, odd_tables, archive):
+    files = set(Path(archive).rglob("*"))
+    loaded = snapshot_load(spark, odd_tables, archive=archive)
+    assert_same_rows(loaded.toArrow(), defined_rows(odd_tables, "snapshot_load"))
+    assert set(Path(archive).rglob("*")) == files
+
+
+@pytest.mark.parametrize("real_rows", [[(1, 1, "b", "N")], []])
+def test_a_real_commit_replaces_its_preview(spark, tmp_path, monkeypatch, real_rows):
+    source, archive, layout = tmp_path / "source", str(tmp_path / "archive"), "customer_id bigint, household_id bigint"
+    made_up.write_weeks(source, f"{layout}, ind_tier string", [(1, 1, "a")])
+    made_up.write_input(source, "feature_updates", [])
+    monkeypatch.setattr(storage, "time", SimpleNamespace(time_ns=lambda: int(at("01-20").timestamp()) * 10**9))
+    update_merge_snapshot(spark, source, features=["ind_tier"], archive=archive)
+    assert open_feature_table(spark, archive).weeks == []
+
+    made_up.write_weeks(source, f"{layout}, ind_tier string, ind_new string", [(1, 1, "a", None)], real_rows)
+    loaded = snapshot_load(spark, source, Settings(previous_rn=1), archive)
+    assert loaded.collect() == [(2, *row) for row in real_rows]
+    assert open_feature_table(spark, archive).weeks == open_feature_table(spark, source).weeks
+
+
+def spells_until(spark, folder: Path, last_version: int, **options):
+    """The spells when the log ends at a version. Versions 3 to 5 are loads of the same Monday."""
+    days = ["01-06", "01-13", "01-20 05:00", "01-20 06:00", "01-20 07:00", "01-27", "02-03", "02-10", "02-17"]
+    loads = [["a", "x"], ["a", "y"], ["BAD", "y"], [], ["a", None], ["a", None], [], [], ["a"]]
+    made_up.write_weeks(folder, "customer_id bigint, ind_tier string", *map(enumerate, loads))
+    commits = [(version, at(day), "WRITE", None) for version, day in enumerate(days, start=1)]
+    made_up.write_input(folder, "table_commits", commits[:last_version])
+    return rows_of(value_spells(spark, folder, **options))
+
+
+@pytest.mark.parametrize("in_catalog", [False, True])
+def test_a_value_history_follows_a_redone_monday(spark, tmp_path, in_catalog):
+    kept = "redone_spells" if in_catalog else str(tmp_path / "spells")
+    settled_files = set()
+    for last_version in (3, 4, 5, 6, 8, 9):
+        extended = spells_until(spark, tmp_path, last_version, spells_table=kept)
+        assert extended == spells_until(spark, tmp_path, last_version)
+        assert settled_files <= (settled_files := set(tmp_path.glob("spells/ended=2*/*")))
+
+
+def test_a_failed_extension_keeps_the_value_history(spark, tmp_path, monkeypatch):
+    kept = str(tmp_path / "spells")
+    before = spells_until(spark, tmp_path, 2, spells_table=kept)
+    with monkeypatch.context() as patch, pytest.raises(PySparkException):
+        broken = F.raise_error("made up for the test").cast("string")
+        patch.setattr(customers, "materialize", lambda spells: spells.withColumn("feature_value", broken))
+        spells_until(spark, tmp_path, 6, spells_table=kept)
+    assert spells_until(spark, tmp_path, 2, spells_table=kept) == before
