@@ -1,11 +1,12 @@
 """Drift and transitions between Mondays, straight from the change feed."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from driftgauge.functions.clock import MINUTE, period_number, utc_date
+from driftgauge.functions.clock import utc_date
 from driftgauge.functions.values import as_category, transition_type
 from driftgauge.operators.drift import FREQUENCIES, flag_shares, with_totals
 from driftgauge.operators.feed import initial_changes, lasting_effects, merge_changes, net_changes, sets_one_of
@@ -15,9 +16,10 @@ from driftgauge.settings import DEFAULTS, Settings
 from driftgauge.snapshots import VERSION
 from driftgauge.sources.feature_table import FeatureTable, open_feature_table
 from driftgauge.sources.inputs import Source
+from driftgauge.sources.scratch import materialize
 from driftgauge.sources.tables import FolderTable
 from driftgauge.streaming.jobs import StreamJob, consume
-from driftgauge.streaming.state import BatchLog, RunningTotals, first_deliveries
+from driftgauge.streaming.state import KeyedState, RunningTotals, first_deliveries
 
 # The features that the feed changes often enough to be followed between snapshots.
 LIVE_FEATURES = ("ind_loyalty_tier", "ind_channel", "ind_engagement", "ind_payment_method")
@@ -45,7 +47,8 @@ class LiveDrift(StreamJob):
         self.table = table
         self.settings = settings
         self.variables = variables
-        self.changes = BatchLog(self.spark, f"{self.folder}/changes")
+        merge = partial(merge_changes, slots=len(variables))
+        self.changes = KeyedState(self.spark, f"{self.folder}/changes", ["id"], merge, first_batch=SNAPSHOT_BATCH)
         self.totals = RunningTotals(self.spark, f"{self.folder}/totals", _sum_categories)
         self.shares = FolderTable(self.spark, f"{self.folder}/shares")
 
@@ -54,8 +57,7 @@ class LiveDrift(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         start = self._log_snapshot() if batch_id == 0 else None
-        self.changes.write(batch_id, net_changes(batch, self.variables))
-        states = merge_changes(self.changes.before_and_after(batch_id, ["id"]), len(self.variables), by=["sign"])
+        states = self.changes.before_and_after(batch_id, net_changes(batch, self.variables))
         weights = {"freq_latest": F.col("sign"), "freq_previous": F.lit(0)}
         customers = lasting_effects(states).where("has_sets").withColumns(weights)
         if start is not None:
@@ -70,7 +72,7 @@ class LiveDrift(StreamJob):
         """Log the starting customers, and return them as counting both at the start and now."""
         rows = self.table.rows([self.snapshot])
         customers = single_rows(rows, self.settings.id_column, texts(rows, self.variables), VERSION)
-        logged = self.changes.write(SNAPSHOT_BATCH, initial_changes(customers))
+        _, logged = self.changes.add(SNAPSHOT_BATCH, materialize(initial_changes(customers)))
         return logged.withColumns(dict.fromkeys(FREQUENCIES, F.lit(1)))
 
     def _publish(self, counts: DataFrame) -> None:
@@ -93,7 +95,7 @@ class ValueTransitions(StreamJob):
     def __init__(self, spark: SparkSession, folder: str | None = None, variables: Sequence[str] = LIVE_FEATURES):
         super().__init__(spark, folder)
         self.variables = variables
-        self.updates = BatchLog(spark, f"{self.folder}/updates")
+        self.updates = KeyedState(spark, f"{self.folder}/updates", ["customer_id", "feature_name"])
         self.totals = RunningTotals(spark, f"{self.folder}/totals", _sum_moves)
         self.transitions = FolderTable(spark, f"{self.folder}/transitions")
 
@@ -104,9 +106,7 @@ class ValueTransitions(StreamJob):
         return first_deliveries(stream.select("update_id", "customer_id", "feature_name", "event_ts", "new_value"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        chain = ["customer_id", "feature_name"]
-        self.updates.write(batch_id, batch)
-        steps = _successive_updates(self.updates.before_and_after(batch_id, chain), [*chain, "sign"])
+        steps = _successive_updates(self.updates.before_and_after(batch_id, batch), [*self.updates.keys, "sign"])
         moves = steps.withColumns(
             {
                 "event_day": utc_date("later.event_ts"),
@@ -146,16 +146,14 @@ def _sum_moves(moves: DataFrame) -> DataFrame:
 def _successive_updates(updates: DataFrame, chain: list[str]) -> DataFrame:
     """``*chain, earlier, later`` for each two updates that follow one another in a chain.
 
-    One account may have a large part of the feed, so no chain is sorted as a whole. Updates are
-    linked within each minute, and the minutes are linked through their first and last update.
+    One account may have a large part of the feed, even within one second, so no chain is sorted as a
+    whole. Updates are linked within range-partitioned blocks, and the blocks through their first and last.
     """
-    placed = updates.select(
-        *chain,
-        period_number("event_ts", MINUTE).alias("minute"),
-        F.struct("event_ts", "update_id", "new_value").alias("later"),
-    )
-    in_minute = Window.partitionBy(*chain, "minute").orderBy("later")
-    within = placed.select(*chain, F.lag("later").over(in_minute).alias("earlier"), "later")
-    minutes = placed.groupBy(*chain, "minute").agg(F.min("later").alias("later"), F.max("later").alias("last"))
-    across = minutes.select(*chain, F.lag("last").over(Window.partitionBy(chain).orderBy("minute")), "later")
+    ordered = updates.select(*chain, F.struct("event_ts", "update_id", "new_value").alias("later"))
+    # Range bounds come from a sample, so the blocks are checkpointed to be the same on every use.
+    placed = materialize(ordered.repartitionByRange(*chain, "later").withColumn("block", F.spark_partition_id()))
+    in_block = Window.partitionBy(*chain, "block").orderBy("later")
+    within = placed.select(*chain, F.lag("later").over(in_block).alias("earlier"), "later")
+    blocks = placed.groupBy(*chain, "block").agg(F.min("later").alias("later"), F.max("later").alias("last"))
+    across = blocks.select(*chain, F.lag("last").over(Window.partitionBy(chain).orderBy("later")), "later")
     return within.union(across).where(F.col("earlier").isNotNull())

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftgauge.functions.values import column, quoted, transition_type
-from driftgauge.operators.crosstab import CELL, multiply_tallies, tally
+from driftgauge.operators.crosstab import CELL, join_tallies, tally
 from driftgauge.operators.drift import FREQUENCIES, compared_shares, drift_layout, version_counts
 from driftgauge.operators.unpivot import name_slots, texts
 from driftgauge.settings import DEFAULTS, Settings
@@ -17,7 +17,7 @@ from driftgauge.sources.metadata import collect_metadata
 from driftgauge.sources.outputs import DRIFT_STAMP, Outputs, ResultStore
 from driftgauge.sources.tables import FolderTable
 from driftgauge.streaming.jobs import StreamJob, consume
-from driftgauge.streaming.state import BatchLog, RunningTotals
+from driftgauge.streaming.state import BatchLog, KeyedState, RunningTotals
 
 # The categorical features whose transitions are followed live.
 KEY_FEATURES = (
@@ -62,12 +62,18 @@ class DriftHistoryStream(StreamJob):
         self._publish([each for each in self.comparisons if grown & {each.latest.version, each.previous.version}])
 
     def publish_overdue(self) -> None:
-        """Publish the comparisons that the history lacks because their rows landed ahead of their commit."""
+        """Bring the history in line with the commit log.
+
+        It gains the comparisons whose rows landed ahead of their commit, and loses those of a Monday
+        load that was redone since.
+        """
         if not self.counts.exists():
             return
         done = set()
         if self.store.history.exists():
             done.update(collect_metadata(self.result().select("latest_version", "previous_version").distinct()))
+        for superseded in {latest for latest, _ in done}.intersection(self.never_weekly):
+            self.store.history.clear_partition(superseded)
         self._publish([each for each in self.comparisons if (each.latest.version, each.previous.version) not in done])
 
     def result(self) -> DataFrame:
@@ -98,7 +104,7 @@ class CrosstabStream(StreamJob):
         super().__init__(table.spark, folder and f"{folder}/{self.previous.version}-to-{self.latest.version}")
         self.id_column = settings.id_column
         self.variables = variables
-        self.tallies = BatchLog(self.spark, f"{self.folder}/tallies")
+        self.tallies = KeyedState(self.spark, f"{self.folder}/tallies", ["id"], _sum_tallies)
         self.totals = RunningTotals(self.spark, f"{self.folder}/totals", _summed)
         self.crosstab = FolderTable(self.spark, f"{self.folder}/crosstab")
 
@@ -113,15 +119,9 @@ class CrosstabStream(StreamJob):
             texts(batch, self.variables).alias("values"),
         )
         # Rows without an id never find a partner, so there is nothing to withdraw for them.
-        without_id = self.tallies.write(batch_id, tally(rows)).where(F.col("id").isNull())
-        merged = (
-            self.tallies.before_and_after(batch_id, ["id"])
-            .unionByName(without_id.withColumn("sign", F.lit(1)), allowMissingColumns=True)
-            .repartition("id")
-            .groupBy("sign", "id", "lone_side", "slot", "value")
-            .agg(*[F.sum(name).alias(name) for name in FREQUENCIES])
-        )
-        corrections = multiply_tallies(merged, by=["sign"]).withColumn("count", F.col("sign") * F.col("count"))
+        without_id = tally(rows.where(F.col("id").isNull())).withColumn("sign", F.lit(1))
+        signed = self.tallies.before_and_after(batch_id, tally(rows.dropna(subset="id"))).unionByName(without_id)
+        corrections = join_tallies(signed, by=["sign"]).withColumn("count", F.col("sign") * F.col("count"))
         cells = self.totals.add(batch_id, corrections)
         self.crosstab.overwrite(name_slots(cells, self.variables).withColumn("transition_type", transition_type()))
 
@@ -149,5 +149,9 @@ def stream_crosstab(
     return consume(CrosstabStream(open_feature_table(spark, source), settings, folder), source, "feature_snapshots")
 
 
+def _sum_tallies(tallies: DataFrame) -> DataFrame:
+    return tallies.groupBy("id", "lone_side", "slot", "value").agg(*[F.sum(name).alias(name) for name in FREQUENCIES])
+
+
 def _summed(cells: DataFrame) -> DataFrame:
     return cells.groupBy(*CELL).agg(F.sum("count").alias("count")).where(F.col("count") != 0)

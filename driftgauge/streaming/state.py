@@ -1,13 +1,14 @@
 """What streaming monitors remember between batches."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from driftgauge.operators.joins import lookup_join, measure
-from driftgauge.sources.metadata import metadata_frame
+from driftgauge.sources.metadata import collect_metadata, metadata_frame
+from driftgauge.sources.scratch import materialize
 from driftgauge.sources.tables import FolderTable
 
 
@@ -39,14 +40,12 @@ class RunningTotals:
         schema = self.merge(rows).schema
         stored = self.spark.read.schema(schema)
         if batch_id:
-            earlier = stored.parquet(self._turn(batch_id - 1))
+            earlier = stored.parquet(_turn_of(self.folder, batch_id - 1))
         else:
             earlier = metadata_frame(self.spark, [], schema.toDDL())
-        self.merge(earlier.unionByName(rows.select(schema.names))).write.parquet(self._turn(batch_id), "overwrite")
-        return stored.parquet(self._turn(batch_id))
-
-    def _turn(self, batch_id: int) -> str:
-        return f"{self.folder}/{'odd' if batch_id % 2 else 'even'}"
+        totals = self.merge(earlier.unionByName(rows.select(schema.names)))
+        totals.write.parquet(_turn_of(self.folder, batch_id), "overwrite")
+        return stored.parquet(_turn_of(self.folder, batch_id))
 
 
 class BatchLog:
@@ -71,18 +70,77 @@ class BatchLog:
         """The rows of all batches."""
         return self._read(self.folder)
 
-    def before_and_after(self, batch_id: int, keys: Sequence[str]) -> DataFrame:
-        """All rows of the keys that a batch touched: with ``sign`` -1 without the batch, and +1 with it.
-
-        Anything counted per key and sign, and then summed with the sign, is the correction that the
-        batch makes to the published counts. Keys that the batch leaves alone are not recomputed.
-        """
-        touched = measure(self._read(self._partition(batch_id)).select(*keys).distinct())
-        signs = F.when(F.col("batch") < batch_id, F.lit([-1, 1])).otherwise(F.lit([1]))
-        return lookup_join(self.read(), touched, keys).withColumn("sign", F.explode(signs))
-
     def _partition(self, batch_id: int) -> str:
         return f"{self.folder}/batch={batch_id}"
 
     def _read(self, path: str) -> DataFrame:
         return (self.spark.read.schema(self._schema) if self._schema else self.spark.read).parquet(path)
+
+
+class KeyedState:
+    """The rows of each key, compacted and kept in hash buckets. A batch reads only the buckets of its own keys.
+
+    ``merge`` compacts rows, keeps at least one for each key, and must accept its own result. Every
+    bucket has two folders that are written in turn, and even and odd batches each keep a list of
+    the current ones, so a repeated batch starts from the same state again. As in Spark's own state
+    store, there are as many buckets as the first batch had shuffle partitions.
+    """
+
+    _LIST = "bucket bigint, turn bigint"
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        keys: Sequence[str],
+        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        first_batch: int = 0,
+    ):
+        self.spark = spark
+        self.folder = folder
+        self.keys = list(keys)
+        self.merge = merge
+        self.first_batch = first_batch
+
+    def add(self, batch_id: int, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Merge a batch's stored or checkpointed rows in, and return the buckets that it touched before and after."""
+        turns = self._turns_before(batch_id)
+        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(len(turns)))
+        touched = {number: turns[number] for (number,) in collect_metadata(rows.select(bucket).distinct())}
+        before = self._read(touched, rows.schema)
+        rewritten = {number: 1 if turn == 0 else 0 for number, turn in touched.items()}
+        turn = bucket.isin([number for number in rewritten if rewritten[number]]).cast("int")
+
+        merged = self.merge(before.unionByName(rows)).withColumns({"bucket": bucket, "turn": turn})
+        writer = merged.hint("rebalance", "bucket").write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(f"{self.folder}/rows", "overwrite", partitionBy=["bucket", "turn"])
+        listed = metadata_frame(self.spark, (turns | rewritten).items(), self._LIST)
+        listed.coalesce(1).write.parquet(_turn_of(self.folder, batch_id), "overwrite")
+        return before, self._read(rewritten, rows.schema)
+
+    def before_and_after(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        """Merge a batch in, and return all rows of its keys: with ``sign`` -1 without the batch, and +1 with it.
+
+        Anything counted per key and sign, and then summed with the sign, is the correction that the
+        batch makes to the published counts. Keys that the batch leaves alone are not recomputed.
+        """
+        rows = materialize(rows)
+        before, after = self.add(batch_id, rows)
+        signed = before.withColumn("sign", F.lit(-1)).union(after.withColumn("sign", F.lit(1)))
+        return lookup_join(signed, measure(rows.select(self.keys).distinct()), self.keys)
+
+    def _turns_before(self, batch_id: int) -> dict[int, int | None]:
+        """The current folder of every bucket, or None if it has no rows yet."""
+        if batch_id == self.first_batch:
+            return dict.fromkeys(range(int(self.spark.conf.get("spark.sql.shuffle.partitions"))))
+        return dict(collect_metadata(self.spark.read.schema(self._LIST).parquet(_turn_of(self.folder, batch_id - 1))))
+
+    def _read(self, turns: Mapping[int, int | None], schema: StructType) -> DataFrame:
+        filled = [f"bucket={bucket}/turn={turn}" for bucket, turn in turns.items() if turn is not None]
+        if not filled:
+            return metadata_frame(self.spark, [], schema.toDDL())
+        return self.spark.read.schema(schema).parquet(*(f"{self.folder}/rows/{name}" for name in filled))
+
+
+def _turn_of(folder: str, batch_id: int) -> str:
+    return f"{folder}/{'odd' if batch_id % 2 else 'even'}"

@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from driftgauge import Inputs, open_feature_table
 from driftgauge.sources.inputs import SCHEMAS, read_input
@@ -20,8 +21,9 @@ from driftgauge.streaming.snapshots import (
     stream_crosstab,
     stream_drift_history,
 )
+from driftgauge.streaming.state import KeyedState
 from tests.comparing import assert_same_rows, defined_rows, rows_of
-from tests.made_up import at, write_rows, write_weeks
+from tests.made_up import at, write_input, write_rows, write_weeks
 
 # For each definition: the table that is streamed, and how to make the job from a feature table and a folder.
 MONITORS = {
@@ -112,3 +114,25 @@ def test_a_catalog_table_can_be_followed(spark, tmp_path):
         spark.createDataFrame([message], SCHEMAS["feature_updates"]).write.saveAsTable("feed", mode="append")
         hours = stream_update_spikes(spark, Inputs(feature_updates="feed"), folder=str(tmp_path))
         assert rows_of(hours, "updates") == {(stored,): 1}
+
+
+def test_the_history_forgets_a_monday_load_that_was_redone(spark, tmp_path):
+    days, layout = ["01-06", "01-13 05:00", "01-13 09:00"], "ind_tier string"
+    source = replace(Inputs.of(write_weeks(tmp_path, layout, [], [], [])), feature_snapshots=str(tmp_path / "landed"))
+    for version, value in enumerate(["a", "BAD", "a"], start=1):
+        write_rows(tmp_path / "landed" / f"{version}.parquet", f"table_version bigint, {layout}", [(version, value)])
+        write_input(tmp_path, "table_commits", [(n, at(day), "WRITE", None) for n, day in enumerate(days[:version], 1)])
+        history = stream_drift_history(spark, source, folder=str(tmp_path / "job"))
+    assert rows_of(history, "latest_version", "category", "pct_diff") == {(3, "a", 0.0): 1}
+
+
+def test_a_small_batch_reads_no_more_after_thirty_batches_than_after_three(spark, tmp_path):
+    state = KeyedState(spark, str(tmp_path), ["id"], lambda rows: rows.groupBy("id").agg(F.sum("seen").alias("seen")))
+    state.add(0, spark.range(800).selectExpr("id", "1L AS seen"))
+    read = {}
+    for batch_id in range(1, 31):
+        before, after = state.add(batch_id, spark.range(1).selectExpr(f"{batch_id % 3}L AS id", "1L AS seen"))
+        if batch_id in (3, 30):
+            read[batch_id] = len(before.inputFiles()), before.count()
+    assert read[3] == read[30] and read[30][1] < 200
+    assert after.where("id = 0").collect() == [(0, 11)]
