@@ -26,6 +26,7 @@ _JOBS = (
     drills.drift_history_upsert,
     drills.weekly_run_restart,
     drills.drift_history_schema_merge,
+    drills.failed_overwrite_recovery,
     audit.monday_snapshots,
     audit.schema_changes,
     audit.snapshot_key_audit,
@@ -66,6 +67,7 @@ _JOBS = (
     outlook.transition_share_projection,
     outlook.drift_permutation_test,
     verdicts.drift_cause_verdict,
+    verdicts.drift_cause_backtest,
     clusters.customer_cluster_drift,
     deciles.score_band_drift,
     deciles.score_decile_migration,

@@ -1,7 +1,9 @@
 """Deciding whether a drift alert is a real shift of the population or an upstream fault."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,24 +11,32 @@ from pyspark.sql import functions as F
 from driftgauge.functions.shares import DRIFT_PLACES, exceeds, share, sum_if
 from driftgauge.functions.values import NULL_CATEGORY, as_category, column, differs
 from driftgauge.operators.asof import with_version_in_force
+from driftgauge.operators.causes import ABSENT, alert_evidence, with_fault_probability
+from driftgauge.operators.crosstab import value_pairs
 from driftgauge.operators.feed import net_changes
-from driftgauge.operators.moves import category_flows
 from driftgauge.operators.sides import position_in, week_at
-from driftgauge.operators.tracing import category_pairs, count_moves, timeline
-from driftgauge.operators.unpivot import texts
+from driftgauge.operators.tracing import timeline
+from driftgauge.operators.unpivot import name_slots, texts
 from driftgauge.plans.views import shares_of
 from driftgauge.settings import DEFAULTS, Settings
 from driftgauge.snapshots import VERSION, Comparison
 from driftgauge.sources.feature_table import FeatureTable, open_feature_table
-from driftgauge.sources.inputs import Source, read_input
+from driftgauge.sources.inputs import Source, has_input, read_input
 from driftgauge.sources.metadata import collect_metadata, metadata_frame
 from driftgauge.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
+SHIFT, FAULT = "population_shift", "upstream_fault"
 ALERT = ["latest_week", "variable", "category"]
+SIDES = ("previous", "latest")
 
 # The causes that stand for a real change among the customers. All others are faults.
 REAL_CAUSES = ("customer_turnover", "announced_changes", "usual_movement")
 
+# The faults that are proven by facts outside the crosstab, whatever that looks like.
+PROVEN_FAULTS = ("retyped", "broken_load", "recovery")
+
 
 @dataclass(frozen=True)
 class Evidence:
@@ -48,7 +58,11 @@ def drift_cause_verdict(
 ) -> DataFrame:
     """Give every weekly drift alert a ``verdict``, its most likely ``cause``, and the evidence for it.
 
-    The verdict is ``population_shift`` for the ``REAL_CAUSES``, and ``upstream_fault`` otherwise.
+    If the source has settled ``past_alerts``, a model learnt from them gives ``p_fault``, and the verdict
+    is ``upstream_fault`` from 0.5 on, as well as for the ``PROVEN_FAULTS``. Otherwise ``p_fault`` is
+    null, and the verdict is ``population_shift`` for the ``REAL_CAUSES``. An alert that undoes a
+    fault is a ``recovery``; one that undoes a real shift is judged on its own evidence.
+
     ``pct_moved`` is the net change in points among customers traced across both weeks, and
     ``usual_pct_moved`` the median size of that change in earlier weeks. ``announced_share`` is the
     fraction of their moves that the feed had announced. ``earlier_alerts`` counts the category's
@@ -59,17 +73,18 @@ def drift_cause_verdict(
     alerts = materialize(_alerts(shares_of(table, comparisons), settings.threshold))
     variables = sorted(name for (name,) in collect_metadata(alerts.select("variable").distinct()))
 
-    explained = (
+    cells = materialize(_weekly_cells(table, variables, settings.id_column))
+    explained = materialize(
         alerts.join(F.broadcast(_load_facts(table, comparisons, settings.id_column)), ["latest_week", "variable"])
-        .join(_movement(table, variables, settings.id_column), ALERT, "left")
+        .join(_movement(cells), ALERT, "left")
         .fillna(0, ["pct_moved", "null_pct_moved"])
         .withColumn("cause", _cause(evidence))
     )
-    verdict = F.when(F.col("cause").isin(*REAL_CAUSES), "population_shift").otherwise("upstream_fault")
-    return explained.select(
+    return _with_recoveries(_judged(explained, cells, source)).select(
         *ALERT,
         "pct_diff",
-        verdict.alias("verdict"),
+        F.when(F.col("is_fault"), FAULT).otherwise(SHIFT).alias("verdict"),
+        "p_fault",
         "cause",
         "pct_moved",
         "usual_pct_moved",
@@ -81,6 +96,56 @@ def drift_cause_verdict(
     )
 
 
+def drift_cause_backtest(
+    spark: SparkSession, source: Source, split_at: datetime = datetime(2024, 1, 1, tzinfo=UTC)
+) -> DataFrame:
+    """Measure how far the verdicts can be trusted: learn from older settled alerts, and judge the later ones.
+
+    Returns each alert from ``split_at`` on with the analysts' ``cause``, beside the ``p_fault`` and
+    ``verdict`` of the model that ``drift_cause_verdict`` uses. The right and wrong verdicts per cause are logged.
+    """
+    settled, is_older = materialize(_settled_alerts(spark, source)), F.col("alerted_at") < F.lit(split_at)
+    judged = with_fault_probability(settled.where(~is_older), settled.where(is_older))
+    verdict = F.when(F.col("p_fault") >= 0.5, FAULT).otherwise(SHIFT)
+    judged = materialize(judged.select("alert_id", "cause", "p_fault", verdict.alias("verdict")))
+    is_right = F.col("verdict") == F.col("cause")
+    for tally in sorted(judged.groupBy("cause").agg(F.count_if(is_right), F.count_if(~is_right)).collect()):
+        log.info("Alerts whose cause was %s: %d verdicts right, %d wrong.", *tally)
+    return judged
+
+
+def _settled_alerts(spark: SparkSession, source: Source) -> DataFrame:
+    """Each past alert that has a time and a cause, once, with its ``evidence``."""
+    alerts = read_input(spark, source, "past_alerts")
+    alerts = alerts.where(F.col("cause").isin(SHIFT, FAULT)).dropna(subset="alerted_at").dropDuplicates(["alert_id"])
+    cells = alerts.select("*", differs("previous_type", "latest_type").alias("retyped"), F.inline_outer("transitions"))
+    return alert_evidence(cells, ["alert_id", "alerted_at", "cause"]).withColumn("is_fault", F.col("cause") == FAULT)
+
+
+def _judged(explained: DataFrame, cells: DataFrame, source: Source) -> DataFrame:
+    """The alerts with ``p_fault`` and ``is_fault``, each judged on its own week."""
+    spark = explained.sparkSession
+    settled = materialize(_settled_alerts(spark, source)) if has_input(spark, source, "past_alerts") else None
+    if settled is None or settled.isEmpty():
+        by_rules = ~F.col("cause").isin(*REAL_CAUSES)
+        return explained.withColumns({"p_fault": F.lit(None).cast("double"), "is_fault": by_rules})
+    own_cells = explained.select(*ALERT, "retyped").join(cells, ["latest_week", "variable"], "left")
+    judged = with_fault_probability(explained.join(alert_evidence(own_cells, ALERT), ALERT), settled)
+    # The alerts of one variable and week have one crosstab, and so one cause.
+    judged = judged.withColumn("p_fault", F.avg("p_fault").over(Window.partitionBy("latest_week", "variable")))
+    return judged.withColumn("is_fault", (F.col("p_fault") >= 0.5) | F.col("cause").isin(*PROVEN_FAULTS))
+
+
+def _with_recoveries(judged: DataFrame) -> DataFrame:
+    """In a chain of alerts that each undo the one before unannounced, all that come after a fault are recoveries."""
+    starts_chain = ~F.col("reverses_alert") | (F.col("cause") == "announced_changes")
+    chain = F.count_if(starts_chain).over(Window.partitionBy(ALERT[1:]).orderBy("latest_week"))
+    earlier = Window.partitionBy(*ALERT[1:], "chain").orderBy("latest_week").rowsBetween(Window.unboundedPreceding, -1)
+    marked = judged.withColumn("chain", chain).withColumn("undoes_fault", F.count_if("is_fault").over(earlier) > 0)
+    cause = F.when(F.col("undoes_fault") & ~F.col("cause").isin(*PROVEN_FAULTS), "recovery").otherwise(F.col("cause"))
+    return marked.withColumns({"cause": cause, "is_fault": F.col("is_fault") | F.col("undoes_fault")})
+
+
 def _cause(evidence: Evidence) -> Column:
     """The first explanation that fits, from the most to the least specific."""
     moved, null_moved = F.col("pct_moved"), F.col("null_pct_moved")
@@ -91,7 +156,6 @@ def _cause(evidence: Evidence) -> Column:
         F.when(F.col("retyped"), "retyped")
         .when(by_turnover & broken_load, "broken_load")
         .when(~by_turnover & (F.col("announced_share") >= evidence.enough) & ~against_nulls, "announced_changes")
-        .when(F.col("reverses_alert"), "recovery")
         .when(by_turnover, "customer_turnover")
         .when(against_nulls, F.when(null_moved > 0, "values_lost").otherwise("values_filled"))
         .when(F.col("kept") == 0, "relabelled")
@@ -134,30 +198,55 @@ def _load_facts(table: FeatureTable, comparisons: Sequence[Comparison], id_colum
     return metadata_frame(table.spark, facts, layout)
 
 
-def _movement(table: FeatureTable, variables: Sequence[str], id_column: str) -> DataFrame:
-    """Per week and category: how traced customers moved in and out, and how much of it the feed announced."""
-    weeks = table.filled_weeks
+def _weekly_cells(table: FeatureTable, variables: Sequence[str], id_column: str) -> DataFrame:
+    """The crosstab cells of traceable customers for each ``latest_week`` and ``variable``."""
+    weeks, position = table.filled_weeks, F.col("position")
     rows = table.rows(weeks)
-    traced = timeline(rows, weeks, id_column, texts(rows, variables)).where(F.col("previous").isNotNull())
+    here = F.struct(position, "previous", "latest")
+    gone = F.struct((position + 1).alias("position"), F.col("latest").alias("previous"), F.lit(None).alias("latest"))
+    steps = F.when(F.col("following").isNull(), F.array(here, gone)).otherwise(F.array(here))
+    traced = timeline(rows, weeks, id_column, texts(rows, variables)).select("id", F.inline(steps))
 
     # An update belongs to the first snapshot committed at or after it.
     updates = read_input(table.spark, table.inputs, "feature_updates")
     updates = updates.withColumn("just_before", F.timestamp_micros(F.unix_micros("event_ts") - 1))
     updates = with_version_in_force(updates, "just_before", weeks).withColumn("position", position_in(weeks) + 1)
-    with_feed = traced.join(net_changes(updates, variables, by=["position"]), ["id", "position"], "left")
+    with_feed = [number for (number,) in collect_metadata(updates.select(position).dropna().distinct())]
+    any_sets = updates.where("change_kind = 'set'").select(F.col("customer_id").alias("id"), position).distinct()
+    traced = (
+        traced.where(position.between(1, len(weeks) - 1))
+        .join(net_changes(updates, variables, by=["position"]), ["id", "position"], "left")
+        .join(any_sets.withColumn("was_set", F.lit(True)), ["id", "position"], "left")
+    )
+
+    update = F.get("sets", "slot")
+    borne_out = (
+        F.when(F.col("latest").isNull(), F.col("deleted_at").isNotNull())
+        .when(F.col("previous").isNull(), F.col("was_set").isNotNull())
+        .otherwise(update.isNotNull() & (as_category(update.value) == as_category(F.get("latest", "slot"))))
+    )
+    labels = [F.nvl2(side, as_category(F.get(side, "slot")), F.lit(ABSENT)).alias(f"{side}_label") for side in SIDES]
+    fed = F.when(position.isin(with_feed), borne_out.cast("bigint")).alias("fed")
+    counts = (
+        value_pairs(traced, week_at(weeks).alias("latest_week"), *labels, fed)
+        .groupBy("latest_week", "slot", "previous_label", "latest_label")
+        .agg(F.count("*").alias("customers"), F.sum("fed").alias("fed"))
+    )
+    return name_slots(counts, variables)
+
 
-    pairs = category_pairs(with_feed, week_at(weeks).alias("latest_week"), F.get("sets", "slot").alias("update"))
-    as_announced = F.col("update").isNotNull() & (as_category("update.value") == F.col("latest_value"))
-    pairs = pairs.withColumn("announced", as_announced & differs("previous_value", "latest_value")).drop("update")
+def _movement(cells: DataFrame) -> DataFrame:
+    """Per week and category: how staying customers moved in and out, and how much of it the feed announced."""
+    stayers = cells.where((F.col("previous_label") != ABSENT) & (F.col("latest_label") != ABSENT))
+    is_start, moves = F.col("end") == 0, differs("previous_label", "latest_label")
     flows = materialize(
-        category_flows(count_moves(pairs, variables), by=["latest_week", "announced"])
-        .withColumn("movers", F.col("started") + F.col("ended") - 2 * F.col("kept"))
+        stayers.select("*", F.posexplode(F.array("previous_label", "latest_label")).alias("end", "category"))
         .groupBy(ALERT)
         .agg(
-            F.sum("started").alias("started"),
-            F.sum("kept").alias("kept"),
-            F.sum(F.col("ended") - F.col("started")).alias("gained"),
-            F.try_divide(sum_if(F.col("announced"), "movers"), F.sum("movers")).alias("announced_share"),
+            sum_if(is_start, "customers").alias("started"),
+            sum_if(is_start & ~moves, "customers").alias("kept"),
+            (sum_if(~is_start, "customers") - sum_if(is_start, "customers")).alias("gained"),
+            F.try_divide(sum_if(moves, "fed"), sum_if(moves, "customers")).alias("announced_share"),
         )
     )
     per_variable = flows.groupBy("latest_week", "variable").agg(
