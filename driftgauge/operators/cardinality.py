@@ -6,7 +6,7 @@ from collections.abc import Hashable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from driftgauge.functions.values import identity_sql, is_nested, sql_array
+from driftgauge.functions.values import identity_sql, is_nested, quoted, sql_array
 from driftgauge.operators.codebook import Codebook
 from driftgauge.operators.unpivot import cells, name_slots
 from driftgauge.sources.metadata import collect_metadata
@@ -18,7 +18,7 @@ PROBE_ROWS = 1_000
 """How many rows are looked at to recognise id-like columns early. It affects the cost, never the result."""
 
 MAX_LISTED_VALUES = 200
-"""Up to this ceiling a census lists the values, which gives a codebook. Beyond it, it only counts them."""
+"""A census lists the values of a column with fewer than this, which gives a codebook. Others it only counts."""
 
 
 def distinct_counts(rows: DataFrame, columns: Sequence[str], by: str) -> DataFrame:
@@ -28,11 +28,17 @@ def distinct_counts(rows: DataFrame, columns: Sequence[str], by: str) -> DataFra
 
 
 def estimated_distinct_counts(rows: DataFrame, columns: Sequence[str], by: str) -> DataFrame:
-    """``distinct_counts`` from HyperLogLog sketches. No value is shuffled."""
-    # The sketch skips empty strings, so it is given hashes.
-    sketch = F.hll_sketch_agg(F.xxhash64("value"), SKETCH_PRECISION)
-    per_column = _values(rows, columns, by).groupBy(by, "slot")
-    return name_slots(per_column.agg(F.hll_sketch_estimate(sketch).alias("distinct")), columns)
+    """``distinct_counts`` from HyperLogLog sketches, kept side by side. No row is exploded and no value shuffled."""
+
+    def estimate(name: str) -> str:
+        # The sketch skips empty strings, so it is given hashes. Those ignore the nulls in a list, which its text has.
+        value = identity_sql(rows.schema[name]) if is_nested(rows.schema[name]) else quoted(name)
+        hashed = f"if({quoted(name)} IS NULL, NULL, xxhash64({value}))"
+        return f"hll_sketch_estimate(hll_sketch_agg({hashed}, {SKETCH_PRECISION}))"
+
+    estimates = rows.groupBy(by).agg(sql_array(map(estimate, columns), "bigint").alias("estimates"))
+    found = cells(estimates, "estimates", by).where(F.col("value") > 0)
+    return name_slots(found.withColumnRenamed("value", "distinct"), columns)
 
 
 class Census:
@@ -48,18 +54,21 @@ class Census:
         for group in probed:
             too_many = _reaching(rows.where(F.col(by) == group), too_many, ceiling)
         self._counts = {(group, name): ceiling for group in probed for name in too_many}
-        self._listed: dict[str, set[str]] = {}
 
         others = [name for name in columns if name not in too_many]
-        if ceiling > MAX_LISTED_VALUES:
-            self._counts |= {(group, name): n for group, name, n in collect_metadata(distinct_counts(rows, others, by))}
-            return
         # Nested values are counted in another form than they are shown in, so their lists make no codebook.
         self._listed = {name: set() for name in others if not is_nested(rows.schema[name])}
-        for (group, name), values in _lowest_values(rows, others, by, ceiling).items():
+        most, unlisted = min(ceiling, MAX_LISTED_VALUES), set()
+        for (group, name), values in _lowest_values(rows, others, by, most).items():
             self._counts[group, name] = len(values)
-            if name in self._listed and len(values) < ceiling:
+            if len(values) == most < ceiling:
+                unlisted.add(name)
+                self._listed.pop(name, None)
+            elif name in self._listed and len(values) < ceiling:
                 self._listed[name] |= values
+        if unlisted:
+            counts = collect_metadata(distinct_counts(rows, sorted(unlisted), by))
+            self._counts |= {(group, name): distinct for group, name, distinct in counts}
 
     def within_range(self, groups: Sequence[Hashable], columns: Sequence[str], low: int, high: int) -> tuple[str, ...]:
         """The columns whose largest count over the groups is at least ``low`` and below ``high``.

@@ -1,8 +1,9 @@
 """The net shifts that chance alone gives, when every customer's move takes a random direction.
 
-A *route* is a pair of categories with the customers who moved between them either way. In a trial its
-flow is one binomial draw, seeded by the route, so both of its ends draw the same without meeting.
-Each end is therefore shuffled once, to its category, and the trials are vectors within the tasks.
+A *route* is a pair of categories with up to 64 of the customers who moved between them either way. In
+a trial their directions are the bits of a hash of the route and the trial, so both of its ends draw
+the same without meeting. Each end is therefore shuffled once, to its category, and a task draws all
+trials of a whole batch of routes as one matrix.
 """
 
 import math
@@ -13,21 +14,34 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MOVES_PER_TASK = 5_000
-"""The trials cost far more than their bytes suggest, so tasks are sized by moves and not left to Spark."""
+ROUTES_PER_TASK = 250_000
+"""The trials cost far more than their bytes suggest, so tasks are sized by routes and not left to Spark."""
+
+_HASH_BITS = 64
+
+# The step and the two multipliers of the SplitMix64 generator.
+_SPLITMIX = tuple(map(np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)))
 
 
 def shifts_by_chance(moves: DataFrame, trials: int) -> DataFrame:
     """``variable, trial, shift`` from checkpointed ``variable, previous_value, latest_value, customers`` rows."""
 
+    def random_bits(seeds: np.ndarray) -> np.ndarray:
+        step, *multipliers = _SPLITMIX
+        bits = seeds.view("u8")[:, None] + np.arange(trials, dtype="u8") * step
+        for shift, multiplier in zip((30, 27), multipliers):
+            bits ^= bits >> shift
+            bits *= multiplier
+        return bits ^ bits >> 31
+
     def run_trials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             names = batch["variable"].dictionary_encode()
             for code, variable in enumerate(names.dictionary):
                 ends = batch.filter(names.indices.to_numpy() == code)
                 seed, movers, sign = (ends[name].to_numpy() for name in ("seed", "movers", "sign"))
-                draws = [np.random.default_rng(s).binomial(n, 0.5, trials) for s, n in zip(seed.view("u8"), movers)]
-                inflows = (2 * np.stack(draws) - movers[:, None]) * sign[:, None]
+                forwards = np.bitwise_count(random_bits(seed) >> (_HASH_BITS - movers[:, None]).astype("u8"))
+                inflows = (2 * forwards - movers[:, None]) * sign[:, None]
                 categories, starts = np.unique(ends["category"].to_numpy(), return_index=True)
                 gains = np.add.reduceat(inflows, starts)
 
@@ -42,13 +56,16 @@ def shifts_by_chance(moves: DataFrame, trials: int) -> DataFrame:
                 )
 
     route = F.sort_array(F.array(F.xxhash64("previous_value"), F.xxhash64("latest_value"))).alias("route")
-    tasks = max(1, math.ceil(moves.count() / MOVES_PER_TASK))
+    routes = moves.groupBy("variable", route).agg(F.sum("customers").alias("movers"))
+    routes = routes.withColumn("seed", F.xxhash64("route"))
+    # Two steps keep the exploded arrays short, even if billions of customers made one move.
+    routes = _split(_split(routes, _HASH_BITS * 2**14), _HASH_BITS)
+    (count,) = moves.agg(F.sum(F.ceil(F.col("customers") / _HASH_BITS))).first()
+    tasks = math.ceil((count or 1) / ROUTES_PER_TASK)
     order = "variable", "category", "seed"
     return (
-        moves.groupBy("variable", route)
-        .agg(F.sum("customers").alias("movers"))
-        .select("*", F.posexplode("route").alias("end", "category"))
-        .select("variable", "category", F.xxhash64("route").alias("seed"), "movers", F.expr("2 * end - 1 AS sign"))
+        routes.select("*", F.posexplode("route").alias("end", "category"))
+        .select("variable", "category", "seed", "movers", F.expr("2 * end - 1 AS sign"))
         # Ranges keep a category's routes together, yet spread a hub's routes over as many tasks as they need.
         .repartitionByRange(tasks, *order)
         .sortWithinPartitions(*order)
@@ -59,3 +76,10 @@ def shifts_by_chance(moves: DataFrame, trials: int) -> DataFrame:
         .groupBy("variable", "trial")
         .agg(F.sum(F.greatest("gained", F.lit(0))).alias("shift"))
     )
+
+
+def _split(routes: DataFrame, most: int) -> DataFrame:
+    """Each route as several of at most so many movers, with seeds of their own."""
+    parts = routes.withColumn("skipped", F.explode(F.sequence(F.lit(0), F.col("movers") - 1, F.lit(most))))
+    movers = F.least(F.col("movers") - F.col("skipped"), F.lit(most))
+    return parts.withColumns({"movers": movers, "seed": F.xxhash64("seed", "skipped")})

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from driftgauge.functions.shares import percentage
 from driftgauge.functions.values import as_category, as_text, column
 from driftgauge.operators.drift import FREQUENCIES, flag_shares, side_counts, side_frequencies, side_totals, with_totals
-from driftgauge.operators.joins import lookup_join, measure
+from driftgauge.operators.joins import lookup_join, measure, split_crowded
 from driftgauge.operators.tracing import single_rows
 from driftgauge.operators.unpivot import cells, name_slots, texts, variable_at
 from driftgauge.settings import DEFAULTS, SEGMENT_COLUMNS, Settings
@@ -61,17 +61,26 @@ def drift_by_household(spark: SparkSession, source: Source, settings: Settings =
     pair = table.weekly_pair(settings)
     variables = [name for name in pair.variables if name.startswith(settings.household_prefix)]
     sides = table.sides(pair).where(column(settings.household_column).isNotNull())
-    votes = (
-        cells(sides, texts(sides, variables), "on_latest", column(settings.household_column).alias("household"))
+    household, values = column(settings.household_column).alias("household"), texts(sides, variables).alias("values")
+    ordinary, crowded = split_crowded(sides.select(household, "on_latest", values), ["household"])
+    # Ordinary households are shuffled once, as wide rows. Crowded ones are tallied where their rows lie.
+    votes = _votes(ordinary.repartition("household"))
+    if crowded is not None:
+        votes = votes.union(_votes(crowded))
+    counts = name_slots(votes.groupBy("slot", "category").agg(*side_frequencies()), variables)
+    return flag_shares(with_totals(counts), ["variable", "category"], settings.threshold).withColumnsRenamed(
+        {"freq_latest": "households_latest", "freq_previous": "households_previous"}
+    )
+
+
+def _votes(rows: DataFrame) -> DataFrame:
+    return (
+        cells(rows, "values", "household", "on_latest")
         .groupBy("household", "on_latest", "slot", as_category("value").alias("category"))
         .agg(F.count("*").alias("rows"))
         .groupBy("household", "on_latest", "slot")
         .agg(F.min(F.struct(-F.col("rows"), "category")).category.alias("category"))
     )
-    counts = name_slots(votes.groupBy("slot", "category").agg(*side_frequencies()), variables)
-    return flag_shares(with_totals(counts), ["variable", "category"], settings.threshold).withColumnsRenamed(
-        {"freq_latest": "households_latest", "freq_previous": "households_previous"}
-    )
 
 
 def tag_drift(

@@ -77,12 +77,13 @@ def crosstab_per_config(spark: SparkSession, source: Source) -> DataFrame:
     scopes = _scopes(table, team_settings(spark, source))
     census = Scope.shared_census(table, scopes.values())
 
-    by_id_column = defaultdict(dict)
+    # Teams with a column that has no short codes get a join of their own, so that it does not widen everyone's rows.
+    joins = defaultdict(dict)
     for config_id, comparison in _runnable(scopes, Scope.for_crosstab).items():
-        by_id_column[scopes[config_id].settings.id_column][config_id] = comparison
-    if not by_id_column:
-        return _shared_crosstabs(table, census, VERSION, {})
-    return reduce(DataFrame.union, [_shared_crosstabs(table, census, *group) for group in by_id_column.items()])
+        as_text = census.codebook(comparison.variables) is None
+        joins[scopes[config_id].settings.id_column, as_text][config_id] = comparison
+    crosstabs = [_shared_crosstabs(table, census, id_column, wanted) for (id_column, _), wanted in joins.items()]
+    return reduce(DataFrame.union, crosstabs) if crosstabs else _shared_crosstabs(table, census, VERSION, {})
 
 
 def _shared_crosstabs(table: FeatureTable, census: Census, id_column: str, wanted: dict[int, Comparison]) -> DataFrame:
@@ -106,6 +107,8 @@ def _shared_crosstabs(table: FeatureTable, census: Census, id_column: str, wante
 
 
 def _scopes(table: FeatureTable, configs: dict[int, Settings]) -> dict[int, Scope]:
+    furthest = max((max(each.latest_rn, each.previous_rn, 1) for each in configs.values()), default=1)
+    table.schemas([*table.commits[-1:], *table.weeks[-furthest:]])
     return _runnable(configs, lambda settings: Scope(table, settings))
 
 

@@ -2,6 +2,8 @@
 
 import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import DataFrame
@@ -10,11 +12,12 @@ from pyspark.sql import functions as F
 from driftgauge import Inputs, ResultStore, compare_distributions, compare_transitions, open_feature_table
 from driftgauge.catalog import JOBS
 from driftgauge.operators import joins, permutation
+from driftgauge.operators.cardinality import estimated_distinct_counts
 from driftgauge.operators.permutation import shifts_by_chance
 from driftgauge.operators.ranks import Distribution, quantile_rank
 from driftgauge.plans.monitoring.weekly import WeeklyRun
 from driftgauge.sources import metadata
-from driftgauge.sources.scratch import CHECKPOINT_SETTING, scratch_folder
+from driftgauge.sources.scratch import CHECKPOINT_SETTING, LoopSteps, scratch_folder
 from tests.comparing import assert_same_rows, defined_rows, rows_of
 
 
@@ -103,7 +106,7 @@ def test_trials_do_not_depend_on_how_a_hub_is_split(spark, monkeypatch):
         "id % 4 + 1 AS customers",
     )
     in_one_task = rows_of(shifts_by_chance(moves, trials=20))
-    monkeypatch.setattr(permutation, "MOVES_PER_TASK", 20)
+    monkeypatch.setattr(permutation, "ROUTES_PER_TASK", 20)
     assert rows_of(shifts_by_chance(moves, trials=20)) == in_one_task
 
 
@@ -141,3 +144,23 @@ def test_scratch_folders_lie_under_the_sessions_checkpoint_folder(spark):
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     first, second = scratch_folder(spark, "trial"), scratch_folder(spark, "trial")
     assert first.startswith(root) and first != second
+
+
+def test_households_are_shuffled_once(spark, odd_tables, capsys):
+    plan = executed_plan(JOBS["drift_by_household"](spark, odd_tables), capsys)
+    assert plan.count("+- Exchange hashpartitioning(household") == 1
+
+
+def test_sketches_of_many_columns_form_only_two_groups(spark, capsys):
+    rows = spark.range(600).selectExpr("id < 300 AS side", *[f"id % {size} AS of_{size}" for size in range(1, 301)])
+    estimates = estimated_distinct_counts(rows, rows.columns[1:], "side")
+    assert set(re.findall(r"ObjectHashAggregate\(keys=\[(\w+)#\d+\]", executed_plan(estimates, capsys))) == {"side"}
+    assert all(row.variable == f"of_{row.distinct}" for row in estimates.collect())
+
+
+def test_loop_steps_leave_only_the_latest_on_storage(spark):
+    steps = LoopSteps(spark)
+    first = steps.keep(spark.range(3))
+    earlier_files = first.inputFiles()
+    assert steps.keep(first.union(first)).count() == 6
+    assert not any(Path(urlparse(name).path).exists() for name in earlier_files)
