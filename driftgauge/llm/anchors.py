@@ -80,7 +80,8 @@ def shared_passages(docs: DataFrame, min_length: int, slice_places: int, chunk_b
         return pa.Table.from_struct_array(pa.array(_passages(chunk, documents, segments, verdicts), PASSAGE))
 
     exchanged = "bucket bigint, records binary, chunk bigint"
-    judged = materialize_and_release(stored.mapInArrow(tally, exchanged).groupBy("bucket").applyInArrow(judge, exchanged))
+    tallies = stored.mapInArrow(tally, exchanged)
+    judged = materialize_and_release(tallies.groupBy("bucket").applyInArrow(judge, exchanged))
     return stored.groupBy("chunk").cogroup(judged.groupBy("chunk")).applyInArrow(cut, from_arrow_type(PASSAGE))
 
 

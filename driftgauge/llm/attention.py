@@ -87,7 +87,8 @@ class AttentionNetwork:
         by_relevance = share * (encoded @ weights["output"] - (pooled @ weights["output"]).repeat(sizes))
         by_gated = np.outer(by_relevance, weights["attention"])
         by_content, by_gate = by_gated * gate * (1 - content**2), by_gated * content * gate * (1 - gate)
-        by_encoded = np.outer(share, weights["output"]) + by_content @ weights["content"].T + by_gate @ weights["gate"].T
+        by_encoded = np.outer(share, weights["output"])
+        by_encoded += by_content @ weights["content"].T + by_gate @ weights["gate"].T
         by_encoder = by_encoded * (1 - encoded**2)
         return {
             "encoder": inputs.T @ by_encoder,

@@ -145,5 +145,6 @@ def _extended_hits(prints: DataFrame, items: Measured) -> DataFrame:
 
     # In the merge join both sides are plain shuffles, so Spark splits the partition of a common fingerprint.
     joined = prints.join(items.frame.hint("broadcast" if items.is_small else "merge"), ["key", "span"])
-    extended = joined.withColumns({"start": F.col("word") - agreeing("before"), "end": F.col("word") + agreeing("onward")})
+    start, end = F.col("word") - agreeing("before"), F.col("word") + agreeing("onward")
+    extended = joined.withColumns({"start": start, "end": end})
     return extended.where(F.col("end") - F.col("start") >= F.col("span")).select("document", "item_id", "start", "end")

@@ -147,7 +147,8 @@ def score_documents(
         exact = exact[np.unique(tokens.grams[0], return_inverse=True)[1]]
         keys, key_of_gram = np.unique(np.concatenate(tokens.grams), return_inverse=True)
         keys = keys[: len(keys) - len(far_levels)]
-        levels = LogFrequencyFilter(**broadcast.value).levels(bucket_of(keys, buckets), keys.astype(_TAG), scale.top_level)
+        bloom = LogFrequencyFilter(**broadcast.value)
+        levels = bloom.levels(bucket_of(keys, buckets), keys.astype(_TAG), scale.top_level)
         counts = scale.counts(np.append(levels, far_levels))[key_of_gram]
         return pa.table(
             {
@@ -173,8 +174,8 @@ class _Tokens:
     """
 
     def __init__(self, texts: pa.Array, order: int):
-        blocks = ((words.hashes(), words.offsets) for words in (Words.of(each, NON_SPACE) for each in text_blocks(texts)))
-        ended = [(np.insert(hashes, offsets[1:], _END), np.diff(offsets) + 1) for hashes, offsets in blocks]
+        blocks = (Words.of(block, NON_SPACE) for block in text_blocks(texts))
+        ended = [(np.insert(words.hashes(), words.offsets[1:], _END), words.counts + 1) for words in blocks]
         tokens, self.lengths = map(np.concatenate, zip(*ended))
         self.places = enumerate_runs(self.lengths)[1]
         self.grams, grams = [tokens], tokens

@@ -185,11 +185,13 @@ def _may_reach_out(nodes: DataFrame, shingles: DataFrame, percent: int) -> DataF
         "node", "component", F.size("shingles").cast("bigint").alias("size"), F.explode("shingles").alias("shingle")
     )
     widespread = lookup_join(held, measure(_in_several_components(held, "shingle")), ["shingle"])
-    return widespread.groupBy("node", "size").count().where(100 * F.col("count") >= percent * F.col("size")).select("node")
+    per_set = widespread.groupBy("node", "size").count()
+    return per_set.where(100 * F.col("count") >= percent * F.col("size")).select("node")
 
 
 def _in_several_components(rows: DataFrame, key: str) -> DataFrame:
-    return rows.groupBy(key).agg((F.min("component") < F.max("component")).alias("several")).where("several").select(key)
+    several = (F.min("component") < F.max("component")).alias("several")
+    return rows.groupBy(key).agg(several).where("several").select(key)
 
 
 def _with_components(rows: DataFrame, groups: Measured) -> DataFrame:

@@ -85,6 +85,7 @@ def _as_arrays(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 def _search(meeting: dict, k: int, factor: float) -> dict[str, np.ndarray]:
     ids, query_ids = (np.frombuffer(meeting[name], dtype=np.int64) for name in ("ids", "query_ids"))
-    vectors, queries = (np.frombuffer(meeting[name]).reshape(-1, meeting["dimensions"]) for name in ("vectors", "queries"))
+    shape = -1, meeting["dimensions"]
+    vectors, queries = (np.frombuffer(meeting[name]).reshape(shape) for name in ("vectors", "queries"))
     tree = VantageTree(ids, vectors, np.frombuffer(meeting["radii"]), meeting["leaf_size"])
     return TreeSearch(tree, query_ids, queries, k, factor).neighbours()

@@ -101,7 +101,8 @@ def passage_features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     first_words = words.offsets[owners] + places * words.counts[owners] // sizes[owners]
     first_bytes = words.text_starts[owners]
     first_bytes[places > 0] = words.starts[first_words[places > 0]]
-    word_counts, byte_counts = np.diff(first_words, append=len(words.starts)), np.diff(first_bytes, append=len(words.data))
+    word_counts = np.diff(first_words, append=len(words.starts))
+    byte_counts = np.diff(first_bytes, append=len(words.data))
 
     byte_kinds = np.frombuffer(b" ".join([*texts, b""]).translate(_KIND_OF_BYTE), dtype=np.uint8)
     length_kinds = np.searchsorted(_WORD_LENGTH_EDGES, words.ends - words.starts, side="right")

@@ -49,7 +49,7 @@ def assign_shards(
     total = rows.agg(F.sum("size")).first()[0] or 0
 
     ends = links.toDF("node", "neighbour").where(F.col("node") != F.col("neighbour"))
-    both_ways = F.array(F.struct("node", "neighbour"), F.struct(ends.neighbour.alias("node"), ends.node.alias("neighbour")))
+    both_ways = F.expr("array((node, neighbour), (neighbour AS node, node AS neighbour))")
     edges = materialize(ends.select(F.inline(both_ways)).distinct())
     labels, loads = _propagate(rows, edges, shards, math.ceil(total / shards * (1 + slack)), max_rounds)
 

@@ -56,7 +56,8 @@ def documents(spark, rows, partitions: int = 3) -> DataFrame:
 
 
 def sample_rows(folder: str, table: str = "documents", columns=("doc_id", "text")) -> list[tuple]:
-    return [tuple(row.values()) for row in pq.read_table(Path(folder, f"{table}.parquet"), columns=[*columns]).to_pylist()]
+    rows = pq.read_table(Path(folder, f"{table}.parquet"), columns=list(columns)).to_pylist()
+    return [tuple(row.values()) for row in rows]
 
 
 def spaced_words(text: str | None) -> list[bytes]:

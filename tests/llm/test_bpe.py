@@ -18,7 +18,8 @@ from tests.llm.corpora import ODD_ROWS, documents, in_any_order, sample_rows
 
 
 def merging_encoder(ranks):
-    return tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    encoding = tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return encoding.encode_ordinary
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
@@ -68,7 +69,7 @@ def test_unknown_ids_decode_to_null(spark):
 def test_bytes_that_are_not_utf8_do_not_round_trip(spark):
     # The broken text is made up for the test.
     docs = spark.sql("SELECT cast(unhex(code) AS string) AS text FROM VALUES ('61'), ('61FF') AS t(code)")
-    assert [row[0] for row in bpe.encode_and_verify(docs, default_ranks()).select("round_trips").collect()] == [True, False]
+    assert bpe.encode_and_verify(docs, default_ranks()).select("round_trips").collect() == [(True,), (False,)]
 
 
 def test_empty_table(spark):

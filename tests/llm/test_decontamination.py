@@ -46,8 +46,8 @@ def test_odd_rows_and_items(spark):
 
 def test_ten_shared_words_hit_and_nine_do_not(spark):
     item = [f"w{number}" for number in range(30)]
-    rows = [(100 * size + at, f"a b {', '.join(item[at : at + size]).upper()} c") for size in (9, 10) for at in range(21)]
-    assert {(doc_id // 100, hit) for doc_id, _, hit, _, _ in found(spark, rows, [(1, " ".join(item))])} == {(9, 0), (10, 10)}
+    rows = [(size, f"a b {', '.join(item[at : at + size]).upper()} c") for size in (9, 10) for at in range(21)]
+    assert {(size, hit) for size, _, hit, _, _ in found(spark, rows, [(1, " ".join(item))])} == {(9, 0), (10, 10)}
 
 
 @pytest.mark.parametrize("gram, oversized", [(7, False), (2, False), (10, False), (7, True)])

@@ -9,7 +9,10 @@ from tests.comparing import assert_same_rows
 
 @pytest.mark.parametrize(
     "query, sql",
-    [(queries.near_duplicates, definitions.NEAR_DUPLICATES), (queries.benchmark_overlap, definitions.BENCHMARK_OVERLAP)],
+    [
+        (queries.near_duplicates, definitions.NEAR_DUPLICATES),
+        (queries.benchmark_overlap, definitions.BENCHMARK_OVERLAP),
+    ],
     ids=["near_duplicates", "benchmark_overlap"],
 )
 def test_query_matches_its_definition(spark, sample_tables, query, sql):

@@ -26,7 +26,8 @@ def profiles(spark):
 def test_letter_order_and_scripts_tell_languages_apart(spark, profiles):
     assert profiles.languages == sorted(SYLLABLES)
     held_out = labelled(spark, [(lang, prose(5, 99, syllables).upper()) for lang, syllables in SYLLABLES.items()])
-    assert all(row.lang_pred == row.lang and row.lang_score > 0.3 for row in identify_languages(held_out, profiles).collect())
+    rows = identify_languages(held_out, profiles).collect()
+    assert all(row.lang_pred == row.lang and row.lang_score > 0.3 for row in rows)
 
 
 def test_the_end_of_a_long_text_counts(spark, profiles):
@@ -37,7 +38,8 @@ def test_the_end_of_a_long_text_counts(spark, profiles):
 def test_only_odd_rows_without_letters_are_undetermined(spark, profiles):
     rows = identify_languages(documents(spark, ODD_ROWS), profiles).collect()
     assert in_any_order(row[:2] for row in rows) == in_any_order(ODD_ROWS)
-    assert {(row.doc_id, row.lang_score) for row in rows if row.lang_pred == "und"} == {(n, 0) for n in (1, 2, 3, 11, None)}
+    undetermined = {row.doc_id: row.lang_score for row in rows if row.lang_pred == "und"}
+    assert undetermined == dict.fromkeys([1, 2, 3, 11, None], 0)
     assert len({(row.text, row.lang_pred, row.lang_score) for row in rows}) == len({row.text for row in rows})
 
 
@@ -48,7 +50,8 @@ def test_a_tie_goes_to_the_first_language(spark):
 
 def test_empty_tables(spark, profiles):
     assert identify_languages(documents(spark, []), profiles).collect() == []
-    assert identify_languages(documents(spark, [(1, "text")]), fit_profiles(labelled(spark, []))).first().lang_pred == "und"
+    untaught = fit_profiles(labelled(spark, []))
+    assert identify_languages(documents(spark, [(1, "text")]), untaught).first().lang_pred == "und"
 
 
 def test_too_many_labels_are_refused(spark, monkeypatch):

@@ -17,7 +17,8 @@ from tests.llm.corpora import ODD_ROWS, documents, prose, sample_rows, spaced_wo
 def scored_by_hand(training, rows, order: int = 2) -> list[tuple]:
     def grams(text):
         tokens = [None, *spaced_words(text), None]
-        return [[tuple(tokens[end - n : end]) for n in range(1, min(order, end) + 1)] for end in range(2, len(tokens) + 1)]
+        ends = range(2, len(tokens) + 1)
+        return [[tuple(tokens[end - n : end]) for n in range(1, min(order, end) + 1)] for end in ends]
 
     counts = Counter(gram for _, text in training for ending in grams(text) for gram in ending)
     scale, singles = LogScale(1.5), [count for gram, count in counts.items() if len(gram) == 1]
@@ -87,7 +88,8 @@ def test_scores_of_the_sample_documents(spark, sample_tables):
     rows = sorted(sample_rows(sample_tables))
     training = [row for row in rows if zlib.crc32(str(row[0]).encode()) % 10]
     expected, actual = scored_by_hand(training, rows), sorted(language_model_scores(spark, sample_tables).collect())
-    assert_close([(row.doc_id, row.n_tokens, row.n_known, row.base_score) for row in actual], [row[:4] for row in expected])
+    exact_parts = [(row.doc_id, row.n_tokens, row.n_known, row.base_score) for row in actual]
+    assert_close(exact_parts, [row[:4] for row in expected])
     assert {row.train_tokens for row in actual} == {sum(row.n_tokens for row in actual if not row.held_out)}
     assert sum(not row.held_out for row in actual) == len(training)
     assert sum(row.score for row in actual) == pytest.approx(sum(row[4] for row in expected), rel=0.01)

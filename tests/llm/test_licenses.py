@@ -7,7 +7,11 @@ from driftgauge.llm.licenses import scan_licenses
 from driftgauge.llm.queries import license_report
 from tests.llm.corpora import ODD_ROWS, documents, in_any_order, plain_words, prose, sample_rows
 
-BASE_LABELS = {(b"mit", b"license"): "mit", (b"apache", b"license"): "apache", (b"general", b"public", b"license"): "gpl"}
+BASE_LABELS = {
+    (b"mit", b"license"): "mit",
+    (b"apache", b"license"): "apache",
+    (b"general", b"public", b"license"): "gpl",
+}
 
 
 def reported_by_hand(rows) -> list[tuple]:
@@ -31,7 +35,8 @@ def test_base_phrases_in_the_sample_documents_and_in_odd_rows(spark, sample_tabl
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
     report = license_report(spark, str(tmp_path)).collect()
     assert in_any_order(row[:6] for row in report) == reported_by_hand(rows)
-    assert all(set(row.base_labels.split(",")) <= {"", *row.labels.split(",")} and 0 <= row.score <= 1 for row in report)
+    assert all(set(row.base_labels.split(",")) <= {"", *row.labels.split(",")} for row in report)
+    assert all(0 <= row.score <= 1 for row in report)
 
 
 def test_the_strictest_grant_sets_the_score(spark):

@@ -14,7 +14,7 @@ from tests.llm.corpora import sample_rows
 def nearest_by_hand(rows, query_ids, k: int = 5) -> list[tuple]:
     vectors, results = {vec_id: np.array(vector) / math.hypot(*vector) for vec_id, vector in rows}, []
     for query in query_ids:
-        others = ((-round(vectors[query] @ vector, 12), vec_id) for vec_id, vector in vectors.items() if vec_id != query)
+        others = ((-round(vectors[query] @ vectors[vec_id], 12), vec_id) for vec_id in vectors if vec_id != query)
         results += [(query, n, vec_id, pytest.approx(-far)) for n, (far, vec_id) in enumerate(sorted(others)[:k], 1)]
     return results
 

@@ -9,7 +9,8 @@ from tests.llm.corpora import ODD_ROWS, documents, edited, prose
 
 
 def write_tables(spark, folder, rows, labels, items) -> str:
-    documents(spark, rows).selectExpr("*", "bigint(length(text)) AS n_chars").write.parquet(f"{folder}/documents.parquet")
+    docs = documents(spark, rows).selectExpr("*", "bigint(length(text)) AS n_chars")
+    docs.write.parquet(f"{folder}/documents.parquet")
     spark.createDataFrame(labels, "doc_id bigint, quality int").write.parquet(f"{folder}/labels.parquet")
     spark.createDataFrame(items, "item_id bigint, text string").write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)

@@ -1,5 +1,7 @@
 """The quality classifier: its gradients, where it attends, and its accuracy on held-out documents."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
@@ -57,7 +59,7 @@ def test_gradients_match_finite_differences():
         weight += random.normal(scale=0.3, size=weight.shape)
 
     def loss_with(name: str, change: np.ndarray) -> float:
-        changed = AttentionNetwork(network.centre, network.spread, network.weights | {name: network.weights[name] + change})
+        changed = replace(network, weights=network.weights | {name: network.weights[name] + change})
         scores = changed.forward(features, sizes).scores
         return -np.mean(labels * np.log(scores) + (1 - labels) * np.log(1 - scores))
 

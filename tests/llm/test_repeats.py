@@ -50,7 +50,8 @@ def test_empty_table(spark):
 
 def test_matches_do_not_cross_documents(spark):
     text = prose(30, 1).replace("ü", "u")[:98]
-    assert [spans for _, spans, _ in removed(spark, [(1, "-" * 9 + text[:49]), (2, text[49:] + "-" * 9), (3, text)])] == [[]] * 3
+    rows = [(1, "-" * 9 + text[:49]), (2, text[49:] + "-" * 9), (3, text)]
+    assert [spans for _, spans, _ in removed(spark, rows)] == [[]] * 3
 
 
 @pytest.mark.parametrize("length, slice_places", [(50, 8192), (50, 3), (9, 5), (23, 8192)])

@@ -43,7 +43,7 @@ def test_empty_table(spark):
 
 def test_a_third_of_all_rows_in_one_group_is_split_alike_in_any_partitioning(spark):
     rows = [(number, prose(10, number if number % 3 else 0)) for number in range(900)]
-    one, other = (sorted(by_equal_texts(spark, each, 8, parts).collect()) for each, parts in ((rows, 1), (rows[::-1], 5)))
+    one, other = (sorted(by_equal_texts(spark, each, 8, n).collect()) for each, n in ((rows, 1), (rows[::-1], 5)))
     assert one == other
     assert_gapless_and_even(one, 8)
 
