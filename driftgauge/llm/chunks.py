@@ -16,7 +16,7 @@ from driftgauge.llm.arrays import offsets_of, run_starts
 from driftgauge.llm.texts import block_bounds, byte_lengths
 from driftgauge.sources.scratch import materialize
 
-CHUNK_BYTES = 6 * 2**20
+CHUNK_BYTES = 3 * 2**20
 """The text in a chunk, which exceeds this by at most one document. It sets the memory that a task needs."""
 
 
@@ -24,21 +24,23 @@ def store_chunks(docs: DataFrame, chunk_bytes: int) -> DataFrame:
     """``chunk, documents``: the rows, which have a binary ``text``, compressed in numbered chunks."""
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+        options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=3), use_threads=False)
         for documents in in_chunks(batches, chunk_bytes):
             sink = pa.BufferOutputStream()
             with pa.ipc.new_stream(sink, documents.schema, options=options) as writer:
                 writer.write_batch(documents)
             yield pa.record_batch({"documents": [sink.getvalue().to_pybytes()]})
 
+    compressed = docs.mapInArrow(compress, "documents binary")
     # The numbers are arbitrary, but fixed once they are stored.
-    return materialize(docs.mapInArrow(compress, "documents binary").withColumn("chunk", F.monotonically_increasing_id()))
+    return materialize(compressed.withColumn("chunk", F.monotonically_increasing_id()))
 
 
 def in_chunks(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start, end in block_bounds(byte_lengths(batch["text"]), chunk_bytes):
             yield batch[start:end]
+            pa.default_memory_pool().release_unused()
 
 
 def open_chunks(rows: pa.RecordBatch | pa.Table) -> Iterator[tuple[int, pa.RecordBatch]]:
@@ -46,6 +48,8 @@ def open_chunks(rows: pa.RecordBatch | pa.Table) -> Iterator[tuple[int, pa.Recor
     options = pa.ipc.IpcReadOptions(use_threads=False)
     for chunk, documents in zip(rows["chunk"], rows["documents"]):
         yield chunk.as_py(), pa.ipc.open_stream(documents.as_buffer(), options=options).read_next_batch()
+        # Workers are reused, and Arrow would otherwise keep the memory of their largest task for good.
+        pa.default_memory_pool().release_unused()
 
 
 def bucket_count(spark: SparkSession, chunks: int) -> int:

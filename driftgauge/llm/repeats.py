@@ -33,7 +33,7 @@ class RepeatSearch:
     """The least length of a repeat in bytes. The other two bound a task's memory, and do not change what is removed."""
 
     min_length: int = 50
-    slice_places: int = 8192
+    slice_places: int = 2048
     chunk_bytes: int = CHUNK_BYTES
 
 
@@ -74,7 +74,8 @@ def cut_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataF
 
 def _with_removed(docs: DataFrame, search: RepeatSearch, name: str) -> DataFrame:
     spans = merge_spans(_search(docs, search, _later_occurrences, pa.struct(_SPAN)))
-    return with_findings(docs, spans.withColumnRenamed("spans", name), name).withColumn(name, F.coalesce(name, F.array()))
+    marked = with_findings(docs, spans.withColumnRenamed("spans", name), name)
+    return marked.withColumn(name, F.coalesce(name, F.array()))
 
 
 def _rest(removed: str, cut: Callable[[bytes | None, list[dict]], bytes | str | None], result: pa.DataType) -> Column:
