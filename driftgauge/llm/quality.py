@@ -62,13 +62,13 @@ def fit_quality_model(
     targets = labels.groupBy("doc_id").agg(F.avg("quality").alias("target")).dropna()
     sized = docs.select("doc_id", text_hash(), F.coalesce(F.octet_length("text"), F.lit(0)).alias("size")).distinct()
     draw = [F.xxhash64("doc_id", "text_hash"), "doc_id"]
-    sample = sized.join(targets, "doc_id").orderBy(*draw).limit(max_documents)
+    sample = sized.where(F.col("size") <= max_bytes).join(targets, "doc_id").orderBy(*draw).limit(max_documents)
     sample = sample.withColumn("bytes", F.sum("size").over(Window.orderBy(*draw))).where(F.col("bytes") <= max_bytes)
 
     chosen = with_findings(docs.select("doc_id", "text"), sample, "target").where(F.col("target").isNotNull())
     features = per_text(_flat_features, pa.list_(pa.float32())).alias("features")
-    bags = chosen.select("doc_id", text_hash(), "target", features).toArrow()
-    bags = bags.sort_by([("doc_id", "ascending"), ("text_hash", "ascending")])
+    bags = chosen.select("doc_id", text_hash(), "target", features).dropDuplicates(["doc_id", "text_hash"])
+    bags = bags.toArrow().sort_by([("doc_id", "ascending"), ("text_hash", "ascending")])
     flat = bags["features"].combine_chunks()
     sizes = flat.value_lengths().to_numpy() // _FEATURES
     return AttentionNetwork.fit(flat.flatten().to_numpy().reshape(-1, _FEATURES), sizes, bags["target"].to_numpy())

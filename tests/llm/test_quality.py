@@ -51,6 +51,12 @@ def test_without_a_sample_every_text_is_an_even_chance(spark, rows, bounds):
     assert [row.quality_score for row in score_quality(docs, model).collect()] == [0.5] * len(rows)
 
 
+def test_repeated_rows_do_not_enlarge_the_sample(spark):
+    rows, labels = [(1, prose(20, 1)), (2, "made-up junk !!!")], labels_of(spark, [(1, 1), (2, 0)])
+    once, often = (fit_quality_model(documents(spark, rows + rows[:1] * copies), labels) for copies in (0, 50))
+    assert np.array_equal(once.weights["output"], often.weights["output"])
+
+
 def test_gradients_match_finite_differences():
     random = np.random.default_rng(1)
     features, sizes, labels = random.normal(size=(9, 4)), np.array([1, 5, 3]), np.array([1.0, 0.0, 0.5])
