@@ -83,6 +83,11 @@ def identity_sql(field: T.StructField) -> str:
     return text_sql(field)
 
 
+def is_shown_exactly(field: T.StructField) -> bool:
+    """Whether two values have the same display text exactly when they are equal."""
+    return identity_sql(field) == text_sql(field)
+
+
 def finite_sql(name: str) -> str:
     """SQL for a number as a double, with NaN and the infinities turned into null."""
     value = f"double({quoted(name)})"

@@ -6,7 +6,7 @@ from collections.abc import Hashable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from driftgauge.functions.values import identity_sql, is_nested, quoted, sql_array
+from driftgauge.functions.values import constant_array, identity_sql, is_nested, is_shown_exactly, quoted, sql_array
 from driftgauge.operators.codebook import Codebook
 from driftgauge.operators.unpivot import cells, name_slots
 from driftgauge.sources.metadata import collect_metadata
@@ -18,7 +18,7 @@ PROBE_ROWS = 1_000
 """How many rows are looked at to recognise id-like columns early. It affects the cost, never the result."""
 
 MAX_LISTED_VALUES = 200
-"""A census lists the values of a column with fewer than this, which gives a codebook. Others it only counts."""
+"""A census lists the values of a column with up to so many, which gives a codebook. Others it only counts."""
 
 
 def distinct_counts(rows: DataFrame, columns: Sequence[str], by: str) -> DataFrame:
@@ -46,10 +46,19 @@ class Census:
 
     A column that shows ``ceiling`` values in the first rows of every ``probed`` group is proven to have
     too many. So ids, raw numbers and free text, which are most of a table's bytes, are never
-    scanned. All other columns are counted over all rows, in one pass.
+    scanned. All other columns are counted over all rows, in one pass, unless their values are
+    already ``known``: as some variables, and a frame of their distinct ``by, variable, value`` texts.
     """
 
-    def __init__(self, rows: DataFrame, columns: Sequence[str], by: str, ceiling: int, probed: Sequence[Hashable]):
+    def __init__(
+        self,
+        rows: DataFrame,
+        columns: Sequence[str],
+        by: str,
+        ceiling: int,
+        probed: Sequence[Hashable],
+        known: tuple[Sequence[str], DataFrame] | None = None,
+    ):
         too_many = list(columns)
         for group in probed:
             too_many = _reaching(rows.where(F.col(by) == group), too_many, ceiling)
@@ -58,8 +67,8 @@ class Census:
         others = [name for name in columns if name not in too_many]
         # Nested values are counted in another form than they are shown in, so their lists make no codebook.
         self._listed = {name: set() for name in others if not is_nested(rows.schema[name])}
-        most, unlisted = min(ceiling, MAX_LISTED_VALUES), set()
-        for (group, name), values in _lowest_values(rows, others, by, most).items():
+        most, unlisted = min(ceiling, MAX_LISTED_VALUES + 1), set()
+        for (group, name), values in _lowest_values(rows, others, by, most, known).items():
             self._counts[group, name] = len(values)
             if len(values) == most < ceiling:
                 unlisted.add(name)
@@ -98,13 +107,23 @@ def _reaching(rows: DataFrame, columns: Sequence[str], ceiling: int) -> list[str
     return [name for name, seen in zip(columns, zip(*probe)) if len(set(seen) - {None}) >= ceiling]
 
 
-def _lowest_values(rows: DataFrame, columns: Sequence[str], by: str, ceiling: int) -> dict[tuple, set[str]]:
+def _lowest_values(
+    rows: DataFrame, columns: Sequence[str], by: str, ceiling: int, known: tuple[Sequence[str], DataFrame] | None
+) -> dict[tuple, set[str]]:
     """All distinct values per group and column, or ``ceiling`` of them where there are more.
 
     Each task forwards only its own lowest ones, so a column with very many does not gather in one task.
     """
+    variables, texts = known or ((), None)
+    reused = [name for name in columns if name in variables and is_shown_exactly(rows.schema[name])]
+    scanned = [name for name in columns if name not in reused]
+    values, columns = _values(rows, scanned, by), scanned + reused
+    if reused:
+        slot = F.array_position(constant_array(columns, "string"), F.col("variable")) - 1
+        values = values.union(texts.where(F.col("variable").isin(reused)).select(by, slot, "value").dropna())
+
     place = F.row_number().over(Window.partitionBy(by, "slot").orderBy("value"))
-    lowest = _values(rows, columns, by).distinct().withColumn("place", place).where(F.col("place") <= ceiling)
+    lowest = values.distinct().withColumn("place", place).where(F.col("place") <= ceiling)
     found = defaultdict(set)
     for group, slot, value in collect_metadata(lowest.drop("place")):
         found[group, columns[slot]].add(value)

@@ -4,6 +4,8 @@ import logging
 from collections.abc import Collection
 from dataclasses import replace
 
+from pyspark.sql import DataFrame
+
 from driftgauge.errors import MissingIdColumnError, NoCategoricalColumnsError, NoMonitoredColumnsError
 from driftgauge.operators.cardinality import Census
 from driftgauge.settings import Settings
@@ -49,6 +51,12 @@ class Scope:
         """The distinct values of the ``candidates``. Scans the data on first use."""
         return self._census or self.shared_census(self.table, [self])
 
+    def take_census_with(self, counts: DataFrame) -> None:
+        """Take the census now, without reading the monitored columns again, given their ``version_counts``."""
+        rows, known = self.table.rows(self.pair.snapshots), (self.pair.variables, counts)
+        ceiling, probed = self.settings.max_cardinality, [self.pair.latest.version]
+        self._census = Census(rows, self.candidates, VERSION, ceiling, probed, known)
+
     @property
     def skipped(self) -> tuple[str, ...]:
         """Columns that are monitored in the current table but missing from one of the snapshots."""

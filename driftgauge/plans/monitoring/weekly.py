@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 
 from driftgauge.functions.shares import FLAGGED, sum_if
 from driftgauge.operators.crosstab import crosstab_layout, transition_counts, with_percentages
-from driftgauge.operators.drift import drift_layout, pair_shares
+from driftgauge.operators.drift import compared_shares, drift_layout, pair_shares
 from driftgauge.operators.sides import label
 from driftgauge.plans.monitoring.scope import Scope
-from driftgauge.plans.views import shares_of
+from driftgauge.plans.views import counts_of, shares_of
 from driftgauge.settings import DEFAULTS, Settings
 from driftgauge.sources.feature_table import FeatureTable, open_feature_table
 from driftgauge.sources.inputs import Source
 from driftgauge.sources.outputs import CROSSTAB_STAMP, DRIFT_STAMP, Outputs, ResultStore
+from driftgauge.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -57,11 +58,13 @@ class WeeklyRun:
         self.scope = Scope(table, settings)
         self.stamp = datetime.now(UTC)
 
-    def drift(self) -> DataFrame:
-        """The rows of the drift summary."""
+    def drift(self, counts: DataFrame | None = None) -> DataFrame:
+        """The rows of the drift summary, from the snapshots' ``version_counts`` if those are at hand."""
         self.scope.report_skipped("The drift monitor")
         pair = self.scope.for_drift()
-        if self.table.inputs.value_counts:
+        if counts is not None:
+            shares = compared_shares(counts, [pair])
+        elif self.table.inputs.value_counts:
             shares = shares_of(self.table, [pair])
         else:
             shares = label(pair_shares(self.table.sides(pair), pair.variables), pair)
@@ -85,8 +88,11 @@ class WeeklyRun:
 
     def publish_all(self) -> RunReport:
         """Check that both monitors can run, and only then write their tables."""
-        drift, crosstab = self.scope.for_drift(), self.scope.for_crosstab()
-        self.publish_summary()
+        drift = self.scope.for_drift()
+        counts = materialize(counts_of(self.table, drift.snapshots, drift.variables))
+        self.scope.take_census_with(counts)
+        crosstab = self.scope.for_crosstab()
+        self.store.save_summary(self.drift(counts), self.stamp)
         self.publish_history()
         self.publish_crosstab()
         report = RunReport(
