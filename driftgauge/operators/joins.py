@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from driftgauge.functions.values import column
-from driftgauge.sources.scratch import materialize
+from driftgauge.sources.scratch import materialize, materialize_and_release
 
 BROADCAST_BYTES = 64 * 2**20
 """The largest measured frame that is sent to every executor."""
@@ -63,9 +63,11 @@ def lookup_join(rows: DataFrame, lookup: Measured, keys: Sequence[str], how: str
     keys = list(keys)
     if lookup.is_small:
         return rows.join(F.broadcast(lookup.frame), keys, how)
-    per_key = materialize(rows.groupBy(keys).agg(F.count("*").alias("key_rows")))
-    total = per_key.agg(F.sum("key_rows")).scalar()
-    hot_keys = F.broadcast(per_key.where(F.col("key_rows") * MAX_HOT_KEYS > total).select(keys))
+    per_key = rows.groupBy(keys).agg(F.count("*").alias("key_rows"))
+    hot_keys = materialize_and_release(per_key.where(F.col("key_rows") * MAX_HOT_KEYS > rows.count()).select(keys))
+    if hot_keys.isEmpty():
+        return rows.join(lookup.frame.hint("merge"), keys, how)
+    hot_keys = F.broadcast(hot_keys)
     hot_entries = F.broadcast(lookup.frame.join(hot_keys, keys, "left_semi"))
     hot = join_null_safe(rows, hot_keys, keys, "left_semi").join(hot_entries, keys, how)
     rest = join_null_safe(rows, hot_keys, keys, "left_anti").join(lookup.frame.hint("merge"), keys, how)
