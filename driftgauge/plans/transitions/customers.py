@@ -1,5 +1,7 @@
 """Drill-down to the individual customers behind the changes."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
@@ -19,7 +21,7 @@ from driftgauge.settings import DEFAULTS, Settings
 from driftgauge.sources.feature_table import open_feature_table
 from driftgauge.sources.inputs import Source
 from driftgauge.sources.scratch import materialize, scratch_folder
-from driftgauge.sources.tables import open_table
+from driftgauge.sources.tables import Table, open_table
 
 # Stored periods are partitioned by the week in which they ended, but for those that the next run may still change.
 _BY_END = StructField("ended", StringType())
@@ -91,22 +93,19 @@ def value_spells(
     """
     table = open_feature_table(spark, source)
     stored = open_table(spark, spells_table or scratch_folder(spark, "value_spells"), _BY_END)
-    extends, is_recent = stored.exists(), F.col(_BY_END.name) == _RECENT
-    covered = stored.read().where(is_recent).select("as_of").first() if extends else None
-    if extends and not covered:
-        covered = stored.read().agg(F.max("valid_to").alias("as_of")).first()
-    weeks = [week for week in table.weeks if not covered or week.day >= covered.as_of]
-    if covered and covered.as_of not in [week.day for week in weeks]:
-        raise MissingSnapshotError(f"The value history goes on from {covered.as_of}, a week that the log lacks.")
+    covered, is_recent = _last_covered_week(stored), F.col(_BY_END.name) == _RECENT
+    weeks = [week for week in table.weeks if not covered or week.day >= covered]
+    if covered and covered not in [week.day for week in weeks]:
+        raise MissingSnapshotError(f"The value history goes on from {covered}, a week that the log lacks.")
 
     spells = find_spells(table.rows(weeks), weeks, settings.id_column, table.monitored(settings.rules, weeks))
-    if extends:
+    if covered:
         recent = stored.read().where(is_recent).withColumnRenamed(settings.id_column, "id").select(spells.columns)
-        spells = extend_spells(lasting_before(recent, covered.as_of), spells, covered.as_of)
+        spells = extend_spells(lasting_before(recent, covered), spells, covered)
     as_of = F.lit(weeks[-1].day if weeks else None).cast("date")
     ended = F.when(F.col("valid_to") < as_of, F.col("valid_to").cast("string")).otherwise(_RECENT)
     spells = spells.withColumnRenamed("id", settings.id_column).withColumns({"as_of": as_of, _BY_END.name: ended})
-    if extends:
+    if covered:
         # The recent periods are replaced last, so a run that stops before that can simply be repeated.
         spells = materialize(spells)
         stored.replace_partitions(spells.where(~is_recent))
@@ -117,6 +116,15 @@ def value_spells(
     return stored.read().drop("as_of", _BY_END.name)
 
 
+def _last_covered_week(spells: Table) -> date | None:
+    if not spells.exists():
+        return None
+    recent = spells.read().where(F.col(_BY_END.name) == _RECENT).select("as_of").first()
+    # Without recent periods, the weeks since the last period ended were empty.
+    (week,) = recent or spells.read().agg(F.max("as_of")).first()
+    return week
+
+
 def unlikely_customer_moves(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Score how unlikely each customer's newest transitions are, given earlier weeks, to find mixed-up records.
 
