@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from driftgauge.llm.arrays import offsets_of, run_starts
-from driftgauge.llm.chunks import bucket_count, open_chunks, pack_buckets, pack_runs, store_chunks, unpack
+from driftgauge.llm.chunks import bucket_count, deal, flat, from_chunk, in_place_of, open_chunks, store_chunks
 from driftgauge.llm.frames import text_bytes, text_hash
 from driftgauge.llm.hashing import GOLDEN, bucket_of, mix, octets, span_hashes, window_minima
 from driftgauge.llm.texts import byte_lengths
@@ -45,8 +45,6 @@ PASSAGE_SEGMENTS = 256
 
 _UNIQUE, _PASSES_THROUGH = 0, -1  # Any other verdict is the number of slices of an anchor that opens passages.
 _MIXED = 0
-_VERDICT = np.dtype("<i4")
-_TALLY = np.dtype([("tag", "<u4"), ("lead", "<u8"), ("count", "<u4")])
 _WINDOWS_AT_ONCE = 2**15
 
 
@@ -63,25 +61,26 @@ def shared_passages(docs: DataFrame, min_length: int, slice_places: int, chunk_b
             for chunk, documents in open_chunks(batch):
                 segments = _Segments.of(documents["text"], min_length)
                 anchors, leads, counts, _ = _tally(segments.anchors(), segments.leads(), np.ones_like(segments.starts))
-                records = np.rec.fromarrays([anchors, leads, counts], dtype=_TALLY)
-                yield pack_buckets(records, bucket_of(anchors, buckets), chunk=chunk)
+                tags, leads, counts = anchors.astype(np.int32), leads.view(np.int64), counts.astype(np.int32)
+                rows = deal(buckets, tags=(anchors, tags), leads=(anchors, leads), counts=(anchors, counts))
+                yield from_chunk(rows, chunk)
 
     def judge(rows: pa.Table) -> pa.Table:
-        # Anchors whose short tags collide are judged together. That can only open more passages.
-        records, lengths = unpack(rows["records"], _TALLY)
-        _, leads, counts, numbers = _tally(records["tag"], records["lead"], records["count"])
+        # Within its bucket an anchor goes by a short tag. A collision of tags can only open more passages.
+        _, leads, counts, numbers = _tally(flat(rows["tags"]), flat(rows["leads"]), flat(rows["counts"]))
         verdicts = np.select([counts == 1, leads != _MIXED], [_UNIQUE, _PASSES_THROUGH], -(-counts // slice_places))
-        return rows.set_column(1, "records", pack_runs(verdicts.astype(_VERDICT)[numbers], lengths))
+        answers = in_place_of(rows["tags"], verdicts.astype(np.int32)[numbers])
+        return rows.select(["chunk", "bucket"]).append_column("verdicts", answers)
 
     def cut(chunk_row: pa.Table, answers: pa.Table) -> pa.Table:
         ((chunk, documents),) = open_chunks(chunk_row)
         segments = _Segments.of(documents["text"], min_length)
-        verdicts, _ = unpack(answers.sort_by("bucket")["records"], _VERDICT)
+        verdicts = flat(answers.sort_by("bucket")["verdicts"])
         return pa.Table.from_struct_array(pa.array(_passages(chunk, documents, segments, verdicts), PASSAGE))
 
-    exchanged = "bucket bigint, records binary, chunk bigint"
-    tallies = stored.mapInArrow(tally, exchanged)
-    judged = materialize_and_release(tallies.groupBy("bucket").applyInArrow(judge, exchanged))
+    tallies = stored.mapInArrow(tally, "bucket long, tags array<int>, leads array<long>, counts array<int>, chunk long")
+    judged = tallies.groupBy("bucket").applyInArrow(judge, "chunk long, bucket long, verdicts array<int>")
+    judged = materialize_and_release(judged)
     return stored.groupBy("chunk").cogroup(judged.groupBy("chunk")).applyInArrow(cut, from_arrow_type(PASSAGE))
 
 

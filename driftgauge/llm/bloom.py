@@ -80,4 +80,4 @@ class LogFrequencyFilter:
 
 
 def _entries(tags: np.ndarray, steps: np.ndarray | int) -> np.ndarray:
-    return mix(tags.astype(np.int64) | steps << 32)
+    return mix(tags.astype(np.int64) << 32 | steps)

@@ -1,7 +1,7 @@
 """Exchanges of very many tiny records, such as one for every word, between the corpus and hash buckets.
 
-The corpus is stored in *chunks* of consecutive documents. A chunk sends each bucket one packed row
-with its distinct keys, and gets back one packed row of answers in the same order. So a key is sent
+The corpus is stored in *chunks* of consecutive documents. A chunk sends each bucket one row with an
+array of its distinct keys, and gets back an array of answers in the same order. So a key is sent
 at most once per chunk however common it is, and no record needs to say where it came from.
 """
 
@@ -9,10 +9,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftgauge.llm.arrays import offsets_of, run_starts
+from driftgauge.llm.arrays import offsets_of, run_starts, sorted_set
+from driftgauge.llm.hashing import bucket_of
 from driftgauge.llm.texts import block_bounds, byte_lengths
 from driftgauge.sources.scratch import materialize
 
@@ -57,24 +59,26 @@ def bucket_count(spark: SparkSession, chunks: int) -> int:
     return max(chunks, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def pack(records: np.ndarray) -> bytes:
-    """All the records' first bytes, then all their second bytes and so on, which compresses small numbers well."""
-    return np.ascontiguousarray(records).view(np.uint8).reshape(len(records), records.itemsize).T.tobytes()
+def deal(buckets: int, **columns: tuple[np.ndarray, np.ndarray]) -> pa.RecordBatch:
+    """A row of lists for each ``bucket`` that gets anything. A column is given as sorted hashes and their values."""
+    homes = {name: bucket_of(hashes, buckets) for name, (hashes, _) in columns.items()}
+    used = sorted_set(np.concatenate([home[run_starts(home)] for home in homes.values()]))
+    lists = {
+        name: pa.ListArray.from_arrays(np.searchsorted(homes[name], np.append(used, buckets)), values)
+        for name, (_, values) in columns.items()
+    }
+    return pa.record_batch({"bucket": used, **lists})
 
 
-def pack_runs(records: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    """Consecutive runs of the records, each packed into one value."""
-    return pa.array(map(pack, np.split(records, offsets_of(lengths)[1:])[:-1]), pa.binary())
+def from_chunk(rows: pa.RecordBatch, chunk: int) -> pa.RecordBatch:
+    return rows.append_column("chunk", pa.repeat(chunk, len(rows)))
 
 
-def pack_buckets(records: np.ndarray, buckets: np.ndarray, **constants: int | bool) -> pa.RecordBatch:
-    """``bucket, records`` and some constant columns: a row for each bucket, given records in the order of buckets."""
-    starts = run_starts(buckets)
-    columns = {"bucket": buckets[starts], "records": pack_runs(records, np.diff(starts, append=len(buckets)))}
-    return pa.record_batch(columns | {name: np.full(len(starts), value) for name, value in constants.items()})
+def flat(lists: pa.ChunkedArray) -> np.ndarray:
+    """The values of all the lists, end to end."""
+    return lists.combine_chunks().flatten().to_numpy()
 
 
-def unpack(packed: pa.ChunkedArray, record: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """The records of all these packed values end to end, and how many each value had."""
-    planes = [np.frombuffer(value, np.uint8).reshape(record.itemsize, -1) for value in [b"", *packed.to_pylist()]]
-    return np.ascontiguousarray(np.hstack(planes).T).ravel().view(record), byte_lengths(packed) // record.itemsize
+def in_place_of(lists: pa.ChunkedArray, answers: np.ndarray) -> pa.ListArray:
+    """One answer for each value of the lists, in lists of the same lengths."""
+    return pa.ListArray.from_arrays(offsets_of(pc.list_value_length(lists).to_numpy()), answers)

@@ -15,7 +15,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,13 +23,13 @@ from driftgauge.llm.bloom import LogFrequencyFilter, LogScale
 from driftgauge.llm.chunks import (
     CHUNK_BYTES,
     bucket_count,
+    deal,
+    flat,
+    from_chunk,
     in_chunks,
+    in_place_of,
     open_chunks,
-    pack,
-    pack_buckets,
-    pack_runs,
     store_chunks,
-    unpack,
 )
 from driftgauge.llm.frames import text_bytes
 from driftgauge.llm.hashing import GOLDEN, bucket_of, mix
@@ -46,9 +45,12 @@ CONTEXT_PRIOR = 20.0
 """A context seen c times takes ``CONTEXT_WEIGHT * c / (c + CONTEXT_PRIOR)`` of the weight from the shorter ones."""
 
 _END = GOLDEN
-_HASH, _TAG, _COUNT = np.dtype("<u8"), np.dtype("<u4"), np.dtype("<i8")
-_WORD_COUNT = np.dtype([("key", _HASH), ("count", _COUNT)])
-_TAG_COUNT = np.dtype([("key", _TAG), ("count", "<u4")])
+
+# A word goes by its whole hash, so that its count is exact. In the filter an n-gram goes by the lower half, its tag.
+_COUNTS = "bucket bigint, words array<bigint>, word_counts array<int>, tags array<int>, tag_counts array<int>"
+_SHARDS = "bucket bigint, filter binary, words array<bigint>, word_counts array<bigint>, tokens bigint"
+_QUESTIONS = "bucket bigint, words array<bigint>, tags array<int>, chunk bigint"
+_ANSWERS = "chunk bigint, bucket bigint, word_counts array<bigint>, levels array<smallint>"
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, unigram_score double, score double"
 
 
@@ -80,29 +82,29 @@ def fit_language_model(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for documents in in_chunks(batches, chunk_bytes):
-            for size, grams in enumerate(_Tokens(documents["text"], order).grams, 1):
-                keys, counts = np.unique(grams, return_counts=True)
-                records = np.rec.fromarrays([keys, counts], dtype=_WORD_COUNT if size == 1 else _TAG_COUNT)
-                yield pack_buckets(records, bucket_of(keys, buckets), of_words=size == 1)
+            grams = _Tokens(documents["text"], order).grams
+            words, word_counts = np.unique(grams[0], return_counts=True)
+            longer, longer_counts = np.unique(np.concatenate([words[:0], *grams[1:]]), return_counts=True)
+            yield deal(
+                buckets,
+                words=(words, words.view(np.int64)),
+                word_counts=(words, word_counts.astype(np.int32)),
+                tags=(longer, _tags(longer)),
+                tag_counts=(longer, longer_counts.astype(np.int32)),
+            )
 
     def build(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        word_rows, tag_rows = _by_kind(rows)
-        words, tags = unpack(word_rows["records"], _WORD_COUNT)[0], unpack(tag_rows["records"], _TAG_COUNT)[0]
-        words = np.rec.fromarrays(sum_by_key(words["key"], words["count"]), dtype=_WORD_COUNT)
-        tags, counts = sum_by_key(tags["key"], tags["count"])
-        tags, levels = np.append(tags, words["key"].astype(_TAG)), scale.levels(np.append(counts, words["count"]))
-        shard = {"filter": LogFrequencyFilter.build_shard(tags, levels, bits_per_entry), "words": pack(words)}
-        totals = {"tokens": words["count"].sum(), "distinct_tokens": len(words)}
-        return pa.Table.from_pylist([{"bucket": key[0], **shard, **totals}])
-
-    shards = materialize_and_release(
-        docs.select(text_bytes())
-        .mapInArrow(count, "bucket bigint, records binary, of_words boolean")
-        .groupBy("bucket")
-        .applyInArrow(build, "bucket bigint, filter binary, words binary, tokens bigint, distinct_tokens bigint")
-    )
-    totals = shards.agg(F.sum("tokens"), F.sum("distinct_tokens"), F.max(F.octet_length("filter"))).first()
-    return LanguageModel(shards.select("bucket", "filter", "words"), buckets, order, scale, *(n or 0 for n in totals))
+        words, word_counts = sum_by_key(flat(rows["words"]), flat(rows["word_counts"]))
+        tags, tag_counts = sum_by_key(flat(rows["tags"]), flat(rows["tag_counts"]))
+        levels = scale.levels(np.append(word_counts, tag_counts))
+        cells = LogFrequencyFilter.build_shard(np.append(_tags(words), tags), levels, bits_per_entry)
+        exact = {"words": [words], "word_counts": [word_counts], "tokens": [word_counts.sum()]}
+        return pa.table({"bucket": list(key), "filter": [cells], **exact})
+
+    counts = docs.select(text_bytes()).mapInArrow(count, _COUNTS)
+    shards = materialize_and_release(counts.groupBy("bucket").applyInArrow(build, _SHARDS))
+    totals = shards.agg(F.sum("tokens"), F.sum(F.size("words")), F.max(F.octet_length("filter"))).first()
+    return LanguageModel(shards, buckets, order, scale, *(total or 0 for total in totals))
 
 
 def score_documents(
@@ -126,29 +128,28 @@ def score_documents(
                 grams = _Tokens(documents["text"], order).grams
                 words = sorted_set(grams[0])
                 far = sorted_set(np.concatenate([each[bucket_of(each, buckets) >= nearby] for each in grams]))
-                yield pack_buckets(words, bucket_of(words, buckets), of_words=True, chunk=chunk)
-                yield pack_buckets(far.astype(_TAG), bucket_of(far, buckets), of_words=False, chunk=chunk)
+                yield from_chunk(deal(buckets, words=(words, words.view(np.int64)), tags=(far, _tags(far))), chunk)
 
     def answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
-        word_rows, tag_rows = _by_kind(questions)
-        words, word_lengths = unpack(word_rows["records"], _HASH)
-        tags, tag_lengths = unpack(tag_rows["records"], _TAG)
-        known, _ = unpack(shard["words"], _WORD_COUNT)
-        counts = look_up(known["key"], known["count"], words)
-        bloom = LogFrequencyFilter.of_shards(shard["filter"].to_pylist() or [None])
+        counts = look_up(flat(shard["words"]), flat(shard["word_counts"]), flat(questions["words"]))
+        bloom, tags = LogFrequencyFilter.of_shards(shard["filter"].to_pylist() or [None]), flat(questions["tags"])
         levels = bloom.levels(np.zeros(len(tags), dtype=int), tags, scale.top_level)
-        answers = pack_runs(np.append(counts, levels), np.append(word_lengths, tag_lengths))
-        return pa.concat_tables([word_rows, tag_rows]).set_column(1, "records", answers)
+        return (
+            questions.select(["chunk", "bucket"])
+            .append_column("word_counts", in_place_of(questions["words"], counts))
+            .append_column("levels", in_place_of(questions["tags"], levels))
+        )
 
     def score(stored: pa.Table, answers: pa.Table) -> pa.Table:
         ((_, documents),) = open_chunks(stored)
-        tokens = _Tokens(documents["text"], order)
-        exact, far_levels = (unpack(rows["records"], _COUNT)[0] for rows in _by_kind(answers.sort_by("bucket")))
-        exact = exact[np.unique(tokens.grams[0], return_inverse=True)[1]]
+        # Sorted by bucket, the answers are in the order of the hashes, and those of the far shards come last.
+        tokens, answers = _Tokens(documents["text"], order), answers.sort_by("bucket")
+        exact = flat(answers["word_counts"])[np.unique(tokens.grams[0], return_inverse=True)[1]]
         keys, key_of_gram = np.unique(np.concatenate(tokens.grams), return_inverse=True)
+        far_levels = flat(answers["levels"])
         keys = keys[: len(keys) - len(far_levels)]
         bloom = LogFrequencyFilter(**broadcast.value)
-        levels = bloom.levels(bucket_of(keys, buckets), keys.astype(_TAG), scale.top_level)
+        levels = bloom.levels(bucket_of(keys, buckets), _tags(keys), scale.top_level)
         counts = scale.counts(np.append(levels, far_levels))[key_of_gram]
         return pa.table(
             {
@@ -160,10 +161,9 @@ def score_documents(
             }
         )
 
-    exchanged = "bucket bigint, records binary, of_words boolean, chunk bigint"
     stored = store_chunks(docs.select(F.col("doc_id").cast("bigint"), text_bytes()), chunk_bytes)
-    questions = stored.mapInArrow(ask, exchanged).groupBy("bucket")
-    answers = materialize_and_release(questions.cogroup(model.shards.groupBy("bucket")).applyInArrow(answer, exchanged))
+    questions = stored.mapInArrow(ask, _QUESTIONS).groupBy("bucket")
+    answers = materialize_and_release(questions.cogroup(model.shards.groupBy("bucket")).applyInArrow(answer, _ANSWERS))
     return stored.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(score, _SCORES)
 
 
@@ -208,6 +208,5 @@ def _first_shards(model: LanguageModel, count: int) -> LogFrequencyFilter:
     return LogFrequencyFilter.of_shards([held.get(bucket) for bucket in range(count)])
 
 
-def _by_kind(rows: pa.Table) -> tuple[pa.Table, pa.Table]:
-    """The rows about exact words, and those about tags of the filter."""
-    return rows.filter(rows["of_words"]), rows.filter(pc.invert(rows["of_words"]))
+def _tags(hashes: np.ndarray) -> np.ndarray:
+    return hashes.astype(np.int32)
