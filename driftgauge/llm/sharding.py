@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 from driftgauge.operators.joins import lookup_join, measure
 from driftgauge.sources.scratch import LoopSteps, materialize
 
-_LOT_BITS = 14
-
 
 def equal_value_links(docs: DataFrame, value: Column) -> DataFrame:
     """Links from each document to the lowest id with the same non-null value, such as a digest of the text."""
@@ -46,7 +44,7 @@ def assign_shards(
     size = F.greatest(F.col("size").cast("bigint"), F.lit(1)).alias("size")
     rows = docs.drop("shard", "slot").select(F.struct("*").alias("document"), F.col("doc_id").alias("node"), size)
     rows = _with_draws(rows)
-    total = rows.agg(F.sum("size")).first()[0] or 0
+    count, total = _count_and_size(rows)
 
     ends = links.toDF("node", "neighbour").where(F.col("node") != F.col("neighbour"))
     both_ways = F.expr("array((node, neighbour), (neighbour AS node, node AS neighbour))")
@@ -54,9 +52,10 @@ def assign_shards(
     labels, loads = _propagate(rows, edges, shards, math.ceil(total / shards * (1 + slack)), max_rounds)
 
     placed = lookup_join(rows, measure(labels.select("node", "shard"), max_rows=labels.count()), ["node"], "left")
-    filling = _poured(placed.where(F.col("shard").isNull()), _rooms_up_to_one_level(loads, total))
+    filling = _poured(placed.where(F.col("shard").isNull()), _rooms_up_to_one_level(loads, total), count)
     placed = materialize(placed.where(F.col("shard").isNotNull()).unionByName(filling))
-    return _with_total_before(placed, F.lit(1), ["shard"]).select("document.*", "shard", F.col("before").alias("slot"))
+    numbered = _with_total_before(placed, count, F.lit(1), ["shard"])
+    return numbered.select("document.*", "shard", F.col("before").alias("slot"))
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:
@@ -81,17 +80,17 @@ def _propagate(
     degrees = edges.groupBy("node").agg(F.count("*").alias("degree"))
     nodes = rows.groupBy("node").agg(F.sum("size").alias("size")).join(degrees, "node")
     nodes = materialize(nodes.withColumn("draw", F.xxhash64("node")))
-    count, size = nodes.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first()
+    count, size = _count_and_size(nodes)
 
     steps = LoopSteps(rows.sparkSession)
-    labels = steps.keep(_poured(nodes, [size / shards] * shards))
+    labels = steps.keep(_poured(nodes, [size / shards] * shards, count))
     loads = _loads(labels, shards)
     for _ in range(max_rounds):
         room = F.array(*(F.lit(capacity - load).cast("bigint") for load in loads))[F.col("target")]
         requests = materialize(_requests(labels, edges, room, count))
         if not requests.count():
             break
-        queued = _with_total_before(_without_swaps(requests, edges, count), F.col("size"), ["target"], ["cost"])
+        queued = _with_total_before(_without_swaps(requests, edges, count), count, F.col("size"), ["target"], ["cost"])
         admitted = queued.where(F.col("before") + F.col("size") <= room).select("node", "target")
         moved = labels.join(admitted, "node", "left").withColumn("shard", F.coalesce("target", "shard"))
         labels = steps.keep(moved.drop("target"))
@@ -125,6 +124,10 @@ def _without_swaps(requests: DataFrame, edges: DataFrame, count: int) -> DataFra
     return materialize(requests.join(waiting, "node", "left_anti"))
 
 
+def _count_and_size(rows: DataFrame) -> tuple[int, int]:
+    return rows.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first()
+
+
 def _loads(labels: DataFrame, shards: int) -> list[int]:
     loads = dict(labels.groupBy("shard").agg(F.sum("size")).collect())
     return [loads.get(shard, 0) for shard in range(shards)]
@@ -137,22 +140,24 @@ def _rooms_up_to_one_level(loads: Sequence[int], total: int) -> list[float]:
     return [max(level - load, 0.0) for load in loads]
 
 
-def _poured(rows: DataFrame, rooms: Sequence[float]) -> DataFrame:
+def _poured(rows: DataFrame, rooms: Sequence[float], count: int) -> DataFrame:
     """The rows with a ``shard``: laid end to end, each goes to the room that its middle falls in."""
     middle = F.col("before") + F.col("size") / 2
     borders = F.lit(list(accumulate(rooms))[:-1]).cast("array<double>")
     shard = F.size(F.filter(borders, lambda border: border <= middle))
-    return _with_total_before(rows, F.col("size")).withColumn("shard", shard).drop("before")
+    return _with_total_before(rows, count, F.col("size")).withColumn("shard", shard).drop("before")
 
 
 def _with_total_before(
-    rows: DataFrame, amount: Column, groups: Sequence[str] = (), order: Sequence[str] = ()
+    rows: DataFrame, count: int, amount: Column, groups: Sequence[str] = (), order: Sequence[str] = ()
 ) -> DataFrame:
     """The rows with the total ``before`` each in its group, by ``order`` and then by ``draw``.
 
-    The leading bits of the draw cut a group into lots. One window adds up the lots, and another the rows of one lot.
+    The leading bits of the draw cut a group into lots. One window adds up the lots and another the
+    rows of one lot, so of at most ``count`` rows each sorts about the square root.
     """
-    rows, lot = rows.withColumn("lot", F.shiftright("draw", 64 - _LOT_BITS)), [*groups, *order, "lot"]
+    lot_bits = count.bit_length() // 2 or 1
+    rows, lot = rows.withColumn("lot", F.shiftright("draw", 64 - lot_bits)), [*groups, *order, "lot"]
     earlier_lots = Window.partitionBy(*groups).orderBy(*order, "lot").rowsBetween(Window.unboundedPreceding, -1)
     earlier_rows = Window.partitionBy(lot).orderBy("draw").rowsBetween(Window.unboundedPreceding, -1)
     lots = rows.groupBy(lot).agg(F.sum(amount).alias("before"))
