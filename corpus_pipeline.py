@@ -1,8 +1,8 @@
 """From raw documents to training tokens: filter by quality, deduplicate, decontaminate and encode.
 
 Each stage is a function of a session, the documents that the stage before it kept, and the folder
-of input tables. All but the last return the columns that they were given, and an empty table gives
-an empty table. The operators in ``driftgauge.llm`` say how they treat nulls, ties and repeated rows.
+of input tables. Texts of any length are read whole, other columns pass through whatever their names
+and values, and an empty table gives an empty table.
 
     spark-submit corpus_pipeline.py /data/corpus /data/prepared
 """
@@ -23,17 +23,28 @@ from driftgauge.sources.scratch import scratch_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier, fitted on the folder's ``labels``, rejects."""
+    """Drop the documents that the quality classifier, fitted on the folder's ``labels``, rejects.
+
+    A null or empty text is scored like any other, and a score of exactly 0.5 passes, as do all
+    documents if none is labelled. Each row is judged by its own text, whatever its id.
+    """
     return drop_low_quality(docs, quality_model(spark, docs, sf_dir))
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the earliest of each group of documents whose five-word shingles are at least 80% alike."""
+    """Keep the earliest of each group of documents whose five-word shingles are at least 80% alike.
+
+    Documents without words or without an id stay. Of rows that repeat an id and its text, one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out what repeats 50 bytes or more of an earlier document, and bring any ``n_chars`` up to date."""
+    """Cut out what repeats 50 bytes or more of an earlier document, and bring any ``n_chars`` up to date.
+
+    A document that loses everything goes. Null and empty texts, and rows without an id, stay as they
+    are. Rows with equal ids take nothing from one another.
+    """
     shortened = cut_repeats(docs)
     if "n_chars" not in docs.columns:
         return shortened
@@ -41,12 +52,18 @@ def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share ten consecutive words, or a whole shorter item, with the ``benchmark``."""
+    """Drop the documents that share ten consecutive words, or a whole shorter item, with the ``benchmark``.
+
+    Null and empty texts stay. Each row is judged by its own text, whatever its id.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``token_ids``, ``n_tokens``, and ``round_trips``: whether the ids decode to the text."""
+    """Add ``token_ids``, ``n_tokens``, and ``round_trips``: whether the ids decode to the text.
+
+    They replace columns of those names. Every row stays, and a null or empty text has no tokens.
+    """
     return bpe.encode_and_verify(docs, default_ranks()).withColumn("n_tokens", F.size("token_ids").cast("bigint"))
 
 
