@@ -43,7 +43,8 @@ PASSAGE = pa.struct(
 PASSAGE_SEGMENTS = 256
 """A passage is cut after so many segments, about 4 KB, at the same point in all its copies."""
 
-_UNIQUE, _PASSES_THROUGH = 0, -1  # Any other verdict is the number of slices of an anchor that opens passages.
+# Any other verdict is the number of slices that an anchor needs, negative if repeats only pass through it.
+_UNIQUE = 0
 _MIXED = 0
 _WINDOWS_AT_ONCE = 2**15
 
@@ -68,7 +69,8 @@ def shared_passages(docs: DataFrame, min_length: int, slice_places: int, chunk_b
     def judge(rows: pa.Table) -> pa.Table:
         # Within its bucket an anchor goes by a short tag. A collision of tags can only open more passages.
         _, leads, counts, numbers = _tally(flat(rows["tags"]), flat(rows["leads"]), flat(rows["counts"]))
-        verdicts = np.select([counts == 1, leads != _MIXED], [_UNIQUE, _PASSES_THROUGH], -(-counts // slice_places))
+        slices = -(-counts // slice_places)
+        verdicts = np.select([counts == 1, leads != _MIXED], [_UNIQUE, -slices], slices)
         answers = in_place_of(rows["tags"], verdicts.astype(np.int32)[numbers])
         return rows.select(["chunk", "bucket"]).append_column("verdicts", answers)
 
@@ -152,9 +154,11 @@ def _passages(chunk: int, documents: pa.RecordBatch, segments: _Segments, verdic
     """A chunk's distinct passages, given the verdicts on its distinct anchors in order."""
     anchors = segments.anchors()
     verdicts, numbers = verdicts[np.unique(anchors, return_inverse=True)[1]], np.arange(len(anchors))
-    heads = np.maximum.accumulate(np.where(verdicts == _PASSES_THROUGH, 0, numbers))
+    # Where far fewer documents go on together, as after a common line, they open a passage that needs fewer slices.
+    continues = (verdicts < 0) & (-2 * verdicts > np.abs(np.roll(verdicts, 1)))
+    heads = np.maximum.accumulate(np.where(continues, 0, numbers))
     firsts = np.flatnonzero((numbers - heads) % PASSAGE_SEGMENTS == 0)
-    lasts, slices = np.append(firsts[1:], len(anchors)) - 1, verdicts[heads[firsts]]
+    lasts, slices = np.append(firsts[1:], len(anchors)) - 1, np.abs(verdicts[heads[firsts]])
     firsts, lasts, slices = firsts[slices > 0], lasts[slices > 0], slices[slices > 0]
 
     owners, starts = segments.owners[firsts], segments.starts[firsts]

@@ -75,6 +75,12 @@ def test_a_line_in_every_document_is_spread_over_slices(spark):
     assert sum(places.values()) >= 1500 and max(places.values()) < 300
 
 
+def test_the_text_of_two_copies_after_a_common_line_is_not_sliced(spark):
+    docs = documents(spark, [(number, f"{prose(14, -1)} {prose(80, number % 100 + 2)}") for number in range(200)])
+    passages = shared_passages(docs, 50, slice_places=20, chunk_bytes=2000).collect()
+    assert max(len(row.text) for row in passages if row.slice) < len(prose(14, -1).encode()) + 50
+
+
 def test_a_group_has_the_whole_repeat_and_all_its_occurrences(spark):
     passage = prose(80, 1).replace("ü", "u")
     rows = [(number, "#" * number + f"{number}{passage}{number}") for number in range(6)]
