@@ -1,9 +1,9 @@
 """Sharding by balanced label propagation: linked documents together, and shards of even size.
 
 Linked documents start out spread evenly. In each round they ask for the shard that holds most of
-their neighbours, and each shard admits the best requests up to its capacity. Documents without
-links then fill the shards to one level. It is all joins, aggregates and windows: only one number
-per shard is collected, and no task sorts a whole shard.
+their neighbours, and each shard admits the best requests up to its capacity. Small documents
+without links then fill the shards to one level. It is all joins, aggregates and windows: only one
+number per shard is collected, and no task sorts a whole shard.
 """
 
 import math
@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from driftgauge.operators.joins import lookup_join, measure
 from driftgauge.sources.scratch import LoopSteps, materialize
 
+_BULKY_PARTS = 50
+"""A document is bulky if fewer than so many of its size would fill a shard."""
+
 
 def equal_value_links(docs: DataFrame, value: Column) -> DataFrame:
     """Links from each document to the lowest id with the same non-null value, such as a digest of the text."""
@@ -49,7 +52,8 @@ def assign_shards(
     ends = links.toDF("node", "neighbour").where(F.col("node") != F.col("neighbour"))
     both_ways = F.expr("array((node, neighbour), (neighbour AS node, node AS neighbour))")
     edges = materialize(ends.select(F.inline(both_ways)).distinct())
-    labels, loads = _propagate(rows, edges, shards, math.ceil(total / shards * (1 + slack)), max_rounds)
+    nodes = _nodes(rows, edges, bulky_size=total / shards / _BULKY_PARTS)
+    labels, loads = _propagate(nodes, edges, shards, math.ceil(total / shards * (1 + slack)), max_rounds)
 
     placed = lookup_join(rows, measure(labels.select("node", "shard"), max_rows=labels.count()), ["node"], "left")
     filling = _poured(placed.where(F.col("shard").isNull()), _rooms_up_to_one_level(loads, total), count)
@@ -73,16 +77,20 @@ def _with_draws(rows: DataFrame) -> DataFrame:
     return lookup_join(rows, repeated, ["node"], "left").withColumn("draw", draw).drop("count")
 
 
+def _nodes(rows: DataFrame, edges: DataFrame, bulky_size: float) -> DataFrame:
+    """The ids to place first: the linked ones, and those too bulky to even out the shards with."""
+    degrees = edges.groupBy("node").agg(F.count("*").alias("degree"))
+    nodes = rows.dropna(subset="node").groupBy("node").agg(F.sum("size").alias("size")).join(degrees, "node", "left")
+    nodes = nodes.where(F.col("degree").isNotNull() | (F.col("size") > bulky_size))
+    return materialize(nodes.withColumn("draw", F.xxhash64("node")))
+
+
 def _propagate(
-    rows: DataFrame, edges: DataFrame, shards: int, capacity: int, max_rounds: int
+    nodes: DataFrame, edges: DataFrame, shards: int, capacity: int, max_rounds: int
 ) -> tuple[DataFrame, list[int]]:
-    """The linked nodes with their ``shard``, and the size that they add up to in each shard."""
-    degrees = edges.groupBy("node").agg(F.count("*").alias("degree"))
-    nodes = rows.groupBy("node").agg(F.sum("size").alias("size")).join(degrees, "node")
-    nodes = materialize(nodes.withColumn("draw", F.xxhash64("node")))
+    """The nodes with their ``shard``, and the size that they add up to in each shard."""
     count, size = _count_and_size(nodes)
-
-    steps = LoopSteps(rows.sparkSession)
+    steps = LoopSteps(nodes.sparkSession)
     labels = steps.keep(_poured(nodes, [size / shards] * shards, count))
     loads = _loads(labels, shards)
     for _ in range(max_rounds):

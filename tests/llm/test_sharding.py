@@ -76,3 +76,5 @@ def test_shards_of_the_sample_documents(spark, sample_tables):
     assert sorted(row[:4] for row in rows) == sorted(expected)
     assert len({(texts[row.doc_id], row.shard) for row in rows}) == len(set(texts.values()))
     assert_gapless_and_even(rows, 16)
+    loads = [sum(row.size for row in rows if row.shard == shard) for shard in range(16)]
+    assert loads == pytest.approx([sum(loads) / 16] * 16, rel=0.02)
