@@ -103,9 +103,7 @@ def _sign(texts: list[bytes], similarity: Similarity) -> dict:
 def _bucket_members(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """``bucket, node, n_shingles`` for buckets of several sets, with the bucket's ``leader`` and its ``blocks``."""
     members = sets.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
-    needed = F.least(F.ceil(F.sum("n_shingles") / similarity.block_shingles), F.count("*") - 1)
-    # With powers of two, a leader's buckets of about the same size are split alike and share their tiles.
-    blocks = F.pow(2, F.ceil(F.log2(needed))).cast("bigint")
+    blocks = _power_of_two(F.least(F.sum("n_shingles") / similarity.block_shingles, F.count("*") - 1))
     buckets = members.groupBy("bucket").agg(F.min("node").alias("leader"), blocks.alias("blocks"))
     return materialize_and_release(lookup_join(members, measure(buckets.where(F.col("blocks") > 0)), ["bucket"]))
 
@@ -150,7 +148,7 @@ def _remaining_tiles(
 
     Members of a bucket's largest group need not meet one another. The others, its *strays*, meet all.
     """
-    split = _with_components(members.where(F.col("blocks") > 1).select("bucket", "node", "n_shingles"), groups)
+    split = _with_components(members.where(F.col("blocks") > 1).drop("blocks"), groups)
     divided = measure(_in_several_components(split, "bucket"))
     if not divided.rows:
         return None
@@ -163,16 +161,16 @@ def _remaining_tiles(
     weights = unsettled.groupBy("bucket", "component").agg(F.sum("n_shingles").alias("weight"))
     plans = weights.groupBy("bucket").agg(
         F.max_by("component", "weight").alias("main"),
-        F.ceil((F.sum("weight") - F.max("weight")) / similarity.block_shingles).alias("stray_blocks"),
-        F.ceil(F.max("weight") / similarity.block_shingles).alias("main_blocks"),
+        _power_of_two((F.sum("weight") - F.max("weight")) / similarity.block_shingles).alias("stray_blocks"),
+        _power_of_two(F.max("weight") / similarity.block_shingles).alias("main_blocks"),
     )
     strays, is_stray = F.col("stray_blocks"), F.col("component") != F.col("main")
     own = F.when(is_stray, _block_among("stray_blocks")).otherwise(strays + _block_among("main_blocks"))
     partners = F.sequence(F.lit(0), strays + F.when(is_stray, F.col("main_blocks")).otherwise(0) - 1)
     return (
         lookup_join(unsettled, measure(plans.where(strays > 0)), ["bucket"])
-        .select("bucket", "node", own.alias("own"), F.explode(partners).alias("partner"))
-        .select(F.xxhash64("bucket", F.least("own", "partner"), F.greatest("own", "partner")).alias("tile"), "node")
+        .select("leader", "node", own.alias("own"), F.explode(partners).alias("partner"))
+        .select(F.xxhash64("leader", F.least("own", "partner"), F.greatest("own", "partner")).alias("tile"), "node")
     )
 
 
@@ -198,5 +196,10 @@ def _with_components(rows: DataFrame, groups: Measured) -> DataFrame:
     return lookup_join(rows, groups, ["node"], "left").withColumn("component", F.coalesce("component", "node"))
 
 
+def _power_of_two(blocks: Column) -> Column:
+    """Rounded up so, a leader's buckets of about one size are split alike and share their tiles. Null for 0."""
+    return F.pow(2, F.ceil(F.log2(F.ceil(blocks)))).cast("bigint")
+
+
 def _block_among(blocks: str) -> Column:
     return F.pmod(F.xxhash64("node"), blocks)
