@@ -11,7 +11,8 @@ import base64
 import math
 import os
 import struct
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
+from functools import partial
 from pathlib import Path
 
 import ahocorasick
@@ -127,13 +128,31 @@ class _Memo(dict):
 
 
 class Encoder:
-    """The tables that backtracking needs. Tokens are spelled in Latin-1, one character for each byte."""
+    """Splits texts into pieces, and remembers the ids of common pieces and the compatibility of common pairs."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
+        # The memos refer to the vocabulary and not back to the encoder, so all is freed as soon as a task ends.
+        vocabulary = _Vocabulary(ranks)
+        self._pattern = regex.compile(pattern)
+        self._pieces = _Memo(partial(vocabulary.encode_piece, _Memo(vocabulary.are_compatible)))
+
+    def encode(self, texts: list[bytes]) -> pa.ListArray:
+        """The token ids of each text."""
+        return _unpacked(self.pack(texts))
+
+    def pack(self, texts: list[bytes]) -> list[bytes]:
+        """The token ids of each text as little-endian 32-bit integers."""
+        splits = (self._pattern.findall(text.decode(errors="replace"), concurrent=False) for text in texts)
+        return [b"".join(map(self._pieces.__getitem__, pieces)) for pieces in splits]
+
+
+class _Vocabulary:
+    """The tables that backtracking needs. Tokens are spelled in Latin-1, one character for each byte."""
+
+    def __init__(self, ranks: dict[bytes, int]):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes.")
         ids = {token.decode("latin-1"): rank for token, rank in ranks.items()}
-        self._pattern = regex.compile(pattern)
         self._lengths = {token: len(spelling) for spelling, token in ids.items()}
         self._shorter: dict[int, int | None] = {}
         self._parts: dict[int, tuple[int, int]] = {}
@@ -143,17 +162,6 @@ class Encoder:
         for spelling in sorted(ids, key=ids.get):
             self._add(spelling, ids)
         self._backwards.make_automaton()
-        self._compatible = _Memo(self._stay_apart)
-        self._pieces = _Memo(self._encode_piece)
-
-    def encode(self, texts: list[bytes]) -> pa.ListArray:
-        """The token ids of each text."""
-        return _unpacked(self.pack(texts))
-
-    def pack(self, texts: list[bytes]) -> list[bytes]:
-        """The token ids of each text as little-endian 32-bit integers."""
-        splits = (self._pattern.findall(text.decode(errors="replace"), concurrent=False) for text in texts)
-        return [b"".join(map(self._pieces.__getitem__, pieces)) for pieces in splits]
 
     def _add(self, spelling: str, ids: dict[str, int]) -> None:
         """Record a token and the merge that makes it: its one split into compatible, earlier tokens."""
@@ -162,14 +170,14 @@ class Encoder:
         if cuts:
             splits = ((ids[spelling[:cut]], ids.get(spelling[cut:])) for cut in cuts)
             earlier = (pair for pair in splits if pair[0] in self._shorter and pair[1] in self._shorter)
-            parts = next(filter(self._stay_apart, earlier), None)
+            parts = next(filter(self.are_compatible, earlier), None)
             if parts is None:
                 raise ValueError(f"Token {token} is not a merge of two earlier tokens.")
             self._parts[token], self._merges[parts] = parts, token
         self._shorter[token] = ids[spelling[: cuts[0]]] if cuts else None
         self._backwards.add_word(spelling[::-1], token)
 
-    def _stay_apart(self, pair: tuple[int, int]) -> bool:
+    def are_compatible(self, pair: tuple[int, int]) -> bool:
         """Undo the two tokens' merges, latest first, and see if one across their border would have come sooner."""
         left, right = pair
         deadline = math.inf
@@ -183,8 +191,8 @@ class Encoder:
                 return True
         return False
 
-    def _encode_piece(self, piece: str) -> bytes:
-        lengths, shorter, compatible = self._lengths, self._shorter, self._compatible
+    def encode_piece(self, compatible: Mapping[tuple[int, int], bool], piece: str) -> bytes:
+        lengths, shorter = self._lengths, self._shorter
         backwards = piece.encode()[::-1].decode("latin-1")
         # Positions count from the end of the piece, which is reached at -1.
         position = len(backwards) - 1
