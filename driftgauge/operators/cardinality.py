@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Hashable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -59,9 +60,7 @@ class Census:
         probed: Sequence[Hashable],
         known: tuple[Sequence[str], DataFrame] | None = None,
     ):
-        too_many = list(columns)
-        for group in probed:
-            too_many = _reaching(rows.where(F.col(by) == group), too_many, ceiling)
+        too_many = _reaching_in_all([rows.where(F.col(by) == group) for group in probed], columns, ceiling)
         self._counts = {(group, name): ceiling for group in probed for name in too_many}
 
         others = [name for name in columns if name not in too_many]
@@ -100,6 +99,13 @@ class Census:
         return Codebook.of(texts)
 
 
+def _reaching_in_all(groups: Sequence[DataFrame], columns: Sequence[str], ceiling: int) -> set[str]:
+    """The first group rules out most columns. The others are then probed side by side, as each probe is tiny."""
+    suspects = _reaching(groups[0], columns, ceiling) if groups else columns
+    with ThreadPoolExecutor() as pool:
+        return set(suspects).intersection(*pool.map(lambda group: _reaching(group, suspects, ceiling), groups[1:]))
+
+
 def _reaching(rows: DataFrame, columns: Sequence[str], ceiling: int) -> list[str]:
     """The columns with at least ``ceiling`` different hashes, and so values, in the first rows."""
     hashes = F.transform(_identities(rows, columns), lambda value: F.when(value.isNotNull(), F.hash(value)))
