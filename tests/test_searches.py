@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from fractions import Fraction
 
 import pandas as pd
@@ -35,17 +36,6 @@ def projected_by_hand(folder: str, horizons) -> dict:
     return expected
 
 
-def test_share_projection(spark, tables):
-    projected = {row[:3]: row[3:] for row in transition_share_projection(spark, tables).collect()}
-    assert projected == projected_by_hand(tables, (1, 4, 13, 52))
-
-
-def test_a_year_of_shares_too_many_to_broadcast(spark, odd_tables, monkeypatch):
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
-    projected = transition_share_projection(spark, odd_tables, horizons=(3, 52)).collect()
-    assert {row[:3]: row[3:] for row in projected} == projected_by_hand(odd_tables, (3, 52))
-
-
 def reweighted_by_hand(folder: str, sweeps: int) -> dict:
     cells = ask(
         folder,
@@ -66,15 +56,31 @@ def reweighted_by_hand(folder: str, sweeps: int) -> dict:
     return expected
 
 
-def test_reweighting(spark, tables):
-    reweighted = population_reweighting(spark, tables).collect()
-    assert {row[:2]: row[2:] for row in reweighted} == reweighted_by_hand(tables, 20)
+def check_projection(spark, folder: str) -> None:
+    projected = {row[:3]: row[3:] for row in transition_share_projection(spark, folder).collect()}
+    assert projected == projected_by_hand(folder, (1, 4, 13, 52))
+
+
+def check_reweighting(spark, folder: str) -> None:
+    reweighted = population_reweighting(spark, folder).collect()
+    assert {row[:2]: row[2:] for row in reweighted} == reweighted_by_hand(folder, 20)
+
+
+def check_both_loops(spark, *folders: str) -> None:
+    """A year of projections and twenty sweeps. On small tables a loop mostly waits, so they run side by side."""
+    with ThreadPoolExecutor() as pool:
+        runs = [pool.submit(check, spark, each) for each in folders for check in (check_projection, check_reweighting)]
+    for run in runs:
+        run.result()
+
+
+def test_share_projection_and_reweighting(spark, sample_tables, odd_tables):
+    check_both_loops(spark, sample_tables, odd_tables)
 
 
-def test_twenty_sweeps_with_factors_too_many_to_broadcast(spark, odd_tables, monkeypatch):
+def test_both_loops_finish_when_nothing_is_small_enough_to_broadcast(spark, odd_tables, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
-    reweighted = population_reweighting(spark, odd_tables).collect()
-    assert {row[:2]: row[2:] for row in reweighted} == reweighted_by_hand(odd_tables, 20)
+    check_both_loops(spark, odd_tables)
 
 
 def test_reweighting_to_an_empty_week_gives_no_adjusted_shares(spark, empty_previous_tables):
