@@ -16,7 +16,6 @@ So the text that is shuffled grows with what is repeated, and only about one byt
 
 import struct
 from collections import defaultdict
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,8 +24,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from driftgauge.llm.arrays import offsets_of, run_starts
-from driftgauge.llm.chunks import bucket_count, deal, flat, from_chunk, in_place_of, open_chunks, store_chunks
+from driftgauge.llm.arrays import look_up, offsets_of, run_starts
+from driftgauge.llm.chunks import (
+    Answerer,
+    Batches,
+    answer_buckets,
+    bucket_count,
+    combine_lists,
+    deal,
+    flat,
+    from_chunk,
+    in_place_of,
+    open_chunks,
+    store_chunks,
+)
 from driftgauge.llm.frames import text_bytes, text_hash
 from driftgauge.llm.hashing import GOLDEN, bucket_of, mix, octets, span_hashes, window_minima
 from driftgauge.llm.texts import byte_lengths
@@ -57,22 +68,21 @@ def shared_passages(docs: DataFrame, min_length: int, slice_places: int, chunk_b
     stored = store_chunks(eligible.select("doc_id", text_hash(), text_bytes()), chunk_bytes)
     buckets = bucket_count(docs.sparkSession, stored.count())
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tally(batches: Batches) -> Batches:
         for batch in batches:
             for chunk, documents in open_chunks(batch):
                 segments = _Segments.of(documents["text"], min_length)
-                anchors, leads, counts, _ = _tally(segments.anchors(), segments.leads(), np.ones_like(segments.starts))
+                anchors, leads, counts = _tally(segments.anchors(), segments.leads(), np.ones_like(segments.starts))
                 tags, leads, counts = anchors.astype(np.int32), leads.view(np.int64), counts.astype(np.int32)
                 rows = deal(buckets, tags=(anchors, tags), leads=(anchors, leads), counts=(anchors, counts))
                 yield from_chunk(rows, chunk)
 
-    def judge(rows: pa.Table) -> pa.Table:
+    def judge(rows: Batches) -> Answerer:
         # Within its bucket an anchor goes by a short tag. A collision of tags can only open more passages.
-        _, leads, counts, numbers = _tally(flat(rows["tags"]), flat(rows["leads"]), flat(rows["counts"]))
+        tags, leads, counts = combine_lists(rows, ["tags", "leads", "counts"], _tally, chunk_bytes)
         slices = -(-counts // slice_places)
-        verdicts = np.select([counts == 1, leads != _MIXED], [_UNIQUE, -slices], slices)
-        answers = in_place_of(rows["tags"], verdicts.astype(np.int32)[numbers])
-        return rows.select(["chunk", "bucket"]).append_column("verdicts", answers)
+        verdicts = np.select([counts == 1, leads != _MIXED], [_UNIQUE, -slices], slices).astype(np.int32)
+        return lambda asked: {"verdicts": in_place_of(asked["tags"], look_up(tags, verdicts, flat(asked["tags"])))}
 
     def cut(chunk_row: pa.Table, answers: pa.Table) -> pa.Table:
         ((chunk, documents),) = open_chunks(chunk_row)
@@ -81,8 +91,7 @@ def shared_passages(docs: DataFrame, min_length: int, slice_places: int, chunk_b
         return pa.Table.from_struct_array(pa.array(_passages(chunk, documents, segments, verdicts), PASSAGE))
 
     tallies = stored.mapInArrow(tally, "bucket long, tags array<int>, leads array<long>, counts array<int>, chunk long")
-    judged = tallies.groupBy("bucket").applyInArrow(judge, "chunk long, bucket long, verdicts array<int>")
-    judged = materialize_and_release(judged)
+    judged = materialize_and_release(answer_buckets(tallies, judge, "verdicts array<int>"))
     return stored.groupBy("chunk").cogroup(judged.groupBy("chunk")).applyInArrow(cut, from_arrow_type(PASSAGE))
 
 
@@ -141,13 +150,12 @@ def _anchor_reaches(data: bytes, min_length: int) -> np.ndarray:
 
 
 def _tally(anchors: np.ndarray, leads: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The distinct anchors in order, the one lead of each or ``_MIXED``, their counts, and each input's number."""
+    """The distinct anchors in order, the one lead of each or ``_MIXED``, and their counts."""
     order = np.argsort(anchors)
-    starts, leads, numbers = run_starts(anchors[order]), leads[order], np.empty_like(order)
-    numbers[order] = np.arange(len(starts)).repeat(np.diff(starts, append=len(order)))
+    starts, leads = run_starts(anchors[order]), leads[order]
     agree = np.minimum.reduceat(leads, starts) == np.maximum.reduceat(leads, starts)
     totals = np.add.reduceat(counts[order], starts, dtype=np.int64)
-    return anchors[order[starts]], np.where(agree, leads[starts], _MIXED), totals, numbers
+    return anchors[order[starts]], np.where(agree, leads[starts], _MIXED), totals
 
 
 def _passages(chunk: int, documents: pa.RecordBatch, segments: _Segments, verdicts: np.ndarray) -> list[tuple]:

@@ -3,9 +3,13 @@
 The corpus is stored in *chunks* of consecutive documents. A chunk sends each bucket one row with an
 array of its distinct keys, and gets back an array of answers in the same order. So a key is sent
 at most once per chunk however common it is, and no record needs to say where it came from.
+
+A key that is everywhere still sends its bucket a row from every chunk. A bucket's rows are therefore
+streamed, and a task holds only its distinct keys, which are about as many as one chunk has.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +25,14 @@ from driftgauge.sources.scratch import materialize
 CHUNK_BYTES = 3 * 2**20
 """The text in a chunk, which exceeds this by at most one document. It sets the memory that a task needs."""
 
+Batches = Iterator[pa.RecordBatch]
+Answerer = Callable[[pa.RecordBatch], dict[str, pa.Array]]
+
 
 def store_chunks(docs: DataFrame, chunk_bytes: int) -> DataFrame:
     """``chunk, documents``: the rows, which have a binary ``text``, compressed in numbered chunks."""
 
-    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compress(batches: Batches) -> Batches:
         options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=3), use_threads=False)
         for documents in in_chunks(batches, chunk_bytes):
             sink = pa.BufferOutputStream()
@@ -38,7 +45,7 @@ def store_chunks(docs: DataFrame, chunk_bytes: int) -> DataFrame:
     return materialize(compressed.withColumn("chunk", F.monotonically_increasing_id()))
 
 
-def in_chunks(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.RecordBatch]:
+def in_chunks(batches: Batches, chunk_bytes: int) -> Batches:
     for batch in batches:
         for start, end in block_bounds(byte_lengths(batch["text"]), chunk_bytes):
             yield batch[start:end]
@@ -74,11 +81,85 @@ def from_chunk(rows: pa.RecordBatch, chunk: int) -> pa.RecordBatch:
     return rows.append_column("chunk", pa.repeat(chunk, len(rows)))
 
 
-def flat(lists: pa.ChunkedArray) -> np.ndarray:
+def fold_buckets(rows: DataFrame, fold: Callable[[Batches], dict], columns: str) -> DataFrame:
+    """One row for each ``bucket``, with the ``columns`` that ``fold`` makes of the stream of its rows."""
+
+    def folded(bucket: int, batches: Batches) -> Batches:
+        yield pa.record_batch({name: [value] for name, value in {"bucket": bucket, **fold(batches)}.items()})
+
+    return _map_buckets(rows.repartition("bucket").sortWithinPartitions("bucket"), folded, f"bucket bigint, {columns}")
+
+
+def answer_buckets(
+    questions: DataFrame, learn: Callable[[Batches], Answerer], columns: str, facts: DataFrame | None = None
+) -> DataFrame:
+    """The ``chunk`` and ``bucket`` of each question, with the ``columns`` that answer it.
+
+    ``learn`` reads all of a bucket's ``facts``, as one or more batches that may be empty, and returns
+    the function that answers a batch of its questions. By default the facts are the questions themselves.
+    """
+
+    def answered(_: int, batches: Batches) -> Batches:
+        first_questions = []
+
+        def up_to_questions() -> Batches:
+            for batch in batches:
+                known = batch["chunk"].null_count
+                yield batch[:known]
+                if known < len(batch):
+                    first_questions.append(batch[known:])
+                    return
+
+        answer = learn(up_to_questions())
+        for asked in chain(first_questions, batches):
+            yield pa.record_batch({"chunk": asked["chunk"], "bucket": asked["bucket"], **answer(asked)})
+
+    if facts is None:
+        # Doubled after the shuffle, the rows wait for their second reading in Spark's sort, which can spill.
+        rows = questions.repartition("bucket").withColumn("chunk", F.explode(F.array(F.lit(None), "chunk")))
+    else:
+        rows = questions.unionByName(facts, allowMissingColumns=True).repartition("bucket")
+    facts_first = rows.sortWithinPartitions("bucket", F.asc_nulls_first("chunk"))
+    return _map_buckets(facts_first, answered, f"chunk bigint, bucket bigint, {columns}")
+
+
+def combine_lists(
+    batches: Batches, names: Sequence[str], combine: Callable[..., tuple[np.ndarray, ...]], chunk_bytes: int
+) -> tuple[np.ndarray, ...]:
+    """What ``combine`` makes of the values in the named columns. It takes a few chunks' worth at a time.
+
+    It must return arrays like those it is given, since its result so far is passed to it again.
+    """
+    parts, waiting = [], 0
+    for batch in batches:
+        if waiting > 4 * chunk_bytes:
+            parts, waiting = [combine(*map(np.concatenate, zip(*parts)))], 0
+        parts.append([flat(batch[name]) for name in names])
+        waiting += batch.nbytes
+    return combine(*map(np.concatenate, zip(*parts)))
+
+
+def flat(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The values of all the lists, end to end."""
-    return lists.combine_chunks().flatten().to_numpy()
+    return pc.list_flatten(lists).to_numpy()
 
 
-def in_place_of(lists: pa.ChunkedArray, answers: np.ndarray) -> pa.ListArray:
+def in_place_of(lists: pa.Array, answers: np.ndarray) -> pa.ListArray:
     """One answer for each value of the lists, in lists of the same lengths."""
     return pa.ListArray.from_arrays(offsets_of(pc.list_value_length(lists).to_numpy()), answers)
+
+
+def _map_buckets(rows: DataFrame, work: Callable[[int, Batches], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
+    """Apply ``work`` to the stream of each bucket's rows, which are partitioned and sorted by bucket."""
+
+    def cut_by_bucket(batch: pa.RecordBatch) -> Batches:
+        starts = run_starts(batch["bucket"].to_numpy()).tolist()
+        return (batch[start:end] for start, end in pairwise([*starts, len(batch)]))
+
+    def over_buckets(batches: Batches) -> Batches:
+        parts = chain.from_iterable(map(cut_by_bucket, batches))
+        for bucket, own in groupby(parts, key=lambda part: part["bucket"][0].as_py()):
+            yield from work(bucket, own)
+            pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(over_buckets, schema)

@@ -10,7 +10,6 @@ The end mark is also the context of a text's first word. Words are told apart by
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,9 +21,14 @@ from driftgauge.llm.arrays import enumerate_runs, look_up, offsets_of, sorted_se
 from driftgauge.llm.bloom import LogFrequencyFilter, LogScale
 from driftgauge.llm.chunks import (
     CHUNK_BYTES,
+    Answerer,
+    Batches,
+    answer_buckets,
     bucket_count,
+    combine_lists,
     deal,
     flat,
+    fold_buckets,
     from_chunk,
     in_chunks,
     in_place_of,
@@ -48,9 +52,9 @@ _END = GOLDEN
 
 # A word goes by its whole hash, so that its count is exact. In the filter an n-gram goes by the lower half, its tag.
 _COUNTS = "bucket bigint, words array<bigint>, word_counts array<int>, tags array<int>, tag_counts array<int>"
-_SHARDS = "bucket bigint, filter binary, words array<bigint>, word_counts array<bigint>, tokens bigint"
+_SHARD = "filter binary, words array<bigint>, word_counts array<bigint>, tokens bigint"
 _QUESTIONS = "bucket bigint, words array<bigint>, tags array<int>, chunk bigint"
-_ANSWERS = "chunk bigint, bucket bigint, word_counts array<bigint>, levels array<smallint>"
+_ANSWERS = "word_counts array<bigint>, levels array<smallint>"
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, unigram_score double, score double"
 
 
@@ -80,7 +84,7 @@ def fit_language_model(
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets, scale = bucket_count(docs.sparkSession, math.ceil(size / chunk_bytes)), LogScale(base)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Batches) -> Batches:
         for documents in in_chunks(batches, chunk_bytes):
             grams = _Tokens(documents["text"], order).grams
             words, word_counts = np.unique(grams[0], return_counts=True)
@@ -93,16 +97,18 @@ def fit_language_model(
                 tag_counts=(longer, longer_counts.astype(np.int32)),
             )
 
-    def build(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        words, word_counts = sum_by_key(flat(rows["words"]), flat(rows["word_counts"]))
-        tags, tag_counts = sum_by_key(flat(rows["tags"]), flat(rows["tag_counts"]))
+    def add_up(words: np.ndarray, word_counts: np.ndarray, tags: np.ndarray, tag_counts: np.ndarray) -> tuple:
+        return *sum_by_key(words, word_counts), *sum_by_key(tags, tag_counts)
+
+    def build(rows: Batches) -> dict:
+        columns = ["words", "word_counts", "tags", "tag_counts"]
+        words, word_counts, tags, tag_counts = combine_lists(rows, columns, add_up, chunk_bytes)
         levels = scale.levels(np.append(word_counts, tag_counts))
         cells = LogFrequencyFilter.build_shard(np.append(_tags(words), tags), levels, bits_per_entry)
-        exact = {"words": [words], "word_counts": [word_counts], "tokens": [word_counts.sum()]}
-        return pa.table({"bucket": list(key), "filter": [cells], **exact})
+        return {"filter": cells, "words": words, "word_counts": word_counts, "tokens": word_counts.sum()}
 
     counts = docs.select(text_bytes()).mapInArrow(count, _COUNTS)
-    shards = materialize_and_release(counts.groupBy("bucket").applyInArrow(build, _SHARDS))
+    shards = materialize_and_release(fold_buckets(counts, build, _SHARD))
     totals = shards.agg(F.sum("tokens"), F.sum(F.size("words")), F.max(F.octet_length("filter"))).first()
     return LanguageModel(shards, buckets, order, scale, *(total or 0 for total in totals))
 
@@ -122,7 +128,7 @@ def score_documents(
     nearby = min(buckets, broadcast_bytes // max(model.largest_shard_bytes, 8))
     broadcast = docs.sparkSession.sparkContext.broadcast(vars(_first_shards(model, nearby)))
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def ask(batches: Batches) -> Batches:
         for batch in batches:
             for chunk, documents in open_chunks(batch):
                 grams = _Tokens(documents["text"], order).grams
@@ -130,15 +136,17 @@ def score_documents(
                 far = sorted_set(np.concatenate([each[bucket_of(each, buckets) >= nearby] for each in grams]))
                 yield from_chunk(deal(buckets, words=(words, words.view(np.int64)), tags=(far, _tags(far))), chunk)
 
-    def answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
-        counts = look_up(flat(shard["words"]), flat(shard["word_counts"]), flat(questions["words"]))
-        bloom, tags = LogFrequencyFilter.of_shards(shard["filter"].to_pylist() or [None]), flat(questions["tags"])
-        levels = bloom.levels(np.zeros(len(tags), dtype=int), tags, scale.top_level)
-        return (
-            questions.select(["chunk", "bucket"])
-            .append_column("word_counts", in_place_of(questions["words"], counts))
-            .append_column("levels", in_place_of(questions["tags"], levels))
-        )
+    def open_shard(rows: Batches) -> Answerer:
+        shard = pa.Table.from_batches(rows)
+        words, word_counts = flat(shard["words"]), flat(shard["word_counts"])
+        bloom = LogFrequencyFilter.of_shards(shard["filter"].to_pylist() or [None])
+
+        def answer(asked: pa.RecordBatch) -> dict:
+            counts, tags = look_up(words, word_counts, flat(asked["words"])), flat(asked["tags"])
+            levels = bloom.levels(np.zeros(len(tags), dtype=int), tags, scale.top_level)
+            return {"word_counts": in_place_of(asked["words"], counts), "levels": in_place_of(asked["tags"], levels)}
+
+        return answer
 
     def score(stored: pa.Table, answers: pa.Table) -> pa.Table:
         ((_, documents),) = open_chunks(stored)
@@ -162,8 +170,8 @@ def score_documents(
         )
 
     stored = store_chunks(docs.select(F.col("doc_id").cast("bigint"), text_bytes()), chunk_bytes)
-    questions = stored.mapInArrow(ask, _QUESTIONS).groupBy("bucket")
-    answers = materialize_and_release(questions.cogroup(model.shards.groupBy("bucket")).applyInArrow(answer, _ANSWERS))
+    questions = stored.mapInArrow(ask, _QUESTIONS)
+    answers = materialize_and_release(answer_buckets(questions, open_shard, _ANSWERS, model.shards.drop("tokens")))
     return stored.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(score, _SCORES)
 
 
