@@ -8,7 +8,6 @@ No position is entered twice, so even a megabyte without a space takes linear ti
 """
 
 import base64
-import math
 import os
 import struct
 from collections.abc import Callable, Iterator, Mapping
@@ -112,7 +111,7 @@ class Decoder:
 
 
 class _Memo(dict):
-    """The results of a function for short keys. It starts afresh when it is full."""
+    """The results of a function, except for long strings. It starts afresh when it is full."""
 
     def __init__(self, compute: Callable):
         super().__init__()
@@ -120,7 +119,7 @@ class _Memo(dict):
 
     def __missing__(self, key):
         value = self.compute(key)
-        if len(key) <= _LONGEST_MEMO_KEY:
+        if not isinstance(key, str) or len(key) <= _LONGEST_MEMO_KEY:
             if len(self) >= _MEMO_ENTRIES:
                 self.clear()
             self[key] = value
@@ -147,16 +146,19 @@ class Encoder:
 
 
 class _Vocabulary:
-    """The tables that backtracking needs. Tokens are spelled in Latin-1, one character for each byte."""
+    """The tables that backtracking needs, by id. Tokens are spelled in Latin-1, one character for each byte.
+
+    A *pair* of tokens is the one number ``left * size + right``, which is cheaper to look up than a tuple.
+    """
 
     def __init__(self, ranks: dict[bytes, int]):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes.")
         ids = {token.decode("latin-1"): rank for token, rank in ranks.items()}
-        self._lengths = {token: len(spelling) for spelling, token in ids.items()}
-        self._shorter: dict[int, int | None] = {}
-        self._parts: dict[int, tuple[int, int]] = {}
-        self._merges: dict[tuple[int, int], int] = {}
+        self._size = max(ids.values()) + 1
+        self._lengths = [0] * self._size
+        self._shorter, self._left_parts, self._right_parts = ([None] * self._size for _ in range(3))
+        self._merges: dict[int, int] = {}
         # Matching backwards turns "all tokens that end here" into "all tokens that start here".
         self._backwards = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for spelling in sorted(ids, key=ids.get):
@@ -165,34 +167,37 @@ class _Vocabulary:
 
     def _add(self, spelling: str, ids: dict[str, int]) -> None:
         """Record a token and the merge that makes it: its one split into compatible, earlier tokens."""
-        token = ids[spelling]
+        token, lengths = ids[spelling], self._lengths
         cuts = [cut for cut in range(len(spelling) - 1, 0, -1) if spelling[:cut] in ids]
         if cuts:
-            splits = ((ids[spelling[:cut]], ids.get(spelling[cut:])) for cut in cuts)
-            earlier = (pair for pair in splits if pair[0] in self._shorter and pair[1] in self._shorter)
-            parts = next(filter(self.are_compatible, earlier), None)
-            if parts is None:
+            splits = ((ids[spelling[:cut]], ids[spelling[cut:]]) for cut in cuts if spelling[cut:] in ids)
+            earlier = (left * self._size + right for left, right in splits if lengths[left] and lengths[right])
+            pair = next(filter(self.are_compatible, earlier), None)
+            if pair is None:
                 raise ValueError(f"Token {token} is not a merge of two earlier tokens.")
-            self._parts[token], self._merges[parts] = parts, token
+            self._left_parts[token], self._right_parts[token] = divmod(pair, self._size)
+            self._merges[pair] = token
+        lengths[token] = len(spelling)
         self._shorter[token] = ids[spelling[: cuts[0]]] if cuts else None
         self._backwards.add_word(spelling[::-1], token)
 
-    def are_compatible(self, pair: tuple[int, int]) -> bool:
+    def are_compatible(self, pair: int) -> bool:
         """Undo the two tokens' merges, latest first, and see if one across their border would have come sooner."""
-        left, right = pair
-        deadline = math.inf
-        while self._merges.get((left, right), math.inf) >= deadline:
-            if left in self._parts and (left > right or right not in self._parts):
-                deadline, left = left, self._parts[left][1]
-            elif right in self._parts:
+        size, merges, left_parts, right_parts = self._size, self._merges, self._left_parts, self._right_parts
+        left, right = divmod(pair, size)
+        deadline = size
+        while merges.get(left * size + right, size) >= deadline:
+            if right_parts[left] is not None and (left > right or left_parts[right] is None):
+                deadline, left = left, right_parts[left]
+            elif left_parts[right] is not None:
                 # A merge of the same rank lies further left, and so would come sooner as well.
-                deadline, right = right + 1, self._parts[right][0]
+                deadline, right = right + 1, left_parts[right]
             else:
                 return True
         return False
 
-    def encode_piece(self, compatible: Mapping[tuple[int, int], bool], piece: str) -> bytes:
-        lengths, shorter = self._lengths, self._shorter
+    def encode_piece(self, compatible: Mapping[int, bool], piece: str) -> bytes:
+        size, lengths, shorter = self._size, self._lengths, self._shorter
         backwards = piece.encode()[::-1].decode("latin-1")
         # Positions count from the end of the piece, which is reached at -1.
         position = len(backwards) - 1
@@ -207,7 +212,7 @@ class _Vocabulary:
                 dead_end = tokens.pop()
                 position += lengths[dead_end]
                 token = shorter[dead_end]
-            elif not tokens or compatible[tokens[-1], token]:
+            elif not tokens or compatible[tokens[-1] * size + token]:
                 tokens.append(token)
                 position -= lengths[token]
                 token = longest[position]
