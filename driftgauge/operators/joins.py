@@ -1,13 +1,14 @@
 """Joins that hold up when one key has a large part of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from driftgauge.functions.values import column
+from driftgauge.functions.values import column, sql_array
 from driftgauge.sources.scratch import materialize, materialize_and_release
 
 BROADCAST_BYTES = 64 * 2**20
@@ -22,6 +23,11 @@ MAX_ROWS_PER_KEY = 10_000
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType)
 _BYTES_PER_FIELD = 16
 
+# A block of a Bloom filter is one row of 64-bit words. About ten bits per key let 2% of other keys through.
+_WORDS_PER_BLOCK = 16
+_KEYS_PER_BLOCK = 100
+_BYTES_PER_BLOCK = 8 * _WORDS_PER_BLOCK + 2 * _BYTES_PER_FIELD
+
 
 @dataclass(frozen=True)
 class Measured:
@@ -74,6 +80,24 @@ def lookup_join(rows: DataFrame, lookup: Measured, keys: Sequence[str], how: str
     return hot.unionByName(rest)
 
 
+def likely_matches(rows: DataFrame, wanted: Measured, keys: Mapping[str, str]) -> DataFrame:
+    """Every row that has a partner in ``wanted``, and a few that have none. The rows are not shuffled.
+
+    ``keys`` maps columns of ``rows`` to those of ``wanted``, which are broadcast as a Bloom filter of at
+    most ``BROADCAST_BYTES``. A full filter lets more rows through to the join that follows, and loses none.
+    """
+    blocks = max(1, min(wanted.rows // _KEYS_PER_BLOCK, BROADCAST_BYTES // _BYTES_PER_BLOCK))
+    places = wanted.frame.select(*_filter_place([column(name) for name in keys.values()], blocks))
+    words = sql_array([f"bit_or(if(word = {index}, bits, 0))" for index in range(_WORDS_PER_BLOCK)], "bigint")
+    bloom = materialize(places.groupBy(F.col("block").alias("filter_block")).agg(words.alias("filter_words")))
+
+    # Equal values hash alike only if their types are equal too.
+    typed = [column(own).try_cast(wanted.frame.schema[other].dataType) for own, other in keys.items()]
+    block, word, bits = _filter_place(typed, blocks)
+    is_marked = (block == F.col("filter_block")) & (F.get("filter_words", word).bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(bloom), is_marked, "left_semi")
+
+
 def split_crowded(
     rows: DataFrame, keys: Sequence[str], max_rows: Column | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
@@ -97,3 +121,15 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     renamed = {key: f"right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+def _filter_place(key: Sequence[Column], blocks: int) -> tuple[Column, Column, Column]:
+    """The ``block`` of a Bloom filter, the ``word`` in it, and the four ``bits`` of that word that mark a key."""
+    digest = F.xxhash64(*key)
+
+    def part(start: int, choices: int) -> Column:
+        return (F.shiftrightunsigned(digest, start) % choices).cast("int")
+
+    marks = [F.call_function("shiftleft", F.lit(1).cast("bigint"), part(start, 64)) for start in (0, 6, 12, 18)]
+    bits = reduce(lambda marked, mark: marked.bitwiseOR(mark), marks)
+    return part(32, blocks).alias("block"), part(24, _WORDS_PER_BLOCK).alias("word"), bits.alias("bits")

@@ -39,13 +39,9 @@ def stayers(sides: DataFrame, id_column: str, values: Column) -> DataFrame:
 
 def single_rows(rows: DataFrame, id_column: str, values: Column, by: str) -> DataFrame:
     """The rows whose non-null id comes once within their ``by`` group: ``id, by, values``."""
-    return (
-        _identified(rows, id_column, values, by)
-        .groupBy("id", by)
-        .agg(F.count("*").alias("rows"), F.first("values").alias("values"))
-        .where(F.col("rows") == 1)
-        .drop("rows")
-    )
+    ordinary, _ = split_crowded(_identified(rows, id_column, values, by), ["id", by])
+    counted = ordinary.withColumn("rows", F.count("*").over(Window.partitionBy("id", by)))
+    return counted.where(F.col("rows") == 1).drop("rows")
 
 
 def timeline(rows: DataFrame, weeks: Sequence[Snapshot], id_column: str, values: Column) -> DataFrame:

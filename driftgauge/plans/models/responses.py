@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from driftgauge.functions.clock import utc_week
 from driftgauge.functions.values import as_category
 from driftgauge.operators.asof import with_version_in_force
-from driftgauge.operators.joins import lookup_join, measure
+from driftgauge.operators.joins import likely_matches, lookup_join, measure
 from driftgauge.operators.naive_bayes import NaiveBayes
 from driftgauge.operators.scoring import prediction_quality
 from driftgauge.operators.tracing import single_rows
@@ -112,12 +112,10 @@ def _labelled_contacts(table: FeatureTable) -> DataFrame:
 def _with_features(per_customer: DataFrame, table: FeatureTable, variables: Sequence[str], id_column: str) -> DataFrame:
     """Add the ``values`` of the customer's only row in that version, dropping customers without one.
 
-    Only the versions in use are read. If few customers were contacted, only their rows are shuffled.
+    Only the versions in use are read, and nearly all rows without a contact are dropped before the shuffle.
     """
     wanted = measure(per_customer)
     in_use = collect_metadata(wanted.frame.select(VERSION).distinct())
     rows = table.rows([table.version(number) for (number,) in in_use])
-    if wanted.is_small:
-        keys = wanted.frame.select(F.col("id").alias(id_column), VERSION)
-        rows = rows.join(F.broadcast(keys), keys.columns, "left_semi")
+    rows = likely_matches(rows, wanted, {id_column: "id", VERSION: VERSION})
     return wanted.frame.join(single_rows(rows, id_column, texts(rows, variables), VERSION), ["id", VERSION])
