@@ -1,6 +1,9 @@
 """A folder in which versions of the feature table are kept, each readable on its own."""
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +15,9 @@ from driftgauge.sources.inputs import SCHEMAS, Inputs
 from driftgauge.sources.metadata import metadata_frame
 from driftgauge.sources.tables import FolderTable
 
+VERSIONS_PER_WRITE = 32
+"""How many versions are stored in one pass. A task keeps a file open for each of them that it meets."""
+
 
 class Archive:
     """Each version is a partition. The folder can be the source of any job that reads only the feature table."""
@@ -41,7 +47,9 @@ class Archive:
         for each in known:
             # Writing a version without rows would leave the old ones in place.
             partitions.clear_partition(each.version)
-        partitions.replace_partitions(rows)
+        with _written_unsorted(rows) as unsorted:
+            for versions in batched([each.version for each in column_types], VERSIONS_PER_WRITE):
+                partitions.replace_partitions(unsorted.where(F.col(VERSION).isin(*versions)))
         if not partitions.exists():
             # No rows make no files, but readers need one to learn the columns from.
             partitions.clear_partition(next(iter(column_types)).version)
@@ -62,3 +70,23 @@ class Archive:
         if table.exists():
             rows = rows.unionByName(table.read().where(~F.col(VERSION).isin(versions)))
         table.overwrite(rows.coalesce(1))
+
+
+@contextmanager
+def _written_unsorted(rows: DataFrame) -> Iterator[DataFrame]:
+    """The rows in a session that sends each straight to its partition's file, instead of sorting them first.
+
+    Spark reads that setting when it plans a write and again when it runs it, so changing it in the
+    caller's session could break a write in another thread.
+    """
+    spark, view = rows.sparkSession, f"archived_{uuid.uuid4().hex}"
+    writing = spark.newSession()
+    for key, value in spark.conf.getAll.items() - writing.conf.getAll.items():
+        writing.conf.set(key, value)
+    # A task goes back to sorting as soon as it has this many files open.
+    writing.conf.set("spark.sql.maxConcurrentOutputFileWriters", VERSIONS_PER_WRITE + 1)
+    rows.createGlobalTempView(view)
+    try:
+        yield writing.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)

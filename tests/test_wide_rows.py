@@ -8,6 +8,9 @@ from driftgauge.catalog import JOBS
 from driftgauge.operators import joins
 from driftgauge.operators.tracing import single_rows
 from driftgauge.plans.models import responses
+from driftgauge.snapshots import VERSION, Snapshot
+from driftgauge.sources.archive import Archive
+from driftgauge.sources.tables import FolderTable
 from tests import made_up
 from tests.comparing import rows_of
 
@@ -53,3 +56,23 @@ def test_an_empty_filter_passes_no_row_and_a_full_one_loses_none(spark, monkeypa
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     wanted = joins.measure(spark.range(wanted_rows))
     assert joins.likely_matches(spark.range(30_000), wanted, {"id": "id"}).count() == passing
+
+
+def test_interleaved_versions_are_archived_without_a_sort(spark, tmp_path, monkeypatch):
+    rows = spark.range(400, numPartitions=1).selectExpr("id AS customer_id", f"id % 40 AS {VERSION}")
+    rows.limit(0).write.partitionBy(VERSION).saveAsTable("like_an_archive")
+    replace_partitions, settings, plans = FolderTable.replace_partitions, spark.conf.getAll, []
+
+    def explained_write(table, written):
+        explained = written.sparkSession.sql("EXPLAIN INSERT INTO like_an_archive TABLE {written}", written=written)
+        plans.append(explained.first().plan)
+        assert spark.conf.getAll == settings
+        assert settings.items() <= written.sparkSession.conf.getAll.items()
+        replace_partitions(table, written)
+
+    monkeypatch.setattr(FolderTable, "replace_partitions", explained_write)
+    archive = Archive(spark, str(tmp_path))
+    archive.store(rows, {Snapshot(version, version): {"customer_id": "bigint"} for version in range(40)})
+    assert plans and all("WriteFiles" in plan and "Sort [" not in plan for plan in plans)
+    assert rows_of(archive.open().rows(), *rows.columns) == rows_of(rows)
+    assert spark.sql("SHOW VIEWS IN global_temp LIKE 'archived_*'").isEmpty()
