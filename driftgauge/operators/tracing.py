@@ -1,7 +1,8 @@
 """Following individual ids from one snapshot to the next.
 
-An id can be traced where it has exactly one row. Two snapshots are matched by aggregation and not by
-a join, so a heavily repeated id collapses to one record per task before anything is shuffled.
+An id can be traced where it has exactly one row. Its rows meet in a window, which sorts them only once
+the shuffle has spread them evenly. An aggregate of arrays would also sort all that a task reads, and a
+compressed file holds many times its size in rows. Crowded ids are kept out of the windows.
 """
 
 from collections.abc import Sequence
@@ -22,13 +23,23 @@ def pair_ids(sides: DataFrame, id_column: str, values: Column) -> DataFrame:
 
     The last two are the ``values`` of the id's only row on that side, and null if it has none or several.
     """
-    rows = _identified(sides, id_column, values, "on_latest")
-    aggregates = []
-    for side, is_on_side in (("previous", ~F.col("on_latest")), ("latest", F.col("on_latest"))):
-        count = F.count_if(is_on_side)
-        only_row = F.when(count == 1, F.first(F.when(is_on_side, F.col("values")), ignorenulls=True))
-        aggregates += [count.alias(f"rows_{side}"), only_row.alias(side)]
-    return rows.groupBy("id").agg(*aggregates)
+    keys, on_latest = ["id", "on_latest"], F.col("on_latest")
+    ordinary, crowded = split_crowded(_identified(sides, id_column, values, "on_latest"), keys)
+    rows = ordinary.withColumn("rows", F.lit(1))
+    if crowded is not None:
+        rows = rows.unionByName(crowded.groupBy(keys).agg(F.count("*").alias("rows")), allowMissingColumns=True)
+
+    # Each id keeps its first row. An only previous row is that very row, and an only latest row is the last.
+    in_order = Window.partitionBy("id").orderBy(on_latest)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ends = ("previous", ~on_latest, F.col("values")), ("latest", on_latest, F.last("values").over(whole))
+    columns = []
+    for side, is_on_side, at_end in ends:
+        count = F.zeroifnull(F.sum(F.when(is_on_side, F.col("rows"))).over(whole))
+        columns += [count.alias(f"rows_{side}"), at_end.alias(side)]
+    paired = rows.select("id", *columns, F.lag("id").over(in_order).isNull().alias("is_first"))
+    only_rows = {side: F.when(F.col(f"rows_{side}") == 1, F.col(side)) for side in ("previous", "latest")}
+    return paired.where("is_first").drop("is_first").withColumns(only_rows)
 
 
 def stayers(sides: DataFrame, id_column: str, values: Column) -> DataFrame:

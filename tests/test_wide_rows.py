@@ -3,10 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from driftgauge.catalog import JOBS
 from driftgauge.operators import joins
-from driftgauge.operators.tracing import single_rows
+from driftgauge.operators.tracing import pair_ids, single_rows
 from driftgauge.plans.models import responses
 from driftgauge.snapshots import VERSION, Snapshot
 from driftgauge.sources.archive import Archive
@@ -22,6 +23,7 @@ SORTED_SCAN = re.compile(rf"- Sort \[(?:(?!Exchange |Scan ).)*{SNAPSHOT_SCAN}",
     ("name", "options"),
     [
         ("response_rate_by_category", {}),
+        ("drift_root_cause_slices", {}),
     ],
 )
 def test_no_task_sorts_the_customers_that_it_reads(spark, odd_tables, monkeypatch, capsys, name, options):
@@ -76,3 +78,17 @@ def test_interleaved_versions_are_archived_without_a_sort(spark, tmp_path, monke
     assert plans and all("WriteFiles" in plan and "Sort [" not in plan for plan in plans)
     assert rows_of(archive.open().rows(), *rows.columns) == rows_of(rows)
     assert spark.sql("SHOW VIEWS IN global_temp LIKE 'archived_*'").isEmpty()
+
+
+@pytest.mark.parametrize("max_rows_per_key", [2, 100])
+def test_ids_pair_alike_whether_or_not_they_are_crowded(spark, monkeypatch, max_rows_per_key):
+    monkeypatch.setattr(joins, "MAX_ROWS_PER_KEY", max_rows_per_key)
+    sizes = {f"{before} to {after}": (before, after) for before in (0, 1, 2, 5) for after in (0, 1, 2, 5)}
+    rows = [(key, side) for key, (before, after) in sizes.items() for side in [True] * after + [False] * before]
+    sides = spark.createDataFrame([*rows, (None, True), (None, False)], "key string, on_latest boolean")
+    paired = pair_ids(sides, "key", F.array("key", F.col("on_latest").cast("string")))
+    assert sorted(paired.select("id", "rows_previous", "rows_latest", "previous", "latest").collect()) == [
+        (key, before, after, [key, "false"] if before == 1 else None, [key, "true"] if after == 1 else None)
+        for key, (before, after) in sizes.items()
+        if before or after
+    ]
