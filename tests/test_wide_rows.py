@@ -25,6 +25,7 @@ SORTED_SCAN = re.compile(rf"- Sort \[(?:(?!Exchange |Scan ).)*{SNAPSHOT_SCAN}",
         ("response_rate_by_category", {}),
         ("drift_root_cause_slices", {}),
         ("snapshot_classifier_drift", {}),
+        ("co_changing_features", {}),
     ],
 )
 def test_no_task_sorts_the_customers_that_it_reads(spark, odd_tables, monkeypatch, capsys, name, options):
