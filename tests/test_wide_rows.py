@@ -27,6 +27,7 @@ SORTED_SCAN = re.compile(rf"- Sort \[(?:(?!Exchange |Scan ).)*{SNAPSHOT_SCAN}",
         ("snapshot_classifier_drift", {}),
         ("co_changing_features", {}),
         ("drift_decomposition", {}),
+        ("snapshot_row_diff", {}),
     ],
 )
 def test_no_task_sorts_the_customers_that_it_reads(spark, odd_tables, monkeypatch, capsys, name, options):
