@@ -28,6 +28,7 @@ SORTED_SCAN = re.compile(rf"- Sort \[(?:(?!Exchange |Scan ).)*{SNAPSHOT_SCAN}",
         ("co_changing_features", {}),
         ("drift_decomposition", {}),
         ("snapshot_row_diff", {}),
+        ("transition_share_projection", {"horizons": [1]}),
     ],
 )
 def test_no_task_sorts_the_customers_that_it_reads(spark, odd_tables, monkeypatch, capsys, name, options):
