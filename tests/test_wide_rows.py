@@ -29,6 +29,7 @@ SORTED_SCAN = re.compile(rf"- Sort \[(?:(?!Exchange |Scan ).)*{SNAPSHOT_SCAN}",
         ("drift_decomposition", {}),
         ("snapshot_row_diff", {}),
         ("transition_share_projection", {"horizons": [1]}),
+        ("transition_examples", {}),
     ],
 )
 def test_no_task_sorts_the_customers_that_it_reads(spark, odd_tables, monkeypatch, capsys, name, options):
