@@ -81,6 +81,8 @@ def _written_unsorted(rows: DataFrame) -> Iterator[DataFrame]:
     """
     spark, view = rows.sparkSession, f"archived_{uuid.uuid4().hex}"
     writing = spark.newSession()
+    # A reused session can hold settings such as spark.driver.memory, which Spark would refuse to copy.
+    writing.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
     for key, value in spark.conf.getAll.items() - writing.conf.getAll.items():
         writing.conf.set(key, value)
     # A task goes back to sorting as soon as it has this many files open.

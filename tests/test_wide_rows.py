@@ -98,3 +98,16 @@ def test_ids_pair_alike_whether_or_not_they_are_crowded(spark, monkeypatch, max_
         for key, (before, after) in sizes.items()
         if before or after
     ]
+
+
+def test_a_session_that_holds_cluster_settings_can_archive(spark, tmp_path):
+    # This is the state in which a builder leaves a session that was already running.
+    reused, refusal = spark.newSession(), "spark.sql.legacy.setCommandRejectsSparkCoreConfs"
+    reused.conf.set(refusal, False)
+    reused.conf.set("spark.driver.memory", "3g")
+    reused.conf.unset(refusal)
+    rows = reused.range(5).selectExpr("id AS customer_id", f"1L AS {VERSION}")
+    archive = Archive(reused, str(tmp_path))
+    archive.store(rows, {Snapshot(1, 1): {"customer_id": "bigint"}})
+    assert rows_of(archive.open().rows(), *rows.columns) == rows_of(rows)
+    assert reused.conf.get(refusal) == "true"
